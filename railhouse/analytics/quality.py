@@ -13,18 +13,20 @@ from railhouse.sources.tables import Star
 
 
 def profile_tables(
-    tables: Mapping[str, DataFrame], figures: Callable[[DataFrame], Sequence[Column]]
+    tables: Mapping[str, DataFrame],
+    figures: Callable[[DataFrame], Sequence[Column]] = lambda rows: (),
 ) -> DataFrame:
     """One row per table: ``table_name``, ``record_count`` and the aggregates of ``figures``."""
+    count = F.count("*").alias("record_count")
     return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("record_count"), *figures(rows))
+        rows.agg(F.lit(name).alias("table_name"), count, *figures(rows))
         for name, rows in tables.items()
     )
 
 
 def table_row_counts(star: Star, tables: Sequence[Table] = STAR_TABLES) -> DataFrame:
     """The number of rows of each table."""
-    return profile_tables({table.name: star[table] for table in tables}, lambda rows: [])
+    return profile_tables({table.name: star[table] for table in tables})
 
 
 def id_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -77,7 +77,8 @@ def season_clusters(star: Star, year: int = 2021, groups: int = 4, seed: int = 0
     if profiles.isEmpty():
         return profiles.selectExpr("station_id", "peak_month", "0 AS cluster_id")
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=groups * _FINE_CLUSTERS_PER_GROUP, seed=seed).fit(points)
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    model = KMeans(k=groups * _FINE_CLUSTERS_PER_GROUP, seed=seed, solver="row").fit(points)
     group_of = merge_clusters(model.clusterCenters(), model.summary.clusterSizes, groups)
     return model.transform(points).select(
         "station_id", "peak_month", F.get(F.lit(group_of), "prediction").alias("cluster_id")

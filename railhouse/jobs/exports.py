@@ -1,4 +1,4 @@
-"""Exports to delimited text."""
+"""Exports of tables and results to files."""
 
 import logging
 import math
@@ -63,6 +63,14 @@ def reconciliation_report(spark: SparkSession, results: Sequence[Reconciliation]
     return report_frame(spark, results, schema)
 
 
+def save_result(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Replace a folder's content with a result in any Spark file format, and read it back."""
+    if file_format == "csv":
+        return write_delimited(rows, path)
+    rows.write.save(path, file_format, mode="overwrite")
+    return rows.sparkSession.read.load(path, file_format, rows.schema)
+
+
 def export_report_csv(
     rows: DataFrame, order: Sequence[Column], path: str, file_rows: int = REPORT_FILE_ROWS
 ) -> None:

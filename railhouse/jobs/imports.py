@@ -28,11 +28,14 @@ _MEASURES = ("total_entry_exit", "estimated_entries", "estimated_exits")
 
 def choose_tables(names: Sequence[str] = (), exclude: Sequence[str] = ()) -> list[str]:
     """The named tables, or all six with dimensions first, without those that match a pattern."""
-    return [
+    chosen = [
         name
         for name in names or ALL_TABLES
         if not any(fnmatchcase(name, pattern) for pattern in exclude)
     ]
+    if not chosen:
+        raise ValueError(f"The patterns {list(exclude)} exclude every table")
+    return chosen
 
 
 def import_as_text(
@@ -49,10 +52,10 @@ def import_as_text(
 def import_as_parquet(
     source: TableSource, target: str, tables: Sequence[str] = ALL_TABLES
 ) -> dict[str, DataFrame]:
-    """Copy each table, in turn, to Snappy-compressed Parquet in ``<target>/<table>``."""
+    """Copy each table, in turn, to Snappy-compressed Parquet in ``<target>/<table>.parquet``."""
     copies = {}
     for name in tables:
-        copies[name] = write_parquet(source.read(name), f"{target}/{name}")
+        copies[name] = write_parquet(source.read(name), f"{target}/{name}.parquet")
         log.info("Imported %s as Parquet", name)
     return copies
 

@@ -11,6 +11,7 @@ from railhouse.modelling.conform import apply_defaults, apply_types, normalize_n
 from railhouse.modelling.constraints import count_bad_rows, ridership_statuses
 from railhouse.operators.rows import cached, report_frame
 from railhouse.schema import STAR_TABLES, Table
+from railhouse.sources.database import RowsRefused
 from railhouse.sources.tables import Star, TableSource, write_parquet
 from railhouse.sources.targets import LoadTarget
 
@@ -35,12 +36,20 @@ def load_star(
         if bad_rows:
             log.warning("Refused %s: %d of %d rows are bad", table.name, bad_rows, source_rows)
         else:
-            target.load(table, apply_types(rows, table))
+            _load_unless_refused(target, table, apply_types(rows, table))
         outcomes.append((table.name, source_rows, bad_rows, target.read(table.name).count()))
     schema = "table_name string, source_rows bigint, bad_rows bigint, loaded_rows bigint"
     return report_frame(spark, outcomes, schema)
 
 
+def _load_unless_refused(target: LoadTarget, table: Table, rows: DataFrame) -> None:
+    """A database can be stricter than the checks, for instance by ignoring case in a key."""
+    try:
+        target.load(table, rows)
+    except RowsRefused as refusal:
+        log.warning("The database refused %s: %s", table.name, refusal)
+
+
 class SplitLoad(NamedTuple):
     loaded: DataFrame
     rejected: DataFrame

@@ -139,7 +139,7 @@ def refresh_warehouse(
         export_tables(source, root)
         register_text_tables(database, root)
     for table in STAR_TABLES:
-        reconcile(table.name, source.read(table.name), database.read(table.name))
+        reconcile(table.name, source.read(table.name), database.read_afresh(table.name))
     return closing_reports(Star(database))
 
 

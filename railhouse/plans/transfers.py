@@ -12,7 +12,7 @@ from railhouse.schema import RIDERSHIP, STAR_TABLES
 from railhouse.scratch import scratch_folder
 from railhouse.sources.delimited import WITHOUT_HEADER, write_delimited
 from railhouse.sources.tables import ParquetFolder, read_star, read_table, write_parquet
-from railhouse.sources.versioned import VersionedTable
+from railhouse.sources.versioned import read_versioned
 
 
 def import_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.create_merge_target(read_table(spark, data_dir, RIDERSHIP.name), target)
     changes = read_table(spark, data_dir, "ridership_changes")
     incremental.merge_changed_rows(changes, target, MERGE_MARK)
-    return VersionedTable(spark, target).read()
+    return read_versioned(spark, target)
 
 
 INCREMENTAL_MERGE_SQL = f"""

@@ -13,6 +13,7 @@ from railhouse.sources.delimited import TextFormat
 DICTIONARY_SCHEMA = (
     "table_name string, column_name string, column_no int, data_type string, column_comment string"
 )
+_TEXT_SUFFIX = "_text"
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,9 @@ class CatalogDatabase:
 
     def drop_table(self, name: str) -> None:
         """Drop the table or view of that name, if there is one."""
-        qualified = self.qualified(name)
         if self.has_table(name):
-            is_view = self.spark.catalog.getTable(qualified).tableType == "VIEW"
-            self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {qualified}")
+            kind = "VIEW" if self._is_view(name) else "TABLE"
+            self.spark.sql(f"DROP {kind} {self.qualified(name)}")
 
     def create_table(
         self,
@@ -85,7 +85,7 @@ class CatalogDatabase:
             self.create_table(table, location, "csv", layout.options())
             return
         as_text = tuple(replace(f, type="string") if f.name in flags else f for f in table.fields)
-        stored = replace(table, name=f"{table.name}_text", fields=as_text)
+        stored = replace(table, name=table.name + _TEXT_SUFFIX, fields=as_text)
         self.drop_table(table.name)
         self.create_table(stored, location, "csv", layout.options())
         names = ", ".join(f"{f.name} COMMENT {_literal(f.comment)}" for f in table.fields)
@@ -113,12 +113,18 @@ class CatalogDatabase:
 
     def refresh(self, name: str) -> None:
         """Pick up files and partitions that another process added, and gather statistics."""
-        table, catalog = self.qualified(name), self.spark.catalog
+        catalog = self.spark.catalog
+        table = self._stored(name)
         if any(column.isPartition for column in catalog.listColumns(table)):
             catalog.recoverPartitions(table)
         catalog.refreshTable(table)
         self.spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
 
+    def read_afresh(self, name: str) -> DataFrame:
+        """A table with its files as they are now, not as the session last listed them."""
+        self.spark.catalog.refreshTable(self._stored(name))
+        return self.read(name)
+
     def data_dictionary(self) -> DataFrame:
         """One row per column of every table and view, as the catalog describes it."""
         listed = self.spark.sql(f"SHOW TABLES IN {_identifier(self.name)}").collect()
@@ -129,6 +135,13 @@ class CatalogDatabase:
         ]
         return report_frame(self.spark, columns, DICTIONARY_SCHEMA)
 
+    def _stored(self, name: str) -> str:
+        """The qualified name of the table that holds the files, looking through a typed view."""
+        return self.qualified(name + _TEXT_SUFFIX if self._is_view(name) else name)
+
+    def _is_view(self, name: str) -> bool:
+        return self.spark.catalog.getTable(self.qualified(name)).tableType == "VIEW"
+
 
 def scratch_database(spark: SparkSession) -> CatalogDatabase:
     """A database, not yet created, with a name and a scratch folder of its own."""

@@ -5,12 +5,21 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from railhouse.schema import TABLES_BY_NAME
 
 _POSTGRESQL_URL = re.compile(r"(jdbc:postgresql://[^/]+/)([\w-]+)(\?.*|)")
 
+# The SQLSTATE classes "data exception" and "integrity constraint violation".
+_DATA_ERROR_STATES = ("22", "23")
+
+
+class RowsRefused(RuntimeError):
+    """A database rolled a statement back because of the values in it."""
+
 
 @dataclass(frozen=True)
 class JdbcDatabase:
@@ -65,6 +74,10 @@ class JdbcDatabase:
                     connection.createStatement().execute(statement)
                 if transaction:
                     connection.commit()
+            except Py4JJavaError as error:
+                if self._blames_the_data(error.java_exception):
+                    raise RowsRefused(error.java_exception.getMessage()) from error
+                raise
             finally:
                 if transaction:
                     connection.rollback()
@@ -90,6 +103,10 @@ class JdbcDatabase:
                 names.add(found.getString("TABLE_NAME").lower())
             return names
 
+    def _blames_the_data(self, exception) -> bool:
+        is_sql = is_instance_of(self.spark.sparkContext._gateway, exception, "java.sql.SQLException")
+        return is_sql and (exception.getSQLState() or "").startswith(_DATA_ERROR_STATES)
+
     def _fetch(self, sql: str, **options) -> DataFrame:
         reader = self.spark.read.options(
             fetchsize=self.batch_rows, preferTimestampNTZ=True, **options

@@ -58,7 +58,10 @@ ANY_LINE_END = TextFormat(line_end=None)
 
 def write_delimited(rows: DataFrame, path: str, layout: TextFormat = WITH_HEADER) -> DataFrame:
     """Replace the folder's content with ``rows``, and return them as read from the new files."""
-    rows.write.mode("overwrite").options(**layout.write_options()).csv(path)
+    # A lone empty field would make a blank line, which readers skip.
+    is_single_column = len(rows.columns) == 1
+    writer = rows.write.mode("overwrite").options(**layout.write_options())
+    writer.csv(path, quoteAll=is_single_column)
     return read_delimited(rows.sparkSession, path, rows.schema, layout)
 
 
@@ -85,16 +88,15 @@ def read_inferred(spark: SparkSession, path: str, layout: TextFormat = ANY_LINE_
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """A folder with one CSV file or directory per table, named ``<table><suffix>``.
+    """A folder with one directory ``<table>`` or one file ``<table>.csv`` per table.
 
     Columns are named by the header and stay text, so that a load can report values of a wrong type.
     """
 
     spark: SparkSession
     path: str
-    suffix: str = ""
     layout: TextFormat = ANY_LINE_END
 
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read.options(**self.layout.options(), enforceSchema="false")
-        return reader.csv(f"{self.path}/{name}{self.suffix}")
+        return reader.csv(f"{self.path}/{{{name},{name}.csv}}")

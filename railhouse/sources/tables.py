@@ -16,14 +16,13 @@ class TableSource(Protocol):
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A folder with one Parquet file or directory per table, named ``<table><suffix>``."""
+    """A folder with one Parquet file or directory per table, named ``<table>.parquet``."""
 
     spark: SparkSession
     path: str
-    suffix: str = ".parquet"
 
     def location(self, name: str) -> str:
-        return f"{self.path}/{name}{self.suffix}"
+        return f"{self.path}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))

@@ -18,7 +18,7 @@ class LoadTarget(TableSource, Protocol):
         """Recreate the six tables, empty, and the reporting views."""
 
     def load(self, table: Table, rows: DataFrame) -> None:
-        """Add all of the rows to a table, or none of them."""
+        """Add all of the rows to a table or none; ``RowsRefused`` if it does not accept them."""
 
 
 @dataclass(frozen=True)

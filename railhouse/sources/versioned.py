@@ -135,3 +135,8 @@ class VersionedTable:
         if not self.exists:
             raise FileNotFoundError(f"There is no table at {self._folder.path}")
         return self._journal.latest
+
+
+def read_versioned(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a versioned table."""
+    return VersionedTable(spark, path).read()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railhouse.analytics.facts import ANNUAL_PERIODS
 from railhouse.operators.rows import cached, newest_per_key
 from railhouse.sources.tables import Star
-from railhouse.sources.versioned import BatchId, VersionedTable, hash_slot, slots_of
+from railhouse.sources.versioned import BatchId, VersionedTable, hash_slot, read_versioned, slots_of
 from railhouse.streaming.runner import Run, counted
 
 _FACT = ["entry_exit_id", "date_id", "total_entry_exit"]
@@ -50,7 +50,7 @@ def track_yearly_totals(changes: DataFrame, star: Star, path: str, run: Run) ->
 
 def read_yearly_totals(spark: SparkSession, path: str) -> DataFrame:
     """The totals that ``track_yearly_totals`` keeps."""
-    return VersionedTable(spark, path).read().select("year", "fact_count", "total_passengers")
+    return read_versioned(spark, path).select("year", "fact_count", "total_passengers")
 
 
 def _current(versions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railhouse.functions.times import parse_instant, seconds_of
 from railhouse.operators.rows import newest_per_key
-from railhouse.sources.versioned import VersionedTable, hour_slot
+from railhouse.sources.versioned import hour_slot, read_versioned
 from railhouse.streaming.consumers import decode_and_count
 from railhouse.streaming.producers import publish_arrivals
 from railhouse.streaming.runner import Run, follow
@@ -87,7 +87,7 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows of either keyed table."""
-    return VersionedTable(spark, path).read().drop(*MESSAGE_ORDER)
+    return read_versioned(spark, path).drop(*MESSAGE_ORDER)
 
 
 def scan_keyed_table(spark: SparkSession, path: str, limit: int = 5) -> DataFrame:

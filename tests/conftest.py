@@ -1,6 +1,8 @@
 import pytest
 
 from railhouse.session import create_session
+from tests.awkward_tables import write_awkward_tables
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -21,3 +23,13 @@ def spark(tmp_path_factory):
     session.sparkContext.setSystemProperty("derby.stream.error.file", str(folder / "derby.log"))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    return data_folder("sf0.001")
