@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railhouse.functions.times import MINUTE, parse_instant, period_number
-from railhouse.operators.rows import with_columns_once
+from railhouse.operators.rows import with_columns_once, with_leading_hash
 from railhouse.operators.sequences import with_session_start
 
 CALL_GAP = 10 * MINUTE
@@ -22,11 +22,12 @@ TRAIN_AT_STATION = ("line_name", "vehicle_id", "station_name")
 
 def calls(archive: DataFrame, keys: Sequence[str] = TRAIN_AT_STATION) -> DataFrame:
     """One row per call: the ``keys`` and its ``arrival``."""
+    periods, hashed_keys = with_leading_hash(_periods(_predictions(archive, keys), keys), keys)
+    resumed = F.lead("first_made").over(Window.partitionBy(*hashed_keys).orderBy("period"))
     return (
-        _call_periods(_predictions(archive, keys), keys)
-        .groupBy(*keys, "session_start")
-        .agg(F.max_by("last_expected", "last_made").alias("arrival"))
-        .drop("session_start")
+        periods.withColumn("silence", resumed - F.col("last_made"))
+        .where(f"silence IS NULL OR silence > {CALL_GAP}")
+        .selectExpr(*keys, "last_expected AS arrival")
     )
 
 
@@ -36,10 +37,10 @@ def predictions_with_outcome(archive: DataFrame) -> DataFrame:
     Beside the train and station it has ``made``, ``expected``, ``call_ended`` (when that last
     prediction was made) and ``delay``, by which the call's arrival came after ``expected``.
     """
-    keys = list(TRAIN_AT_STATION)
-    predictions = _predictions(archive, keys)
+    predictions, keys = with_leading_hash(_predictions(archive, TRAIN_AT_STATION), TRAIN_AT_STATION)
     call = Window.partitionBy(*keys, "session_start")
-    outcomes = _call_periods(predictions, keys).select(
+    periods = _periods(predictions, keys)
+    outcomes = with_session_start(periods, keys, "first_made", "last_made", CALL_GAP).select(
         *keys,
         "period",
         F.max("last_made").over(call).alias("call_ended"),
@@ -48,7 +49,8 @@ def predictions_with_outcome(archive: DataFrame) -> DataFrame:
     return (
         predictions.join(outcomes, [*keys, "period"])
         .where("made < call_ended")
-        .selectExpr(*keys, "made", "expected", "call_ended", "arrival - expected AS delay")
+        .withColumn("delay", F.expr("arrival - expected"))
+        .select(*TRAIN_AT_STATION, "made", "expected", "call_ended", "delay")
     )
 
 
@@ -66,14 +68,17 @@ def _predictions(archive: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _call_periods(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and period of ``CALL_GAP`` seconds, labelled with the start of its call."""
+def _periods(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key and period of ``CALL_GAP`` seconds, whose predictions share a call.
+
+    This is what keeps a hot key harmless: it is reduced in every map task, and the windows that
+    follow see no more rows per key than the calendar has periods.
+    """
     # Orders by made and then expected. Unlike a struct, one integer allows hash aggregation;
     # the years 0 to 9999 span less than 2^40 seconds.
     recency = F.expr(f"shiftleft(pmod(made, {CALL_GAP}), 40) + expected")
-    periods = predictions.groupBy(*keys, "period").agg(
+    return predictions.groupBy(*keys, "period").agg(
         F.min("made").alias("first_made"),
         F.max("made").alias("last_made"),
         F.max_by("expected", recency).alias("last_expected"),
     )
-    return with_session_start(periods, keys, "first_made", "last_made", CALL_GAP)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from railhouse.analytics.calls import TRAIN_AT_STATION, predictions_with_outcome
 from railhouse.functions.times import DAY, HOUR, timestamp_of
-from railhouse.scratch import checkpointed
+from railhouse.scratch import checkpointed, stored
 
 # A horizon outside this range is a fault of the feed, not a distance, and is clamped to it.
 _MAX_HORIZON = HOUR
@@ -85,7 +85,7 @@ def corrected_predictions(archive: DataFrame, train_before: datetime) -> DataFra
     Beside the model's ``predicted_delay`` and the ``actual_delay``, each distinct prediction has
     ``baseline_delay``, the median delay of the training examples.
     """
-    examples = checkpointed(predictions_with_outcome(archive).distinct())
+    examples = stored(predictions_with_outcome(archive).distinct())
     is_training = F.col("call_ended") < train_before.replace(tzinfo=UTC).timestamp()
     model = DelayModel.fit(examples.where(is_training))
     return model.predict(examples.where(~is_training)).select(

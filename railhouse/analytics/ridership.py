@@ -19,6 +19,7 @@ from railhouse.analytics.facts import (
 )
 from railhouse.functions.numbers import rounded_ratio
 from railhouse.operators.numbering import rank_descending
+from railhouse.scratch import stored
 from railhouse.sources.tables import Star
 
 
@@ -187,35 +188,43 @@ def line_ridership_shares(star: Star) -> DataFrame:
         .groupBy("station_id", *periods.columns)
         .agg(F.sum("total_entry_exit").alias("passengers"))
     )
-    spells = (
-        star.station_lines.selectExpr(
-            "station_id AS served_id", "line_id", "effective_from", "effective_to"
-        )
-        .distinct()
-        .join(star.lines.select("line_id", "line_name"), "line_id")
-    )
     in_service = F.expr(
-        "station_id = served_id AND effective_from <= period_end"
-        " AND (effective_to IS NULL OR effective_to >= period_start)"
+        "station_id = served_id AND first_day <= period_end AND last_day >= period_start"
+        " AND (covered_until IS NULL OR covered_until < period_start)"
     )
-    # A struct key also matches figures whose station is null.
-    claims = (
-        figures.join(spells, in_service, "left")
-        .withColumn("figure", F.struct("station_id", "date_id"))
-        .select("figure", "year", "passengers", "line_id", "line_name")
-        .distinct()
+    claims = stored(
+        figures.join(_spells(star), in_service, "left").select(
+            "station_id", "date_id", "year", "passengers", "line_name"
+        )
     )
-    claimants = claims.groupBy("figure").agg(F.count("*").alias("claimants"))
+    shared = claims.groupBy("station_id", "date_id").count().where("count > 1")
     return (
-        claims.join(claimants, "figure")
+        claims.join(shared, ["station_id", "date_id"], "left")
         .groupBy("year", "line_name")
         .agg(
-            F.expr("sum(passengers / claimants) AS passengers"),
-            F.expr("count(DISTINCT figure.station_id) AS station_count"),
+            F.expr("sum(passengers / coalesce(count, 1)) AS passengers"),
+            F.expr("count(DISTINCT station_id) AS station_count"),
         )
     )
 
 
+def _spells(star: Star) -> DataFrame:
+    """The spells in which known lines served stations.
+
+    ``covered_until`` is how far the line's earlier spells at that station reach. A period up to
+    that day already has the line, so comparing with it counts each line once without a shuffle.
+    """
+    by_start = Window.partitionBy("served_id", "line_id").orderBy("first_day")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        star.station_lines.where("effective_from IS NOT NULL")
+        .groupBy(F.expr("station_id AS served_id"), "line_id", F.expr("effective_from AS first_day"))
+        .agg(F.expr("max(coalesce(effective_to, DATE '9999-12-31')) AS last_day"))
+        .withColumn("covered_until", F.max("last_day").over(earlier))
+        .join(star.lines.select("line_id", "line_name"), "line_id")
+    )
+
+
 def ridership_percentiles(
     star: Star, percents: Sequence[int] = (10, 50, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:

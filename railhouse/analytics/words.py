@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railhouse.operators.rows import spread
+
 
 def word_counts(texts: DataFrame, column: str = "text") -> DataFrame:
     """Each distinct ``word`` with its ``word_count``."""
-    words = texts.select(F.explode(F.split(column, " ")).alias("word"))
+    words = spread(texts.select(column)).select(F.explode(F.split(column, " ")).alias("word"))
     return words.groupBy("word").agg(F.count("*").alias("word_count"))
 
 

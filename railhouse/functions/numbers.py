@@ -39,11 +39,6 @@ def percentage_change(before: str, after: str) -> Column:
     return percentage(f"{after} - {before}", before)
 
 
-def is_finite(number: Column) -> Column:
-    """False for the infinities and for NaN, which Spark orders above every other number."""
-    return F.abs(number) < float("inf")
-
-
 def plain_decimal(number: Column) -> Column:
     """A double as the shortest text that reads back to it, like ``500.0``; null if not finite.
 
@@ -52,7 +47,7 @@ def plain_decimal(number: Column) -> Column:
     size = F.abs(number)
     is_whole = (size < _MAX_EXACT_DOUBLE) & (size == F.rint(size))
     text = F.when(is_whole, F.concat(size.try_cast("bigint").cast("string"), F.lit(".0")))
-    text = text.when(is_finite(size), _without_exponent(_shortest_scientific(size)))
+    text = text.when(size < float("inf"), _without_exponent(_shortest_scientific(size)))
     return F.concat(F.when(number.cast("string").startswith("-"), "-").otherwise(""), text)
 
 

@@ -24,9 +24,9 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TEXTS), text)
 
 
-def comma_list(text: Column) -> Column:
-    """The items of a comma list, without outer white space. Empty and repeated items stay."""
-    return F.transform(F.split(text, ","), lambda i: F.regexp_replace(i, _OUTER_WHITE_SPACE, ""))
+def stripped(text: Column | str) -> Column:
+    """Text without outer Unicode white space; ``trim`` would leave tabs and no-break spaces."""
+    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
 
 
 def parse_as(text: Column, data_type: str) -> Column:

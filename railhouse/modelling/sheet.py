@@ -11,12 +11,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railhouse.functions.numbers import is_finite, plain_decimal
-from railhouse.functions.text import comma_list
+from railhouse.functions.numbers import plain_decimal
+from railhouse.functions.text import stripped
 from railhouse.modelling.calendar import CALENDAR_YEARS, build_dates
-from railhouse.operators.numbering import first_numbers, number_rows
+from railhouse.operators.numbering import RowOrder
+from railhouse.operators.rows import with_columns_once
 from railhouse.schema import DATES, LINES, NETWORKS, RIDERSHIP, STATION_LINES, STATIONS
-from railhouse.scratch import checkpointed
+from railhouse.scratch import checkpointed, stored
 from railhouse.sources.delimited import read_inferred
 
 # Map colours. A line takes that of the first text that its name contains.
@@ -73,6 +74,8 @@ def year_columns(sheet: DataFrame, years: range = CALENDAR_YEARS) -> dict[str, i
         for name in sheet.columns
         if "en_ex" in name and (year := re.search(r"\d{4}", name))
     }
+    if not found:
+        raise ValueError("The sheet has no ridership column, such as en_ex_2019")
     if outside := [name for name, year in found.items() if year not in years]:
         raise ValueError(f"Columns outside the calendar of {years[0]} to {years[-1]}: {outside}")
     return found
@@ -126,8 +129,8 @@ class SheetModel:
         """One row per distinct item of the line lists, with its colour and night flag."""
         name = F.col("line_name")
         colors = [F.when(name.contains(text), color) for text, color in self._line_colors.items()]
-        names = self._sheet.select(F.explode(_line_names()).alias("line_name"))
-        return _numbered_names(names, "line_id").select(
+        items = self._sheet.select(F.explode(_list_items()).alias("item"))
+        return _numbered_names(items.select(stripped("item").alias("line_name")), "line_id").select(
             "line_id",
             "line_name",
             F.coalesce(*colors, F.lit(self._other_line_color)).alias("line_color"),
@@ -137,7 +140,7 @@ class SheetModel:
     @cached_property
     def stations(self) -> DataFrame:
         """One row per sheet row. A service flag is true only where the sheet says exactly Yes."""
-        stations = self._numbered.withColumn("network_name", _text("network"))
+        stations = self._order.with_ids("station_id").withColumn("network_name", _text("network"))
         return stations.join(self.networks, "network_name", "left").select(
             "station_id",
             plain_decimal(F.col("nlc").try_cast("double")).alias("nlc_code"),
@@ -150,13 +153,15 @@ class SheetModel:
     @cached_property
     def station_lines(self) -> DataFrame:
         """One row per item of each line list. More than one item makes an interchange."""
-        items = self._numbered.select(
+        item_count = F.coalesce(F.array_size(_list_items()), F.lit(0))
+        items = self._order.with_ids("station_id", first_link_id=item_count).select(
             "station_id",
             "first_link_id",
-            (_line_count() > 1).alias("is_interchange"),
-            F.posexplode(_line_names()).alias("position", "line_name"),
+            (item_count > 1).alias("is_interchange"),
+            F.posexplode(_list_items()).alias("position", "item"),
         )
-        return items.join(self.lines, "line_name").selectExpr(
+        named = with_columns_once(items, {"line_name": stripped("item")})
+        return named.join(self.lines, "line_name").selectExpr(
             "first_link_id + position AS station_line_id",
             "station_id",
             "line_id",
@@ -168,42 +173,29 @@ class SheetModel:
     @cached_property
     def ridership(self) -> DataFrame:
         """One fact per finite cell above 0. Entries and exits are each half, rounded down."""
-        cells = self._numbered.select(
-            "station_id", "first_fact_id", F.posexplode(self._counts).alias("position", "cell")
+        cells = [f"try_cast(`{name}` AS double)" for name in self._year_columns]
+        # NaN sorts above infinity, so this condition leaves it out too.
+        indexes = [f"if({c} > 0 AND {c} < double('inf'), {i}, -1)" for i, c in enumerate(cells)]
+        usable = F.expr(f"array_remove(array({', '.join(indexes)}), -1)")
+        facts = (
+            self._order.with_ids("station_id", first_fact_id=F.size(usable))
+            .withColumn("cells", F.expr(f"array({', '.join(cells)})"))
+            .select("station_id", "first_fact_id", "cells", F.posexplode(usable).alias("nth", "index"))
         )
-        half = F.floor(F.col("cell.passengers") / 2)
-        return cells.select(
-            (F.col("first_fact_id") + F.col("position")).alias("entry_exit_id"),
+        date_ids = ", ".join(f"{self._years.index(y) + 1}L" for y in self._year_columns.values())
+        return facts.selectExpr(
+            "first_fact_id + nth AS entry_exit_id",
             "station_id",
-            "cell.date_id",
-            F.floor("cell.passengers").alias("total_entry_exit"),
-            half.alias("estimated_entries"),
-            half.alias("estimated_exits"),
-            F.lit("Annual").alias("record_type"),
-            F.lit(self._data_source).alias("data_source"),
-        )
+            f"array({date_ids})[index] AS date_id",
+            "floor(cells[index]) AS total_entry_exit",
+            "floor(cells[index] / 2) AS estimated_entries",
+            "floor(cells[index] / 2) AS estimated_exits",
+            "'Annual' AS record_type",
+        ).withColumn("data_source", F.lit(self._data_source))
 
     @cached_property
-    def _numbered(self) -> DataFrame:
-        """The sheet with each row's station id and the first ids of its links and its facts."""
-        sizes = {
-            "station_id": F.lit(1),
-            "first_link_id": _line_count(),
-            "first_fact_id": F.size(self._counts),
-        }
-        return first_numbers(self._sheet, "source_row", sizes)
-
-    @cached_property
-    def _counts(self) -> Column:
-        """A row's usable ridership cells, each with the id of its year."""
-        cells = [
-            f"struct({self._years.index(year) + 1}, try_cast(`{name}` AS double))"
-            for name, year in self._year_columns.items()
-        ]
-        typed = F.expr(f"array({', '.join(cells)})").cast(
-            "array<struct<date_id: bigint, passengers: double>>"
-        )
-        return F.filter(typed, lambda cell: (cell.passengers > 0) & is_finite(cell.passengers))
+    def _order(self) -> RowOrder:
+        return RowOrder(self._sheet, "source_row")
 
 
 def _text(cell: str) -> Column:
@@ -211,14 +203,11 @@ def _text(cell: str) -> Column:
     return F.expr(f"nullif(cast({cell} AS string), '')")
 
 
-def _line_names() -> Column:
-    return comma_list(_text("line_list"))
-
-
-def _line_count() -> Column:
-    return F.coalesce(F.array_size(F.split(_text("line_list"), ",")), F.lit(0))
+def _list_items() -> Column:
+    """The items of a row's line list, still unstripped. Empty and repeated items stay."""
+    return F.split(_text("line_list"), ",")
 
 
 def _numbered_names(names: DataFrame, id_column: str) -> DataFrame:
     """Number the distinct values of a one-column frame, scanning the sheet for them only once."""
-    return number_rows(checkpointed(names.distinct()), names.columns[0], id_column)
+    return RowOrder(stored(names.distinct()), names.columns[0]).with_ids(id_column)

@@ -1,17 +1,17 @@
 """Graph algorithms as iterated joins and aggregations over an edge list.
 
-Every iteration ends in a reliable checkpoint, so plans stay short and a lost executor costs at most
+Every iteration is saved to shared storage, so plans stay short and a lost executor costs at most
 one iteration. Messages to a node are combined before the shuffle, and each join feeds an
 aggregation on another key, which leaves Spark free to split the partition of a hot node.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railhouse.operators.rows import union_all
-from railhouse.scratch import checkpointed
+from railhouse.scratch import checkpointed, stored
 
 _HOPS_PER_CHECKPOINT = 4
 
@@ -19,16 +19,16 @@ _HOPS_PER_CHECKPOINT = 4
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add a ``component`` label to ``nodes(node)``, given undirected ``edges(source, target)``.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Each node is renamed to the
-    member of its neighbourhood with the lowest hash, and edges inside one name vanish. A new hash
-    per iteration shrinks any graph, even one long chain, in a logarithmic number of iterations.
+    This follows randomised contraction (Boegeholz, Brand and Todor, 2020). Each node is renamed to
+    a nearby node with a low hash, and edges inside one name vanish. A new hash per iteration
+    shrinks any graph, even one long chain, in a logarithmic number of iterations.
     """
     renamings = []
     remaining = _proper_edges(edges)
     for seed in count():
         if remaining.isEmpty():
             break
-        renaming = checkpointed(_lowest_neighbours(remaining, seed))
+        renaming = stored(_new_names(remaining, seed))
         renamings.append(renaming)
         remaining = _proper_edges(
             remaining.join(renaming.toDF("source", "new_source"), "source")
@@ -50,22 +50,25 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.where("source <> target").selectExpr(
         "least(source, target) AS source", "greatest(source, target) AS target"
     )
-    return checkpointed(ordered.distinct())
+    return stored(ordered.distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's lowest-hashed neighbour, or that one's if it is lower still.
+
+    Looking two steps ahead collapses a hub and all its spokes at once, whatever the hub's own hash.
+    """
+
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    lower_end = F.when(priority("source") < priority("target"), F.col("source"))
-    return (
-        edges.select(
-            F.explode(F.array("source", "target")).alias("node"),
-            lower_end.otherwise(F.col("target")).alias("name"),
-        )
+    choices = (
+        edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
         .groupBy("node")
-        .agg(F.min_by("name", priority("name")).alias("name"))
+        .agg(F.min_by("neighbour", priority("neighbour")).alias("near"))
     )
+    name = F.when(priority("near") < priority("far"), F.col("near")).otherwise(F.col("far"))
+    return choices.join(choices.toDF("near", "far"), "near").select("node", name.alias("name"))
 
 
 def shortest_distances(origins: DataFrame, edges: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ Both cut the sort order into ranges, count each range, and add a range's offset
 inside it. Only the per-range counts ever meet in one task.
 """
 
-from collections.abc import Mapping
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _SAMPLED_KEYS_PER_RANGE = 20
@@ -17,29 +17,37 @@ _MAX_RANGES = 10_000
 _RANGES_PER_DOUBLING = 1024
 
 
-def number_rows(rows: DataFrame, order_by: str, id_column: str) -> DataFrame:
-    """Add ids from 1, without gaps, in the order of a unique, non-null column."""
-    return first_numbers(rows, order_by, {id_column: F.lit(1)})
+class RowOrder:
+    """Rows in the order of a unique, non-null column, ready to be numbered.
 
+    Split points and offsets, at most ``_MAX_RANGES`` of each, become constants of the plan. The
+    rows are therefore shuffled only once, and a retried task gives them the same numbers.
+    """
 
-def first_numbers(rows: DataFrame, order_by: str, sizes: Mapping[str, Column]) -> DataFrame:
-    """Reserve consecutive numbers for each row, in the order of a unique, non-null column.
+    def __init__(self, rows: DataFrame, key: str):
+        self._key = key
+        self._ranged = rows.withColumn("_range", _range_number(key, _split_points(rows, key)))
 
-    Each entry of ``sizes`` is one sequence starting at 1: the expression says how many numbers a
-    row takes, and the column of that name receives the first of them. Child rows exploded
-    afterwards get gap-free ids from it without being shuffled themselves.
-    """
-    ranged = rows.withColumns({**sizes, "_range": _range_number(rows, order_by)})
-    earlier_ranges = _rows_before(Window.orderBy("_range"))
-    offsets = (
-        ranged.groupBy("_range")
-        .agg(*(F.sum(name).alias(name) for name in sizes))
-        .select("_range", *(_total(name, earlier_ranges).alias(f"_{name}") for name in sizes))
-    )
-    earlier_rows = _rows_before(Window.partitionBy("_range").orderBy(order_by))
-    numbers = {name: F.col(f"_{name}") + _total(name, earlier_rows) + 1 for name in sizes}
-    # There are at most _MAX_RANGES offsets.
-    return ranged.join(F.broadcast(offsets), "_range").withColumns(numbers).drop(*offsets.columns)
+    def with_ids(self, id_column: str, **children: Column) -> DataFrame:
+        """Add ids from 1, without gaps.
+
+        Each of ``children`` is a further sequence from 1: its expression says how many numbers a
+        row takes, and the column of its name receives the first of them. Rows that are exploded
+        afterwards get gap-free ids from it without being shuffled themselves.
+        """
+        sizes = {id_column: F.lit(1), **children}
+        sized = self._ranged.withColumns(sizes)
+        totals = sized.groupBy("_range").agg(*(F.sum(name).alias(name) for name in sizes)).collect()
+        by_range = {row["_range"]: row for row in totals}
+        earlier_rows = _rows_before(Window.partitionBy("_range").orderBy(self._key))
+
+        def first_number(name: str) -> Column:
+            ranges = range(max(by_range, default=0))
+            taken = (by_range[number][name] if number in by_range else 0 for number in ranges)
+            starts = F.lit(list(accumulate(taken, initial=1)))
+            return F.get(starts, "_range") + _total(name, earlier_rows)
+
+        return sized.withColumns({name: first_number(name) for name in sizes}).drop("_range")
 
 
 def rank_descending(rows: DataFrame, group: str, value: str, rank_column: str) -> DataFrame:
@@ -75,34 +83,36 @@ def rank_descending(rows: DataFrame, group: str, value: str, rank_column: str) -
     return rows.join(ranks, same_level).drop("_group", "_level")
 
 
-def _rows_before(window):
+def _rows_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _total(column: str, window) -> Column:
+def _total(column: str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(column).over(window), F.lit(0))
 
 
-def _range_number(rows: DataFrame, key: str) -> Column:
-    """An expression that numbers ranges of ``key`` of about equal size, in key order.
+def _split_points(rows: DataFrame, key: str) -> list:
+    """Sorted keys that cut the rows into ranges of about equal size.
 
-    The split points become constants of the plan, so a retried task puts its rows in the same
-    ranges. Which points are drawn affects only the balance, never the numbering.
+    They are drawn at random, which affects only the balance of the ranges and never the numbering.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(partitions * _RANGES_PER_PARTITION, _MAX_RANGES)
     keys = rows.select(key)
     share = min(1.0, ranges * _SAMPLED_KEYS_PER_RANGE / max(keys.count(), 1))
     drawn = sorted(row[0] for row in keys.sample(share, seed=0).collect())
-    points = drawn[_SAMPLED_KEYS_PER_RANGE::_SAMPLED_KEYS_PER_RANGE][: ranges - 1]
+    return drawn[:: len(drawn) // ranges + 1]
+
+
+def _range_number(key: str, points: list) -> Column:
+    """How many of the split points lie at or below the key, found by binary search."""
     if not points:
         return F.lit(0)
-
     splits = F.lit(points)
     strides = F.lit([2**power for power in reversed(range(len(points).bit_length()))])
 
-    def bisect(passed: Column, stride: Column) -> Column:
+    def advance(passed: Column, stride: Column) -> Column:
         further = passed + stride
         return F.when(F.try_element_at(splits, further) <= F.col(key), further).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), bisect)
+    return F.aggregate(strides, F.lit(0), advance)

@@ -43,6 +43,22 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select("*", F.inline(F.array(values)))
 
 
+def with_leading_hash(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The rows with a hash of the keys, and the keys with that hash in front.
+
+    Spark sorts by the first eight bytes of the first key and compares whole rows on a tie. Names
+    often begin alike, so windows and joins on them run much faster behind a hash. The keys stay
+    part of every comparison, so collisions are harmless.
+    """
+    return rows.withColumn("_hash", F.hash(*keys)), ["_hash", *keys]
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has too few splits for them; a large one is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores // 2 else rows
+
+
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the highest ``order`` for each key; null is lowest.
 

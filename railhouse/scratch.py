@@ -22,6 +22,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table: compressed, columnar and of known size.
+
+    A checkpoint inherits the size estimate of its plan, and joins multiply estimates. In a loop of
+    self-joins the estimate soon has millions of digits, and planning takes longer than the work.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext

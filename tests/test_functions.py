@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railhouse.functions.numbers import plain_decimal, rounded_ratio
-from railhouse.functions.text import comma_list, csv_fields, parse_as
+from railhouse.functions.text import csv_fields, parse_as, stripped
 from railhouse.functions.times import parse_instant, seconds_of, timestamp_of
 from railhouse.operators.rows import report_frame
 
@@ -61,10 +61,9 @@ def test_numbers_that_are_not_finite_have_no_decimal(spark):
     assert evaluate(spark, plain_decimal, "double", values) == [None] * 4
 
 
-def test_list_items_lose_unicode_white_space_and_nothing_else(spark):
-    lists = ["A,", "\tA\u00a0,\u2003A\n", "A B, ,\u200bC", None]
-    expected = [["A", ""], ["A", "A"], ["A B", "", "\u200bC"], None]
-    assert evaluate(spark, comma_list, "string", lists) == expected
+def test_outer_unicode_white_space_is_stripped_and_nothing_else(spark):
+    texts = ["\tA B\u00a0", "\u2003A\n", " ", "\u200bC", None]
+    assert evaluate(spark, stripped, "string", texts) == ["A B", "A", "", "\u200bC", None]
 
 
 @pytest.mark.parametrize(

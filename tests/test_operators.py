@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from railhouse.functions.times import DAY
 from railhouse.operators.json_rows import explode_json_objects, with_json_object
-from railhouse.operators.numbering import first_numbers, number_rows, rank_descending
+from railhouse.operators.numbering import RowOrder, rank_descending
 from railhouse.operators.rows import newest_per_key, report_frame
 from railhouse.operators.sequences import (
     with_previous_value,
@@ -26,7 +26,7 @@ def test_ids_follow_code_point_order_under_any_partitioning(spark, partitions):
     rows = report_frame(spark, [(name,) for name in names], "name string").repartition(partitions)
 
     expected = [(name, number) for number, name in enumerate(sorted(names), start=1)]
-    assert_same_rows(number_rows(rows, "name", "id"), expected)
+    assert_same_rows(RowOrder(rows, "name").with_ids("id"), expected)
 
 
 def test_each_row_reserves_as_many_numbers_as_it_needs(spark):
@@ -35,12 +35,12 @@ def test_each_row_reserves_as_many_numbers_as_it_needs(spark):
     sizes = [generator.randint(0, 3) for _ in keys]
     rows = report_frame(spark, zip(keys, sizes), "key bigint, size int").repartition(5)
 
-    numbered = first_numbers(rows, "key", {"first": F.col("size")})
+    numbered = RowOrder(rows, "key").with_ids("id", first=F.col("size")).drop("id")
     assert_same_rows(numbered, zip(keys, sizes, accumulate(sizes, initial=1)))
 
 
 def test_numbering_nothing_gives_nothing(spark):
-    assert number_rows(report_frame(spark, [], "name string"), "name", "id").isEmpty()
+    assert RowOrder(report_frame(spark, [], "name string"), "name").with_ids("id").isEmpty()
 
 
 def test_ranks_share_ties_leave_gaps_and_put_null_last(spark):
