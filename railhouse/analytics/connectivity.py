@@ -50,7 +50,7 @@ def fewest_rides(star: Star, origin_name: str) -> DataFrame:
 
     interchanges = service.groupBy("station_id").count().where("count > 1")
     changes = service.join(interchanges, "station_id", "left_semi")
-    alighting = changes.select(line.alias("source"), station.alias("target"), F.lit(0).alias("cost"))
+    alighting = changes.select(line, station, F.lit(0)).toDF("source", "target", "cost")
     boarding = alighting.selectExpr("target AS source", "source AS target", "1 AS cost")
     first_rides = service.join(star.stations.where(is_origin), "station_id", "left_semi").select(
         line.alias("node"), F.lit(1).alias("distance")

@@ -45,7 +45,8 @@ def yearly_trend(star: Star) -> DataFrame:
 
 def yearly_average_per_station(star: Star) -> DataFrame:
     """The system's annual ridership over the number of station ids that reported."""
-    return yearly_totals(star).select("year", "station_count", "total_passengers", "avg_per_station")
+    totals = yearly_totals(star)
+    return totals.select("year", "station_count", "total_passengers", "avg_per_station")
 
 
 def network_yoy_growth(star: Star, annual_only: bool = False) -> DataFrame:

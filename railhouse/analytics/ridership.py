@@ -218,7 +218,8 @@ def _spells(star: Star) -> DataFrame:
     earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     return (
         star.station_lines.where("effective_from IS NOT NULL")
-        .groupBy(F.expr("station_id AS served_id"), "line_id", F.expr("effective_from AS first_day"))
+        .withColumnsRenamed({"station_id": "served_id", "effective_from": "first_day"})
+        .groupBy("served_id", "line_id", "first_day")
         .agg(F.expr("max(coalesce(effective_to, DATE '9999-12-31')) AS last_day"))
         .withColumn("covered_until", F.max("last_day").over(earlier))
         .join(star.lines.select("line_id", "line_name"), "line_id")

@@ -13,7 +13,6 @@ from railhouse.sources.catalog import CatalogDatabase
 from railhouse.sources.delimited import CsvFolder, TextFormat, write_delimited
 from railhouse.sources.tables import Star
 from railhouse.sources.targets import CatalogTarget, JdbcTarget
-from railhouse.sources.versioned import VersionedTable
 
 COMMANDS = Commands()
 
@@ -139,18 +138,18 @@ def append_new(spark, args):
     argument("--table", required=True),
     argument("--check-column", default="updated_at"),
     argument("--merge-key", default=RIDERSHIP.id),
-    argument("--start-from", help="Parquet rows to fill the target with if it does not exist yet"),
+    argument("--start-from", help="Parquet rows to fill the target with if it is still empty"),
 )
 def merge_changes(spark, args):
     """Merge the rows changed since a mark, so that each key keeps its newest version."""
-    if args.start_from and not VersionedTable(spark, args.target).exists:
+    if args.start_from:
         first_rows = spark.read.parquet(args.start_from)
         incremental.create_merge_target(first_rows, args.target, args.merge_key)
     rows = open_source(spark, args).read(args.table)
     mark = incremental.merge_changed_rows(
         rows, args.target, args.mark, args.check_column, args.merge_key
     )
-    return report_frame(spark, [(str(mark),)], "next_mark string")
+    return report_frame(spark, [(mark,)], "next_mark string")
 
 
 @COMMANDS.add(*SOURCE, OUTPUT, *TABLES)
@@ -166,10 +165,12 @@ def export_tables(spark, args):
     argument("root", help="the folder that holds one folder of delimited text per table"),
     argument("--no-header", action="store_true", help="the files have no header"),
     argument("--null-text", default="", help="how the files write null (default: empty)"),
+    argument("--crlf", action="store_true", help="records end in a carriage return and line feed"),
 )
 def register_warehouse(spark, args):
     """Declare six typed catalog tables over delimited files, and verify them."""
-    layout = TextFormat(header=not args.no_header, null_text=args.null_text)
+    line_end = "\r\n" if args.crlf else "\n"
+    layout = TextFormat(header=not args.no_header, null_text=args.null_text, line_end=line_end)
     return warehouse.register_warehouse(CatalogDatabase(spark, args.database), args.root, layout)
 
 

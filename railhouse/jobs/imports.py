@@ -41,7 +41,7 @@ def choose_tables(names: Sequence[str] = (), exclude: Sequence[str] = ()) -> lis
 def import_as_text(
     source: TableSource, target: str, tables: Sequence[str] = ALL_TABLES
 ) -> dict[str, DataFrame]:
-    """Copy each table, in turn, to comma-separated text without a header in ``<target>/<table>``."""
+    """Copy each table, in turn, to CSV files without a header in ``<target>/<table>``."""
     copies = {}
     for name in tables:
         copies[name] = write_delimited(source.read(name), f"{target}/{name}", WITHOUT_HEADER)

@@ -54,12 +54,14 @@ def append_new_rows(
 def create_merge_target(rows: DataFrame, path: str, merge_key: str = "entry_exit_id") -> None:
     """Store rows as a table that changes can be merged into; identical repeats collapse.
 
-    Rows that have never been updated may lack ``updated_at``; it is added, as null.
+    Rows that have never been updated may lack ``updated_at``; it is added, as null. A table that
+    already has rows is left as it is.
     """
     if UPDATED_AT.name not in rows.columns:
         rows = rows.withColumn(UPDATED_AT.name, F.lit(None).cast(UPDATED_AT.type))
     table = VersionedTable(rows.sparkSession, path).create(rows.schema)
-    table.replace(table.slots, rows.distinct(), hash_slot(merge_key))
+    if not table.slots:
+        table.replace([], rows.distinct(), hash_slot(merge_key))
 
 
 def merge_changed_rows(
@@ -68,12 +70,13 @@ def merge_changed_rows(
     mark: datetime | int | str,
     check_column: str = "updated_at",
     merge_key: str = "entry_exit_id",
-) -> datetime | int | str:
-    """Replace stored rows by their newest version at or after the mark, and return the new mark.
+) -> str:
+    """Replace stored rows by their newest version at or after the mark; return the next mark.
 
     Rows at the mark are taken again, since more may have been stamped with it after the last run;
     merging a row twice changes nothing. The table switches to the merged rows in one step, so a
     stopped run leaves the old ones readable. A table that does not exist yet starts empty.
+    The next mark is text, so that no time zone but the session's is ever applied to it.
     """
     table = VersionedTable(source.sparkSession, path).create(source.schema)
     slot = hash_slot(merge_key)
@@ -83,7 +86,7 @@ def merge_changed_rows(
         touched = slots_of(changes, slot)
         unchanged = table.read(touched).join(changes, merge_key, "left_anti")
         table.replace(touched, unchanged.unionByName(changes.select(*unchanged.columns)), slot)
-        new_mark = _highest(changes, check_column, default=mark)
+        new_mark = changes.agg(F.max(check_column).cast("string")).first()[0] or str(mark)
     log.info("Merged into %s; the next run starts at %s = %s", path, check_column, new_mark)
     return new_mark
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from railhouse.modelling.conform import apply_defaults, apply_types, normalize_nulls, split_records
 from railhouse.modelling.constraints import count_bad_rows, ridership_statuses
-from railhouse.operators.rows import cached, report_frame
+from railhouse.operators.rows import report_frame
 from railhouse.schema import STAR_TABLES, Table
+from railhouse.scratch import stored
 from railhouse.sources.database import RowsRefused
 from railhouse.sources.tables import Star, TableSource, write_parquet
 from railhouse.sources.targets import LoadTarget
@@ -56,12 +57,12 @@ class SplitLoad(NamedTuple):
 
 
 def load_ridership_with_rejects(star: Star, clean_path: str, reject_path: str) -> SplitLoad:
-    """Replace one table with the sound ridership rows, and another with the rest and their status."""
-    with cached(ridership_statuses(star)) as rows:
-        return SplitLoad(
-            write_parquet(rows.where("status = 'loaded'").drop("status"), clean_path),
-            write_parquet(rows.where("status <> 'loaded'"), reject_path),
-        )
+    """Replace one table with the sound ridership rows and another with the rest, with a status."""
+    rows = stored(ridership_statuses(star))
+    return SplitLoad(
+        write_parquet(rows.where("status = 'loaded'").drop("status"), clean_path),
+        write_parquet(rows.where("status <> 'loaded'"), reject_path),
+    )
 
 
 class RecordLoad(NamedTuple):

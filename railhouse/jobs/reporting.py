@@ -2,15 +2,14 @@
 
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from railhouse.analytics import coverage, delays, forecasting, growth, quality, ridership, words
+from railhouse.jobs.concurrency import for_each_concurrently
 from railhouse.jobs.exports import export_report_csv
 from railhouse.operators.rows import union_all
 from railhouse.schema import DATES, LINES, RIDERSHIP, STATION_LINES, STATIONS
@@ -18,8 +17,6 @@ from railhouse.sources.tables import Star, write_parquet
 
 log = logging.getLogger(__name__)
 
-_CONCURRENT_REPORTS = 4
-
 Report = Callable[[Star], DataFrame]
 
 
@@ -57,19 +54,9 @@ SAVED_ANALYSES = {
 def save_reports(
     star: Star, output: str, reports: dict[str, Report] = STANDARD_REPORTS
 ) -> dict[str, DataFrame]:
-    """Save each report as Parquet in ``<output>/<name>``, and return them as read back.
-
-    A few run at a time, since the last stages of a report are too small to fill a cluster.
-    """
+    """Save each report as Parquet in ``<output>/<name>``, and return them as read back."""
     planned = {name: report(star) for name, report in reports.items()}
-    with ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
-        saving = {
-            name: pool.submit(
-                inheritable_thread_target(rows.sparkSession)(write_parquet), rows, f"{output}/{name}"
-            )
-            for name, rows in planned.items()
-        }
-    return {name: saved.result() for name, saved in saving.items()}
+    return for_each_concurrently(planned, lambda name, df: write_parquet(df, f"{output}/{name}"))
 
 
 def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
@@ -89,8 +76,9 @@ def analyse_ridership(star: Star, output: str) -> dict[str, DataFrame]:
     inputs = (STATIONS, LINES, DATES, RIDERSHIP, STATION_LINES)
     for table in quality.table_row_counts(star, inputs).collect():
         log.info("%s has %d rows", table.table_name, table.record_count)
-    for year in sorted(growth.network_yoy_growth(star).collect()):
-        log.info("%d: %s passengers, growth %s%%", year.year, year.total_passengers, year.growth_rate)
+    years = growth.network_yoy_growth(star).select("year", "total_passengers", "growth_rate")
+    for figures in sorted(years.collect()):
+        log.info("%d: %s passengers, growth %s%%", *figures)
     return save_reports(star, output, SAVED_ANALYSES)
 
 

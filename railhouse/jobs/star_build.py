@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railhouse.analytics.quality import profile_tables
+from railhouse.jobs.concurrency import for_each_concurrently
 from railhouse.modelling.sheet import SheetModel
 from railhouse.operators.rows import report_frame
 from railhouse.schema import STAR_TABLES
@@ -18,10 +19,10 @@ def build_star_schema(sheet: DataFrame, output: str, data_source: str = "Officia
     ids have no gaps. A year column outside the calendar fails before anything is written.
     """
     model = SheetModel(sheet, data_source)
-    written = {
-        table.name: write_delimited(model.read(table.name), f"{output}/{table.name}")
-        for table in STAR_TABLES
-    }
+    written = for_each_concurrently(
+        {table.name: model.read(table.name) for table in STAR_TABLES},
+        lambda name, rows: write_delimited(rows, f"{output}/{name}"),
+    )
     columns = [
         (table.name, f.name, number, f.type, f.comment, f.required, f.parent and f.parent.name)
         for table in STAR_TABLES

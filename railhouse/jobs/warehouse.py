@@ -1,6 +1,5 @@
 """Setting up and maintaining the warehouse in the Spark catalog."""
 
-import logging
 from collections.abc import Sequence
 from enum import StrEnum
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from railhouse.analytics import coverage, ridership
 from railhouse.analytics.facts import ALL_PERIODS, dated_facts
 from railhouse.analytics.quality import profile_tables
+from railhouse.jobs.concurrency import for_each_concurrently
 from railhouse.jobs.exports import export_tables, reconcile, reconciliation_report
 from railhouse.schema import RIDERSHIP, STAR_TABLES, STATION_GEOGRAPHY, STATIONS, ZONES
 from railhouse.scratch import checkpointed
@@ -17,8 +17,6 @@ from railhouse.sources.catalog import CatalogDatabase
 from railhouse.sources.delimited import WITH_HEADER, TextFormat
 from railhouse.sources.tables import ParquetFolder, Star, TableSource
 
-log = logging.getLogger(__name__)
-
 REPORTING_VIEWS = {
     "vw_station_summary": coverage.station_summary,
     "vw_annual_passenger_stats": ridership.annual_station_line_stats,
@@ -138,8 +136,10 @@ def refresh_warehouse(
     if mode == RefreshMode.FULL:
         export_tables(source, root)
         register_text_tables(database, root)
-    for table in STAR_TABLES:
-        reconcile(table.name, source.read(table.name), database.read_afresh(table.name))
+    for_each_concurrently(
+        {table.name: database.read_afresh(table.name) for table in STAR_TABLES},
+        lambda name, registered: reconcile(name, source.read(name), registered),
+    )
     return closing_reports(Star(database))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railhouse.functions.text import csv_fields, null_if_missing, parse_as
-from railhouse.operators.rows import with_columns_once
+from railhouse.operators.rows import spread, with_columns_once
 from railhouse.schema import AUDIT_FIELDS, Field, Table
 
 
@@ -58,7 +58,7 @@ def split_records(records: DataFrame, table: Table) -> DataFrame:
     does not have exactly those fields, properly quoted; its fields are all null.
     """
     line, heading = F.col("csv_line"), re.escape(table.id)
-    data = records.where(~line.rlike(rf'\A(?:{heading}|"{heading}")(?:,|\z)'))
+    data = spread(records).where(~line.rlike(rf'\A(?:{heading}|"{heading}")(?:,|\z)'))
     split = with_columns_once(data, {"_fields": csv_fields(line, len(table.data_fields))})
     return split.select(
         *records.columns,

@@ -116,7 +116,7 @@ def ridership_statuses(star: Star) -> DataFrame:
 
     Of otherwise sound rows with the same station, period and record type, the lowest id is loaded.
     """
-    rows = normalize_nulls(star.ridership.distinct())
+    rows = normalize_nulls(star.ridership)
     rules = column_rules(rows, RIDERSHIP.fields)
 
     def breaks(rule: str) -> Column:
@@ -128,7 +128,7 @@ def ridership_statuses(star: Star) -> DataFrame:
     keys = (
         screened.where("status IS NULL")
         .groupBy(*RIDERSHIP.unique)
-        .agg(F.min(RIDERSHIP.id).alias("first_id"))
+        .agg(F.min(RIDERSHIP.id).alias("first_id"), F.max(RIDERSHIP.id).alias("last_id"))
     )
     for key in RIDERSHIP.foreign_keys:
         keys = _with_unknown_parent(keys, key, star, f"unknown_{key.name}")
@@ -139,8 +139,10 @@ def ridership_statuses(star: Star) -> DataFrame:
         .when(F.col(RIDERSHIP.id) > F.col("first_id"), "duplicate_key")
         .otherwise("loaded")
     )
-    judged = screened.join(keys, list(RIDERSHIP.unique), "left")
-    return judged.select(*rows.columns, status.alias("status"))
+    # Only keys with something wrong are joined back, and they are usually few.
+    suspect = keys.where("unknown_station_id OR unknown_date_id OR last_id > first_id")
+    marked = screened.distinct().join(suspect, list(RIDERSHIP.unique), "left")
+    return marked.select(*rows.columns, status.alias("status"))
 
 
 def _any(conditions: Iterable[Column]) -> Column:

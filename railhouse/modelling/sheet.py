@@ -179,17 +179,17 @@ class SheetModel:
         usable = F.expr(f"array_remove(array({', '.join(indexes)}), -1)")
         facts = (
             self._order.with_ids("station_id", first_fact_id=F.size(usable))
-            .withColumn("cells", F.expr(f"array({', '.join(cells)})"))
-            .select("station_id", "first_fact_id", "cells", F.posexplode(usable).alias("nth", "index"))
+            .withColumn("_cells", F.expr(f"array({', '.join(cells)})"))
+            .select("*", F.posexplode(usable).alias("_nth", "_index"))
         )
         date_ids = ", ".join(f"{self._years.index(y) + 1}L" for y in self._year_columns.values())
         return facts.selectExpr(
-            "first_fact_id + nth AS entry_exit_id",
+            "first_fact_id + _nth AS entry_exit_id",
             "station_id",
-            f"array({date_ids})[index] AS date_id",
-            "floor(cells[index]) AS total_entry_exit",
-            "floor(cells[index] / 2) AS estimated_entries",
-            "floor(cells[index] / 2) AS estimated_exits",
+            f"array({date_ids})[_index] AS date_id",
+            "floor(_cells[_index]) AS total_entry_exit",
+            "floor(_cells[_index] / 2) AS estimated_entries",
+            "floor(_cells[_index] / 2) AS estimated_exits",
             "'Annual' AS record_type",
         ).withColumn("data_source", F.lit(self._data_source))
 

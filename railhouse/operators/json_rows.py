@@ -15,7 +15,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _END = "_end_of_text"
 
 # A quote before a brace. In well-formed JSON this can only be part of a string.
-_BRACE_IN_STRING = r'"(?:\{|\\u007[bB])'
+_QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
 
 
 def with_json_object(rows: DataFrame, text: str, members: Sequence[str], result: str) -> DataFrame:
@@ -42,13 +42,12 @@ def explode_json_objects(rows: DataFrame, text: str, position: str, result: str)
     source = F.col(text)
     # A string element holding JSON text would look like an object once it is unquoted. Where that
     # could happen, the kinds of the elements are taken from a copy with such strings defaced.
-    defaced = F.when(source.rlike(_BRACE_IN_STRING), F.regexp_replace(source, _BRACE_IN_STRING, '"_'))
+    defaced = F.when(source.rlike(_QUOTED_BRACE), F.regexp_replace(source, _QUOTED_BRACE, '"_'))
     parsed = rows.withColumns({"_items": _marked_array(source), "_kinds": _marked_array(defaced)})
     complete = (F.size("_items") == 2) & (F.get("_items", 1) == F.array(F.lit(_END)))
     others = [name for name in rows.columns if name != text]
-    elements = parsed.select(
-        *others, "_kinds", F.posexplode(F.when(complete, F.get("_items", 0))).alias("_index", result)
-    )
+    array = F.when(complete, F.get("_items", 0))
+    elements = parsed.select(*others, "_kinds", F.posexplode(array).alias("_index", result))
     kind = F.coalesce(F.get(F.get("_kinds", 0), "_index"), F.col(result))
     return elements.where(kind.startswith("{")).select(
         *others, (F.col("_index") + 1).alias(position), result

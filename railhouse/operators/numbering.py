@@ -4,6 +4,7 @@ Both cut the sort order into ranges, count each range, and add a range's offset
 inside it. Only the per-range counts ever meet in one task.
 """
 
+import math
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -97,10 +98,10 @@ def _split_points(rows: DataFrame, key: str) -> list:
     They are drawn at random, which affects only the balance of the ranges and never the numbering.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(partitions * _RANGES_PER_PARTITION, _MAX_RANGES)
-    keys = rows.select(key)
-    share = min(1.0, ranges * _SAMPLED_KEYS_PER_RANGE / max(keys.count(), 1))
-    drawn = sorted(row[0] for row in keys.sample(share, seed=0).collect())
+    size = max(rows.count(), 1)
+    ranges = min(partitions * _RANGES_PER_PARTITION, _MAX_RANGES, math.isqrt(size))
+    share = min(1.0, ranges * _SAMPLED_KEYS_PER_RANGE / size)
+    drawn = sorted(row[0] for row in rows.select(key).sample(share, seed=0).collect())
     return drawn[:: len(drawn) // ranges + 1]
 
 

@@ -53,10 +53,15 @@ def with_leading_hash(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return rows.withColumn("_hash", F.hash(*keys)), ["_hash", *keys]
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits for them; a large one is left alone."""
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a small scan out to all cores, ahead of parsing that costs far more than a shuffle.
+
+    An input of no more splits than cores may really be one row group, which one task would parse
+    alone. A larger one is left as it is. A stream has no size, so it names a batch to be sized by.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores // 2 else rows
+    splits = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits <= cores else rows
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

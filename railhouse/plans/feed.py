@@ -89,7 +89,8 @@ def split_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPLIT_BAD_MESSAGES_SQL = rf"""
     SELECT message_seq, message_key, message_value,
-           if(regexp_full_match(concat(message_value), '[ \t\r\n]*'), 'empty', 'malformed') AS reason
+           if(regexp_full_match(concat(message_value), '[ \t\r\n]*'), 'empty', 'malformed')
+               AS reason
     FROM {DECODED} WHERE NOT readable"""
 
 

@@ -111,7 +111,8 @@ def stream_ridership_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly ridership totals after all new and corrected facts have streamed in."""
     source = ParquetFolder(spark, data_dir).location("ridership_changes")
     changes, path = stream_parquet(spark, source, CHANGE_SCHEMA), scratch_folder(spark, "totals")
-    follow(totals.track_yearly_totals(changes, read_star(spark, data_dir), path, scratch_run(spark)))
+    star = read_star(spark, data_dir)
+    follow(totals.track_yearly_totals(changes, star, path, scratch_run(spark)))
     return totals.read_yearly_totals(spark, path)
 
 

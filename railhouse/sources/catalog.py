@@ -77,8 +77,8 @@ class CatalogDatabase:
     def create_text_table(self, table: Table, location: str, layout: TextFormat) -> None:
         """Declare a typed external table over delimited files.
 
-        Spark's CSV reader takes the flags ``t`` and ``f`` for nulls. A table with flags is
-        therefore declared as ``<name>_text``, with the flags as text, under a typed view ``<name>``.
+        Spark's CSV reader takes the flags ``t`` and ``f`` for nulls. So a table with flags is
+        declared as ``<name>_text``, with the flags as text, under a typed view ``<name>``.
         """
         flags = [field.name for field in table.fields if field.type == "boolean"]
         if not flags:

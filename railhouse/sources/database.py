@@ -104,7 +104,8 @@ class JdbcDatabase:
             return names
 
     def _blames_the_data(self, exception) -> bool:
-        is_sql = is_instance_of(self.spark.sparkContext._gateway, exception, "java.sql.SQLException")
+        gateway = self.spark.sparkContext._gateway
+        is_sql = is_instance_of(gateway, exception, "java.sql.SQLException")
         return is_sql and (exception.getSQLState() or "").startswith(_DATA_ERROR_STATES)
 
     def _fetch(self, sql: str, **options) -> DataFrame:

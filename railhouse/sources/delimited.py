@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from railhouse.functions.text import parse_as
 
 # A file with quoted line breaks can only be read by one task, so files are kept short.
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 500_000
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_KEPT_ENTRIES = 10
+
 
 class Folder:
     """A folder reached through Hadoop's file system API, with the session's credentials."""
@@ -54,16 +56,30 @@ class Folder:
 
 
 class Journal:
-    """Numbered JSON entries in a folder. Adding one is atomic, and the last one is the state."""
+    """Numbered JSON entries in a folder. Adding one is atomic, and the last one is the state.
+
+    A stream adds an entry per batch, so of those that it added itself a journal keeps only the last
+    few.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
         entries = [name for name in self._folder.names() if name.endswith(".json")]
-        self._next_number = int(entries[-1].removesuffix(".json")) + 1 if entries else 0
+        self._last_found = int(entries[-1].removesuffix(".json")) if entries else 0
+        self._last = self._last_found
         self.latest: dict | None = self._folder.read_json(entries[-1]) if entries else None
 
     def add(self, entry: dict) -> None:
         """Append an entry; fails if another writer has added one since this journal was opened."""
-        self._folder.create_json(f"{self._next_number:012d}.json", entry)
-        self._next_number += 1
+        if self._last and not self._folder.is_file(_entry_name(self._last)):
+            raise FileExistsError(f"Another writer has taken over {self._folder.path}")
+        self._folder.create_json(_entry_name(self._last + 1), entry)
+        self._last += 1
         self.latest = entry
+        # The first entry stays, to stop a writer that opened the journal at the same time.
+        if (outdated := self._last - _KEPT_ENTRIES) > self._last_found + 1:
+            self._folder.remove(_entry_name(outdated))
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -109,11 +109,9 @@ class VersionedTable:
         version = unique_name("version")
         slotted = rows.withColumn("slot", slot).hint("rebalance", "slot")
         slotted.write.partitionBy("slot").parquet(f"{self._folder.path}/{version}")
-        written = {
-            name.removeprefix("slot="): f"{version}/{name}"
-            for name in self._folder.names(version)
-            if name.startswith("slot=")
-        }
+        written = self._slots_in(version)
+        if not written:
+            self._folder.remove(version)
         before = self._state["slots"]
         kept = {number: place for number, place in before.items() if int(number) not in slots}
         if clashing := kept.keys() & written.keys():
@@ -123,10 +121,17 @@ class VersionedTable:
         self._written_here.update(written.values())
         self._retire(set(before.values()) - set(kept.values()))
 
+    def _slots_in(self, version: str) -> dict[str, str]:
+        """Where each slot of a version lies, relative to the table's folder."""
+        names = [name for name in self._folder.names(version) if name.startswith("slot=")]
+        return {name.removeprefix("slot="): f"{version}/{name}" for name in names}
+
     def _retire(self, places: set[str]) -> None:
         """Remove superseded slots that this object wrote, one change late for running readers."""
         for place in self._superseded:
-            self._folder.remove(place)
+            version = place.partition("/")[0]
+            is_last_slot = len(self._slots_in(version)) == 1
+            self._folder.remove(version if is_last_slot else place)
         self._superseded = places & self._written_here
         self._written_here -= places
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.functions.times import zoneless
+from railhouse.operators.rows import spread
 from railhouse.schema import RIDERSHIP, UPDATED_AT
 from railhouse.sources.filesystem import Folder
 
@@ -20,7 +21,8 @@ def stream_parquet(
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+    stream = spark.readStream.schema(schema).options(**limit).parquet(path)
+    return spread(stream, sized_like=spark.read.schema(schema).parquet(path))
 
 
 def stream_responses(spark: SparkSession, path: str) -> DataFrame:

@@ -34,9 +34,9 @@ def encode_arrivals(responses: DataFrame) -> DataFrame:
 
     Null members are left out, and so is a ``timeToStation`` that is not a whole number.
     """
-    arrival = F.from_json("element", _PUBLISHED_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = _elements(responses).withColumn("arrival", F.from_json("element", _PUBLISHED_SCHEMA))
     value = F.to_json("arrival", {"ignoreNullFields": "true"})
-    return _messages(_elements(responses).withColumn("arrival", arrival), F.col("arrival.id"), value)
+    return _messages(parsed, F.col("arrival.id"), value)
 
 
 def envelope_raw_arrivals(responses: DataFrame, missing_key: str | None = "unknown") -> DataFrame:

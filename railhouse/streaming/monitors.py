@@ -105,8 +105,8 @@ def track_train_runs(
     seen = (
         _timely_arrivals(messages)
         .dropna(subset=TRAIN)
-        .withColumn("run_start", timestamp_of("made"))
-        .selectExpr(*TRAIN, "run_start", "run_start AS run_end", "station_name", "1L AS predictions")
+        .withColumns({"run_start": timestamp_of("made"), "run_end": timestamp_of("made")})
+        .selectExpr(*TRAIN, "run_start", "run_end", "station_name", "1L AS predictions")
     )
     visits = VersionedTable(seen.sparkSession, f"{path}/_visits").create(seen.schema)
     runs = VersionedTable(seen.sparkSession, path).create(_train_runs(seen).schema)

@@ -81,7 +81,10 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.format("kafka").options(**self.read_options()).load())
+        # Splits the offset ranges, so that a few or uneven partitions do not limit the tasks.
+        splitting = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+        reader = spark.readStream.format("kafka").options(**splitting | self.read_options())
+        return from_kafka(reader.load())
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return to_kafka(messages).writeStream.format("kafka").options(**self.write_options())

@@ -19,7 +19,8 @@ def track_yearly_totals(changes: DataFrame, star: Star, path: str, run: Run) ->
 
     The change with the latest ``updated_at`` is the current version of a fact, whenever it arrives.
     A batch withdraws the versions that its ids had and adds those that they have now, so the fact
-    table is aggregated only once. That table must not change while this checkpoint is in use.
+    table is aggregated only once; a batch just scans three of its columns for those ids. That table
+    must not change while this checkpoint is in use.
     """
     spark = changes.sparkSession
     versions = counted(changes).where("updated_at IS NOT NULL").select(*_FACT, "updated_at")
@@ -41,8 +42,9 @@ def track_yearly_totals(changes: DataFrame, star: Star, path: str, run: Run) ->
         with cached(_current(history)) as before:
             after = _current(before.unionByName(rows))
             moves = _contributions(after, years, 1).unionByName(_contributions(before, years, -1))
-            # The totals go first: a replay can still redo them only if the versions are unchanged.
-            totals.replace(totals.slots, _add_up(totals.read().unionByName(moves)), only_slot, batch)
+            updated = _add_up(totals.read().unionByName(moves))
+            # The totals go first: a replay could not redo them once the versions had changed.
+            totals.replace(totals.slots, updated, only_slot, batch)
         corrected.replace(touched, _current(earlier.unionByName(rows)), by_id, batch)
 
     return run.for_each_batch(versions, update)

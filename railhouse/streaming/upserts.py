@@ -52,7 +52,7 @@ def key_by_vehicle(decoded: DataFrame) -> DataFrame:
 def key_by_direction(decoded: DataFrame) -> DataFrame:
     """Key by station, line, direction and time, with defaults in place of nulls.
 
-    A missing time is replaced by the message's own, in seconds, so that a replay gives the same key.
+    A missing time becomes the message's own, in seconds, so that a replay gives the same key.
     """
     parts = [F.coalesce(p, F.lit("unknown")) for p in ("station_name", "line_name", "direction")]
     received = F.floor(seconds_of(F.col("received_at"))).cast("string")

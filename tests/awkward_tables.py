@@ -20,7 +20,9 @@ from tests.support import data_folder
 
 FILES_PER_TABLE = 3
 
-NAMES = [MAIN_HUB, "Ash", "ash", " Ash ", 'Elm, "Old"', "Oak\r\nHall", "Yew\\", "Ａ", "🚆", "#1", "NA"]
+NAMES = [MAIN_HUB, "Ash", "ash", " Ash ", 'Elm, "Old"', "Oak\r\nHall", "Yew\\", "#1", "NA"]
+# These two sort one way by code point and the other way in UTF-16.
+NAMES += ["Ａ", "🚆"]
 LINE_NAMES = [MAIN_LINE, "Circle", "Night, Central", "night", "É\n", "Empty"]
 FLAGS = [True, True, False, None]
 STATION_IDS = [-3, *range(1, 25), 2**40]
@@ -118,7 +120,7 @@ class _Maker:
 
     def arrival_snapshots(self):
         for poll in range(60):
-            items = [self._prediction(20)[0] for _ in range(4)] + self.some([None, 7, "{}", [{}]], 1)
+            items = [self._prediction(20)[0] for _ in range(4)] + [self.pick([None, 7, "{}", [{}]])]
             body = json.dumps(self.some(items, 5), indent=self.pick([None, 1]))
             body = self.pick([body] * 12 + [None, "", "[]", "{}", "<html>", body[:-1], body + "]"])
             yield poll, MOMENT, MAIN_LINE, self.pick([200] * 6 + [399, 400, None]), body

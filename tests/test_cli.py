@@ -108,7 +108,7 @@ def test_connection_settings_come_from_the_command_line_and_a_file(spark, tmp_pa
         f" --start latest --connections 9 --jdbc-properties {tmp_path}/jdbc".split()
     )
 
-    database = open_source(spark, args)
-    assert database == JdbcDatabase(spark, "jdbc:none", {"user": "reader", "password": "not=real"}, 9)
+    database, login = open_source(spark, args), {"user": "reader", "password": "not=real"}
+    assert database == JdbcDatabase(spark, "jdbc:none", login, connections=9)
     assert "not=real" not in repr(database)
     assert open_topic(args) == KafkaTopic("a.invalid:1,b.invalid:2", "arrivals", "latest")

@@ -53,7 +53,8 @@ def network(spark, request):
     # Line n runs from station n to n + 1. A closed link, an unknown line and an unknown station
     # would each join station 20 to the chain if they counted.
     links = [(station, line) for line in range(1, 10) for station in (line, line + 1)]
-    links += [(1, 1), (20, 99), (1, 99), (77, 1), (77, 11), (20, 11), (21, 11), (None, 1), (1, None)]
+    links += [(1, 1), (20, 99), (1, 99), (77, 1), (77, 11), (20, 11), (21, 11)]
+    links += [(None, 1), (1, None)]
     rows = [(number, *link) for number, link in enumerate(links)]
     rows.append((100, 20, 1, None, date(2001, 1, 1), date(2002, 1, 1)))
     star = make_star(
@@ -106,9 +107,9 @@ def test_many_cheap_hops_beat_one_dear_hop(spark):
     edges = [(n, n + 1, 1) for n in range(14)] + [(0, 14, 50), (14, 15, 0), (15, 14, 0), (99, 0, 1)]
     edges += [(generator.randrange(40), generator.randrange(40), 30) for _ in range(60)]
     origins = report_frame(spark, [(0, 0)], "node int, distance int")
+    graph = report_frame(spark, edges, "source int, target int, cost int")
 
-    found = shortest_distances(origins, report_frame(spark, edges, "source int, target int, cost int"))
-    assert_same_rows(found, dijkstra([0], edges).items())
+    assert_same_rows(shortest_distances(origins, graph), dijkstra([0], edges).items())
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])

@@ -16,7 +16,8 @@ from railhouse.sources.delimited import TextFormat, read_delimited, write_delimi
 from railhouse.sources.tables import ParquetFolder, read_star
 from tests.support import assert_matches_sql, assert_same_rows
 
-TRICKY_TEXTS = ["a,b", "a|b", '"', '""', "\\", '\\"', " a ", "\n", "a\r\nb", "\r", "#", "\0", "🚆", "nan"]
+TRICKY_TEXTS = ["a,b", "a|b", '"', '""', "\\", '\\"', " a "]
+TRICKY_TEXTS += ["\n", "a\r\nb", "\r", "#", "\0", "🚆", "nan"]
 
 
 def csv_records(folder):

@@ -69,12 +69,13 @@ def test_outer_unicode_white_space_is_stripped_and_nothing_else(spark):
 @pytest.mark.parametrize(
     ("data_type", "accepted", "refused"),
     [
-        ("bigint", {"007": 7, "-9223372036854775808": -(2**63)}, ["+1", " 1", "1\n", "1.0", "9" * 19]),
+        ("bigint", {"007": 7, str(-(2**63)): -(2**63)}, ["+1", " 1", "1\n", "1.0", "9" * 19]),
         ("boolean", {"T": True, "True": True, "f": False}, ["yes", "1", "t ", ""]),
     ],
 )
 def test_only_strict_spellings_parse(spark, data_type, accepted, refused):
-    parsed = evaluate(spark, lambda text: parse_as(text, data_type), "string", [*accepted, *refused])
+    texts = [*accepted, *refused]
+    parsed = evaluate(spark, lambda text: parse_as(text, data_type), "string", texts)
     assert parsed == [*accepted.values(), *[None] * len(refused)]
 
 

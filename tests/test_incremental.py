@@ -47,8 +47,8 @@ def test_merge_replaces_whole_rows_and_a_second_run_changes_nothing(spark, tmp_p
     taken = [(2, 21, MARK), (3, None, AFTER), (4, 40, MARK)]
     changes = report_frame(spark, ignored + taken * 2, CHANGES)
 
-    for mark in (MARK, MARK, AFTER):
-        assert merge_changed_rows(changes, target, mark) == AFTER
+    for mark in (MARK, MARK, str(AFTER)):
+        assert merge_changed_rows(changes, target, mark) == str(AFTER)
         assert_same_rows(read_versioned(spark, target), [(1, 10, None), *taken])
 
 
@@ -110,7 +110,7 @@ def test_a_writer_clears_away_only_its_own_superseded_slots(spark, tmp_path):
         tally.add((1, 1))
 
     assert inherited < set(tmp_path.glob("*/slot=1"))
-    assert len(set(tmp_path.glob("*/slot=1"))) == 3
+    assert len(set(tmp_path.glob("version_*"))) == 3
     assert reader.read().collect() == [(1, 4)]
 
 
@@ -121,6 +121,20 @@ def test_a_second_writer_is_refused(spark, tmp_path):
         second.add((2, 2))
 
 
+def test_a_long_journal_stays_short_and_still_refuses_stale_writers(spark, tmp_path):
+    journal, opened_together = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+    for number in range(30):
+        journal.add({"number": number})
+        if number == 3:
+            opened_later = Journal(spark, str(tmp_path))
+
+    assert len(list(tmp_path.glob("*.json"))) == 11
+    assert Journal(spark, str(tmp_path)).latest == {"number": 29}
+    for stale in (opened_together, opened_later):
+        with pytest.raises(FileExistsError):
+            stale.add({})
+
+
 def test_rows_may_not_displace_a_slot_that_is_kept(spark, tmp_path):
     tally = Tally(spark, tmp_path)
     tally.add((1, 1))

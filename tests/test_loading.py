@@ -36,7 +36,7 @@ SOUND_ROWS = {
         (2, None, "Élm"),
         (2**40, None, "Élm"),
     ],
-    "dates": [(y, y, None, None, True, "Year", date(y, 1, 1), date(y, 12, 31)) for y in (2018, 2019)],
+    "dates": [(year, year, None, None, True, "Year", DAY, DAY) for year in (2018, 2019)],
     "station_lines": [
         (1, 1, 1, True, DAY),
         (2, 1, 1, False, date(2001, 1, 1), DAY),
@@ -172,7 +172,8 @@ def test_incremental_loads_read_from_a_database(spark, filled_database, tmp_path
     assert spark.read.parquet(str(tmp_path / "appended")).count() == 3
 
     merged = str(tmp_path / "merged")
-    assert merge_changed_rows(facts, merged, LOADED_AT, check_column="created_at") == LOADED_AT
+    mark = merge_changed_rows(facts, merged, LOADED_AT, check_column="created_at")
+    assert datetime.fromisoformat(mark) == LOADED_AT
     assert_same_rows(read_versioned(spark, merged), facts)
 
 

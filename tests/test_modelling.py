@@ -50,7 +50,7 @@ def test_line_lists_keep_empty_and_repeated_items(spark):
     links = [(1, 4), (1, 3), (3, 2), (3, 1), (4, 2), (5, 2), (5, 2)]
     assert_same_rows(
         model.station_lines,
-        [(n, s, line, s != 4, date(2017, 1, 1), None) for n, (s, line) in enumerate(links, start=1)],
+        [(n, s, line, s != 4, date(2017, 1, 1), None) for n, (s, line) in enumerate(links, 1)],
     )
 
 

@@ -43,7 +43,7 @@ def test_percentiles_are_figures_at_nearly_the_right_position(spark, data_dir):
     ordered = dict(duckdb_over(data_dir).sql(totals).fetchall())
     estimates = approx_ridership_percentiles(spark, data_dir).collect()
 
-    assert {row.year: row.fact_count for row in estimates} == {y: len(v) for y, v in ordered.items()}
+    assert dict(row[:2] for row in estimates) == {y: len(v) for y, v in ordered.items()}
     for year, count, *values in estimates:
         for quantile, value in zip((0.1, 0.5, 0.9, 0.99), values, strict=True):
             positions = np.flatnonzero(np.array(ordered[year]) == value) + 1

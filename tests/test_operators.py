@@ -149,10 +149,12 @@ def test_json_is_parsed_once_however_many_members_are_filtered_on(spark):
 
 
 def test_only_object_elements_of_a_well_formed_array_become_rows(spark):
-    elements = [{"a": '"{'}, None, 3, '{"a": 2}', [{"a": 3}], {}, {"n": None, "x": [1.5, {"é": 1}]}]
+    nested = {"n": None, "x": [1.5, {"é": 1}]}
+    elements = [{"a": '"{'}, None, 3, '{"a": 2}', [{"a": 3}], {}, nested]
     # Made up for the test: after the first two, bodies that hold no array of objects.
     bodies = [json.dumps(elements), json.dumps(elements, indent=2)]
-    bodies += ["[]", '["\\u007b}"]', '{"a": 1}', "[{}] x", "[{}],[{}]", "[{}, {", "<html>", "", None]
+    bodies += ["[]", '["\\u007b}"]', '{"a": 1}', "[{}] x", "[{}],[{}]", "[{}, {"]
+    bodies += ["<html>", "", None]
     rows = report_frame(spark, enumerate(bodies), "poll int, body string")
 
     found = explode_json_objects(rows, "body", "position", "element").collect()

@@ -96,9 +96,9 @@ def test_line_statistics_repeat_a_station_while_shares_divide_it(spark):
     links = [(3, 1, True, LONG_AGO, None), (3, 2, True, LONG_AGO, CLOSED)]
     star = star_with(spark, [(3, 2016, 100), (3, 2017, 100), (4, 2017, 9)], links)
 
-    stats = ridership.annual_station_line_stats(star).select("year", "line_name", "total_passengers")
+    stats = ridership.annual_station_line_stats(star)
     whole = [(year, line, 100) for year in (2016, 2017) for line in ("Red", "Blue")]
-    assert_same_rows(stats, [*whole, (2017, None, 9)])
+    assert_same_rows(stats["year", "line_name", "total_passengers"], [*whole, (2017, None, 9)])
     assert_same_rows(
         ridership.line_ridership_shares(star).drop("station_count"),
         [(2016, "Red", 50.0), (2016, "Blue", 50.0), (2017, "Red", 100.0), (2017, None, 9.0)],

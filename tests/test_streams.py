@@ -55,7 +55,9 @@ CONSUMERS = {
     "activity": Consumer(
         monitors.track_line_activity, read_versioned, monitor_plans.STREAM_LINE_ACTIVITY_SQL
     ),
-    "runs": Consumer(monitors.track_train_runs, read_versioned, monitor_plans.STREAM_TRAIN_RUNS_SQL),
+    "runs": Consumer(
+        monitors.track_train_runs, read_versioned, monitor_plans.STREAM_TRAIN_RUNS_SQL
+    ),
     "boards": Consumer(
         monitors.track_departure_boards, read_versioned, monitor_plans.STREAM_DEPARTURE_BOARD_SQL
     ),

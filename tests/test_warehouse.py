@@ -10,7 +10,7 @@ from railhouse.schema import LINES, STAR_TABLES, STATIONS
 from railhouse.sources.catalog import scratch_database
 from railhouse.sources.delimited import TextFormat
 from railhouse.sources.tables import ParquetFolder, read_star, read_table
-from tests.support import assert_matches_sql, assert_same_rows, make_star, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, make_star, moment, physical_plan
 
 
 @pytest.fixture
@@ -20,22 +20,23 @@ def database(spark):
     return created
 
 
-@pytest.mark.parametrize("header", [True, False])
-def test_a_text_table_is_typed_and_leaves_its_files_alone(database, tmp_path, header):
-    text = (",".join(LINES.columns) + "\n") * header + '1,"Red,\nEast",nan,t,,\n2,Blue,,False,,\n'
-    (tmp_path / "lines.csv").write_text(text)
+@pytest.mark.parametrize(("header", "line_end"), [(True, "\n"), (False, "\n"), (True, "\r\n")])
+def test_a_text_table_is_typed_and_leaves_its_files_alone(database, tmp_path, header, line_end):
+    records = ['1,"Red,\nEast",nan,t,,1970-01-01 00:00:01', "2,Blue,,False,,"]
+    text = line_end.join([",".join(LINES.columns)] * header + records).encode()
+    (tmp_path / "lines.csv").write_bytes(text)
     for _ in range(2):
-        database.create_text_table(LINES, str(tmp_path), TextFormat(header))
+        database.create_text_table(LINES, str(tmp_path), TextFormat(header, line_end=line_end))
 
     lines = database.read(LINES.name)
     assert lines.dtypes == [(field.name, field.type) for field in LINES.fields]
     assert_same_rows(
-        lines.drop("created_at", "updated_at"),
-        [(1, "Red,\nEast", "nan", True), (2, "Blue", None, False)],
+        lines.drop("created_at"),
+        [(1, "Red,\nEast", "nan", True, moment(1)), (2, "Blue", None, False, None)],
     )
     assert database.data_dictionary().where("column_comment IS NULL").isEmpty()
     database.drop()
-    assert (tmp_path / "lines.csv").read_text() == text
+    assert (tmp_path / "lines.csv").read_bytes() == text
 
 
 def test_refreshing_a_text_table_finds_new_files(database, tmp_path):
@@ -85,7 +86,7 @@ def test_geography_is_added_without_rewriting_and_later_rows_carry_it(spark, dat
         warehouse.add_station_geography(database)
     assert database.read(STATIONS.name).inputFiles() == files
 
-    spark.sql(f"INSERT INTO {database.qualified(STATIONS.name)} (station_id, zone_id) VALUES (-1, 3)")
+    spark.sql(f"INSERT INTO {database.name}.dim_stations (station_id, zone_id) VALUES (-1, 3)")
     zoned = database.read(STATIONS.name).where("zone_id IS NOT NULL")
     assert zoned.select("station_id", "zone_id").collect() == [(-1, 3)]
     assert database.read("dim_zones").columns == ["zone_id", "zone_number", "zone_description"]
