@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from railhouse.analytics.coverage import CURRENT, known_links
 from railhouse.analytics.service import running_times
 from railhouse.operators.graph import connected_components, membership_pagerank, shortest_distances
+from railhouse.operators.joins import skew_join
 from railhouse.operators.rows import report_frame
-from railhouse.scratch import checkpointed
+from railhouse.scratch import stored
 from railhouse.sources.tables import Star
 
 
@@ -22,19 +23,19 @@ def current_service(star: Star) -> DataFrame:
 
 def network_components(star: Star) -> DataFrame:
     """Every station with the lowest id and the size of the group of stations that it can reach."""
-    service = checkpointed(current_service(star))
+    service = stored(current_service(star))
     first_lines = service.groupBy("station_id").agg(F.min("line_id").alias("node"))
-    changes = service.join(first_lines, "station_id").selectExpr(
+    changes = skew_join(service, first_lines, "station_id").selectExpr(
         "line_id AS source", "node AS target"
     )
     lines = first_lines.groupBy("node").agg(
         F.min("station_id").alias("lowest_station"), F.count("*").alias("stations")
     )
-    labelled = checkpointed(connected_components(lines, changes))
+    labelled = stored(connected_components(lines, changes))
     components = labelled.groupBy("component").agg(
         F.min("lowest_station").alias("component_id"), F.sum("stations").alias("component_size")
     )
-    served = first_lines.join(labelled.join(components, "component"), "node")
+    served = skew_join(first_lines, skew_join(labelled, components, "component"), "node")
     return star.stations.join(served, "station_id", "left").selectExpr(
         "station_id",
         "coalesce(component_id, station_id) AS component_id",
@@ -44,12 +45,12 @@ def network_components(star: Star) -> DataFrame:
 
 def fewest_rides(star: Star, origin_name: str) -> DataFrame:
     """Every station's least number of rides from any station with a name; null if unreachable."""
-    service = checkpointed(current_service(star))
+    service = stored(current_service(star))
     is_origin = F.col("station_name") == origin_name
     line, station = _node("line_id", is_line=True), _node("station_id", is_line=False)
 
     interchanges = service.groupBy("station_id").count().where("count > 1")
-    changes = service.join(interchanges, "station_id", "left_semi")
+    changes = skew_join(service, interchanges, "station_id", "left_semi")
     alighting = changes.select(line, station, F.lit(0)).toDF("source", "target", "cost")
     boarding = alighting.selectExpr("target AS source", "source AS target", "1 AS cost")
     first_rides = service.join(star.stations.where(is_origin), "station_id", "left_semi").select(

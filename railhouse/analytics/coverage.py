@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railhouse.functions.numbers import percentage
+from railhouse.operators.joins import skew_join
 from railhouse.operators.rows import count_matches
 from railhouse.sources.tables import Star
 
@@ -30,7 +31,7 @@ def known_links(star: Star) -> DataFrame:
     """The links whose line and station both exist, with the attributes that reports use."""
     lines = star.lines.select("line_id", "line_name", "line_color")
     stations = star.stations.select("station_id", "station_name", "network_id", "has_night_tube")
-    return star.station_lines.join(stations, "station_id").join(lines, "line_id")
+    return skew_join(skew_join(star.station_lines, stations, "station_id"), lines, "line_id")
 
 
 def station_summary(star: Star) -> DataFrame:
@@ -90,7 +91,7 @@ def _with_current_lines(stations: DataFrame, star: Star) -> DataFrame:
 def line_stats(star: Star) -> DataFrame:
     """Every line, even an empty one, with its distinct station ids, known or not, of each kind."""
     night = star.stations.where("has_night_tube").select("station_id", "has_night_tube")
-    links = star.station_lines.where("station_id IS NOT NULL").join(night, "station_id", "left")
+    links = skew_join(star.station_lines.dropna(subset="station_id"), night, "station_id", "left")
     return star.lines.join(_station_counts(links, "line_id"), "line_id", "left").selectExpr(
         "line_name",
         "line_color",

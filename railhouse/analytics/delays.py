@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from railhouse.analytics.calls import TRAIN_AT_STATION, predictions_with_outcome
 from railhouse.functions.times import DAY, HOUR, timestamp_of
+from railhouse.operators.joins import skew_join
 from railhouse.scratch import checkpointed, stored
 
 # A horizon outside this range is a fault of the feed, not a distance, and is clamped to it.
@@ -70,10 +71,9 @@ class DelayModel:
         """Add ``predicted_delay`` to rows with ``line_name``, ``made`` and ``expected``."""
         rate = F.expr("coalesce(hour_rate, 0) + coalesce(line_rate, 0)") + self.rate
         return (
-            predictions.selectExpr("*", *_FEATURES)
+            skew_join(predictions.selectExpr("*", *_FEATURES), self.line_rates, "line_name", "left")
             # A day has 24 hours.
             .join(F.broadcast(self.hour_rates), "hour", "left")
-            .join(self.line_rates, "line_name", "left")
             .withColumn("predicted_delay", F.col("horizon") * rate + self.offset)
             .select(*predictions.columns, "predicted_delay")
         )

@@ -18,6 +18,7 @@ from railhouse.analytics.facts import (
     with_station_name,
 )
 from railhouse.functions.numbers import rounded_ratio
+from railhouse.operators.joins import skew_join
 from railhouse.operators.numbering import rank_descending
 from railhouse.scratch import stored
 from railhouse.sources.tables import Star
@@ -152,16 +153,19 @@ def annual_station_line_stats(star: Star) -> DataFrame:
     A station's whole figure appears once per link, so rows cannot be added across lines; use
     ``line_ridership_shares`` for that. Stations without a known line get a null line name.
     """
-    links = (
+    linked = (
         star.station_lines.join(star.lines.select("line_id", "line_name"), "line_id", "left")
         .groupBy("station_id", "line_name")
         .agg(F.count("*").alias("links"))
     )
-    times = F.coalesce("links", F.lit(1))
-    weighted = (
-        per_station(star, dated_facts(star, ANNUAL_PERIODS), "year")
-        .join(links, "station_id", "left")
-        .withColumns({name: F.col(name) * times for name in ("facts", "measured", "passengers")})
+    # An outer join could not divide a hub's links among tasks, so lone stations get a link instead.
+    lone = star.stations.join(
+        star.station_lines.select("station_id").distinct(), "station_id", "left_anti"
+    )
+    links = linked.unionByName(lone.selectExpr("station_id", "NULL AS line_name", "1 AS links"))
+    years = per_station(star, dated_facts(star, ANNUAL_PERIODS), "year")
+    weighted = skew_join(years, links, "station_id").withColumns(
+        {name: F.col(name) * F.col("links") for name in ("facts", "measured", "passengers")}
     )
     return combine_summaries(weighted, "year", "station_name", "line_name").selectExpr(
         "year",
@@ -182,28 +186,32 @@ def line_ridership_shares(star: Star) -> DataFrame:
     periods = star.dates.where(ANNUAL_PERIODS).select(
         "date_id", "year", "period_start", "period_end"
     )
-    figures = (
+    figures = stored(
         star.ridership.where("total_entry_exit IS NOT NULL")
         .join(periods, "date_id")
         .groupBy("station_id", *periods.columns)
         .agg(F.sum("total_entry_exit").alias("passengers"))
     )
-    in_service = F.expr(
-        "station_id = served_id AND first_day <= period_end AND last_day >= period_start"
-        " AND (covered_until IS NULL OR covered_until < period_start)"
-    )
+    figure = ["station_id", "date_id"]
     claims = stored(
-        figures.join(_spells(star), in_service, "left").select(
-            "station_id", "date_id", "year", "passengers", "line_name"
-        )
+        skew_join(figures, _spells(star), "station_id")
+        .where("first_day <= period_end AND last_day >= period_start")
+        .where("covered_until IS NULL OR covered_until < period_start")
+        .select(*figure, "year", "passengers", "line_name")
+    )
+    claimants = claims.groupBy(*figure).agg(F.count("*").alias("claimants"))
+    shares = skew_join(claims, claimants, figure).selectExpr(
+        "year", "line_name", "station_id", "passengers / claimants AS share"
+    )
+    unclaimed = figures.join(claimants, figure, "left_anti").selectExpr(
+        "year", "NULL AS line_name", "station_id", "passengers AS share"
     )
-    shared = claims.groupBy("station_id", "date_id").count().where("count > 1")
     return (
-        claims.join(shared, ["station_id", "date_id"], "left")
+        shares.unionByName(unclaimed)
         .groupBy("year", "line_name")
         .agg(
-            F.expr("sum(passengers / coalesce(count, 1)) AS passengers"),
-            F.expr("count(DISTINCT station_id) AS station_count"),
+            F.sum("share").alias("passengers"),
+            F.count_distinct("station_id").alias("station_count"),
         )
     )
 
@@ -214,12 +222,11 @@ def _spells(star: Star) -> DataFrame:
     ``covered_until`` is how far the line's earlier spells at that station reach. A period up to
     that day already has the line, so comparing with it counts each line once without a shuffle.
     """
-    by_start = Window.partitionBy("served_id", "line_id").orderBy("first_day")
+    by_start = Window.partitionBy("station_id", "line_id").orderBy("first_day")
     earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     return (
         star.station_lines.where("effective_from IS NOT NULL")
-        .withColumnsRenamed({"station_id": "served_id", "effective_from": "first_day"})
-        .groupBy("served_id", "line_id", "first_day")
+        .groupBy("station_id", "line_id", F.col("effective_from").alias("first_day"))
         .agg(F.expr("max(coalesce(effective_to, DATE '9999-12-31')) AS last_day"))
         .withColumn("covered_until", F.max("last_day").over(earlier))
         .join(star.lines.select("line_id", "line_name"), "line_id")

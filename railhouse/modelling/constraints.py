@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railhouse.modelling.conform import apply_types, normalize_nulls, split_records, typed_value
+from railhouse.operators.joins import skew_join
 from railhouse.operators.rows import count_matches, union_all
 from railhouse.schema import RIDERSHIP, STAR_TABLES, Field, Table
 from railhouse.sources.tables import Star
@@ -99,7 +100,7 @@ def count_bad_rows(rows: DataFrame, table: Table, parents: Star) -> tuple[int, i
     checked = typed = apply_types(rows.withColumn("_bad", breach), table)
     for key in table.keys:
         checked = (
-            checked.join(repeated_keys(typed, key), list(key), "left")
+            skew_join(checked, repeated_keys(typed, key), key, "left")
             .withColumn("_bad", bad | F.col("row_count").isNotNull())
             .drop("row_count")
         )
@@ -141,7 +142,7 @@ def ridership_statuses(star: Star) -> DataFrame:
     )
     # Only keys with something wrong are joined back, and they are usually few.
     suspect = keys.where("unknown_station_id OR unknown_date_id OR last_id > first_id")
-    marked = screened.distinct().join(suspect, list(RIDERSHIP.unique), "left")
+    marked = skew_join(screened.distinct(), suspect, RIDERSHIP.unique, "left")
     return marked.select(*rows.columns, status.alias("status"))
 
 

@@ -1,8 +1,8 @@
 """Graph algorithms as iterated joins and aggregations over an edge list.
 
 Every iteration is saved to shared storage, so plans stay short and a lost executor costs at most
-one iteration. Messages to a node are combined before the shuffle, and each join feeds an
-aggregation on another key, which leaves Spark free to split the partition of a hot node.
+one iteration. Messages to a node are combined before the shuffle, and the edges of a hot node are
+divided among several tasks.
 """
 
 from itertools import count
@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railhouse.operators.joins import skew_join
 from railhouse.operators.rows import union_all
 from railhouse.scratch import checkpointed, stored
 
@@ -68,23 +69,25 @@ def _new_names(edges: DataFrame, seed: int) -> DataFrame:
         .agg(F.min_by("neighbour", priority("neighbour")).alias("near"))
     )
     name = F.when(priority("near") < priority("far"), F.col("near")).otherwise(F.col("far"))
-    return choices.join(choices.toDF("near", "far"), "near").select("node", name.alias("name"))
+    two_steps = skew_join(choices, choices.toDF("near", "far"), "near")
+    return two_steps.select("node", name.alias("name"))
 
 
 def shortest_distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """The least ``distance`` of every ``node`` that ``origins(node, distance)`` can reach.
 
     ``edges(source, target, cost)`` are directed and no cost may be negative. Only nodes that have
-    just improved are expanded, and the search goes on until none does.
+    just improved are expanded, and the search goes on until none does, so the number of stages
+    grows with the hops of the longest shortest path.
     """
-    edges = checkpointed(edges.selectExpr("source AS node", "target", "cost"))
+    edges = stored(edges.selectExpr("source AS node", "target", "cost"))
     settled = checkpointed(origins.groupBy("node").agg(F.min("distance").alias("distance")))
     frontier = settled
     while not frontier.isEmpty():
         candidates = [settled.selectExpr("node", "distance", "distance AS known")]
         for _ in range(_HOPS_PER_CHECKPOINT):
             frontier = (
-                frontier.join(edges, "node")
+                skew_join(frontier, edges, "node")
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.min(F.col("distance") + F.col("cost")).alias("distance"))
             )
@@ -107,24 +110,25 @@ def membership_pagerank(memberships: DataFrame, iterations: int, damping: float)
     """
     if iterations < 1:
         raise ValueError("PageRank needs at least one iteration")
-    memberships = checkpointed(memberships)
+    memberships = stored(memberships)
     degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
     sizes = memberships.groupBy("club").agg(F.count("*").alias("size"))
     # Members that have only this club always score alike, so one of them iterates for all.
-    weights = checkpointed(
-        memberships.join(degrees, "member")
+    givers = (
+        skew_join(memberships, degrees, "member")
         .groupBy("club", F.expr("if(degree > 1, member, NULL)"))
         .agg(F.expr("min(member) AS member"), F.expr("sum(1 / degree) AS given"))
-        .join(sizes, "club")
-        .selectExpr("member", "club", "given / size AS weight")
+    )
+    weights = stored(
+        skew_join(givers, sizes, "club").selectExpr("member", "club", "given / size AS weight")
     )
     score = ((1 - damping) + damping * F.sum("payout")).alias("score")
     payout = F.expr("sum(score * weight) AS payout")
 
     payouts = weights.groupBy("club").agg(F.sum("weight").alias("payout"))
     for iteration in range(1, iterations):
-        scores = weights.join(payouts, "club").groupBy("member").agg(score)
-        payouts = weights.join(scores, "member").groupBy("club").agg(payout)
+        scores = skew_join(weights, payouts, "club").groupBy("member").agg(score)
+        payouts = skew_join(weights, scores, "member").groupBy("club").agg(payout)
         if iteration % _HOPS_PER_CHECKPOINT == 0:
             payouts = checkpointed(payouts)
-    return memberships.join(payouts, "club").groupBy("member").agg(score)
+    return skew_join(memberships, payouts, "club").groupBy("member").agg(score)

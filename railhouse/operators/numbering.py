@@ -27,7 +27,7 @@ class RowOrder:
 
     def __init__(self, rows: DataFrame, key: str):
         self._key = key
-        self._ranged = rows.withColumn("_range", _range_number(key, _split_points(rows, key)))
+        self._ranged = rows.withColumn("_range", range_number(rows, key))
 
     def with_ids(self, id_column: str, **children: Column) -> DataFrame:
         """Add ids from 1, without gaps.
@@ -51,6 +51,24 @@ class RowOrder:
         return sized.withColumns({name: first_number(name) for name in sizes}).drop("_range")
 
 
+def range_number(rows: DataFrame, key: str) -> Column:
+    """An expression that numbers ranges of ``key`` with about equally many rows, in key order.
+
+    It counts the split points at or below the key, by binary search.
+    """
+    points = _split_points(rows, key)
+    if not points:
+        return F.lit(0)
+    splits = F.lit(points)
+    strides = F.lit([2**power for power in reversed(range(len(points).bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.try_element_at(splits, further) <= F.col(key), further).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def rank_descending(rows: DataFrame, group: str, value: str, rank_column: str) -> DataFrame:
     """Add SQL's ``RANK`` by an integer ``value`` within each group: highest first, null last.
 
@@ -103,17 +121,3 @@ def _split_points(rows: DataFrame, key: str) -> list:
     share = min(1.0, ranges * _SAMPLED_KEYS_PER_RANGE / size)
     drawn = sorted(row[0] for row in rows.select(key).sample(share, seed=0).collect())
     return drawn[:: len(drawn) // ranges + 1]
-
-
-def _range_number(key: str, points: list) -> Column:
-    """How many of the split points lie at or below the key, found by binary search."""
-    if not points:
-        return F.lit(0)
-    splits = F.lit(points)
-    strides = F.lit([2**power for power in reversed(range(len(points).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(splits, further) <= F.col(key), further).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)

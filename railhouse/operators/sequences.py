@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railhouse.functions.times import DAY, period_number
+from railhouse.operators.numbering import range_number
+from railhouse.scratch import stored
 
-_IDS_PER_BLOCK_BITS = 20
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -53,17 +54,14 @@ def with_recent_predecessor(
 def with_previous_value(
     rows: DataFrame, key: str, period: str, row_id: str, value: str, result: str
 ) -> DataFrame:
-    """Add SQL's ``LAG(value)`` per ``key``, ordered by ``period`` and then an integer ``row_id``.
+    """Add SQL's ``LAG(value)`` per ``key``, ordered by ``period`` and then by ``row_id``.
 
     Rows with the same id must be identical; they follow one another. A key's rows are sorted in
     blocks of neighbouring ids, and each block is handed the last value of the block before it.
     """
     block = [key, period, "_block"]
-    distinct = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_block", F.shiftright(row_id, _IDS_PER_BLOCK_BITS))
-    )
+    counted = stored(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    distinct = counted.withColumn("_block", range_number(counted, row_id))
     blocks_in_order = Window.partitionBy(key).orderBy(period, "_block")
     handed_over = (
         distinct.groupBy(*block)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railhouse.analytics.facts import ANNUAL_PERIODS
+from railhouse.operators.joins import skew_join
 from railhouse.operators.rows import cached, newest_per_key
 from railhouse.sources.tables import Star
 from railhouse.sources.versioned import BatchId, VersionedTable, hash_slot, read_versioned, slots_of
@@ -36,9 +37,8 @@ def track_yearly_totals(changes: DataFrame, star: Star, path: str, run: Run) ->
     def update(rows: DataFrame, batch: BatchId) -> None:
         touched = slots_of(rows, by_id)
         earlier = corrected.read(touched)
-        history = starting.unionByName(earlier).join(
-            rows.select("entry_exit_id").distinct(), "entry_exit_id", "left_semi"
-        )
+        ids = rows.select("entry_exit_id").distinct()
+        history = skew_join(starting.unionByName(earlier), ids, "entry_exit_id", "left_semi")
         with cached(_current(history)) as before:
             after = _current(before.unionByName(rows))
             moves = _contributions(after, years, 1).unionByName(_contributions(before, years, -1))

@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -66,6 +68,19 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(result, expected.fetchall())
 
 
+@contextmanager
+def cases_in_background(request, test: Callable, check: Callable) -> Iterator[dict[str, Future]]:
+    """Run ``check`` on the parameters of each selected case of a test, a few at a time.
+
+    Each case then awaits the future under its own node id. On small tables a query mostly waits for
+    its next stage, so this saves most of the time.
+    """
+    cases = [item for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case.nodeid: pool.submit(check, **case.callspec.params) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def table_frame(spark: SparkSession, table: Table, rows: Iterable[Sequence | dict]) -> DataFrame:
     """A table from rows that give their leading columns, or any by name; the rest are null."""
     records = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railhouse.functions.times import DAY
+from railhouse.operators.joins import skew_join
 from railhouse.operators.json_rows import explode_json_objects, with_json_object
 from railhouse.operators.numbering import RowOrder, rank_descending
 from railhouse.operators.rows import newest_per_key, report_frame
@@ -58,6 +59,28 @@ def test_ranks_share_ties_leave_gaps_and_put_null_last(spark):
     assert "SinglePartition" not in physical_plan(ranked)
 
 
+@pytest.fixture
+def scaled_down(spark):
+    """A session that broadcasts nothing and regards a few kilobytes as a skewed partition."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    return session
+
+
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(scaled_down):
+    rows = scaled_down.range(20_000).selectExpr("if(id < 50, id, -1) AS k", "hash(id) AS v")
+    highest = rows.groupBy("k").agg(F.max("v").alias("highest"))
+
+    def below_highest(joined):
+        return joined.groupBy("k").agg(F.expr("count_if(v < highest)"))
+
+    split = below_highest(skew_join(rows, highest, "k"))
+    assert_same_rows(split, below_highest(rows.join(highest, "k")))
+    assert "skew=true" in physical_plan(split)
+
+
 def test_newest_row_is_taken_whole_and_null_counts_as_oldest(spark):
     rows = [("kept", 1, None), (None, 2, 5), ("old", 2, 4), ("undated", 2, None)]
     newest = newest_per_key(report_frame(spark, rows, "note string, k int, t int"), ["k"], ["t"])

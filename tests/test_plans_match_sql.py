@@ -3,16 +3,25 @@
 import pytest
 
 from railhouse.plans.index import PLANS
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, cases_in_background, physical_plan
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+
+    def compare(name, tables):
+        result = PLANS[name].run(spark.newSession(), folders[tables])
+        assert_matches_sql(result, PLANS[name].sql, folders[tables])
+        executed = physical_plan(result)
+        for slow_operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+            assert slow_operator not in executed
+
+    with cases_in_background(request, test_plan_matches_its_statement, compare) as running:
+        yield running
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if plan.sql])
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_plan_matches_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    result = PLANS[name].run(spark, data_dir)
-
-    assert_matches_sql(result, PLANS[name].sql, data_dir)
-    executed = physical_plan(result)
-    for slow_operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert slow_operator not in executed
+def test_plan_matches_its_statement(request, comparisons, name, tables):
+    comparisons[request.node.nodeid].result()
