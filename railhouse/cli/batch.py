@@ -285,8 +285,11 @@ def correct_arrivals(spark, args):
     argument("data_dir", help="a folder of <table>.parquet"),
     argument("--output", help="replace this folder's content with the result"),
     argument("--format", default="parquet", help="a Spark file format (default: parquet)"),
+    argument("--order-by", help="an SQL sort order, like 'year, total_passengers DESC'"),
 )
 def query(spark, args):
     """Run a ready-made query with its standard parameters, and print or save the result."""
     result = PLANS[args.name].run(spark, args.data_dir)
+    if args.order_by:
+        result = spark.sql(f"SELECT * FROM {{result}} ORDER BY {args.order_by}", result=result)
     return exports.save_result(result, args.output, args.format) if args.output else result

@@ -9,6 +9,7 @@ from railhouse.operators.rows import report_frame
 from railhouse.schema import Field, Table
 from railhouse.scratch import scratch_folder, unique_name
 from railhouse.sources.delimited import TextFormat
+from railhouse.sources.filesystem import Folder
 
 DICTIONARY_SCHEMA = (
     "table_name string, column_name string, column_no int, data_type string, column_comment string"
@@ -63,6 +64,12 @@ class CatalogDatabase:
 
         With a ``location`` it is an external table over the files there, which are not touched.
         """
+        if location:
+            folder = Folder(self.spark, location)
+            if not folder.exists():
+                raise FileNotFoundError(f"There are no files for {table.name} at {location}")
+            # The catalog would resolve a relative path against the database's own folder.
+            location = folder.absolute_path
         self.drop_table(table.name)
         settings = ", ".join(f"{key} {_literal(value)}" for key, value in (options or {}).items())
         clauses = [
@@ -86,8 +93,8 @@ class CatalogDatabase:
             return
         as_text = tuple(replace(f, type="string") if f.name in flags else f for f in table.fields)
         stored = replace(table, name=table.name + _TEXT_SUFFIX, fields=as_text)
-        self.drop_table(table.name)
         self.create_table(stored, location, "csv", layout.options())
+        self.drop_table(table.name)
         names = ", ".join(f"{f.name} COMMENT {_literal(f.comment)}" for f in table.fields)
         values = ", ".join(
             f"try_cast({name} AS boolean) AS {name}" if name in flags else name

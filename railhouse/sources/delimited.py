@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from railhouse.functions.text import parse_as
+from railhouse.sources.filesystem import Folder
 
 # A file with quoted line breaks can only be read by one task, so files are kept short.
 ROWS_PER_FILE = 500_000
@@ -99,4 +100,5 @@ class CsvFolder:
 
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read.options(**self.layout.options(), enforceSchema="false")
-        return reader.csv(f"{self.path}/{{{name},{name}.csv}}")
+        is_one_file = Folder(self.spark, self.path).is_file(f"{name}.csv")
+        return reader.csv(f"{self.path}/{name}.csv" if is_one_file else f"{self.path}/{name}")

@@ -17,6 +17,13 @@ class Folder:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path_class(path).getFileSystem(configuration)
 
+    @property
+    def absolute_path(self) -> str:
+        return self._files.makeQualified(self._child("")).toString()
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._child(name))
+
     def is_file(self, name: str = "") -> bool:
         return self._files.isFile(self._child(name))
 
@@ -25,10 +32,8 @@ class Folder:
 
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        path = self._child(subfolder)
-        if not self._files.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(path))
+        listed = self._files.listStatus(self._child(subfolder)) if self.exists(subfolder) else []
+        return sorted(status.getPath().getName() for status in listed)
 
     def read_json(self, name: str):
         stream = self._files.open(self._child(name))
@@ -45,7 +50,7 @@ class Folder:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        if self.exists(name) or not self._files.rename(draft, final):
             raise FileExistsError(f"Another writer has created {self.path}/{name}")
 
     def remove(self, name: str) -> None:

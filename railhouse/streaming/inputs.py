@@ -16,13 +16,14 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet folder that files keep landing in, or a single Parquet file."""
+    backlog = spark.read.schema(schema).parquet(path)
     if Folder(spark, path).is_file():
         # The file source refuses a path that names a file, but accepts a pattern that matches it.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     stream = spark.readStream.schema(schema).options(**limit).parquet(path)
-    return spread(stream, sized_like=spark.read.schema(schema).parquet(path))
+    return spread(stream, sized_like=backlog)
 
 
 def stream_responses(spark: SparkSession, path: str) -> DataFrame:

@@ -38,7 +38,10 @@ def track_yearly_totals(changes: DataFrame, star: Star, path: str, run: Run) ->
         touched = slots_of(rows, by_id)
         earlier = corrected.read(touched)
         ids = rows.select("entry_exit_id").distinct()
-        history = skew_join(starting.unionByName(earlier), ids, "entry_exit_id", "left_semi")
+        # The bounds reach the scan, which skips the files and row groups outside them.
+        bounds = rows.agg(F.min("entry_exit_id"), F.max("entry_exit_id")).first()
+        nearby = starting.where(F.col("entry_exit_id").between(*bounds))
+        history = skew_join(nearby.unionByName(earlier), ids, "entry_exit_id", "left_semi")
         with cached(_current(history)) as before:
             after = _current(before.unionByName(rows))
             moves = _contributions(after, years, 1).unionByName(_contributions(before, years, -1))

@@ -68,6 +68,11 @@ def test_a_batch_command_writes_and_reports(run, tmp_path, line):
     assert any(tmp_path.iterdir())
 
 
+def test_a_query_can_be_sorted(run):
+    years = [row.year for row in run("query yearly_totals {data} --order-by 'year DESC'").collect()]
+    assert years == list(range(2021, 2006, -1))
+
+
 def test_words_are_counted_in_plain_text_files(run, spark, tmp_path):
     (tmp_path / "notice.txt").write_text("mind the gap\nmind the doors\n")
     run("word-count {out}/notice.txt {out}/words")

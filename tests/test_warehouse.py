@@ -1,5 +1,7 @@
 """Tables, views and maintenance in the Spark catalog."""
 
+import os
+
 import pytest
 
 from railhouse.jobs import warehouse
@@ -39,6 +41,16 @@ def test_a_text_table_is_typed_and_leaves_its_files_alone(database, tmp_path, he
     assert (tmp_path / "lines.csv").read_bytes() == text
 
 
+def test_a_location_may_be_relative_but_must_exist(database, tmp_path):
+    (tmp_path / "lines.csv").write_text("1,Red,,t,,\n")
+    database.create_text_table(LINES, os.path.relpath(tmp_path), TextFormat(header=False))
+    assert database.read(LINES.name).count() == 1
+
+    with pytest.raises(FileNotFoundError, match="absent"):
+        database.create_text_table(LINES, str(tmp_path / "absent"), TextFormat())
+    assert database.read(LINES.name).count() == 1
+
+
 def test_refreshing_a_text_table_finds_new_files(database, tmp_path):
     (tmp_path / "first.csv").write_text("1,Red,,t,,\n")
     database.create_text_table(LINES, str(tmp_path), TextFormat(header=False))
