@@ -46,8 +46,9 @@ def predictions_with_outcome(archive: DataFrame) -> DataFrame:
         F.max("last_made").over(call).alias("call_ended"),
         F.max_by("last_expected", "last_made").over(call).alias("arrival"),
     )
+    # Archives compress so well that their file size can tempt Spark to broadcast millions of rows.
     return (
-        predictions.join(outcomes, [*keys, "period"])
+        predictions.join(outcomes.hint("merge"), [*keys, "period"])
         .where("made < call_ended")
         .withColumn("delay", F.expr("arrival - expected"))
         .select(*TRAIN_AT_STATION, "made", "expected", "call_ended", "delay")

@@ -1,8 +1,8 @@
 """Graph algorithms as iterated joins and aggregations over an edge list.
 
-Every iteration is saved to shared storage, so plans stay short and a lost executor costs at most
-one iteration. Messages to a node are combined before the shuffle, and the edges of a hot node are
-divided among several tasks.
+Progress is saved to shared storage every few steps, so plans stay short and a lost executor costs
+only those steps. Messages to a node are combined before the shuffle, and the edges of a hot node
+are divided among several tasks.
 """
 
 from itertools import count
@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railhouse.operators.joins import skew_join
-from railhouse.operators.rows import union_all
 from railhouse.scratch import checkpointed, stored
 
-_HOPS_PER_CHECKPOINT = 4
+_HOPS_PER_CHECKPOINT = 6
+_PAGERANK_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -80,20 +80,22 @@ def shortest_distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
     just improved are expanded, and the search goes on until none does, so the number of stages
     grows with the hops of the longest shortest path.
     """
-    edges = stored(edges.selectExpr("source AS node", "target", "cost"))
+    # A free loop at every node carries each hop's findings along with the next hop, so several hops
+    # make one straight plan whose last step holds them all.
+    steps = "stack(2, source, target, cost, target, target, cost * 0) AS (node, target, cost)"
+    edges = stored(edges.selectExpr(steps).distinct())
     settled = checkpointed(origins.groupBy("node").agg(F.min("distance").alias("distance")))
     frontier = settled
     while not frontier.isEmpty():
-        candidates = [settled.selectExpr("node", "distance", "distance AS known")]
         for _ in range(_HOPS_PER_CHECKPOINT):
             frontier = (
                 skew_join(frontier, edges, "node")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.min(F.col("distance") + F.col("cost")).alias("distance"))
+                .groupBy(F.expr("target AS node"))
+                .agg(F.expr("min(distance + cost) AS distance"))
             )
-            candidates.append(frontier.selectExpr("node", "distance", "NULL AS known"))
         settled = checkpointed(
-            union_all(candidates)
+            settled.withColumn("known", F.col("distance"))
+            .unionByName(frontier, allowMissingColumns=True)
             .groupBy("node")
             .agg(F.min("distance").alias("distance"), F.min("known").alias("known"))
         )
@@ -129,6 +131,6 @@ def membership_pagerank(memberships: DataFrame, iterations: int, damping: float)
     for iteration in range(1, iterations):
         scores = skew_join(weights, payouts, "club").groupBy("member").agg(score)
         payouts = skew_join(weights, scores, "member").groupBy("club").agg(payout)
-        if iteration % _HOPS_PER_CHECKPOINT == 0:
+        if iteration % _PAGERANK_ITERATIONS_PER_CHECKPOINT == 0:
             payouts = checkpointed(payouts)
     return skew_join(memberships, payouts, "club").groupBy("member").agg(score)

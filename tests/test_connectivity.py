@@ -46,10 +46,12 @@ class SmallNetwork:
         self.rides = [(a, b, 1) for a, x in self.service for b, y in self.service if x == y]
 
 
-@pytest.fixture(scope="module", params=["sample", "chain", "no service"])
-def network(spark, request):
+@pytest.fixture(scope="module", params=["sample", "awkward", "chain", "no service"])
+def network(spark, request, awkward_dir):
     if request.param == "sample":
         return SmallNetwork(read_star(spark, data_folder("sf0.01")))
+    if request.param == "awkward":
+        return SmallNetwork(read_star(spark, awkward_dir))
     # Line n runs from station n to n + 1. A closed link, an unknown line and an unknown station
     # would each join station 20 to the chain if they counted.
     links = [(station, line) for line in range(1, 10) for station in (line, line + 1)]
@@ -112,9 +114,11 @@ def test_many_cheap_hops_beat_one_dear_hop(spark):
     assert_same_rows(shortest_distances(origins, graph), dijkstra([0], edges).items())
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
-def test_fastest_times_follow_the_observed_links(spark, folder):
-    links = duckdb_over(data_folder(folder)).sql(LINK_RUNNING_TIMES_SQL).fetchall()
+@pytest.mark.parametrize(("folder", "at_least"), [("sf0.001", 51), ("sf0.01", 51), ("awkward", 6)])
+def test_fastest_times_follow_the_observed_links(spark, awkward_dir, folder, at_least):
+    data_dir = awkward_dir if folder == "awkward" else data_folder(folder)
+    links = duckdb_over(data_dir).sql(LINK_RUNNING_TIMES_SQL).fetchall()
     expected = dijkstra([MAIN_HUB], [(source, target, time) for source, target, _, time in links])
-    assert len(expected) > 50
-    assert_same_rows(fastest_times_from_hub(spark, data_folder(folder)), expected.items())
+
+    assert len(expected) >= at_least
+    assert_same_rows(fastest_times_from_hub(spark, data_dir), expected.items())

@@ -11,7 +11,7 @@ from railhouse.jobs.reporting import correct_arrival_times, forecast_monthly_dem
 from railhouse.operators.rows import report_frame
 from railhouse.plans.forecasting import station_season_clusters
 from railhouse.plans.ridership import approx_ridership_percentiles
-from railhouse.plans.service import approx_daily_feed_reach
+from railhouse.plans.service import approx_daily_feed_reach, arrival_time_correction
 from railhouse.plans.shared_sql import DATED_FACTS, FACTS, calls, instant
 from railhouse.sources.tables import read_star, read_table
 from tests.support import assert_same_rows, data_folder, duckdb_over, make_star
@@ -26,6 +26,12 @@ def data_dir(request):
     return data_folder(request.param)
 
 
+@pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1", "awkward"])
+def any_data_dir(request, awkward_dir):
+    """Error bounds hold on any rows, whereas a model needs a pattern to learn."""
+    return awkward_dir if request.param == "awkward" else data_folder(request.param)
+
+
 def monthly_star(spark, figures):
     """A star from ``(station, year, month, total)`` rows."""
     return make_star(
@@ -36,12 +42,12 @@ def monthly_star(spark, figures):
     )
 
 
-def test_percentiles_are_figures_at_nearly_the_right_position(spark, data_dir):
+def test_percentiles_are_figures_at_nearly_the_right_position(spark, any_data_dir):
     totals = f"""
         SELECT year, list(total_entry_exit ORDER BY total_entry_exit) FROM {DATED_FACTS}
         WHERE is_annual AND total_entry_exit IS NOT NULL GROUP BY year"""
-    ordered = dict(duckdb_over(data_dir).sql(totals).fetchall())
-    estimates = approx_ridership_percentiles(spark, data_dir).collect()
+    ordered = dict(duckdb_over(any_data_dir).sql(totals).fetchall())
+    estimates = approx_ridership_percentiles(spark, any_data_dir).collect()
 
     assert dict(row[:2] for row in estimates) == {y: len(v) for y, v in ordered.items()}
     for year, count, *values in estimates:
@@ -50,15 +56,15 @@ def test_percentiles_are_figures_at_nearly_the_right_position(spark, data_dir):
             assert np.abs(positions - quantile * count).min() <= 0.001 * count + 1
 
 
-def test_feed_reach_is_within_five_percent(spark, data_dir):
+def test_feed_reach_is_within_five_percent(spark, any_data_dir):
     counts = f"""
         SELECT coalesce(day, 'all'), count(*),
                count(DISTINCT (line_name, vehicle_id)) FILTER (line_name || vehicle_id IS NOT NULL),
                count(DISTINCT station_name), count(DISTINCT arrival_id)
         FROM (SELECT *, strftime({instant("predicted_at")}, '%Y-%m-%d') AS day FROM arrival_archive)
         WHERE day IS NOT NULL GROUP BY ROLLUP (day)"""
-    exact = sorted(duckdb_over(data_dir).sql(counts).fetchall())
-    estimated = sorted(approx_daily_feed_reach(spark, data_dir).collect())
+    exact = sorted(duckdb_over(any_data_dir).sql(counts).fetchall())
+    estimated = sorted(approx_daily_feed_reach(spark, any_data_dir).collect())
 
     for estimate, truth in zip(estimated, exact, strict=True):
         assert estimate[:2] == truth[:2]
@@ -132,19 +138,28 @@ def test_season_clusters_ignore_size_and_cope_with_few_stations(spark):
     assert seasonality.season_clusters(monthly_star(spark, figures[-1:])).isEmpty()
 
 
+def delay_examples(data_dir, comparison):
+    """The distinct predictions of the calls that ended before 11 June, or of the others."""
+    examples = f"""
+        WITH {calls()}
+        SELECT DISTINCT line_name, vehicle_id, station_name, made, expected,
+                        epoch(arrival - expected)::BIGINT
+        FROM outcomes WHERE made < call_ended AND call_ended {comparison} '2026-06-11'"""
+    return duckdb_over(data_dir).sql(examples).fetchall()
+
+
+def test_every_held_out_prediction_gets_a_finite_correction(spark, awkward_dir):
+    rows = arrival_time_correction(spark, awkward_dir)
+    assert_same_rows(rows.drop("predicted_delay"), delay_examples(awkward_dir, ">="))
+    assert np.isfinite([row.predicted_delay for row in rows.collect()]).all()
+
+
 def test_corrections_beat_the_feed_and_its_median_delay(spark, data_dir, tmp_path):
     archive = read_table(spark, data_dir, "arrival_archive")
     rows, errors = correct_arrival_times(archive, datetime(2026, 6, 11), str(tmp_path))
 
-    def examples(comparison):
-        return duckdb_over(data_dir).sql(f"""
-            WITH {calls()}
-            SELECT DISTINCT line_name, vehicle_id, station_name, made, expected,
-                            epoch(arrival - expected)::BIGINT
-            FROM outcomes WHERE made < call_ended AND call_ended {comparison} '2026-06-11'""")
-
-    assert_same_rows(rows.drop("predicted_delay"), examples(">=").fetchall())
-    median = np.median([example[-1] for example in examples("<").fetchall()])
+    assert_same_rows(rows.drop("predicted_delay"), delay_examples(data_dir, ">="))
+    median = np.median([example[-1] for example in delay_examples(data_dir, "<")])
     actual, predicted = np.array(rows.select("actual_delay", "predicted_delay").collect()).T
     assert errors.model_error == pytest.approx(np.abs(actual - predicted).mean())
     assert errors.model_error < np.abs(actual).mean()
