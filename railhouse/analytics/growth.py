@@ -15,6 +15,7 @@ from railhouse.analytics.facts import (
     with_station_name,
 )
 from railhouse.functions.numbers import percentage, percentage_change, rounded_ratio
+from railhouse.operators.joins import skew_join
 from railhouse.operators.sequences import with_previous_value
 from railhouse.sources.tables import Star
 
@@ -92,11 +93,10 @@ def _station_years(star: Star, periods: Column | str, previous: str) -> DataFram
 
 def station_history(star: Star, station_name: str) -> DataFrame:
     """Every record of the stations with a name, each against the one before by year and id."""
-    named = star.stations.where(F.col("station_name") == station_name)
-    records = (
-        dated_facts(star)
-        .join(named.select("station_id", "station_name"), "station_id")
-        .select("station_id", "station_name", "entry_exit_id", "year", "total_entry_exit")
+    stations = star.stations.select("station_id", "station_name")
+    named = stations.where(F.col("station_name") == station_name)
+    records = skew_join(dated_facts(star), named, "station_id").select(
+        "station_id", "station_name", "entry_exit_id", "year", "total_entry_exit"
     )
     history = with_previous_value(
         records,

@@ -59,6 +59,7 @@ TOPIC = (
     argument("topic", help="kafka://SERVERS/NAME, or a Parquet folder standing in for a topic"),
     argument("--start", choices=["earliest", "latest"], default="earliest", help="for Kafka"),
     argument("--kafka-options", help="a file of KEY=VALUE lines for the Kafka connector"),
+    argument("--files-per-batch", type=int, help="the most files of a folder to read at a time"),
 )
 
 
@@ -94,4 +95,4 @@ def open_topic(args: argparse.Namespace) -> Topic:
         return KafkaTopic(servers, name, args.start, read_settings(args.kafka_options))
     if args.start != "earliest":
         raise ValueError("A folder is always read from its earliest message")
-    return FolderTopic(args.topic)
+    return FolderTopic(args.topic, args.files_per_batch)

@@ -25,6 +25,7 @@ TABLE = argument("table", help="the folder of the stored table")
 
 _UPSERTS = {"vehicle": upserts.upsert_by_vehicle, "direction": upserts.upsert_by_direction}
 _MONITORS = {
+    "feed-health": monitors.track_feed_health,
     "line-activity": monitors.track_line_activity,
     "train-runs": monitors.track_train_runs,
     "departure-boards": monitors.track_departure_boards,

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from railhouse.jobs.imports import ALL_TABLES
 from railhouse.operators.rows import report_frame
 from railhouse.sources.delimited import WITH_HEADER, write_delimited
+from railhouse.sources.filesystem import replacing
 from railhouse.sources.tables import TableSource
 
 log = logging.getLogger(__name__)
@@ -67,7 +68,7 @@ def save_result(rows: DataFrame, path: str, file_format: str = "parquet") -> Dat
     """Replace a folder's content with a result in any Spark file format, and read it back."""
     if file_format == "csv":
         return write_delimited(rows, path)
-    rows.write.save(path, file_format, mode="overwrite")
+    replacing(rows, path).save(path, file_format)
     return rows.sparkSession.read.load(path, file_format, rows.schema)
 
 
@@ -82,4 +83,4 @@ def export_report_csv(
     files = max(1, math.ceil(rows.count() / file_rows))
     in_order = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
     options = WITH_HEADER.write_options() | {"maxRecordsPerFile": "0"}
-    in_order.write.mode("overwrite").options(**options).csv(path)
+    replacing(in_order, path).options(**options).csv(path)

@@ -56,12 +56,12 @@ def with_leading_hash(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a small scan out by size, ahead of parsing that costs far more than a shuffle.
 
-    An input of no more splits than cores may really be one row group, which one task would parse
-    alone. A larger one is left as it is. A stream has no size, so it names a batch to be sized by.
+    Only an input with fewer splits than there are cores is moved, which is a few megabytes per core
+    at most. A stream has no size, so it names a batch to be sized by.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
-    return rows.hint("rebalance") if splits <= cores else rows
+    return rows.hint("rebalance") if splits < cores else rows
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -17,6 +17,22 @@ _TIMELY = f"""(
     FROM {DECODED} WHERE received_at <= made + INTERVAL 1 HOUR)"""
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unreadable, untimed and late messages of each line in every hour of receipt."""
+    path = scratch_folder(spark, "health")
+    follow(monitors.track_feed_health(message_stream(spark, data_dir), path, scratch_run(spark)))
+    return read_versioned(spark, path)
+
+
+STREAM_FEED_HEALTH_SQL = f"""
+    SELECT line_name, date_trunc('hour', received_at) AS received_hour, count(*) AS messages,
+           count(*) FILTER (NOT readable) AS unreadable,
+           count(*) FILTER (readable AND made IS NULL) AS untimed,
+           count(*) FILTER (received_at > made + INTERVAL 1 HOUR) AS late,
+           max(epoch(received_at - made)) AS max_delay_seconds
+    FROM (SELECT *, {instant("predicted_at")} AS made FROM {DECODED}) GROUP BY ALL"""
+
+
 def stream_line_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions, trains and stations seen on each line in every five minutes."""
     path = scratch_folder(spark, "activity")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from railhouse.functions.text import parse_as
-from railhouse.sources.filesystem import Folder
+from railhouse.sources.filesystem import Folder, replacing
 
 # A file with quoted line breaks can only be read by one task, so files are kept short.
 ROWS_PER_FILE = 500_000
@@ -61,8 +61,7 @@ def write_delimited(rows: DataFrame, path: str, layout: TextFormat = WITH_HEADER
     """Replace the folder's content with ``rows``, and return them as read from the new files."""
     # A lone empty field would make a blank line, which readers skip.
     is_single_column = len(rows.columns) == 1
-    writer = rows.write.mode("overwrite").options(**layout.write_options())
-    writer.csv(path, quoteAll=is_single_column)
+    replacing(rows, path).options(**layout.write_options()).csv(path, quoteAll=is_single_column)
     return read_delimited(rows.sparkSession, path, rows.schema, layout)
 
 

@@ -1,9 +1,10 @@
-"""Small bookkeeping files on whichever file system Spark reads its data from."""
+"""Folders and small bookkeeping files on whichever file system Spark reads its data from."""
 
 import json
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _KEPT_ENTRIES = 10
 
@@ -60,6 +61,24 @@ class Folder:
         return self._path_class(f"{self.path}/{name}")
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may overwrite ``path``; an error if ``rows`` are read from files in there.
+
+    Spark empties the folder before it runs the query, so it would destroy the input and then fail.
+    """
+    folder = Folder(rows.sparkSession, path)
+    if folder.exists():
+        inside = _normalized(folder.absolute_path).rstrip("/") + "/"
+        if any(f"{_normalized(unquote(file))}/".startswith(inside) for file in rows.inputFiles()):
+            raise ValueError(f"Writing to {path} would make a job replace its own input")
+    return rows.write.mode("overwrite")
+
+
+def _normalized(uri: str) -> str:
+    """Hadoop writes a location without a host both as ``file:///a`` and as ``file:/a``."""
+    return uri.replace(":///", ":/", 1)
+
+
 class Journal:
     """Numbered JSON entries in a folder. Adding one is atomic, and the last one is the state.
 

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from railhouse.schema import DATES, LINES, NETWORKS, RIDERSHIP, STATION_LINES, STATIONS, Table
+from railhouse.sources.filesystem import replacing
 
 
 class TableSource(Protocol):
@@ -77,5 +78,5 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder's content with ``rows``, and return them as read from the new files."""
-    rows.write.parquet(path, mode="overwrite", compression="snappy")
+    replacing(rows, path).parquet(path, compression="snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

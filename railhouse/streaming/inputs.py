@@ -11,18 +11,23 @@ from railhouse.sources.filesystem import Folder
 RESPONSE_SCHEMA = "poll_id bigint, polled_at timestamp_ntz, http_status int, body string"
 CHANGE_SCHEMA = ", ".join(f"{f.name} {f.type}" for f in (*RIDERSHIP.fields, UPDATED_AT))
 
+_FILES_PER_CORE = 64
+
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet folder that files keep landing in, or a single Parquet file."""
+    """A Parquet folder that files keep landing in, or a single Parquet file.
+
+    A long backlog is taken in several batches, so that a stop does not undo all of the catching up.
+    """
     backlog = spark.read.schema(schema).parquet(path)
     if Folder(spark, path).is_file():
         # The file source refuses a path that names a file, but accepts a pattern that matches it.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    stream = spark.readStream.schema(schema).options(**limit).parquet(path)
+    limit = files_per_batch or _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(path)
     return spread(stream, sized_like=backlog)
 
 

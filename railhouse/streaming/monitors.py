@@ -46,12 +46,46 @@ PREDICTION = [
 _PREDICTION_SCHEMA = ", ".join(f"{name} string" for name in PREDICTION)
 
 
-def _timely_arrivals(messages: DataFrame) -> DataFrame:
-    """The decoded messages that are not late, with ``made``: their valid time in seconds."""
+def _timed_arrivals(messages: DataFrame) -> DataFrame:
+    """Decoded messages with ``made``, their valid time, and ``delay`` until receipt, in seconds."""
     timed = with_columns_once(
         decode_and_count(messages), {"made": parse_instant(F.col("predicted_at"))}
     )
-    return timed.where(seconds_of(F.col("received_at")) <= F.col("made") + MAX_LATENESS)
+    return timed.withColumn("delay", seconds_of(F.col("received_at")) - F.col("made"))
+
+
+def _timely_arrivals(messages: DataFrame) -> DataFrame:
+    return _timed_arrivals(messages).where(F.col("delay") <= MAX_LATENESS)
+
+
+def track_feed_health(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
+    """Keep, per line and hour of receipt, the messages that the other monitors have to leave out.
+
+    Beside all ``messages`` it counts the ``unreadable``, which have no line, the readable ones
+    without a valid time (``untimed``) and the ``late``, and it gives the longest delay.
+    """
+    hour = period_number(seconds_of(F.col("received_at")), HOUR)
+    deliveries = (
+        _timed_arrivals(messages)
+        .withColumn("received_hour", timestamp_of(hour * HOUR))
+        .selectExpr(
+            "line_name",
+            "received_hour",
+            "1L AS messages",
+            "if(readable, 0L, 1L) AS unreadable",
+            "if(readable AND made IS NULL, 1L, 0L) AS untimed",
+            f"if(delay > {MAX_LATENESS}, 1L, 0L) AS late",
+            "cast(delay AS double) AS max_delay_seconds",
+        )
+    )
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("line_name", "received_hour").agg(
+            *(F.sum(name).alias(name) for name in ("messages", "unreadable", "untimed", "late")),
+            F.max("max_delay_seconds").alias("max_delay_seconds"),
+        )
+
+    return run.merge_into(deliveries, path, hour_slot(seconds_of(F.col("received_hour"))), add_up)
 
 
 def track_line_activity(

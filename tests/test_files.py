@@ -13,7 +13,7 @@ from railhouse.jobs import exports, imports, reporting
 from railhouse.operators.rows import report_frame
 from railhouse.plans import coverage, growth, quality, ridership
 from railhouse.sources.delimited import TextFormat, read_delimited, write_delimited
-from railhouse.sources.tables import ParquetFolder, read_star
+from railhouse.sources.tables import ParquetFolder, read_star, write_parquet
 from tests.support import assert_matches_sql, assert_same_rows
 
 TRICKY_TEXTS = ["a,b", "a|b", '"', '""', "\\", '\\"', " a "]
@@ -83,6 +83,16 @@ def test_an_import_replaces_its_target_and_stops_at_a_failure(spark, sample_dir,
     assert_same_rows(again["dim_lines"], source.read("dim_lines"))
 
 
+@pytest.mark.parametrize("write", [write_parquet, write_delimited, exports.save_result])
+def test_a_folder_that_holds_the_input_is_never_replaced(spark, tmp_path, write):
+    source = write_parquet(spark.range(3), str(tmp_path / "my tables" / "numbers"))
+    for target in ("my tables/numbers", "my tables/"):
+        with pytest.raises(ValueError, match="its own input"):
+            write(source.where("id > 0"), f"{tmp_path}/{target}")
+
+    assert write(source, str(tmp_path / "my tables" / "number")).count() == source.count() == 3
+
+
 def test_a_lost_record_fails_the_reconciliation(spark):
     with pytest.raises(exports.CountMismatch, match="has 3 records, but its copy has 2"):
         exports.reconcile("numbers", spark.range(3), spark.range(2))

@@ -52,6 +52,9 @@ CONSUMERS = {
         upserts.read_keyed_table,
         feed_plans.UPSERT_ARRIVALS_BY_DIRECTION_SQL,
     ),
+    "health": Consumer(
+        monitors.track_feed_health, read_versioned, monitor_plans.STREAM_FEED_HEALTH_SQL
+    ),
     "activity": Consumer(
         monitors.track_line_activity, read_versioned, monitor_plans.STREAM_LINE_ACTIVITY_SQL
     ),
