@@ -10,7 +10,7 @@ from railhouse.functions.times import parse_instant, seconds_of
 from railhouse.operators.rows import newest_per_key
 from railhouse.sources.versioned import hour_slot, read_versioned
 from railhouse.streaming.consumers import decode_and_count
-from railhouse.streaming.producers import publish_arrivals
+from railhouse.streaming.producers import forward_raw_arrivals
 from railhouse.streaming.runner import Run, follow
 from railhouse.streaming.topics import MESSAGE_ORDER, Topic
 
@@ -113,12 +113,13 @@ def run_live_arrivals(
 ) -> DataFrame | None:
     """Run the feed from responses through a topic to the table keyed by vehicle, or one end of it.
 
-    Each end has its own checkpoint and resumes by itself. Returns a scan of the table, to verify
-    it, unless only the producer ran.
+    Predictions are forwarded whole, so the table gets their values as the service wrote them. Each
+    end has its own checkpoint and resumes by itself. Returns a scan of the table, to verify it,
+    unless only the producer ran.
     """
     running = []
     if mode != LiveMode.CONSUMER:
-        running.append(publish_arrivals(responses, topic, run.part("producer")))
+        running.append(forward_raw_arrivals(responses, topic, run.part("producer")))
         if not run.interval:
             # A consumer that ends by itself takes only what was published before it started.
             follow(running.pop())

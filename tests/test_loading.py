@@ -126,6 +126,15 @@ def test_a_database_that_refuses_one_row_keeps_none(spark):
     assert target.database.table_names() == before
 
 
+def test_rows_that_a_retried_task_stages_twice_are_loaded_once(spark):
+    target = JdbcTarget(derby(spark))
+    target.reset()
+    lines = table_frame(spark, LINES, [(1, "Red"), (2, "Blue")])
+
+    target.load(LINES, lines.unionByName(lines))
+    assert_same_rows(target.read(LINES.name), lines)
+
+
 def test_the_postgresql_views_give_the_reports_in_a_compatible_engine(sound):
     connection = duckdb.connect()
     for table in STAR_TABLES:

@@ -4,6 +4,7 @@ import json
 import shutil
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,7 +18,12 @@ from railhouse.sources.filesystem import Journal
 from railhouse.sources.tables import read_star
 from railhouse.sources.versioned import VersionedTable, read_versioned
 from railhouse.streaming import consumers, monitors, totals, upserts
-from railhouse.streaming.inputs import CHANGE_SCHEMA, stream_parquet, stream_responses
+from railhouse.streaming.inputs import (
+    CHANGE_SCHEMA,
+    RESPONSE_SCHEMA,
+    stream_parquet,
+    stream_responses,
+)
 from railhouse.streaming.runner import Run, follow
 from railhouse.streaming.topics import MESSAGE_SCHEMA, FolderTopic
 from railhouse.streaming.upserts import LiveMode
@@ -248,3 +254,37 @@ def test_producer_and_consumer_resume_separately(spark, awkward_dir, tmp_path):
     assert live(LiveMode.CONSUMER).count() == 5
     shutil.copy(third, landing)
     assert_matches_sql(live(LiveMode.BOTH), feed_plans.LIVE_ARRIVALS_END_TO_END_SQL, awkward_dir)
+
+
+def test_the_live_table_keeps_seconds_that_are_not_whole_numbers(spark, tmp_path):
+    seconds = [30, "due", 1.5]
+    body = json.dumps([{"vehicleId": n, "timeToStation": t} for n, t in enumerate(seconds)])
+    landing, table = str(tmp_path / "responses"), str(tmp_path / "table")
+    report_frame(spark, [(1, moment(0), 200, body)], RESPONSE_SCHEMA).write.parquet(landing)
+    topic, run = FolderTopic(str(tmp_path / "topic")), Run(str(tmp_path / "checkpoint"))
+
+    scan = upserts.run_live_arrivals(spark, stream_responses(spark, landing), topic, table, run)
+    assert [row.time_to_station for row in scan.collect()] == ["30", "due", "1.5"]
+
+
+def test_with_an_interval_both_ends_run_until_they_are_stopped(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    responses = stream_responses(session, f"{awkward_dir}/arrival_snapshots.parquet")
+    topic, table = FolderTopic(str(tmp_path / "topic")), str(tmp_path / "table")
+    run = Run(str(tmp_path / "checkpoint"), interval="200 milliseconds")
+
+    def is_filled():
+        stored = VersionedTable(spark, table)
+        return stored.exists and stored.slots
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(upserts.run_live_arrivals, session, responses, topic, table, run)
+        deadline = time.monotonic() + 180
+        try:
+            while not (job.done() or is_filled()) and time.monotonic() < deadline:
+                time.sleep(0.2)
+            assert len(session.streams.active) == 2
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert_matches_sql(job.result(), feed_plans.LIVE_ARRIVALS_END_TO_END_SQL, awkward_dir)
