@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -36,27 +38,32 @@ class Folder:
         listed = self._files.listStatus(self._child(subfolder)) if self.exists(subfolder) else []
         return sorted(status.getPath().getName() for status in listed)
 
+    def read_bytes(self, name: str) -> bytes:
+        with closing(self._files.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes())
+
     def read_json(self, name: str):
-        stream = self._files.open(self._child(name))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self.read_bytes(name))
+
+    def create_file(self, name: str, content: bytes) -> None:
+        with self._new_file(name) as stream:
+            stream.write(content)
 
     def create_json(self, name: str, value) -> None:
-        """Create a file that appears whole or not at all. An existing file is an error."""
-        draft, final = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(value).encode())
-        finally:
-            stream.close()
-        if self.exists(name) or not self._files.rename(draft, final):
-            raise FileExistsError(f"Another writer has created {self.path}/{name}")
+        self.create_file(name, json.dumps(value).encode())
 
     def remove(self, name: str) -> None:
         self._files.delete(self._child(name), True)
 
+    @contextmanager
+    def _new_file(self, name: str) -> Iterator:
+        """A stream to a file that appears whole or not at all. An existing file is an error."""
+        draft, final = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
+        with closing(self._files.create(draft, False)) as stream:
+            yield stream
+        if self.exists(name) or not self._files.rename(draft, final):
+            raise FileExistsError(f"Another writer has created {self.path}/{name}")
+
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
