@@ -117,10 +117,15 @@ def as_hex(signature: str | Column) -> Column:
 
 
 def numbered(kmers: np.ndarray) -> np.ndarray:
-    """A 32-bit hash of each k-mer together with the number of its earlier occurrences.
+    """A 32-bit hash of each k-mer together with its occurrence number."""
+    return (_mixed(kmers + occurrences(kmers)) >> 32).astype(np.uint32)
 
-    The position takes the place of a k-mer's lowest bits, so that one plain sort brings equal k-mers
-    together in the order of the text.
+
+def occurrences(kmers: np.ndarray) -> np.ndarray:
+    """How often each k-mer has occurred before.
+
+    The position takes the place of a k-mer's lowest bits, so that a plain sort brings equal k-mers
+    together in text order. The far slower stable sort is for k-mers that differ only in those bits.
     """
     places, position_bits = np.arange(len(kmers)), len(kmers).bit_length()
     ordered = np.sort(kmers >> position_bits << position_bits | places.view(np.uint64))
@@ -131,9 +136,9 @@ def numbered(kmers: np.ndarray) -> np.ndarray:
         grouped = kmers[positions]
     run_starts = places.copy()
     run_starts[1:] *= grouped[1:] != grouped[:-1]
-    occurrences = np.empty(len(kmers), np.uint64)
-    occurrences[positions] = (places - np.maximum.accumulate(run_starts)).view(np.uint64)
-    return (_mixed(kmers + occurrences) >> 32).astype(np.uint32)
+    earlier = np.empty(len(kmers), np.uint64)
+    earlier[positions] = (places - np.maximum.accumulate(run_starts)).view(np.uint64)
+    return earlier
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

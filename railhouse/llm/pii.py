@@ -71,7 +71,7 @@ def train_tagger(
         return np.lib.stride_tricks.sliding_window_view(values, _TRAINING_WINDOW).T
 
     tagger = Tagger.untrained(len(_ALPHABET), _TAGS, hidden, features=5, seed=seed)
-    tagger.train(every_window(_symbols(text)), every_window(tags), steps, 48, rate=0.05, seed=seed)
+    tagger.train(every_window(symbols_of(text)), every_window(tags), steps, 48, rate=0.05, seed=seed)
     return tagger
 
 
@@ -126,7 +126,7 @@ def tagged_spans(tagger: Tagger, texts: Sequence[str]) -> list[list[Span]]:
     counts = np.array([-(-len(text) // _STRIDE) for text in texts], np.int64)
     extents = counts * _STRIDE + MARGIN
     padded = " " * MARGIN + "".join(map(str.ljust, texts, extents.tolist())) + " " * WINDOW
-    every_window = np.lib.stride_tricks.sliding_window_view(_symbols(padded), WINDOW)
+    every_window = np.lib.stride_tricks.sliding_window_view(symbols_of(padded), WINDOW)
 
     first_windows = ragged.offsets_from(counts)
     owners = ragged.owners_of(first_windows)
@@ -213,7 +213,7 @@ def _redacted(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[copied:]])
 
 
-def _symbols(text: str) -> np.ndarray:
+def symbols_of(text: str) -> np.ndarray:
     return _symbol_table().take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
 
 

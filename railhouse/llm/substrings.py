@@ -65,7 +65,7 @@ def remove_repeated_passages(
     that it had and those that it lost. A text that loses nothing is unchanged, so null stays null and
     counts no words. Repeated rows repeat each other's windows, and ids may be null or repeated.
     """
-    cover = _Cover.for_window(window_words)
+    cover = Cover.for_window(window_words)
     texts = documents.select(
         *document_key(id_column, text_column), text_of(text_column).cast("binary").alias("text")
     )
@@ -88,14 +88,14 @@ def remove_repeated_passages(
     return cut.drop(*key, *marks)
 
 
-def _shared_anchors(texts: DataFrame, cover: "_Cover") -> DataFrame:
+def _shared_anchors(texts: DataFrame, cover: "Cover") -> DataFrame:
     """Per document, the positions of the anchors that also occur elsewhere."""
     anchors = map_columns(texts, cover.anchors, f"{_PLACE}, hash long, repeated boolean")
     shared = F.col("repeated") | (F.count("*").over(Window.partitionBy("hash")) > 1)
     return _positions(anchors.withColumn("shared", shared).where("shared"), "anchors")
 
 
-def _lone_windows(marked: DataFrame, cover: "_Cover") -> DataFrame:
+def _lone_windows(marked: DataFrame, cover: "Cover") -> DataFrame:
     """Per document, the windows around shared anchors that occur only once.
 
     These are the fringes of the repeated passages, and far fewer than the windows that do repeat.
@@ -125,14 +125,14 @@ class _Words(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Cover:
+class Cover:
     """The three passes over the texts, each from the Arrow columns of a slice."""
 
     window: int
     period: int
 
     @classmethod
-    def for_window(cls, window: int) -> "_Cover":
+    def for_window(cls, window: int) -> "Cover":
         if window < 1:
             raise ValueError("A window must hold at least one word")
         fitting = (period for period in DIFFERENCE_COVERS if period <= window * _PERIOD_PER_WINDOW)

@@ -144,7 +144,7 @@ def _planned(captures: DataFrame, revisit_from_bytes: int) -> DataFrame:
     newest = F.max(F.struct("page_id", "url", "payload")).alias("page")
     responses = large.groupBy(*digest).agg(newest).selectExpr("page.*", "true AS is_original")
     if revisit_from_bytes > 0:
-        responses = responses.unionByName(captures.where(~is_large))
+        responses = responses.unionByName(captures.where(~is_large), allowMissingColumns=True)
 
     capture = F.struct("page_id", "url", F.monotonically_increasing_id().alias("row"))
     light = stored(large.select(*digest, capture.alias("page"), F.length("payload").alias("size")))
