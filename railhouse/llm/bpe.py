@@ -4,15 +4,16 @@ Ids travel as one binary value per text, of little-endian unsigned 32-bit intege
 trainer reads, and Spark can cut, join and hash it without touching every id.
 """
 
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.llm import ragged
-from railhouse.llm.columns import text_of
+from railhouse.llm.columns import text_of, with_fields
 from railhouse.llm.execution import distribute, map_columns, staged, vectorised
 from railhouse.llm.lexicon import LONGEST_WORD, compile_lexicon, distributed_lexicon
 from railhouse.llm.vocabulary import Vocabulary, distributed_vocabulary
@@ -20,24 +21,66 @@ from railhouse.llm.vocabulary import Vocabulary, distributed_vocabulary
 ID_BYTES = 4
 
 # Larger slices repeat more of their words, so fewer have to be looked up or merged.
-_SLICE_BYTES = 4 << 20
+TEXT_SLICE_BYTES = 4 << 20
+
+
+@dataclass(frozen=True)
+class Codec:
+    """A tokenizer, and optionally its lexicon, that every executor has a copy of.
+
+    It holds only the names of those copies, so it costs nothing to send with a task.
+    """
+
+    vocabulary_name: str
+    lexicon_name: str | None = None
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, tokenizer_path: str, lexicon: bytes | None = None
+    ) -> "Codec":
+        """From a local ``tokenizer.json`` and, if there is one, its ``build_lexicon``."""
+        definition = Path(tokenizer_path).read_bytes()
+        lexicon_name = distribute(spark, lexicon, ".arrow") if lexicon else None
+        return cls(distribute(spark, definition, ".json"), lexicon_name)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Inside a task: the ids of each text."""
+        chunks = self.vocabulary.chunks(texts)
+        ids = ragged.expand(chunks, lambda c: ragged.expand(self.vocabulary.words(c), self._ids))
+        return ragged.binary_from(ragged.offsets_of(ids), np.asarray(ids.flatten(), "<u4"))
+
+    def decode(self, packed: pa.Array) -> pa.Array:
+        """Inside a task: the text that each value's ids spell."""
+        offsets, data = ragged.bytes_of(packed)
+        if np.any(offsets % ID_BYTES):
+            raise ValueError(f"Token ids must take {ID_BYTES} bytes each")
+        return self.vocabulary.texts(offsets // ID_BYTES, data.view("<u4"))
+
+    @property
+    def vocabulary(self) -> Vocabulary:
+        return distributed_vocabulary(self.vocabulary_name)
+
+    def _ids(self, words: pa.Array) -> pa.ListArray:
+        if not self.lexicon_name:
+            return self.vocabulary.merge(words)
+        known, ids = distributed_lexicon(self.lexicon_name).lookup(words)
+        return ragged.by_case(words, known, lambda _: ids, self.vocabulary.merge)
 
 
 def word_counts(documents: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
     """The ``occurrences`` in all documents of each ``word``, as the tokenizer normalises it."""
-    name = _distribute_vocabulary(documents, tokenizer_path)
+    codec = Codec.load(documents.sparkSession, tokenizer_path)
 
     def count(texts: pa.Array) -> dict:
-        vocabulary = distributed_vocabulary(name)
-        chunks, repeats = vocabulary.chunks(texts).flatten().value_counts().flatten()
-        words = vocabulary.words(chunks)
+        chunks, repeats = codec.vocabulary.chunks(texts).flatten().value_counts().flatten()
+        words = codec.vocabulary.words(chunks)
         coded = words.flatten().dictionary_encode()
         weights = np.repeat(repeats.to_numpy(), np.diff(ragged.offsets_of(words)))
         totals = np.bincount(coded.indices.to_numpy(), weights).astype(np.int64)
         return {"word": coded.dictionary, "occurrences": totals}
 
     texts = documents.select(text_of(text_column))
-    counted = map_columns(texts, count, "word binary, occurrences long", _SLICE_BYTES)
+    counted = map_columns(texts, count, "word binary, occurrences long", TEXT_SLICE_BYTES)
     return counted.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
 
 
@@ -66,70 +109,50 @@ def build_lexicon(
 
 
 def encode(
-    documents: DataFrame,
-    tokenizer_path: str,
-    lexicon: bytes | None = None,
-    text_column: str = "text",
-    ids_column: str = "token_ids",
+    documents: DataFrame, codec: Codec, text_column: str = "text", ids_column: str = "token_ids"
 ) -> DataFrame:
     """Add or replace ``ids_column`` with the ids of each whole text, without a shuffle.
 
-    Words in the ``lexicon`` are read off the automaton, and all others are merged exactly. No
-    special tokens are added, but their strings in a text become their ids. A null or empty text has
-    no ids. Every row is kept, with all its other columns.
+    Words in the codec's lexicon are read off the automaton, and all others are merged exactly. No
+    special tokens are added, but their strings in a text become their ids. A null or empty text
+    has no ids. Every row is kept with all its other columns, so an empty table gives no rows.
     """
-    vocabulary_name = _distribute_vocabulary(documents, tokenizer_path)
-    lexicon_name = lexicon and distribute(documents.sparkSession, lexicon, ".arrow")
-
-    def ids_of_texts(texts: pa.Array) -> pa.Array:
-        vocabulary = distributed_vocabulary(vocabulary_name)
-
-        def ids_of_words(words: pa.Array) -> pa.ListArray:
-            if not lexicon_name:
-                return vocabulary.merge(words)
-            known, ids = distributed_lexicon(lexicon_name).lookup(words)
-            return ragged.by_case(words, known, lambda _: ids, vocabulary.merge)
-
-        def ids_of_chunks(chunks: pa.Array) -> pa.ListArray:
-            return ragged.expand(vocabulary.words(chunks), ids_of_words)
-
-        ids = ragged.expand(vocabulary.chunks(texts), ids_of_chunks)
-        return ragged.binary_from(ragged.offsets_of(ids), np.asarray(ids.flatten(), "<u4"))
-
     text = text_of(text_column)
-    ids = vectorised(documents, ids_of_texts, "binary", text, slice_bytes=_SLICE_BYTES)
+    ids = vectorised(documents, codec.encode, "binary", text, slice_bytes=TEXT_SLICE_BYTES)
     return documents.withColumn(ids_column, ids)
 
 
 def decode(
-    rows: DataFrame, tokenizer_path: str, ids_column: str = "token_ids", text_column: str = "text"
+    rows: DataFrame, codec: Codec, ids_column: str = "token_ids", text_column: str = "text"
 ) -> DataFrame:
     """Add or replace ``text_column`` with what the ids spell, special tokens included.
 
-    A tokenizer without a decoder gives its tokens, separated by spaces. Null ids give an empty text,
-    and unknown ids are skipped.
+    A tokenizer without a decoder gives its tokens, separated by spaces. Null ids give an empty
+    text, and unknown ids are skipped.
     """
-    name = _distribute_vocabulary(rows, tokenizer_path)
+    ids = F.coalesce(ids_column, F.lit(b""))
+    return rows.withColumn(text_column, vectorised(rows, codec.decode, "string", ids))
 
-    def texts_of_ids(packed: pa.Array) -> pa.Array:
-        offsets, data = ragged.bytes_of(packed)
-        if np.any(offsets % ID_BYTES):
-            raise ValueError(f"Token ids must take {ID_BYTES} bytes each")
-        return distributed_vocabulary(name).texts(offsets // ID_BYTES, data.view("<u4"))
 
-    ids = F.coalesce(ids_column, pack_ids())
-    return rows.withColumn(text_column, vectorised(rows, texts_of_ids, "string", ids))
+def round_trip(documents: DataFrame, codec: Codec, text_column: str = "text") -> DataFrame:
+    """``encode`` into ``token_ids`` and ``decode`` those into ``decoded``, in one Python worker.
 
+    This shows what a tokenizer makes of a corpus, and what it loses.
+    """
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "text"])
+
+    schema, text = "ids binary, text string", text_of(text_column)
+    result = vectorised(documents, both, schema, text, slice_bytes=TEXT_SLICE_BYTES)
+    return with_fields(documents, result, ids="token_ids", text="decoded")
 
-def pack_ids(*ids: int) -> Column:
-    """A literal of the given ids."""
-    return F.lit(np.array(ids, "<u4").tobytes())
+
+def pack_ids(*ids: int) -> bytes:
+    return np.array(ids, "<u4").tobytes()
 
 
 def id_count(ids: str | Column) -> Column:
     """How many ids a value holds, as a long."""
     return (F.length(ids) / ID_BYTES).cast("long")
-
-
-def _distribute_vocabulary(rows: DataFrame, tokenizer_path: str) -> str:
-    return distribute(rows.sparkSession, Path(tokenizer_path).read_bytes(), ".json")

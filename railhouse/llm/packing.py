@@ -38,7 +38,7 @@ def pack(
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token")
-    closed = F.concat(F.coalesce(ids_column, pack_ids()), pack_ids(end_id)).alias("token_ids")
+    closed = F.concat(F.coalesce(ids_column, F.lit(b"")), F.lit(pack_ids(end_id))).alias("token_ids")
     placed = stored(
         map_slices(
             documents.select(F.col(id_column).cast("long").alias("doc_id"), closed),
@@ -81,8 +81,8 @@ def assemble(pieces: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LEN
     """
     piece = F.struct("offset", "length", "doc_id", "start", "token_ids")
     gathered = pieces.groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
-    ids = F.aggregate("pieces.token_ids", pack_ids(), lambda so_far, more: F.concat(so_far, more))
-    padded = F.rpad("token_ids", sequence_length * ID_BYTES, pack_ids(pad_id))
+    ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    padded = F.rpad("token_ids", sequence_length * ID_BYTES, F.lit(pack_ids(pad_id)))
     power_of_two = F.bit_count(id_count("token_ids")) == 1
     return gathered.withColumn("token_ids", ids).select(
         "sequence_id",

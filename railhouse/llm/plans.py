@@ -36,7 +36,8 @@ def severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """The documents as pieces of sequences of 2048 word-level tokens, each with a checksum."""
-    encoded = bpe.encode(documents.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER))
+    codec = bpe.Codec.load(documents.sparkSession, tokenizer_file(WORD_TOKENIZER))
+    encoded = bpe.encode(documents.select("doc_id", "text"), codec)
     return packing.pack(encoded, END_OF_DOCUMENT_ID).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
@@ -55,12 +56,12 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     documents, tokenizer = _texts(spark, data_dir), tokenizer_file(WORD_TOKENIZER)
-    encoded = bpe.encode(documents, tokenizer, bpe.build_lexicon(documents, tokenizer))
-    return bpe.decode(encoded.drop("text"), tokenizer).select(
+    codec = bpe.Codec.load(spark, tokenizer, bpe.build_lexicon(documents, tokenizer))
+    return bpe.round_trip(documents, codec).select(
         "doc_id",
         bpe.id_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -66,8 +66,9 @@ def test_every_settled_character_is_prepared_as_the_library_does(both):
 @pytest.mark.parametrize("path", [WORDS, BYTES], ids=["words", "bytes"])
 def test_odd_documents_round_trip_like_the_library(spark, path):
     documents = support.with_clashing_columns(support.numbered(spark, ODD_TEXTS))
-    encoded = bpe.encode(documents, path, bpe.build_lexicon(documents, path, size=500))
-    rows = bpe.decode(encoded, path, text_column="decoded").orderBy("doc_id").collect()
+    codec = bpe.Codec.load(spark, path, bpe.build_lexicon(documents, path, size=500))
+    rows = sorted(bpe.decode(bpe.encode(documents, codec), codec, text_column="decoded").collect())
+    assert rows == sorted(bpe.round_trip(documents, codec).collect())
 
     tokenizer = Tokenizer.from_file(path)
     for row, text in zip(rows, ODD_TEXTS, strict=True):
@@ -80,9 +81,10 @@ def test_odd_documents_round_trip_like_the_library(spark, path):
 @pytest.mark.parametrize("path", [WORDS, BYTES], ids=["words", "bytes"])
 def test_unknown_ids_half_characters_and_null_decode_like_the_library(spark, path):
     ids = [5, 4_000_000, 127, 300]
-    rows = report_frame(spark, [(0, np.array(ids, "<u4").tobytes()), (1, None)], "doc_id long, token_ids binary")
+    rows = report_frame(spark, [(0, bpe.pack_ids(*ids)), (1, None)], "doc_id long, ids binary")
+    decoded = bpe.decode(rows, bpe.Codec.load(spark, path), "ids")
     expected = Tokenizer.from_file(path).decode(ids, skip_special_tokens=False)
-    assert support.by_id(bpe.decode(rows, path), "text") == [expected, ""]
+    assert support.by_id(decoded, "text") == [expected, ""]
 
 
 @settings(max_examples=60, deadline=None, database=None)
@@ -107,8 +109,8 @@ def test_words_that_end_alike_share_their_states():
 
 
 def test_known_words_come_from_the_lexicon_and_others_are_merged(spark):
-    marked = compile_lexicon([(b"rail", [7, 7, 7])])
-    ids = bpe.encode(support.numbered(spark, ["Rail house"]), WORDS, marked).first().token_ids
+    marked = bpe.Codec.load(spark, WORDS, compile_lexicon([(b"rail", [7, 7, 7])]))
+    ids = bpe.encode(support.numbered(spark, ["Rail house"]), marked).first().token_ids
     house = Tokenizer.from_file(WORDS).encode("house").ids
     assert np.frombuffer(ids, "<u4").tolist() == [7, 7, 7, *house]
 
@@ -125,7 +127,8 @@ def test_the_lexicon_takes_the_most_frequent_words_of_all_documents(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     empty = support.documents(spark, [])
-    assert bpe.decode(bpe.encode(empty, WORDS, bpe.build_lexicon(empty, WORDS)), WORDS).isEmpty()
+    codec = bpe.Codec.load(spark, WORDS, bpe.build_lexicon(empty, WORDS))
+    assert bpe.decode(bpe.encode(empty, codec), codec).collect() == []
 
 
 def test_a_tokenizer_with_other_rules_is_refused():
