@@ -1,8 +1,8 @@
 """Formatting conversations for fine-tuning, with a loss mask aligned by token offsets.
 
-A conversation is rendered as one text and encoded once, so its ids are those that the model sees when
-it is served. The mask comes from the offsets: each assistant text is a span of the rendering, and a
-binary search finds the tokens that it covers.
+A conversation is rendered as one text and encoded once, so its ids are those that the model sees
+when it is served. The mask comes from the offsets: each assistant text is a span of the rendering,
+and a binary search finds the tokens that it covers.
 """
 
 import re
@@ -71,7 +71,8 @@ class ChatTemplate:
         length = len(pieces[0])
         for role, text in turns:
             before, between, after = self.other_role
-            opening, closing = self.markers.get(role) or (before + self.escape(role) + between, after)
+            spelled_out = before + self.escape(role) + between, after
+            opening, closing = self.markers.get(role, spelled_out)
             pieces.append(opening + self.escape(text) + closing)
             start, length = length + len(opening), length + len(pieces[-1])
             if role == TRAINED_ROLE:
@@ -95,7 +96,8 @@ class ChatTemplate:
 
     @cached_property
     def _to_escape(self) -> re.Pattern:
-        first_letters = (f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in self.controls + self.reserved)
+        strings = (*self.controls, *self.reserved)
+        first_letters = (f"{re.escape(each[0])}(?={re.escape(each[1:])})" for each in strings)
         return re.compile("|".join([r"\\", *first_letters]))
 
 
@@ -118,7 +120,8 @@ def format_conversations(
     further parts, which put end to end have the text, ids and mask of the whole.
 
     Every row is a turn, repeated rows included, ordered by turn (null last), role and text. A null
-    role or text is empty. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
+    role or text is empty. Rows without a ``conv_id`` form one conversation. Other columns are
+    ignored.
     """
     name = distribute(turns.sparkSession, Path(tokenizer_path).read_bytes(), ".json")
 
@@ -171,7 +174,7 @@ def masked_text(text: str, starts: np.ndarray, ends: np.ndarray, mask: np.ndarra
 
 
 def _dialogues(turns: DataFrame, max_turns: int) -> DataFrame:
-    """``conv_id``, ``part``, ``parts`` and the part's sorted turns, of which there are few enough."""
+    """``conv_id``, ``part``, ``parts`` and the part's sorted turns, at most ``max_turns``."""
     order = F.struct(
         F.isnull("turn").alias("unnumbered"),
         F.col("turn").cast("long").alias("turn"),
@@ -195,10 +198,11 @@ def _dialogues(turns: DataFrame, max_turns: int) -> DataFrame:
 
 def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     """Number the turns of long conversations range by range, so that none meets in one task."""
-    place = F.struct("conversation", "turn", F.monotonically_increasing_id().alias("row"))
-    ordered = stored(rows.select(place.alias("place"), "count")).orderBy("place")
-    ordered = stored(ordered.select("place.*", "count").withColumn("row", F.monotonically_increasing_id()))
-    numbered = RowOrder(ordered, "row").with_ids("number")
+    # The salt lets the sort divide a mass of identical turns.
+    salted = stored(rows.withColumn("salt", F.monotonically_increasing_id()))
+    in_order = salted.orderBy("conversation", "turn", "salt")
+    placed = stored(in_order.withColumn("place", F.monotonically_increasing_id()))
+    numbered = RowOrder(placed, "place").with_ids("number")
     firsts = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
     return skew_join(numbered, firsts, "conversation").selectExpr(
         "conversation",
@@ -211,7 +215,8 @@ def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
 @lru_cache(maxsize=2)
 def _tokenizer(name: str, controls: tuple[str, ...], reserved: tuple[str, ...]) -> Tokenizer:
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-    own = {token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special}
+    added = tokenizer.get_added_tokens_decoder().values()
+    own = {token.content for token in added if token.special}
     if unescaped := own - {*controls, *reserved}:
         raise ValueError(f"The template must reserve the special tokens {sorted(unescaped)}")
     tokenizer.add_special_tokens(list(controls))

@@ -49,8 +49,8 @@ def with_document_key(
 def bounded_sample(rows: DataFrame, limit: int, *keys: str | Column) -> DataFrame:
     """At most ``limit`` rows to fit a model on, chosen repeatably by a hash of ``keys``.
 
-    A filter on the hash comes first, so the final choice is among about twice that many rows however
-    many partitions there are.
+    A filter on the hash comes first, so the final choice is among about twice that many rows
+    however many partitions there are.
     """
     lot = F.pmod(F.xxhash64(*keys), F.lit(_LOTS))
     share = min(1.0, (2 * limit + 100) / max(rows.count(), 1))

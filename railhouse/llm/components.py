@@ -32,8 +32,8 @@ def with_component_ids(members: DataFrame, links: DataFrame, id_column: str) ->
     """Add ``component`` and ``component_id`` to rows that each belong to a ``node``.
 
     Rows of one node are connected, and so are the nodes of ``links(source, target)``. ``component``
-    labels each group by one of its nodes. ``component_id`` is the group's smallest id, which is null
-    only if all its ids are.
+    labels each group by one of its nodes. ``component_id`` is the group's smallest id, which is
+    null only if all its ids are.
     """
     nodes = members.groupBy("node").agg(F.min(id_column).alias("least"))
     labelled = stored(connected_components(nodes, links))

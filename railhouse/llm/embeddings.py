@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings: a product-quantised index finds candidates, the exact cosine decides."""
+"""Near-duplicate embeddings: a product quantiser finds candidates, and the exact cosine decides."""
 
 import math
 from functools import partial
@@ -37,12 +37,13 @@ def near_duplicate_vectors(
     """Link the vectors of one label whose cosine, in double precision, is at least ``min_cosine``.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other rows linked directly),
-    ``component_id`` (the smallest id that links lead to) and ``kept`` (the id is that smallest one).
+    ``component_id`` (the smallest id that links lead to) and ``kept`` (the id is that smallest
+    one).
 
     The quantiser is fitted on at most ``max_sample`` vectors, and then indexes all. Its probes and
-    distances are bounds, so no link is missed. Equal vectors are searched once. A crowded list is cut
-    into tiles of about ``tile_size`` members and as many queries, and a tile reports link counts and
-    a spanning forest, never its pairs.
+    distances are bounds, so no link is missed. Equal vectors are searched once. A crowded list is
+    cut into tiles of about ``tile_size`` members and as many queries, and a tile reports link
+    counts and a spanning forest, never its pairs.
 
     A null, empty or zero vector, one with a null or non-finite component, and a row without a label
     link with nothing, nor do vectors of different lengths with each other. Repeated rows link with
@@ -71,7 +72,8 @@ def near_duplicate_vectors(
     nodes = distinct.join(counts, "node", "left").select("label", "vector", "node", n_links)
     members = staged(skew_join(usable, nodes, ["label", "vector"]).drop("label", "vector"))
     linked = with_component_ids(members, found.select("source", "target"), "vec_id")
-    alone = rows.where(~_is_usable()).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+    unusable = rows.where(~_is_usable())
+    alone = unusable.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     kept = F.expr("coalesce(vec_id = component_id, false)")
     return linked.select(*alone.columns).unionByName(alone).withColumn("kept", kept)
 
@@ -83,7 +85,7 @@ def _is_usable() -> Column:
 
 
 def _fitted_quantiser(distinct: DataFrame, max_sample: int) -> Quantiser:
-    """Enough lists to keep those of the largest label short, as far as the sample can train them."""
+    """Enough lists to keep the largest label's short, as far as the sample can train them."""
     groups = distinct.groupBy("label", F.size("vector").alias("dimension")).count()
     largest = groups.orderBy(F.desc("count"), "dimension").select("dimension", "count").first()
     dimension, size = largest or (1, 0)
@@ -99,7 +101,7 @@ def _fitted_quantiser(distinct: DataFrame, max_sample: int) -> Quantiser:
 
 
 def _indexed(distinct: DataFrame, quantiser: Quantiser, radius: float) -> DataFrame:
-    """Add each vector's ``home`` list, its ``code`` and ``error``, and the lists that it ``probes``."""
+    """Add each vector's ``home`` list, ``code`` and ``error``, and the lists that it ``probes``."""
 
     def index(*columns: pa.Array) -> dict:
         given = dict(zip(names, columns))
@@ -175,7 +177,7 @@ def _search(
     candidates &= ~probed[:, query_homes] | (query_nodes < nodes[:, None])
 
     rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
-    cosines = _cosines(_matrix(members.field("vector"))[rows], _matrix(queries.field("vector"))[columns])
+    cosines = _cosines(_matrix(members)[rows], _matrix(queries)[columns])
     left, right = np.nonzero(candidates[np.ix_(rows, columns)] & (cosines >= min_cosine))
     left, right = rows[left], columns[right]
 
@@ -192,9 +194,9 @@ def _fields(structs: pa.Array, *names: str) -> list[np.ndarray]:
     return [structs.field(name).to_numpy() for name in names]
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as the rows of a matrix."""
-    return _scaled(vectors).reshape(len(vectors), -1)
+def _matrix(entries: pa.Array) -> np.ndarray:
+    """The vectors of a tile's entries, which have one length, as rows."""
+    return _scaled(entries.field("vector")).reshape(len(entries), -1)
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Order MinHash signatures (Marcais et al., 2019), which follow the edit distance of texts.
 
-Plain MinHash sees a set of k-mers, so it cannot tell a text from its shuffled or repeated self. Here
-each k-mer is numbered by its occurrence, which makes repeats count, and the smallest few under each
-permutation are hashed in the order in which the text has them, which makes order count.
+Plain MinHash sees a set of k-mers, so it cannot tell a text from its shuffled or repeated self.
+Here each k-mer is numbered by its occurrence, which makes repeats count, and the smallest few under
+each permutation are hashed in the order in which the text has them, which makes order count.
 """
 
 from dataclasses import dataclass

@@ -1,8 +1,9 @@
 """A minimal acyclic transducer from words to their token ids (Mihov and Maurel, 2001).
 
-An arc reads one byte, or the end of the word, and emits the ids that all words beyond it begin with.
-With ids emitted that early, words that end alike have equal remainders and share their last states.
-The automaton is a few flat arrays in an Arrow file, so all workers of a machine map one copy of it.
+An arc reads one byte, or the end of the word, and emits the ids that all words beyond it begin
+with. With ids emitted that early, words that end alike have equal remainders and share their last
+states. The automaton is a few flat arrays in an Arrow file, so all workers of a machine map one
+copy of it.
 """
 
 from collections.abc import Iterable, Sequence

@@ -37,8 +37,9 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 def fit(features: SparseRows, grades: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The weights and ascending thresholds of greatest likelihood, for grades from zero upwards.
 
-    Weights cannot be negative, and each unit of them costs ``penalty``, so most end at exactly zero.
-    The thresholds are a first value and the logarithms of the gaps, which keeps them in order.
+    Weights cannot be negative, and each unit of them costs ``penalty``, so most end at exactly
+    zero. The thresholds are a first value and the logarithms of the gaps, which keeps them in
+    order.
     """
     weights, spacing = np.zeros(features.shape[1]), np.zeros(grades.max(initial=0))
     if not spacing.size:

@@ -27,9 +27,9 @@ def pack(
     """Lay all documents end to end, each followed by ``end_id``, and cut at fixed windows.
 
     The first pass stores each document with its offset inside its partition. The second adds the
-    prefix sum of the partitions' totals, which gives global offsets without moving a token. Only the
-    last sequence can be short. Both sums come from the stored table, so a retried task cannot shift
-    them.
+    prefix sum of the partitions' totals, which gives global offsets without moving a token. Only
+    the last sequence can be short. Both sums come from the stored table, so a retried task cannot
+    shift them.
 
     Returns a boundary record for each piece of a document in a sequence: ``doc_id``, ``start`` (the
     document's ids before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (in the
@@ -38,7 +38,8 @@ def pack(
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token")
-    closed = F.concat(F.coalesce(ids_column, F.lit(b"")), F.lit(pack_ids(end_id))).alias("token_ids")
+    ids = F.coalesce(ids_column, F.lit(b""))
+    closed = F.concat(ids, F.lit(pack_ids(end_id))).alias("token_ids")
     placed = stored(
         map_slices(
             documents.select(F.col(id_column).cast("long").alias("doc_id"), closed),
@@ -50,12 +51,14 @@ def pack(
     part_starts = F.broadcast(_partition_starts(placed))
 
     first, tokens = F.col("first"), F.col("doc_tokens")
-    windows = f"sequence(first div {sequence_length}, (first + doc_tokens - 1) div {sequence_length})"
+    last = "(first + doc_tokens - 1)"
+    windows = f"sequence(first div {sequence_length}, {last} div {sequence_length})"
     window_start = F.col("sequence_id") * sequence_length
     piece_start = F.greatest(first, window_start)
     start = piece_start - first
     length = F.least(first + tokens, window_start + sequence_length) - piece_start
-    piece = F.substring("token_ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
+    skipped, taken = ((count * ID_BYTES).cast("int") for count in (start, length))
+    piece = F.substring("token_ids", skipped + 1, taken)
     return (
         placed.join(part_starts, "part")
         .withColumn("first", F.col("part_start") + F.col("part_offset"))
@@ -80,7 +83,8 @@ def assemble(pieces: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LEN
     length, unless its length is a power of two, which accelerators take as it is.
     """
     piece = F.struct("offset", "length", "doc_id", "start", "token_ids")
-    gathered = pieces.groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
+    in_order = F.array_sort(F.collect_list(piece)).alias("pieces")
+    gathered = pieces.groupBy("sequence_id").agg(in_order)
     ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     padded = F.rpad("token_ids", sequence_length * ID_BYTES, F.lit(pack_ids(pad_id)))
     power_of_two = F.bit_count(id_count("token_ids")) == 1

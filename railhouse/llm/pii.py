@@ -1,7 +1,7 @@
 """Finding and redacting personal data with rules and a character-level BiLSTM-CRF.
 
-The rules find what can be proved. The tagger reads every character too, and adds what they miss, such
-as a mistyped card number, a phone number without its country, or ``name[at]host[dot]org``.
+The rules find what can be proved. The tagger reads every character too, and adds what they miss,
+such as a mistyped card number, a phone number without its country, or ``name[at]host[dot]org``.
 """
 
 import re
@@ -53,8 +53,8 @@ def train_tagger(
 ) -> Tagger:
     """Train on at most ``max_examples`` rows of ``text`` and ``spans(kind, start, end)``.
 
-    Examples should be sentences or paragraphs; ``planted_examples`` makes some from any corpus. Null
-    texts and spans count as empty. Without examples the tagger learns to find nothing.
+    Examples should be sentences or paragraphs; ``planted_examples`` makes some from any corpus.
+    Null texts and spans count as empty. Without examples the tagger learns to find nothing.
     """
     labelled = examples.select(text_of("text").alias("text"), "spans")
     sample = bounded_sample(labelled, max_examples, "text").collect()
@@ -71,7 +71,8 @@ def train_tagger(
         return np.lib.stride_tricks.sliding_window_view(values, _TRAINING_WINDOW).T
 
     tagger = Tagger.untrained(len(_ALPHABET), _TAGS, hidden, features=5, seed=seed)
-    tagger.train(every_window(symbols_of(text)), every_window(tags), steps, 48, rate=0.05, seed=seed)
+    windows = every_window(symbols_of(text)), every_window(tags)
+    tagger.train(*windows, steps, batch=48, rate=0.05, seed=seed)
     return tagger
 
 
@@ -80,9 +81,9 @@ def with_personal_data(
 ) -> DataFrame:
     """Add or replace ``spans_column`` with the personal data in each whole text, without a shuffle.
 
-    It is an array of ``(kind, start, end, by_rule)`` in code points, ordered by kind (email, ip, card,
-    phone) and start. All spans of the rules are there, and those of the tagger that overlap none of
-    them. A null or empty text has no spans. Every row is kept with its other columns.
+    It is an array of ``(kind, start, end, by_rule)`` in code points, ordered by kind (email, ip,
+    card, phone) and start. All spans of the rules are there, and those of the tagger that overlap
+    none of them. A null or empty text has no spans. Every row is kept with its other columns.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -101,7 +102,7 @@ def with_personal_data(
 
 
 def redact(documents: DataFrame, tagger: Tagger, text_column: str = "text") -> DataFrame:
-    """Replace what ``with_personal_data`` finds by ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``.
+    """Replace what ``with_personal_data`` finds by a placeholder, such as ``[EMAIL]``.
 
     Spans that overlap share the placeholder of the first. A text without personal data, null
     included, is unchanged, and so are all other columns.
@@ -142,7 +143,8 @@ def tagged_spans(tagger: Tagger, texts: Sequence[str]) -> list[list[Span]]:
             shift = int(core_starts[window]) - MARGIN
             for kind, start, end in _path_spans(paths[:, column]):
                 if start < WINDOW - MARGIN and end > MARGIN:
-                    span = Span(kind, max(start + shift, 0), min(end + shift, len(texts[owners[window]])))
+                    length = len(texts[owners[window]])
+                    span = Span(kind, max(start + shift, 0), min(end + shift, length))
                     votes[owners[window]].append((span, scores[start:end, column].sum()))
     return [
         [span for span in reconcile(votes.get(number, ())) if _is_plausible(span, text)]

@@ -1,7 +1,7 @@
 """The corpus operators bound to their tables and standard parameters.
 
-Each plan takes a session and a folder of ``<table>.parquet``. It returns a compact audit row per input
-row, with digests in place of long texts and ids, so that two runs can be compared cheaply.
+Each plan takes a session and a folder of ``<table>.parquet``. It returns a compact audit row per
+input row, with digests in place of long texts and ids, so that two runs can be compared cheaply.
 """
 
 import os
@@ -48,7 +48,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected severity and grade, and whether the filter rejects it as ``toxic``."""
+    """Each document's expected severity and grade, and whether it is rejected as ``toxic``."""
     rated = toxicity.with_severity(_texts(spark, data_dir), severity_model(spark, data_dir))
     return rated.drop("text").withColumn("toxic", F.col("severity") > toxicity.MAX_SEVERITY)
 
@@ -107,14 +107,17 @@ WITH split AS (
     SELECT row_number() OVER () AS document, doc_id,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents),
-words AS (SELECT document, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+words AS (
+    SELECT document, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 windows AS (
     SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead = 35 AS whole
     FROM words
-    WINDOW ahead AS (PARTITION BY document ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)),
+    WINDOW ahead AS (
+        PARTITION BY document ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
 judged AS (SELECT *, whole AND count(*) OVER (PARTITION BY passage) > 1 AS repeated FROM windows),
 marked AS (
-    SELECT *, bool_or(repeated) OVER (PARTITION BY document ORDER BY place ROWS 34 PRECEDING) AS gone
+    SELECT *,
+           bool_or(repeated) OVER (PARTITION BY document ORDER BY place ROWS 34 PRECEDING) AS gone
     FROM judged)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256

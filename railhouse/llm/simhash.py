@@ -3,8 +3,8 @@
 Cut two fingerprints into ``m`` segments and lay those in a ring. If they differ in at most ``d``
 bits, then from some segment onwards the first ``l`` segments differ in at most ``l * d / m`` bits,
 for every ``l``. Such a chain has so little to spend that most of its segments must be equal, and
-those make the shuffle key. Fingerprints with equal keys are held to the chain's budgets, and only the
-survivors to the full Hamming distance. No link is missed.
+those make the shuffle key. Fingerprints with equal keys are held to the chain's budgets, and only
+the survivors to the full Hamming distance. No link is missed.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,7 @@ _SEED = 42
 _BITS = 64
 _HASHES_PER_STEP = 65_535
 _BUCKET_SLICE_BYTES = 256 << 10
+_LINK_SCHEMA = "source long, target long"
 
 
 class Chain(NamedTuple):
@@ -49,8 +50,8 @@ class Chain(NamedTuple):
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The unsigned SimHash of UTF-8 text: the bits set in more than half of its shingles' hashes.
 
-    Only A to Z are lower-cased, and words end at ASCII white space. A text with too few words is one
-    shingle, and one without words has fingerprint zero.
+    Only A to Z are lower-cased, and words end at ASCII white space. A text with too few words is
+    one shingle, and one without words has fingerprint zero.
     """
     words = text.lower().split()
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
@@ -71,10 +72,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint`` in hex, and ``component_id``.
 
-    Fingerprints link when at most ``max_distance`` bits differ, and the component id is the smallest
-    id that links lead to. Null and blank texts have fingerprint zero and link like any other. Rows
-    with a repeated or null id are documents of their own; a group of only null ids has a null
-    component id. An empty table gives no rows, and other columns are ignored.
+    Fingerprints link when at most ``max_distance`` bits differ, and the component id is the
+    smallest id that links lead to. Null and blank texts have fingerprint zero and link like any
+    other. Rows with a repeated or null id are documents of their own; a group of only null ids has
+    a null component id. An empty table gives no rows, and other columns are ignored.
     """
     return _grouped(documents, shingle_words, max_distance, id_column, text_column).select(
         "doc_id", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), "component_id"
@@ -120,9 +121,7 @@ def hamming_links(nodes: DataFrame, max_distance: int, bucket_size: int = 256) -
         crowded = F.col("count") > bucket_size
         buckets = shared.where(~crowded).groupBy("chain", "key").agg(F.collect_list("node"))
         compare = partial(_links_in_buckets, chains, max_distance)
-        links.append(
-            map_columns(buckets.drop("key"), compare, "source long, target long", _BUCKET_SLICE_BYTES)
-        )
+        links.append(map_columns(buckets.drop("key"), compare, _LINK_SCHEMA, _BUCKET_SLICE_BYTES))
 
         busy = [row.chain for row in shared.where(crowded).select("chain").distinct().collect()]
         parents = [chains[number].key for number in busy]

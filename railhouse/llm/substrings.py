@@ -1,9 +1,10 @@
 """Removing passages that occur more than once, found through difference-cover anchors.
 
-A difference cover modulo a period has every residue as the difference of two of its members. So from
-any two positions, the same number of steps, fewer than the period, leads both to a cover position.
-Two equal windows therefore hold an equal, aligned anchor, though only a fraction of all positions is
-hashed. An anchor that occurs twice is extended to the windows around it, and only those are compared.
+A difference cover modulo a period has every residue as the difference of two of its members. So
+from any two positions, the same number of steps, fewer than the period, leads both to a cover
+position. Two equal windows therefore hold an equal, aligned anchor, though only a fraction of all
+positions is hashed. An anchor that occurs twice is extended to the windows around it, and only
+those are compared.
 
 Nothing is ever paired up: both steps only count equal hashes, so a passage that a third of all
 documents share costs as much as any other text of that size.
@@ -58,12 +59,12 @@ def remove_repeated_passages(
     """Remove every word in a window of ``window_words`` words that also starts anywhere else.
 
     All occurrences go, within one document too, and windows are judged on the input. Words end at
-    ASCII white space and are compared unchanged, windows by a 128-bit hash. A removed word takes the
-    white space after it along; the rest of the text keeps its layout.
+    ASCII white space and are compared unchanged, windows by a 128-bit hash. A removed word takes
+    the white space after it along; the rest of the text keeps its layout.
 
     Every row is returned with its new text. ``count_columns`` are added or replaced, for the words
-    that it had and those that it lost. A text that loses nothing is unchanged, so null stays null and
-    counts no words. Repeated rows repeat each other's windows, and ids may be null or repeated.
+    that it had and those that it lost. A text that loses nothing is unchanged, so null stays null
+    and counts no words. Repeated rows repeat each other's windows, and ids may be null or repeated.
     """
     cover = Cover.for_window(window_words)
     texts = documents.select(

@@ -99,7 +99,8 @@ class Tagger:
         in_context, pair_totals = marginals(scores, self.transitions)
         by_score = (in_context + odds / odds.sum(axis=1, keepdims=True) - 2 * wanted)[:, 1:]
         by_state = self.emission.swapaxes(1, 2)[:, None] @ by_score
-        by_gate, by_input = self._backwards(gates, cells, _in_text_order(by_state.transpose(1, 2, 0, 3)))
+        by_step = _in_text_order(by_state.transpose(1, 2, 0, 3))
+        by_gate, by_input = self._backwards(gates, cells, by_step)
 
         by_feature = _in_text_order(by_input[:, hidden:-1]).sum(axis=2).swapaxes(0, 1)
         alphabet = self.embedding.shape[1]
@@ -156,7 +157,8 @@ class Tagger:
             by_cell += total * through_state[step]
             by_gate[step] *= np.concatenate([by_cell, by_cell, total, by_cell])
             by_cell *= keep[step]
-            by_input[step] = (self.gates.swapaxes(1, 2) @ by_gate[step].swapaxes(0, 1)).swapaxes(0, 1)
+            passed_back = self.gates.swapaxes(1, 2) @ by_gate[step].swapaxes(0, 1)
+            by_input[step] = passed_back.swapaxes(0, 1)
         return by_gate, by_input[:-1]
 
 

@@ -1,8 +1,8 @@
 """Grading the toxicity of documents by ordinal regression on their words and word stems.
 
 A term is a lower-cased word followed by a space, or the first few letters of one, which catch the
-inflections of an insult. Its feature is ``log(1 + count)`` over the whole text. Terms only ever raise
-the severity, so abuse cannot be hidden by padding it with harmless text.
+inflections of an insult. Its feature is ``log(1 + count)`` over the whole text. Terms only ever
+raise the severity, so abuse cannot be hidden by padding it with harmless text.
 """
 
 from collections.abc import Sequence
@@ -58,8 +58,9 @@ def fit_severity_model(
     Spark counts the terms of those documents and picks the ``max_terms`` that lean most towards the
     toxic ones. Only their counts are collected for the fit.
 
-    Where labels are just 0 or 1, ``escalate_at`` grades them: a toxic document rises by one grade for
-    each of these numbers that its abusive words reach, as a first fit on the flags identifies them.
+    Where labels are just 0 or 1, ``escalate_at`` grades them: a toxic document rises by one grade
+    for each of these numbers that its abusive words reach, as a first fit on the flags identifies
+    them.
 
     Labels with a null id or a null or negative grade are ignored. An id or a text that occurs more
     than once is one example, with its highest grade. With no toxic example, nothing is rated toxic.
@@ -79,18 +80,24 @@ def fit_severity_model(
     return _fitted(examples.withColumn("grade", F.col("grade") + rise), abusive, penalty)
 
 
-def with_severity(documents: DataFrame, model: SeverityModel, text_column: str = "text") -> DataFrame:
+def with_severity(
+    documents: DataFrame, model: SeverityModel, text_column: str = "text"
+) -> DataFrame:
     """Add or replace three columns, from each whole text and without a shuffle.
 
-    ``severity`` is the expected grade, ``grade`` the median one, and ``toxic_probability`` the chance
-    of a grade above 0. A null or empty text is rated like any other without a known term.
+    ``severity`` is the expected grade, ``grade`` the median one, and ``toxic_probability`` the
+    chance of a grade above 0. A null or empty text is rated like any other without a known term.
     """
     names = ("severity", "grade", "toxic_probability")
-    return with_fields(documents, _ratings(documents, model, text_column), **dict(zip(names, names)))
+    ratings = _ratings(documents, model, text_column)
+    return with_fields(documents, ratings, **dict(zip(names, names)))
 
 
 def drop_toxic(
-    documents: DataFrame, model: SeverityModel, max_severity: float = MAX_SEVERITY, text_column: str = "text"
+    documents: DataFrame,
+    model: SeverityModel,
+    max_severity: float = MAX_SEVERITY,
+    text_column: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, whose expected severity is at most ``max_severity``."""
     rating = unused_name(documents, "rating")
@@ -142,8 +149,8 @@ def _candidate_terms(examples: DataFrame, limit: int) -> pa.Array:
     """The terms whose texts are toxic more often than those of the average term."""
 
     def count(texts: pa.Array, grades: pa.Array) -> dict:
-        terms = _terms(_words(pc.ascii_split_whitespace(texts).flatten().unique()).flatten().unique())
-        terms = terms.flatten().unique()
+        chunks = pc.ascii_split_whitespace(texts).flatten().unique()
+        terms = _terms(_words(chunks).flatten().unique()).flatten().unique()
         present = _term_counts(texts, terms)
         toxic = grades.to_numpy()[present.rows] > 0
         return {
@@ -158,7 +165,8 @@ def _candidate_terms(examples: DataFrame, limit: int) -> pa.Array:
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )
     usual = counts.selectExpr("coalesce((sum(toxic) + 1) / (sum(texts) + 2), 0.5d)").first()[0]
-    excess = (F.col("toxic") - F.col("texts") * usual) / F.sqrt(F.col("texts") * usual * (1 - usual))
+    expected = F.col("texts") * usual
+    excess = (F.col("toxic") - expected) / F.sqrt(expected * (1 - usual))
     leaning = counts.where((F.col("toxic") >= _LEAST_SUPPORT) & (excess >= _LEAST_SIGNIFICANCE))
     return leaning.orderBy(excess.desc(), "term").limit(limit).toArrow()["term"].combine_chunks()
 
@@ -195,7 +203,7 @@ def _term_counts(texts: pa.Array, terms: pa.Array) -> SparseRows:
 
 
 def _known_terms(texts: pa.Array, terms: pa.Array, per_word: int | None = None) -> pa.ListArray:
-    """For each text, the places in ``terms`` of all its words' terms, or of the first of each word."""
+    """For each text, the places in ``terms`` of its words' terms, at most ``per_word`` each."""
 
     def of_words(words: pa.Array) -> pa.ListArray:
         own = _terms(words)

@@ -109,7 +109,8 @@ class Vocabulary:
         spelled = pc.binary_join(ragged.without_nulls(offsets, tokens), b" " * self._spaced)
         if self._spaced:
             return spelled.view(pa.string())
-        return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()], pa.string())
+        texts = [text.decode(errors="replace") for text in spelled.to_pylist()]
+        return pa.array(texts, pa.string())
 
     def _any_words(self, chunks: pa.Array) -> pa.ListArray:
         return pa.array(map(self._words_of, chunks.to_pylist()), pa.list_(pa.binary()))
@@ -126,7 +127,7 @@ class Vocabulary:
         return words
 
     def _merge_short(self, words: pa.Array) -> pa.ListArray:
-        """Merge all words of one length at once. A merge moves a word to the next shorter length."""
+        """Merge all words of one length at once. A merge moves a word on to the next length."""
         offsets, data = ragged.bytes_of(words)
         lengths = np.diff(offsets)
         result, counts = np.full(len(data), -1), np.zeros(len(words), np.int64)
@@ -186,7 +187,7 @@ def distributed_vocabulary(name: str) -> Vocabulary:
 
 
 def _settled_words(chunks: pa.Array) -> pa.ListArray:
-    """The words of chunks of settled characters: runs of letters, single digits, runs of the rest."""
+    """Split chunks of settled characters into runs of letters, digits, and runs of the rest."""
     offsets, data = ragged.bytes_of(pc.utf8_lower(chunks))
     kinds = _character_kinds()[np.frombuffer(data.tobytes().decode().encode("utf-16-le"), "<u2")]
     starts_word = np.zeros(len(data) + 1, bool)

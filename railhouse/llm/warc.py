@@ -1,7 +1,7 @@
 """Archiving web pages as dictionary-compressed WARC files, and reading them back.
 
-Executors open the files through ``pyarrow.fs``, so the folder may be on HDFS, in an object store or on
-a shared mount.
+Executors open the files through ``pyarrow.fs``, so the folder may be on HDFS, in an object store or
+on a shared mount.
 """
 
 import base64
@@ -37,7 +37,9 @@ _RECORD_SCHEMA = (
     "payload_digest string, refers_to_record string, payload_bytes long, payload binary"
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _NO_URL = "about:invalid"
 _URL_PUNCTUATION = "%/:=&?~#+!$,;'@()*[]"
 
@@ -59,11 +61,11 @@ def write_archives(
     """Write a record for each row of ``pages(page_id, url, html)`` into a new folder.
 
     Among pages with the same payload of at least ``revisit_from_bytes``, that with the largest
-    ``page_id`` is the response and the others revisit it. Smaller payloads are always responses. The
-    dictionary is built from at most ``max_sample`` records, and embedded in every file.
+    ``page_id`` is the response and the others revisit it. Smaller payloads are always responses.
+    The dictionary is built from at most ``max_sample`` records, and embedded in every file.
 
-    Returns the manifest of ``file``, ``records`` and ``bytes``, which is committed in the folder last.
-    A file that a lost task left behind is not in it, and ``read_archives`` does not read it.
+    Returns the manifest of ``file``, ``records`` and ``bytes``, which is committed in the folder
+    last. A file that a lost task left behind is not in it, and ``read_archives`` does not read it.
 
     Null html is an empty payload, and a null url is written as ``about:invalid``; characters that a
     URI cannot hold are percent-encoded. A null id is the smallest. Of repeated rows one is the
@@ -96,10 +98,11 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
     """The response and revisit records of the files that a folder's manifest lists.
 
     Files are streamed in parallel. A payload that does not match its digest, or a file with fewer
-    records than the manifest says, is an error. A revisit has no payload and no ``payload_bytes`` of
-    its own; see ``resolve_revisits``.
+    records than the manifest says, is an error. A revisit has no payload and no ``payload_bytes``
+    of its own; see ``resolve_revisits``.
     """
-    uri, schema = _uri_of(Folder(spark, folder)), to_arrow_schema(StructType.fromDDL(_RECORD_SCHEMA))
+    uri = _uri_of(Folder(spark, folder))
+    schema = to_arrow_schema(StructType.fromDDL(_RECORD_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -118,7 +121,7 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the payload and size of its response, and its ``page_id`` as ``refers_to``."""
+    """Give each revisit its response's payload and size, and its page id as ``refers_to``."""
     records = stored(records)
     responses = records.where("record_type = 'response'")
     originals = responses.selectExpr(
@@ -132,8 +135,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _planned(captures: DataFrame, revisit_from_bytes: int) -> DataFrame:
     """The responses with their payloads, and the revisits with their ``original``.
 
-    A revisit needs no payload, so payloads are never joined. One per digest survives an aggregation,
-    which drops copies before the shuffle.
+    A revisit needs no payload, so payloads are never joined. One per digest survives an
+    aggregation, which drops copies before the shuffle.
     """
     is_large = F.length("payload") >= revisit_from_bytes
     large = captures.where(is_large).withColumns(
@@ -163,7 +166,7 @@ class _Writer:
     max_file_bytes: int
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Write one task's records. Names are unique to the attempt, so a retry overwrites nothing."""
+        """Write one task's records. File names hold the attempt, so a retry overwrites nothing."""
         files, root = FileSystem.from_uri(self.uri)
         compress = warc_format.record_compressor(self.dictionary, self.level).compress
         task = TaskContext.get()
@@ -228,7 +231,7 @@ def _capture_fields(kind: str, record_id: uuid.UUID, page: dict, digest: str, da
 
 
 def _original_id(page: dict, digest: str, date: str) -> uuid.UUID:
-    """The id of the one response with this payload, which its revisits can work out for themselves."""
+    """The id of the one response with this payload, which its revisits can work out too."""
     return uuid.uuid5(uuid.NAMESPACE_URL, f"{page['url']} {page['page_id']} {digest} {date}")
 
 
@@ -246,7 +249,8 @@ def _read_file(uri: str, name: str, expected: int) -> Iterator[dict]:
         for fields, block in warc_format.read_records(archive):
             if fields["warc-type"] not in ("response", "revisit"):
                 continue
-            digest, url = fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-target-uri"]
+            url = fields["warc-target-uri"]
+            digest = fields["warc-payload-digest"].removeprefix("sha1:")
             payload = block.partition(b"\r\n\r\n")[2] if fields["warc-type"] == "response" else None
             if payload is not None and _base32(hashlib.sha1(payload).digest()) != digest:
                 raise ValueError(f"A payload in {name} does not match its digest {digest}")

@@ -1,7 +1,7 @@
 """WARC 1.1 records, and their framing in ``.warc.zst`` files as the IIPC specifies it.
 
-A file starts with a skippable frame that holds a Zstandard dictionary. Each record follows in a frame
-of its own, so a reader can seek to any record and needs only the dictionary besides.
+A file starts with a skippable frame that holds a Zstandard dictionary. Each record follows in a
+frame of its own, so a reader can seek to any record and needs only the dictionary besides.
 """
 
 import io
@@ -26,7 +26,8 @@ class Record(NamedTuple):
         """The record as it stands in an archive. Fields without a value are left out."""
         fields = {**self.fields, "Content-Length": len(self.block)}
         lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
-        return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), _BLANK_LINE, self.block, _BLANK_LINE])
+        header = "\r\n".join(["WARC/1.1", *lines]).encode()
+        return b"".join([header, _BLANK_LINE, self.block, _BLANK_LINE])
 
 
 def train_dictionary(records: list[bytes], size: int, level: int) -> bytes:
@@ -53,7 +54,8 @@ def read_records(archive: BinaryIO) -> Iterator[Record]:
     if magic == _DICTIONARY_FRAME_MAGIC:
         content = archive.read(size)
         is_packed = content.startswith(zstandard.FRAME_HEADER)
-        dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content) if is_packed else content)
+        content = zstandard.decompress(content) if is_packed else content
+        dictionary = zstandard.ZstdCompressionDict(content)
     else:
         archive.seek(0)
 

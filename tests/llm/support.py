@@ -52,7 +52,8 @@ def prose(seed: int, words: int) -> str:
     """Invented words, among which no long run repeats by chance."""
     random = Random(seed)
     syllables = [consonant + vowel for consonant in "bdfgklmnprstv" for vowel in "aeioué"]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words))
+    spelled = (random.choices(syllables, k=random.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def groups_of(size: int, linked: Callable[[int, int], bool]) -> list[set[int]]:

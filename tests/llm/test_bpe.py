@@ -89,7 +89,7 @@ def test_unknown_ids_half_characters_and_null_decode_like_the_library(spark, pat
 
 @settings(max_examples=60, deadline=None, database=None)
 @given(
-    st.dictionaries(st.text("abé", min_size=1, max_size=5), st.lists(st.integers(0, 2), max_size=4)),
+    st.dictionaries(st.text("abé", min_size=1, max_size=5), st.lists(st.integers(0, 2))),
     st.lists(st.text("abé", max_size=6), max_size=20),
 )
 def test_the_lexicon_holds_exactly_its_entries(entries, others):
@@ -104,7 +104,8 @@ def test_the_lexicon_holds_exactly_its_entries(entries, others):
 def test_words_that_end_alike_share_their_states():
     stems, endings = {b"walk": 1, b"talk": 2}, {b"": [], b"ed": [7], b"ing": [8]}
     entries = [(stem + end, [n, *ids]) for stem, n in stems.items() for end, ids in endings.items()]
-    # The start, four states for either stem, one inside "ed", two inside "ing", their end, the final.
+    # The start, four states for either stem, one inside "ed", two inside "ing", their end, the
+    # final.
     assert Lexicon(compile_lexicon(entries)).state_count == 1 + 4 + 1 + 2 + 1 + 1
 
 
@@ -122,7 +123,8 @@ def test_the_lexicon_takes_the_most_frequent_words_of_all_documents(spark):
     assert counts == Counter("b b , c b c a a d d once".split())
 
     lexicon = Lexicon(bpe.build_lexicon(documents, WORDS, size=2))
-    assert lexicon.lookup(pa.array([b"a", b"b", b"c", b"once"]))[0].tolist() == [True, True, False, False]
+    known, _ = lexicon.lookup(pa.array([b"a", b"b", b"c", b"once"]))
+    assert known.tolist() == [True, True, False, False]
 
 
 def test_an_empty_table_gives_no_rows(spark):

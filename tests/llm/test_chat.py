@@ -16,13 +16,15 @@ from tests.llm import support
 
 TOKENIZER = plans.tokenizer_file(plans.BYTE_TOKENIZER)
 TEMPLATE = ChatTemplate()
+BOT = "assistant"
 
-_FRAGMENTS = [*TEMPLATE.controls, *TEMPLATE.reserved, "\\", "[", "<", "/s>", "INST]", " ", "\n", "é"]
+_FRAGMENTS = [*TEMPLATE.controls, *TEMPLATE.reserved, "/s>", "INST]", *"\\[< \né"]
 _TRICKY = st.lists(st.sampled_from(_FRAGMENTS), max_size=6).map("".join)
 
 
 def _turns(spark, rows):
-    return report_frame(spark, rows, "conv_id long, turn long, role string, text string").repartition(3)
+    schema = "conv_id long, turn long, role string, text string"
+    return report_frame(spark, rows, schema).repartition(3)
 
 
 def _loss(row) -> str:
@@ -50,8 +52,8 @@ def test_binary_search_finds_the_tokens_that_trying_each_finds(cuts, borders):
 def test_odd_rows_are_read_back_with_an_exact_mask(spark):
     long = support.prose(1, 30_000)
     conversations = {
-        1: [(0, "system", None), (1, "user", "hi "), (2, "assistant", "  👩‍👩‍👧 ok \n"), (3, "assistant", "")],
-        2: [(0, "assistant", "a"), (0, "assistant", "a"), (0, "user", "tie"), (None, "assistant", "z\\")],
+        1: [(0, "system", None), (1, "user", "hi "), (2, BOT, "  👩‍👩‍👧 ok \n"), (3, BOT, "")],
+        2: [(0, BOT, "a"), (0, BOT, "a"), (0, "user", "tie"), (None, BOT, "z\\")],
         3: [(-5, None, "nobody"), (10**12, "tool[SAYS]", "42")],
         None: [(0, "user", "no id"), (1, "assistant", long)],
     }
@@ -82,7 +84,8 @@ def test_control_strings_in_a_text_never_become_control_tokens(spark):
 
 
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
-    rows = [(key, n // 9, ("user", "assistant")[n % 2], f"t{n % 4}") for key in (None, 1) for n in range(47)]
+    roles = ("user", BOT)
+    rows = [(key, n // 9, roles[n % 2], f"t{n % 4}") for key in (None, 1) for n in range(47)]
     turns = _turns(spark, [*rows, (2, 0, "user", "short")])
     parts = format_conversations(turns, TOKENIZER, max_turns=10).orderBy("part").collect()
 

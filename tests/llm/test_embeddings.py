@@ -15,7 +15,8 @@ from tests.support import assert_same_rows
 
 
 def _frame(spark, rows):
-    return report_frame(spark, rows, "vec_id long, embedding array<double>, label int").repartition(3)
+    schema = "vec_id long, embedding array<double>, label int"
+    return report_frame(spark, rows, schema).repartition(3)
 
 
 def _every_pair_compared(rows):
@@ -23,7 +24,7 @@ def _every_pair_compared(rows):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     links = (units @ units.T >= 0.98) & (labels[:, None] == labels)
     smallest = [min(ids[list(group)]) for group in support.groups_of(len(rows), links.item)]
-    return [(key, n - 1, least, key == least) for key, n, least in zip(ids, links.sum(axis=1), smallest)]
+    return list(zip(ids, links.sum(axis=1) - 1, smallest, ids == smallest))
 
 
 def _clustered(random, centres, size, dimension):
@@ -53,7 +54,8 @@ def test_the_bounds_lose_no_neighbour_and_prune_most_strangers():
     candidates = np.zeros_like(close)
     for home in np.unique(homes):
         members, queries = homes == home, probes[:, home]
-        passed = quantiser.may_be_within(points[queries], home, codes[members], errors[members], 0.2)
+        coded = codes[members], errors[members]
+        passed = quantiser.may_be_within(points[queries], home, *coded, radius=0.2)
         candidates[np.ix_(members, queries)] = passed
 
     assert (close & (homes[:, None] != homes)).any()
@@ -83,7 +85,8 @@ def test_odd_rows_have_defined_results(spark):
     ]:
         rows.append(row)
         expected.append((row[0], *result))
-    assert_same_rows(near_duplicate_vectors(support.with_clashing_columns(_frame(spark, rows))), expected)
+    found = near_duplicate_vectors(support.with_clashing_columns(_frame(spark, rows)))
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(3, [2.0], 0)]], ids=["empty", "one"])
@@ -92,5 +95,6 @@ def test_tiny_tables(spark, rows):
 
 
 def test_the_plan_matches_every_pair_compared(spark, sample_dir):
-    rows = read_table(spark, sample_dir, "embeddings").select("vec_id", "embedding", "label").collect()
+    embeddings = read_table(spark, sample_dir, "embeddings")
+    rows = embeddings.select("vec_id", "embedding", "label").collect()
     assert_same_rows(plans.embedding_duplicates(spark, sample_dir), _every_pair_compared(rows))

@@ -54,7 +54,8 @@ def test_order_repeats_and_the_end_of_a_long_text_all_count():
     # Of two k-mers, half the time one is from each part, and swapping the parts swaps those.
     assert _likeness(first + second, second + first) == pytest.approx(0.5, abs=0.08)
     assert _likeness(first, first * 2) == pytest.approx(0.25, abs=0.06)
-    assert _likeness(first + second, first + support.prose(3, 20_000)) == pytest.approx(1 / 9, abs=0.05)
+    other_end = first + support.prose(3, 20_000)
+    assert _likeness(first + second, other_end) == pytest.approx(1 / 9, abs=0.05)
 
 
 def test_odd_rows_get_the_signatures_of_their_texts(spark):

@@ -118,7 +118,8 @@ def test_skipped_windows_would_have_decoded_to_nothing(tagger, unseen_texts):
     windows, paths, _ = tagger.decode(symbols)
 
     every_path = viterbi(_all_scores(tagger, symbols), tagger.transitions)
-    assert (every_path[:, windows] == paths).all() and not np.delete(every_path, windows, axis=1).any()
+    assert (every_path[:, windows] == paths).all()
+    assert not np.delete(every_path, windows, axis=1).any()
     assert 0 < len(windows) < symbols.shape[1]
 
 
@@ -132,18 +133,21 @@ def test_spans_planted_in_unseen_text_are_found_exactly(tagger, unseen_texts):
 
 
 def test_prose_is_left_alone(tagger, unseen_texts):
-    assert not any(pii.tagged_spans(tagger, [t for t in unseen_texts if not re.search("[0-9@]", t)]))
+    prose = [text for text in unseen_texts if not re.search("[0-9@]", text)]
+    assert prose and not any(pii.tagged_spans(tagger, prose))
 
 
 def test_a_span_is_found_whole_wherever_the_windows_fall(tagger):
     filler, phone = support.prose(1, 120), "(212) 555-0147"
     starts = range(1, 2 * pii.WINDOW)
-    found = pii.tagged_spans(tagger, [f"{filler[: start - 1]} {phone} {filler}" for start in starts])
+    texts = [f"{filler[: start - 1]} {phone} {filler}" for start in starts]
+    found = pii.tagged_spans(tagger, texts)
     assert found == [[Span("phone", start, start + len(phone))] for start in starts]
 
 
 def test_views_of_a_span_are_united_and_the_best_compatible_spans_win():
-    votes = [("email", 0, 9, 1), ("email", 5, 12, 1), ("ip", 20, 30, 3), ("card", 25, 45, 5), ("phone", 40, 50, 3)]
+    votes = [("email", 0, 9, 1), ("email", 5, 12, 1)]
+    votes += [("ip", 20, 30, 3), ("card", 25, 45, 5), ("phone", 40, 50, 3)]
     reading = pii.reconcile((Span(*vote[:3]), vote[3]) for vote in votes)
     assert reading == [("email", 0, 12), ("ip", 20, 30), ("phone", 40, 50)]
 

@@ -43,7 +43,11 @@ EXPECTED = CLEAN | {
 
 def _write_tables(spark, folder, rows):
     documents = support.with_clashing_columns(support.documents(spark, rows)).withColumns(
-        {"n_chars": F.length("text").cast("long"), "n_words": F.lit(-1), "lang": F.lit(None).cast("string")}
+        {
+            "n_chars": F.length("text").cast("long"),
+            "n_words": F.lit(-1),
+            "lang": F.lit(None).cast("string"),
+        }
     )
     labels = [(key, int(key in TOXIC)) for key, _ in rows if key and key < 200 and key % 5]
     write_parquet(report_frame(spark, labels, "doc_id long, toxic int"), f"{folder}/labels.parquet")
@@ -56,7 +60,8 @@ def test_the_stages_catch_what_was_planted_and_nothing_else(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, stored(stage(spark, docs, str(tmp_path)))
         assert docs.dtypes == types
-        dropped.append({key for (key,) in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()})
+        gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
+        dropped.append({row.doc_id for row in gone.collect()})
 
     assert dropped == [set(TOXIC), {201, 202, 208}, {205}, set()]
     rows = docs.collect()
@@ -65,7 +70,8 @@ def test_the_stages_catch_what_was_planted_and_nothing_else(spark, tmp_path):
     support.assert_clashing_columns_survive(docs)
 
     packed = defaultdict(list)
-    for piece in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).orderBy("start").collect():
+    _, pack = corpus_pipeline.STAGES[-1]
+    for piece in pack(spark, docs, str(tmp_path)).orderBy("start").collect():
         packed[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
     tokenizer = Tokenizer.from_file(plans.tokenizer_file(plans.WORD_TOKENIZER))
     assert packed == {key: tokenizer.encode(text or "").ids + [1] for key, text in EXPECTED.items()}

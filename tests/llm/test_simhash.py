@@ -75,7 +75,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_every_close_pair_fits_a_chain(distance):
-    differences = np.array([sum(1 << b for b in bits) for bits in combinations(range(64), distance)], np.uint64)
+    single_bits = [1 << bit for bit in range(64)]
+    differences = np.array(list(map(sum, combinations(single_bits, distance))), np.uint64)
     found = np.zeros(len(differences), bool)
     for chain in simhash.ring_chains(0, distance, distance + 3):
         spent = np.bitwise_count(differences[:, None] & np.array(chain.prefixes, np.uint64))

@@ -23,12 +23,14 @@ def _assert_like_counting_every_window(spark, rows, window):
     windows = [[tuple(w[i : i + window]) for i in range(len(w) - window + 1)] for w in split]
     counts, expected = Counter(passage for own in windows for passage in own), []
     for (doc_id, _), words, own in zip(rows, split, windows):
-        gone = {i + k for i, passage in enumerate(own) if counts[passage] > 1 for k in range(window)}
+        starts = [start for start, passage in enumerate(own) if counts[passage] > 1]
+        gone = {start + step for start in starts for step in range(window)}
         kept = " ".join(word for place, word in enumerate(words) if place not in gone)
         expected.append((doc_id, len(words), len(gone), kept))
 
     cut = remove_repeated_passages(support.documents(spark, rows), window).collect()
-    assert_same_rows([(r.doc_id, r.n_words, r.n_removed, " ".join(_words(r.text))) for r in cut], expected)
+    found = [(r.doc_id, r.n_words, r.n_removed, " ".join(_words(r.text))) for r in cut]
+    assert_same_rows(found, expected)
     assert 0 < sum(row.n_removed for row in cut) < sum(row.n_words for row in cut)
 
 
@@ -52,7 +54,8 @@ def test_a_passage_of_just_the_window_is_found_at_every_pair_of_alignments(spark
 @pytest.mark.parametrize("window", [1, 5, 12])
 def test_texts_of_few_words_match_counting_every_window(spark, window):
     random, letters = Random(window), "abcde" if window == 5 else "ab"
-    rows = [(n, " ".join(random.choices(letters, k=random.randrange(70))) + f" u{n}") for n in range(40)]
+    texts = (" ".join(random.choices(letters, k=random.randrange(70))) for _ in range(40))
+    rows = [(number, f"{text} u{number}") for number, text in enumerate(texts)]
     _assert_like_counting_every_window(spark, rows, window)
 
 
@@ -101,4 +104,5 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_plan_matches_its_statement(spark, sample_dir):
-    assert_matches_sql(plans.repeated_passages(spark, sample_dir), plans.REPEATED_PASSAGES_SQL, sample_dir)
+    result = plans.repeated_passages(spark, sample_dir)
+    assert_matches_sql(result, plans.REPEATED_PASSAGES_SQL, sample_dir)

@@ -33,7 +33,8 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
 
 
 def test_held_out_documents_are_rated_like_their_labels(spark):
-    documents, labels = (read_table(spark, data_folder("sf0.1"), n) for n in ("documents", "labels"))
+    data_dir = data_folder("sf0.1")
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     model = toxicity.fit_severity_model(
         documents, labels.where("doc_id % 4 > 0"), escalate_at=plans.ESCALATION_WORDS
     )
@@ -52,7 +53,8 @@ def test_given_grades_are_learnt_and_stems_carry_over_to_new_words(spark):
         texts.append(" ".join([support.prose(number, 50), *insults]))
     grades = [(number, number % 3) for number in range(240)]
     odd_labels = [(None, 2), (0, None), (3, -1), (1, 0), (1, 1), (999, 2)]
-    documents = support.documents(spark, [*enumerate(texts), (2, texts[2]), (None, "x"), (999, None)])
+    odd_rows = [(2, texts[2]), (None, "x"), (999, None)]
+    documents = support.documents(spark, [*enumerate(texts), *odd_rows])
     model = toxicity.fit_severity_model(documents, _labels(spark, grades + odd_labels))
 
     unseen = [support.prose(500, 50) + " GRUMPHING!" * count for count in (0, 2, 9)]
@@ -65,8 +67,10 @@ def test_odd_rows_are_rated_on_their_whole_text(spark):
     texts = [None, "", "fine", "fine", support.prose(1, 200_000) + " x/Grumphs", "grumph " * 5]
     documents = support.with_clashing_columns(support.numbered(spark, texts))
 
-    expected = ordinal.exceedance(6 * np.log1p([0, 0, 0, 0, 1, 5]), np.array([3.0, 8.0])).sum(axis=1)
-    assert support.by_id(toxicity.with_severity(documents, MODEL), "severity") == pytest.approx(expected)
+    scores = 6 * np.log1p([0, 0, 0, 0, 1, 5])
+    expected = sum(1 / (1 + np.exp(threshold - scores)) for threshold in (3, 8))
+    rated = toxicity.with_severity(documents, MODEL)
+    assert support.by_id(rated, "severity") == pytest.approx(expected)
     kept = toxicity.drop_toxic(documents, MODEL)
     assert kept.columns == documents.columns and support.by_id(kept, "text") == texts[:4]
     support.assert_clashing_columns_survive(kept)

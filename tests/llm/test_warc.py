@@ -39,7 +39,8 @@ def _read_back(spark, folder):
 
 def _articles(spark, count):
     furniture = f"<html><nav>{support.prose(0, 150)}</nav>"
-    return _pages(spark, [(n, f"http://example.com/{n}", furniture + support.prose(n, 40)) for n in range(count)])
+    rows = [(n, f"http://example.com/{n}", furniture + support.prose(n, 40)) for n in range(count)]
+    return _pages(spark, rows)
 
 
 def test_odd_pages_round_trip(spark, tmp_path):
@@ -59,15 +60,19 @@ def test_odd_pages_round_trip(spark, tmp_path):
 def test_small_payloads_are_always_responses_and_urls_cannot_forge_headers(spark, tmp_path):
     pages = [(1, "http://é/\r\nPage-ID: 9", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     moment = datetime(2026, 6, 1, 8, tzinfo=UTC)
-    warc.write_archives(_pages(spark, pages), str(tmp_path), revisit_from_bytes=3, captured_at=moment)
+    warc.write_archives(
+        _pages(spark, pages), str(tmp_path), revisit_from_bytes=3, captured_at=moment
+    )
     records = _read_back(spark, tmp_path).orderBy("page_id").collect()
 
     assert [(r.page_id, r.refers_to) for r in records] == [(1, None), (2, None), (3, 4), (4, None)]
-    assert (records[0].url, records[0].date) == ("http://%C3%A9/%0D%0APage-ID:%209", "2026-06-01T08:00:00Z")
+    assert records[0].url == "http://%C3%A9/%0D%0APage-ID:%209"
+    assert records[0].date == "2026-06-01T08:00:00Z"
 
 
 def test_a_file_is_a_dictionary_frame_and_then_a_frame_per_record(spark, tmp_path):
-    manifest = warc.write_archives(_articles(spark, 300), str(tmp_path), max_file_bytes=40_000, max_sample=50)
+    pages = _articles(spark, 300)
+    manifest = warc.write_archives(pages, str(tmp_path), max_file_bytes=40_000, max_sample=50)
     files = manifest.collect()
     assert len(files) > 1 and sum(file.records for file in files) == 300
 
