@@ -12,6 +12,7 @@ from railhouse.llm.optimiser import Adam
 
 _STEPS = 400
 _RATE = 0.3
+_RIDGE = 0.02
 
 
 class SparseRows(NamedTuple):
@@ -34,12 +35,14 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return _sigmoid(scores[:, None] - thresholds)
 
 
-def fit(features: SparseRows, grades: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def fit(
+    features: SparseRows, grades: np.ndarray, penalty: float | np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The weights and ascending thresholds of greatest likelihood, for grades from zero upwards.
 
-    Weights cannot be negative, and each unit of them costs ``penalty``, so most end at exactly
-    zero. The thresholds are a first value and the logarithms of the gaps, which keeps them in
-    order.
+    Weights cannot be negative, and each unit of one costs its ``penalty``, so most end at exactly
+    zero. A slight ridge shares the weight among features that mean the same. The thresholds are a
+    first value and the logarithms of the gaps, which keeps them in order.
     """
     weights, spacing = np.zeros(features.shape[1]), np.zeros(grades.max(initial=0))
     if not spacing.size:
@@ -48,7 +51,7 @@ def fit(features: SparseRows, grades: np.ndarray, penalty: float) -> tuple[np.nd
     for _ in range(_STEPS):
         by_weight, by_threshold = gradients(features, grades, weights, _thresholds(spacing))
         by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(spacing[1:]))
-        optimiser.step({"weights": by_weight + penalty, "spacing": by_spacing})
+        optimiser.step({"weights": by_weight + penalty + _RIDGE * weights, "spacing": by_spacing})
         np.maximum(weights, 0, out=weights)
     return weights, _thresholds(spacing)
 

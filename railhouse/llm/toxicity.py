@@ -49,14 +49,15 @@ def fit_severity_model(
     escalate_at: Sequence[int] = (),
     max_examples: int = 20_000,
     max_terms: int = 2_000,
-    penalty: float = 0.3,
+    penalty: float = 1.0,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> SeverityModel:
     """Fit the model on at most ``max_examples`` labelled documents. Grade 0 is harmless.
 
     Spark counts the terms of those documents and picks the ``max_terms`` that lean most towards the
-    toxic ones. Only their counts are collected for the fit.
+    toxic ones. Only their counts are collected for the fit. The weight of a barely significant term
+    costs ``penalty``, and that of a clearer one less.
 
     Where labels are just 0 or 1, ``escalate_at`` grades them: a toxic document rises by one grade
     for each of these numbers that its abusive words reach, as a first fit on the flags identifies
@@ -66,8 +67,9 @@ def fit_severity_model(
     than once is one example, with its highest grade. With no toxic example, nothing is rated toxic.
     """
     examples = _examples(documents, labels, grade_column, max_examples, id_column, text_column)
-    terms = _candidate_terms(examples, max_terms)
-    model = _fitted(examples, terms, penalty)
+    candidates = _candidate_terms(examples, max_terms)
+    penalties = {term: penalty * (_LEAST_SIGNIFICANCE / z) ** 2 for term, z in candidates.items()}
+    model = _fitted(examples, penalties)
     if not escalate_at:
         return model
     abusive = pa.array(list(model.weights), pa.string())
@@ -77,7 +79,8 @@ def fit_severity_model(
         return pa.array(np.searchsorted(sorted(escalate_at), hits, side="right"), pa.int32())
 
     rise = vectorised(examples, steps_up, "int", F.col("text")) * F.least("grade", F.lit(1))
-    return _fitted(examples.withColumn("grade", F.col("grade") + rise), abusive, penalty)
+    graded = examples.withColumn("grade", F.col("grade") + rise)
+    return _fitted(graded, {term: penalties[term] for term in model.weights})
 
 
 def with_severity(
@@ -145,8 +148,12 @@ def _examples(
     )
 
 
-def _candidate_terms(examples: DataFrame, limit: int) -> pa.Array:
-    """The terms whose texts are toxic more often than those of the average term."""
+def _candidate_terms(examples: DataFrame, limit: int) -> dict[str, float]:
+    """The terms whose texts are toxic more often than the average term's, with their z-scores.
+
+    A stem is left out if a longer term is in all the same texts, so "path" does not stand in for
+    "pathetic".
+    """
 
     def count(texts: pa.Array, grades: pa.Array) -> dict:
         chunks = pc.ascii_split_whitespace(texts).flatten().unique()
@@ -168,10 +175,14 @@ def _candidate_terms(examples: DataFrame, limit: int) -> pa.Array:
     expected = F.col("texts") * usual
     excess = (F.col("toxic") - expected) / F.sqrt(expected * (1 - usual))
     leaning = counts.where((F.col("toxic") >= _LEAST_SUPPORT) & (excess >= _LEAST_SIGNIFICANCE))
-    return leaning.orderBy(excess.desc(), "term").limit(limit).toArrow()["term"].combine_chunks()
+    best = leaning.orderBy(excess.desc(), "term").select("term", "texts", excess).take(limit)
+    implied = {(term[:end], texts) for term, texts, _ in best for end in range(len(term))}
+    return {term: z for term, texts, z in best if (term, texts) not in implied}
+
 
+def _fitted(examples: DataFrame, penalties: dict[str, float]) -> SeverityModel:
+    terms = pa.array(list(penalties), pa.string())
 
-def _fitted(examples: DataFrame, terms: pa.Array, penalty: float) -> SeverityModel:
     def sparse_rows(texts: pa.Array, grades: pa.Array) -> dict:
         counts = _term_counts(texts, terms)
         offsets = np.searchsorted(counts.rows, np.arange(len(texts) + 1))
@@ -189,8 +200,9 @@ def _fitted(examples: DataFrame, terms: pa.Array, penalty: float) -> SeverityMod
         values.flatten().to_numpy(),
         (len(grades), len(terms)),
     )
-    weights, thresholds = ordinal.fit(_damped(counts), grades.to_numpy(), penalty)
-    kept = {term: weight for term, weight in zip(terms.to_pylist(), weights.tolist()) if weight > 0}
+    costs = np.array(list(penalties.values()))
+    weights, thresholds = ordinal.fit(_damped(counts), grades.to_numpy(), costs)
+    kept = {term: weight for term, weight in zip(penalties, weights.tolist()) if weight > 0}
     return SeverityModel(kept, tuple(thresholds.tolist()))
 
 
