@@ -72,7 +72,7 @@ def train_tagger(
 
     tagger = Tagger.untrained(len(_ALPHABET), _TAGS, hidden, features=5, seed=seed)
     windows = every_window(symbols_of(text)), every_window(tags)
-    tagger.train(*windows, steps, batch=48, rate=0.05, seed=seed)
+    tagger.train(*windows, steps, batch=48, rate=0.04, seed=seed)
     return tagger
 
 
@@ -136,16 +136,11 @@ def tagged_spans(tagger: Tagger, texts: Sequence[str]) -> list[list[Span]]:
 
     votes = defaultdict(list)
     for first in range(0, len(places), _WINDOWS_PER_STEP):
-        symbols = every_window[places[first : first + _WINDOWS_PER_STEP]].T
-        windows, paths, scores = tagger.decode(np.ascontiguousarray(symbols))
-        for column in np.flatnonzero(paths.any(axis=0)):
-            window = first + windows[column]
-            shift = int(core_starts[window]) - MARGIN
-            for kind, start, end in _path_spans(paths[:, column]):
-                if start < WINDOW - MARGIN and end > MARGIN:
-                    length = len(texts[owners[window]])
-                    span = Span(kind, max(start + shift, 0), min(end + shift, length))
-                    votes[owners[window]].append((span, scores[start:end, column].sum()))
+        symbols = every_window[places[first : first + _WINDOWS_PER_STEP]]
+        for window, (kind, start, end), score in _window_spans(tagger, symbols):
+            owner, shift = owners[first + window], int(core_starts[first + window]) - MARGIN
+            span = Span(kind, max(start + shift, 0), min(end + shift, len(texts[owner])))
+            votes[owner].append((span, score))
     return [
         [span for span in reconcile(votes.get(number, ())) if _is_plausible(span, text)]
         for number, text in enumerate(texts)
@@ -188,6 +183,15 @@ def _all_spans(tagger: Tagger, texts: list[str]) -> Iterator[tuple[list[Span], l
         yield proved, [span for span in tagged if not taken[span.start : span.end].any()]
 
 
+def _window_spans(tagger: Tagger, symbols: np.ndarray) -> Iterator[tuple[int, Span, float]]:
+    """Each decoded span that reaches into the core of its window, with that window and a score."""
+    windows, paths, scores = tagger.decode(np.ascontiguousarray(symbols.T))
+    for column in np.flatnonzero(paths.any(axis=0)):
+        for span in _path_spans(paths[:, column]):
+            if span.start < WINDOW - MARGIN and span.end > MARGIN:
+                yield windows[column], span, scores[span.start : span.end, column].sum()
+
+
 def _path_spans(path: np.ndarray) -> Iterator[Span]:
     """A span starts at a beginning tag or where the kind changes, as at the edge of a window."""
     kinds = (path + 1) // 2

@@ -68,7 +68,7 @@ class Tagger:
         gains = self.transitions - self.transitions[OUTSIDE, OUTSIDE]
         most_per_position = max(gains[1:, 1:].max(), gains[OUTSIDE].max() + gains[:, OUTSIDE].max())
         windows = np.flatnonzero(scores.max(axis=(0, 1)) + most_per_position > 0)
-        scores = _with_outside(scores[:, :, windows])
+        scores = _with_outside(scores.take(windows, axis=2))
         paths = viterbi(scores, self.transitions)
         return windows, paths, np.take_along_axis(scores, paths[:, None], axis=1)[:, 0]
 
