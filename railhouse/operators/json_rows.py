@@ -1,9 +1,15 @@
-"""Strict JSON parsing on top of ``from_json``.
+"""Strict JSON parsing that keeps numbers as they were written, on top of ``from_json``.
 
 ``from_json`` stops after the first value and ignores whatever follows it. To catch trailing text,
 the input is parsed as the first item of a two-item array whose second item is an end marker.
+
+It also reads a decimal into a double, so ``1.10`` comes back as ``1.1``. Such numbers are therefore
+wrapped in marked strings before parsing, and unwrapped afterwards.
+
+Both kinds of marker are random and never reach a result, so no input can supply them.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +18,15 @@ from pyspark.sql import functions as F
 from railhouse.operators.rows import with_columns_once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end_of_text"
+_END = f"end_{secrets.token_hex(12)}"
+_OPEN, _CLOSE = (f"<{secrets.token_hex(12)}>" for _ in range(2))
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(0|[1-9][0-9]*+)(?:\.([0-9]++))?(?:[eE]([+-]?[0-9]++))?"
+# From the end of the last match, over whole strings, to the next number that is a value.
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+# Every text with a number that a parser would respell has a match; most others have none.
+_MAYBE_RESPELLED = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
 
 # A quote before a brace. In well-formed JSON this can only be part of a string.
 _QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
@@ -25,12 +39,13 @@ def with_json_object(rows: DataFrame, text: str, members: Sequence[str], result:
     absent and null members are null, and other values that are not strings become their JSON text.
     """
     fields = ", ".join(f"`{name}`: string" for name in (*members, _END))
-    marked = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{_END}":""}}]'))
+    marked = F.concat(F.lit("["), _wrapped(F.col(text)), F.lit(f',{{"{_END}":""}}]'))
     parsed = rows.withColumn(
         "_items", F.from_json(marked, f"array<struct<{fields}>>", _STANDARD_JSON)
     )
-    complete = (F.size("_items") == 2) & F.get("_items", 1)[_END].isNotNull()
-    found = F.when(complete, F.get("_items", 0).dropFields(_END))
+    first, last = F.get("_items", 0), F.get("_items", 1)
+    complete = (F.size("_items") == 2) & first.isNotNull() & last[_END].isNotNull()
+    found = F.when(complete, F.struct(*(_unwrapped(first[name]).alias(name) for name in members)))
     return with_columns_once(parsed, {result: found}).drop("_items")
 
 
@@ -43,17 +58,56 @@ def explode_json_objects(rows: DataFrame, text: str, position: str, result: str)
     # A string element holding JSON text would look like an object once it is unquoted. Where that
     # could happen, the kinds of the elements are taken from a copy with such strings defaced.
     defaced = F.when(source.rlike(_QUOTED_BRACE), F.regexp_replace(source, _QUOTED_BRACE, '"_'))
-    parsed = rows.withColumns({"_items": _marked_array(source), "_kinds": _marked_array(defaced)})
+    parsed = rows.withColumns(
+        {"_items": _marked_array(_wrapped(source)), "_kinds": _marked_array(defaced)}
+    )
     complete = (F.size("_items") == 2) & (F.get("_items", 1) == F.array(F.lit(_END)))
     others = [name for name in rows.columns if name != text]
     array = F.when(complete, F.get("_items", 0))
     elements = parsed.select(*others, "_kinds", F.posexplode(array).alias("_index", result))
     kind = F.coalesce(F.get(F.get("_kinds", 0), "_index"), F.col(result))
     return elements.where(kind.startswith("{")).select(
-        *others, (F.col("_index") + 1).alias(position), result
+        *others, (F.col("_index") + 1).alias(position), _unwrapped(F.col(result)).alias(result)
     )
 
 
+def is_json_number(text: str, member: str) -> Column:
+    """Whether a member of a well-formed object is a number, and not a string that spells one."""
+    return F.from_json(text, f"`{member}` double", _STANDARD_JSON)[member].isNotNull()
+
+
+def is_whole(number: Column) -> Column:
+    """Whether the text of a JSON number has a whole value, as ``30.0`` and ``1e2`` do."""
+    whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, part) for part in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    before_point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    return number.rlike(r"\A-?[0-9]+\z") | (significant == 0) | (significant <= before_point)
+
+
+def json_text(strings: dict[str, Column], numbers: Sequence[str] = ()) -> Column:
+    """A compact object of the non-null members. Those named in ``numbers`` are written unquoted."""
+
+    def member(name: str, text: Column) -> Column:
+        value = F.concat(F.lit(_OPEN), text, F.lit(_CLOSE)) if name in numbers else text
+        return value.alias(name)
+
+    members = F.struct(*(member(name, text) for name, text in strings.items()))
+    return _without_wrappers(F.to_json(members, {"ignoreNullFields": "true"}))
+
+
+def _wrapped(text: Column) -> Column:
+    wrapped = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_OPEN}$2{_CLOSE}"')
+    return F.when(text.rlike(_MAYBE_RESPELLED), wrapped).otherwise(text)
+
+
+def _unwrapped(text: Column) -> Column:
+    return F.when(text.contains(_OPEN), _without_wrappers(text)).otherwise(text)
+
+
+def _without_wrappers(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?{_OPEN}|{_CLOSE}"?', "")
+
+
 def _marked_array(text: Column) -> Column:
     marked = F.concat(F.lit("["), text, F.lit(f',["{_END}"]]'))
     return F.from_json(marked, "array<array<string>>", _STANDARD_JSON)

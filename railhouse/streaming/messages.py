@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railhouse.operators.json_rows import explode_json_objects, with_json_object
+from railhouse.operators.json_rows import (
+    explode_json_objects,
+    is_json_number,
+    is_whole,
+    json_text,
+    with_json_object,
+)
 
 # The members of an arrival prediction, in order, and the columns that hold them.
 ARRIVAL_FIELDS = {
@@ -23,26 +29,27 @@ ARRIVAL_FIELDS = {
 }
 ARRIVAL_COLUMNS = list(ARRIVAL_FIELDS.values())
 
-_PUBLISHED_SCHEMA = ", ".join(
-    f"{member} {'bigint' if member == 'timeToStation' else 'string'}" for member in ARRIVAL_FIELDS
-)
+_SECONDS = "timeToStation"
 _FIRST_HTTP_ERROR = 400
 
 
 def encode_arrivals(responses: DataFrame) -> DataFrame:
     """One message per prediction, keyed by its id, with only the thirteen declared members.
 
-    Null members are left out, and so is a ``timeToStation`` that is not a whole number.
+    Null members are left out, and so is a ``timeToStation`` that is not a number with a whole
+    value. One that is keeps its spelling, be that ``30``, ``30.0`` or ``3e1``.
     """
-    parsed = _elements(responses).withColumn("arrival", F.from_json("element", _PUBLISHED_SCHEMA))
-    value = F.to_json("arrival", {"ignoreNullFields": "true"})
-    return _messages(parsed, F.col("arrival.id"), value)
+    parsed = with_json_object(_elements(responses), "element", list(ARRIVAL_FIELDS), "arrival")
+    members = {member: F.col("arrival")[member] for member in ARRIVAL_FIELDS}
+    seconds = members[_SECONDS]
+    members[_SECONDS] = F.when(is_whole(seconds) & is_json_number("element", _SECONDS), seconds)
+    return _messages(parsed, members["id"], json_text(members, numbers=[_SECONDS]))
 
 
 def envelope_raw_arrivals(responses: DataFrame, missing_key: str | None = "unknown") -> DataFrame:
     """One message per prediction with all its members, keyed by its id or by ``missing_key``."""
-    key = F.coalesce(F.from_json("element", "id string")["id"], F.lit(missing_key))
-    return _messages(_elements(responses), key, F.col("element"))
+    parsed = with_json_object(_elements(responses), "element", ["id"], "arrival")
+    return _messages(parsed, F.coalesce("arrival.id", F.lit(missing_key)), F.col("element"))
 
 
 def _elements(responses: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ MESSAGE_SCHEMA = (
 )
 MESSAGE_ORDER = ("message_seq", "element_no")
 
+_UNNUMBERED_PLACE = f"unix_millis(timestamp) - {2**62}"
+
 
 class Topic(Protocol):
     def subscribe(self, spark: SparkSession) -> DataFrame:
@@ -61,12 +63,14 @@ class KafkaTopic:
 
     ``start`` is "earliest" or "latest" and matters only to a stream without a checkpoint.
     ``options`` are passed to the connector, for instance ``kafka.security.protocol``.
+    ``messages_per_batch`` only paces a backlog; all of it is read.
     """
 
     servers: str
     name: str
     start: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    messages_per_batch: int = 5_000_000
 
     def read_options(self) -> dict[str, str]:
         return {
@@ -74,6 +78,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": self.start,
             "includeHeaders": "true",
+            "maxOffsetsPerTrigger": str(self.messages_per_batch),
             **self.options,
         }
 
@@ -102,14 +107,18 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Messages from Kafka records. Those of other producers are placed by time and then offset."""
+    """Messages from Kafka records.
+
+    Records of other producers carry no poll number, and a time cannot be compared with one. They
+    are placed before all numbered messages, and among themselves by time and then offset.
+    """
 
     def header(name: str) -> str:
         value = f"get(filter(headers, header -> header.key = '{name}'), 0).value"
         return f"try_cast(cast({value} AS string) AS bigint)"
 
     return records.select(
-        F.expr(f"coalesce({header('message_seq')}, unix_millis(timestamp)) AS message_seq"),
+        F.expr(f"coalesce({header('message_seq')}, {_UNNUMBERED_PLACE}) AS message_seq"),
         F.expr(f"coalesce({header('element_no')}, offset) AS element_no"),
         zoneless(F.col("timestamp")).alias("received_at"),
         F.expr("cast(key AS string) AS message_key"),

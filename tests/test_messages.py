@@ -20,7 +20,50 @@ from tests.support import assert_same_rows, moment
 
 
 def response_with(spark, *elements):
-    return report_frame(spark, [(7, moment(0), 200, json.dumps(elements))], RESPONSE_SCHEMA)
+    return responses(spark, json.dumps(elements))
+
+
+def responses(spark, *bodies):
+    return report_frame(spark, [(7, moment(0), 200, body) for body in bodies], RESPONSE_SCHEMA)
+
+
+def decoded(spark, *values):
+    return decode_arrivals(report_frame(spark, zip(values), "message_value string")).collect()
+
+
+def test_numbers_are_decoded_and_forwarded_as_they_were_written(spark):
+    numbers = ["1.10", "1e2", "-0", "1E+400", "12345678901234567.5", "7", '[1.0,{"a":2.50},"3.0"]']
+    values = [f'{{"towards":"\\\\\\":1.50,","id":{number}}}' for number in numbers]
+
+    assert [(row.arrival_id, row.towards) for row in decoded(spark, *values)] == [
+        (number, '\\":1.50,') for number in numbers
+    ]
+    forwarded = envelope_raw_arrivals(responses(spark, f"[{', '.join(values)}, 2.5]"))
+    assert forwarded.select("message_key", "message_value").collect() == list(zip(numbers, values))
+
+
+def test_a_long_message_with_many_escapes_keeps_its_numbers(spark):
+    bulk = json.dumps({"currentLocation": '"\n' * 50_000, "other": ["a"] * 50_000})
+    value = bulk[:-1] + ',"id":1.0}'
+    assert decoded(spark, value)[0].arrival_id == "1.0"
+
+
+def test_nothing_may_follow_a_value_and_no_bad_number_passes(spark):
+    # Deliberately malformed for the test.
+    bad = ['{"id":"a"},{"_end_of_text":""}] junk', '{"id":1.5,2.5:1}']
+    bad += ['{"id":01.5}', '{"id":1.5.5}']
+    assert not any(row.readable for row in decoded(spark, *bad, '{"id":1.}', "1.5", "null"))
+    forged = responses(spark, '[{"id":"a"}],["_end_of_text"]] junk')
+    assert envelope_raw_arrivals(forged).isEmpty() and encode_arrivals(forged).isEmpty()
+
+
+def test_seconds_are_published_if_their_value_is_whole(spark):
+    whole = ["30", "30.0", "1e2", "1.5E1", "100e-2", "0.0e-9", "12345678901234567890"]
+    others = ["1.5", "15e-1", "1.00000000000000000001", '"30"', '"NaN"', "true", "[30]"]
+    body = ",".join(f'{{"timeToStation":{seconds}}}' for seconds in whole + others)
+    messages = encode_arrivals(responses(spark, f"[{body}]"))
+    published = [row.message_value for row in messages.collect()]
+    assert published == [f'{{"timeToStation":{s}}}' for s in whole] + ["{}"] * len(others)
 
 
 def test_a_message_has_only_the_declared_members_in_their_order(spark):
@@ -34,8 +77,8 @@ def test_a_message_has_only_the_declared_members_in_their_order(spark):
 
 def test_decoding_an_encoded_prediction_returns_it(spark):
     prediction = {member: f" {member},\n" for member in ARRIVAL_FIELDS} | {"timeToStation": -4}
-    decoded = decode_arrivals(encode_arrivals(response_with(spark, prediction)))
-    assert decoded.select(*ARRIVAL_COLUMNS).collect() == [tuple(map(str, prediction.values()))]
+    arrivals = decode_arrivals(encode_arrivals(response_with(spark, prediction)))
+    assert arrivals.select(*ARRIVAL_COLUMNS).collect() == [tuple(map(str, prediction.values()))]
 
 
 def test_the_key_for_a_missing_id_is_the_callers_choice(spark):
@@ -87,7 +130,7 @@ def test_kafka_records_carry_the_place_of_a_message(spark):
 
     assert from_kafka(delivered).collect() == [(7, 2, *content)]
     foreign = delivered.selectExpr("* EXCEPT (headers)", "if(false, headers, NULL) AS headers")
-    assert from_kafka(foreign).collect() == [(1500, 42, *content)]
+    assert from_kafka(foreign).collect() == [(1500 - 2**62, 42, *content)]
 
 
 def test_kafka_settings_come_from_the_caller():
@@ -99,4 +142,5 @@ def test_kafka_settings_come_from_the_caller():
         "subscribe": "arrivals",
         "startingOffsets": "latest",
         "includeHeaders": "true",
+        "maxOffsetsPerTrigger": "5000000",
     }
