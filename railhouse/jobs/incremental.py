@@ -6,16 +6,20 @@ The filter on the mark is pushed to the source, so a database sends only those r
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.operators.rows import cached, newest_per_key
 from railhouse.schema import UPDATED_AT
 from railhouse.sources.filesystem import Folder, Journal
-from railhouse.sources.versioned import VersionedTable, hash_slot, slots_of
+from railhouse.sources.versioned import MergeRule, VersionedTable
 
 log = logging.getLogger(__name__)
 
+# Numbers the merges, so that the later of two versions with the same time wins.
+_MERGE_NO = "_merge_no"
+_MERGE_COLUMNS = "_columns.json"
+
 
 def append_new_rows(
     source: DataFrame,
@@ -51,17 +55,19 @@ def append_new_rows(
     return new_mark
 
 
-def create_merge_target(rows: DataFrame, path: str, merge_key: str = "entry_exit_id") -> None:
+def create_merge_target(
+    rows: DataFrame, path: str, merge_key: str = "entry_exit_id", check_column: str = "updated_at"
+) -> None:
     """Store rows as a table that changes can be merged into; identical repeats collapse.
 
     Rows that have never been updated may lack ``updated_at``; it is added, as null. A table that
-    already has rows is left as it is.
+    has been filled already is left as it is.
     """
     if UPDATED_AT.name not in rows.columns:
         rows = rows.withColumn(UPDATED_AT.name, F.lit(None).cast(UPDATED_AT.type))
-    table = VersionedTable(rows.sparkSession, path).create(rows.schema)
-    if not table.slots:
-        table.replace([], rows.distinct(), hash_slot(merge_key))
+    table = _merge_target(rows, path, merge_key, check_column)
+    if not table.merges:
+        table.merge(rows.withColumn(_MERGE_NO, F.lit(0)))
 
 
 def merge_changed_rows(
@@ -74,23 +80,43 @@ def merge_changed_rows(
     """Replace stored rows by their newest version at or after the mark; return the next mark.
 
     Rows at the mark are taken again, since more may have been stamped with it after the last run;
-    merging a row twice changes nothing. The table switches to the merged rows in one step, so a
-    stopped run leaves the old ones readable. A table that does not exist yet starts empty.
-    The next mark is text, so that no time zone but the session's is ever applied to it.
+    merging a row twice changes nothing. A version older than the stored one does not replace it, so
+    extracts may be merged in any order. Only the changes are written, and the table switches to
+    them in one step, so a stopped run leaves the old rows readable. A new table starts empty. The
+    next mark is text, so that no time zone but the session's is ever applied to it.
     """
-    table = VersionedTable(source.sparkSession, path).create(source.schema)
-    slot = hash_slot(merge_key)
+    table = _merge_target(source, path, merge_key, check_column)
     since = F.lit(str(mark)).cast(source.schema[check_column].dataType)
-    recent = source.where(F.col(check_column) >= since)
-    with cached(newest_per_key(recent, [merge_key], [check_column])) as changes:
-        touched = slots_of(changes, slot)
-        unchanged = table.read(touched).join(changes, merge_key, "left_anti")
-        table.replace(touched, unchanged.unionByName(changes.select(*unchanged.columns)), slot)
+    with cached(source.where(F.col(check_column) >= since)) as changes:
+        table.merge(changes.withColumn(_MERGE_NO, F.lit(table.merges)))
         new_mark = changes.agg(F.max(check_column).cast("string")).first()[0] or str(mark)
     log.info("Merged into %s; the next run starts at %s = %s", path, check_column, new_mark)
     return new_mark
 
 
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that changes are merged into."""
+    return open_merge_target(spark, path).read().drop(_MERGE_NO)
+
+
+def open_merge_target(spark: SparkSession, path: str) -> VersionedTable:
+    """An existing merge target, under the key and check column that it was created with."""
+    columns = Folder(spark, path).read_json(_MERGE_COLUMNS)
+    rule = MergeRule.newest([columns["merge_key"]], [columns["check_column"], _MERGE_NO])
+    return VersionedTable(spark, path, rule)
+
+
+def _merge_target(rows: DataFrame, path: str, merge_key: str, check_column: str) -> VersionedTable:
+    folder = Folder(rows.sparkSession, path)
+    columns = {"merge_key": merge_key, "check_column": check_column}
+    if not folder.exists(_MERGE_COLUMNS):
+        folder.create_json(_MERGE_COLUMNS, columns)
+    if (recorded := folder.read_json(_MERGE_COLUMNS)) != columns:
+        raise ValueError(f"The table at {path} is merged by {recorded}")
+    schema = rows.withColumn(_MERGE_NO, F.lit(0)).schema
+    return open_merge_target(rows.sparkSession, path).create(schema)
+
+
 def _stored_rows(source: DataFrame, target: str) -> DataFrame:
     """The target's rows. A target without data files is empty and has the source's columns."""
     spark = source.sparkSession

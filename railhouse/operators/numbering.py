@@ -52,11 +52,12 @@ class RowOrder:
 
 
 def range_number(rows: DataFrame, key: str) -> Column:
-    """An expression that numbers ranges of ``key`` with about equally many rows, in key order.
+    """An expression that numbers ranges of ``key`` with about equally many rows, in key order."""
+    return range_among(split_points(rows, key), key)
 
-    It counts the split points at or below the key, by binary search.
-    """
-    points = _split_points(rows, key)
+
+def range_among(points: list, key: str) -> Column:
+    """How many of the sorted points are at or below ``key``, by binary search."""
     if not points:
         return F.lit(0)
     splits = F.lit(points)
@@ -110,7 +111,7 @@ def _total(column: str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(column).over(window), F.lit(0))
 
 
-def _split_points(rows: DataFrame, key: str) -> list:
+def split_points(rows: DataFrame, key: str) -> list:
     """Sorted keys that cut the rows into ranges of about equal size.
 
     They are drawn at random, which affects only the balance of the ranges and never the numbering.

@@ -53,15 +53,14 @@ def with_leading_hash(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return rows.withColumn("_hash", F.hash(*keys)), ["_hash", *keys]
 
 
-def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a small scan out by size, ahead of parsing that costs far more than a shuffle.
 
     Only an input with fewer splits than there are cores is moved, which is a few megabytes per core
-    at most. A stream has no size, so it names a batch to be sized by.
+    at most.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
-    return rows.hint("rebalance") if splits < cores else rows
+    return rows.hint("rebalance") if rows.rdd.getNumPartitions() < cores else rows
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -6,7 +6,6 @@ from railhouse.plans.feed import DECODED
 from railhouse.plans.shared_sql import LINKS, PASSENGERS, instant
 from railhouse.scratch import scratch_folder
 from railhouse.sources.tables import ParquetFolder, read_star
-from railhouse.sources.versioned import read_versioned
 from railhouse.streaming import monitors, totals
 from railhouse.streaming.inputs import CHANGE_SCHEMA, stream_parquet
 from railhouse.streaming.runner import follow, scratch_run
@@ -21,7 +20,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unreadable, untimed and late messages of each line in every hour of receipt."""
     path = scratch_folder(spark, "health")
     follow(monitors.track_feed_health(message_stream(spark, data_dir), path, scratch_run(spark)))
-    return read_versioned(spark, path)
+    return monitors.read_feed_health(spark, path)
 
 
 STREAM_FEED_HEALTH_SQL = f"""
@@ -37,7 +36,7 @@ def stream_line_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions, trains and stations seen on each line in every five minutes."""
     path = scratch_folder(spark, "activity")
     follow(monitors.track_line_activity(message_stream(spark, data_dir), path, scratch_run(spark)))
-    return read_versioned(spark, path)
+    return monitors.read_line_activity(spark, path)
 
 
 STREAM_LINE_ACTIVITY_SQL = f"""
@@ -64,7 +63,7 @@ def stream_departure_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next two trains of every station and line."""
     path, messages = scratch_folder(spark, "boards"), message_stream(spark, data_dir)
     follow(monitors.track_departure_boards(messages, path, scratch_run(spark)))
-    return read_versioned(spark, path)
+    return monitors.read_departure_boards(spark, path)
 
 
 STREAM_DEPARTURE_BOARD_SQL = f"""
@@ -87,7 +86,7 @@ def stream_train_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken spells in which each train was reported."""
     path = scratch_folder(spark, "runs")
     follow(monitors.track_train_runs(message_stream(spark, data_dir), path, scratch_run(spark)))
-    return read_versioned(spark, path)
+    return monitors.read_train_runs(spark, path)
 
 
 STREAM_TRAIN_RUNS_SQL = f"""
@@ -109,7 +108,7 @@ def stream_unlisted_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     path, messages = scratch_folder(spark, "unlisted"), message_stream(spark, data_dir)
     star = read_star(spark, data_dir)
     follow(monitors.track_unlisted_stops(messages, star, path, scratch_run(spark)))
-    return read_versioned(spark, path)
+    return monitors.read_unlisted_stops(spark, path)
 
 
 STREAM_UNLISTED_STOPS_SQL = f"""

@@ -11,13 +11,12 @@ from railhouse.plans.shared_sql import FACTS, LINKS, for_each_table, through_tex
 from railhouse.schema import RIDERSHIP, STAR_TABLES
 from railhouse.scratch import scratch_folder
 from railhouse.sources.delimited import WITHOUT_HEADER, write_delimited
-from railhouse.sources.tables import ParquetFolder, read_star, read_table, write_parquet
-from railhouse.sources.versioned import read_versioned
+from railhouse.sources.tables import as_source, read_star, read_table, write_parquet
 
 
 def import_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the six tables to delimited text; return each copy's size and range of ids."""
-    copies = imports.import_as_text(ParquetFolder(spark, data_dir), scratch_folder(spark, "text"))
+    copies = imports.import_as_text(as_source(spark, data_dir), scratch_folder(spark, "text"))
     return quality.id_ranges(copies)
 
 
@@ -30,7 +29,7 @@ IMPORT_ALL_TABLES_SQL = for_each_table(
 def import_tables_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the six tables to Parquet; return the rows and nulls of every copied column."""
     target = scratch_folder(spark, "parquet")
-    return quality.null_counts(imports.import_as_parquet(ParquetFolder(spark, data_dir), target))
+    return quality.null_counts(imports.import_as_parquet(as_source(spark, data_dir), target))
 
 
 IMPORT_TABLES_PARQUET_SQL = " UNION ALL ".join(
@@ -41,10 +40,12 @@ IMPORT_TABLES_PARQUET_SQL = " UNION ALL ".join(
 )
 
 
-def import_passenger_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report year's ridership rows with station names, as read back from their extract."""
+def import_passenger_extract(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
+    """A year's ridership rows with station names, as read back from their extract."""
     target = scratch_folder(spark, "extract")
-    return imports.import_passenger_extract(ParquetFolder(spark, data_dir), REPORT_YEAR, target)
+    return imports.import_passenger_extract(as_source(spark, data_dir), year, target)
 
 
 IMPORT_PASSENGER_EXTRACT_SQL = f"""
@@ -53,10 +54,10 @@ IMPORT_PASSENGER_EXTRACT_SQL = f"""
     FROM {FACTS} WHERE year = {REPORT_YEAR}"""
 
 
-def import_year_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report year's ridership rows, as read back from their extract."""
+def import_year_facts(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """A year's ridership rows, as read back from their extract."""
     target = scratch_folder(spark, "extract")
-    return imports.import_year_facts(ParquetFolder(spark, data_dir), REPORT_YEAR, target)
+    return imports.import_year_facts(as_source(spark, data_dir), year, target)
 
 
 IMPORT_YEAR_FACTS_SQL = f"""
@@ -64,10 +65,10 @@ IMPORT_YEAR_FACTS_SQL = f"""
     SEMI JOIN (FROM dim_date WHERE year = {REPORT_YEAR}) USING (date_id)"""
 
 
-def import_line_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations that the main line has ever served, as read back from their extract."""
+def import_line_stations(spark: SparkSession, data_dir: str, line: str = MAIN_LINE) -> DataFrame:
+    """The stations that a line has ever served, as read back from their extract."""
     target = scratch_folder(spark, "extract")
-    return imports.import_line_stations(ParquetFolder(spark, data_dir), MAIN_LINE, target)
+    return imports.import_line_stations(as_source(spark, data_dir), line, target)
 
 
 IMPORT_LINE_STATIONS_SQL = f"""
@@ -77,7 +78,7 @@ IMPORT_LINE_STATIONS_SQL = f"""
 
 def export_tables_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the six tables to CSV, failing on a lost or added record; return the counts."""
-    results = exports.export_tables(ParquetFolder(spark, data_dir), scratch_folder(spark, "export"))
+    results = exports.export_tables(as_source(spark, data_dir), scratch_folder(spark, "export"))
     return exports.reconciliation_report(spark, results)
 
 
@@ -88,9 +89,9 @@ EXPORT_TABLES_RECONCILED_SQL = for_each_table(
 )
 
 
-def export_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report year's full station ranking, as read back from text without a header."""
-    ranking = station_rank_by_year(read_star(spark, data_dir), REPORT_YEAR)
+def export_delimited(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """A year's full station ranking, as read back from text without a header."""
+    ranking = station_rank_by_year(read_star(spark, data_dir), year)
     return write_delimited(ranking, scratch_folder(spark, "ranking"), WITHOUT_HEADER)
 
 
@@ -123,7 +124,7 @@ def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.create_merge_target(read_table(spark, data_dir, RIDERSHIP.name), target)
     changes = read_table(spark, data_dir, "ridership_changes")
     incremental.merge_changed_rows(changes, target, MERGE_MARK)
-    return read_versioned(spark, target)
+    return incremental.read_merged(spark, target)
 
 
 INCREMENTAL_MERGE_SQL = f"""

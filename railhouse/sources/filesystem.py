@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
@@ -38,6 +38,10 @@ class Folder:
         listed = self._files.listStatus(self._child(subfolder)) if self.exists(subfolder) else []
         return sorted(status.getPath().getName() for status in listed)
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_bytes(self, name: str) -> bytes:
         with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes())
@@ -49,6 +53,14 @@ class Folder:
         with self._new_file(name) as stream:
             stream.write(content)
 
+    def join_files(self, name: str, head: bytes, parts: Iterable[str]) -> None:
+        """Create a file of ``head`` and then the bytes of other files, which are streamed."""
+        with self._new_file(name) as stream:
+            stream.write(head)
+            for part in parts:
+                with closing(self._files.open(self._child(part))) as source:
+                    source.transferTo(stream)
+
     def create_json(self, name: str, value) -> None:
         self.create_file(name, json.dumps(value).encode())
 

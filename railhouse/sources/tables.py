@@ -1,6 +1,8 @@
 """Sources of named tables, and the star schema read from one."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from os import PathLike
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,10 @@ class ParquetFolder:
     spark: SparkSession
     path: str
 
+    def __post_init__(self):
+        if not isinstance(self.path, str | PathLike):
+            raise TypeError("This job works on files, so its source must be a folder")
+
     def location(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
@@ -66,14 +72,30 @@ class Star:
         return self[RIDERSHIP]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a folder of ``<table>.parquet`` inputs."""
-    return ParquetFolder(spark, data_dir).read(name)
+@dataclass(frozen=True)
+class WithTables:
+    """A source in which some tables are replaced or added."""
+
+    source: TableSource
+    tables: Mapping[str, DataFrame]
+
+    def read(self, name: str) -> DataFrame:
+        return self.tables[name] if name in self.tables else self.source.read(name)
+
+
+def as_source(spark: SparkSession, data: str | TableSource) -> TableSource:
+    """A path stands for the folder of ``<table>.parquet`` there."""
+    return ParquetFolder(spark, data) if isinstance(data, str | PathLike) else data
+
+
+def read_table(spark: SparkSession, data: str | TableSource, name: str) -> DataFrame:
+    """One table of a folder of ``<table>.parquet`` inputs, or of any other source."""
+    return as_source(spark, data).read(name)
 
 
-def read_star(spark: SparkSession, data_dir: str) -> Star:
-    """The star schema in a folder of ``<table>.parquet`` inputs."""
-    return Star(ParquetFolder(spark, data_dir))
+def read_star(spark: SparkSession, data: str | TableSource) -> Star:
+    """The star schema in a folder of ``<table>.parquet`` inputs, or in any other source."""
+    return Star(as_source(spark, data))
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:

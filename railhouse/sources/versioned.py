@@ -1,23 +1,26 @@
 """Upserts on plain Parquet, which has no ``MERGE`` and cannot be overwritten while it is read.
 
-A table is divided into numbered slots. A change writes the slots it touches to a new folder and
-then adds a journal entry that says where every slot now lies. Until that entry exists, readers see
-the old table. Slots that a change does not touch are neither read nor written.
+A change is written as a layer of its own, and a journal entry then lists the table's layers. Until
+that entry exists, readers see the old table. Stored rows are neither read nor copied for a change:
+the rows of a key that several layers hold are combined when the table is read. Now and then, layers
+of similar size are combined for good.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railhouse.functions.times import HOUR, period_number
+from railhouse.operators.joins import skew_join
+from railhouse.operators.rows import newest_per_key
 from railhouse.scratch import unique_name
 from railhouse.sources.filesystem import Folder, Journal
 
-_HOUR_SLOTS = 4096
-_TIMELESS_SLOT = -1
+_LAYER = "layer"
+_LAYERS_PER_COMPACTION = 8
 
 
 class BatchId(NamedTuple):
@@ -27,27 +30,32 @@ class BatchId(NamedTuple):
     number: int
 
 
-def hour_slot(seconds: Column) -> Column:
-    """One slot per hour, reused after about half a year. A live feed touches only a few."""
-    slot = F.pmod(period_number(seconds, HOUR), F.lit(_HOUR_SLOTS))
-    return F.coalesce(slot, F.lit(_TIMELESS_SLOT))
+@dataclass(frozen=True)
+class MergeRule:
+    """How rows that agree in ``keys`` combine.
 
+    ``combine`` must give the same rows whether it sees all at once or the combinations of parts.
+    """
 
-def hash_slot(*keys: str, slots: int = 16) -> Column:
-    """A slot for keys without a time. Large slots are still written by many tasks."""
-    return F.pmod(F.xxhash64(*keys), F.lit(slots))
+    keys: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame]
 
-
-def slots_of(rows: DataFrame, slot: Column) -> list[int]:
-    """The slots that the rows fall in."""
-    return [row[0] for row in rows.select(slot).distinct().collect()]
+    @classmethod
+    def newest(cls, keys: Sequence[str], order: Sequence[str]) -> "MergeRule":
+        """The row with the highest ``order`` wins."""
+        return cls(keys, lambda rows: newest_per_key(rows, keys, order))
 
 
 class VersionedTable:
-    """A stored table as of the moment it was opened, for one writer at a time."""
+    """A stored table as of the moment it was opened, for one writer at a time.
+
+    Layers are kept in the order of ``sorted_by``, so that a filter on those columns skips files.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, path: str, rule: MergeRule, sorted_by: Sequence[str] = ()
+    ):
+        self._spark, self._rule, self._sorted_by = spark, rule, sorted_by
         self._folder = Folder(spark, path)
         self._journal = Journal(spark, f"{path}/_journal")
         self._written_here: set[str] = set()
@@ -58,82 +66,98 @@ class VersionedTable:
         return self._journal.latest is not None
 
     @property
-    def slots(self) -> list[int]:
-        return [int(slot) for slot in self._state["slots"]]
+    def merges(self) -> int:
+        """How many changes the table has taken."""
+        return self._state["merges"]
 
     def create(self, schema: StructType) -> "VersionedTable":
         """Start the table empty, unless it exists."""
         if not self.exists:
-            self._journal.add({"schema": schema.jsonValue(), "slots": {}, "batches": {}})
+            empty = {"schema": schema.jsonValue(), "layers": {}, "batches": {}, "merges": 0}
+            self._journal.add(empty)
         return self
 
     def has_applied(self, batch: BatchId | None) -> bool:
         return batch is not None and batch.number <= self._state["batches"].get(batch.stream, -1)
 
-    def read(self, slots: Collection[int] | None = None) -> DataFrame:
-        """The rows of the given slots, or of the whole table."""
-        paths = [
-            f"{self._folder.path}/{place}"
-            for slot, place in self._state["slots"].items()
-            if slots is None or int(slot) in slots
-        ]
-        schema = StructType.fromJson(self._state["schema"])
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        slot: Column,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: BatchId | None = None,
-    ) -> list[int]:
-        """Fold rows into the table and return the slots that they touched.
-
-        ``combine`` reduces the stored and the new rows, stacked, to one row per key, and ``slot``
-        must depend on that key alone. ``changes`` is read twice, so it should be cached.
+    def read(self) -> DataFrame:
+        """The current rows.
+
+        Of the largest layer, only the keys that other layers hold too are combined. While those are
+        few enough for Spark to broadcast, the bulk of the table is not shuffled.
         """
-        touched = slots_of(changes, slot)
-        stacked = self.read(touched).unionByName(changes, allowMissingColumns=True)
-        self.replace(touched, combine(stacked), slot, batch)
-        return touched
-
-    def replace(
-        self, slots: Collection[int], rows: DataFrame, slot: Column, batch: BatchId | None = None
-    ) -> None:
-        """Atomically put ``rows`` in place of all that the slots hold. A replay does nothing."""
+        sizes = self._state["layers"]
+        if len(sizes) < 2:
+            return self.read_uncombined()
+        *others, largest = sorted(sizes, key=sizes.get)
+        # Inside a struct, a null part of a key is equal to itself.
+        key = F.struct(*self._rule.keys).alias("_key")
+        bulk, changes = self._scan([largest]).select("*", key), self._scan(others)
+
+        def of_bulk(join: str) -> DataFrame:
+            return skew_join(bulk, changes.select(key), "_key", join).drop("_key")
+
+        combined = self._rule.combine(of_bulk("left_semi").unionByName(changes))
+        return of_bulk("left_anti").unionByName(combined)
+
+    def read_uncombined(self) -> DataFrame:
+        """The rows of all layers, for a reader that first narrows them down and then combines."""
+        return self._scan(self._state["layers"])
+
+    def merge(self, changes: DataFrame, batch: BatchId | None = None) -> None:
+        """Atomically fold rows into the table. A replay does nothing."""
         if self.has_applied(batch):
             return
-        version = unique_name("version")
-        slotted = rows.withColumn("slot", slot).hint("rebalance", "slot")
-        slotted.write.partitionBy("slot").parquet(f"{self._folder.path}/{version}")
-        written = self._slots_in(version)
-        if not written:
-            self._folder.remove(version)
-        before = self._state["slots"]
-        kept = {number: place for number, place in before.items() if int(number) not in slots}
-        if clashing := kept.keys() & written.keys():
-            raise ValueError(f"Rows fall in slots that are not being replaced: {sorted(clashing)}")
+        layers = self._state["layers"] | self._write(changes)
         batches = self._state["batches"] | ({batch.stream: batch.number} if batch else {})
-        self._journal.add({**self._state, "slots": kept | written, "batches": batches})
-        self._written_here.update(written.values())
-        self._retire(set(before.values()) - set(kept.values()))
-
-    def _slots_in(self, version: str) -> dict[str, str]:
-        """Where each slot of a version lies, relative to the table's folder."""
-        names = [name for name in self._folder.names(version) if name.startswith("slot=")]
-        return {name.removeprefix("slot="): f"{version}/{name}" for name in names}
-
-    def _retire(self, places: set[str]) -> None:
-        """Remove superseded slots that this object wrote, one change late for running readers."""
-        for place in self._superseded:
-            version = place.partition("/")[0]
-            is_last_slot = len(self._slots_in(version)) == 1
-            self._folder.remove(version if is_last_slot else place)
-        self._superseded = places & self._written_here
-        self._written_here -= places
+        self._commit(layers, batches=batches, merges=self.merges + 1)
+        self._compact(_due_for_compaction(layers))
+
+    def compact(self) -> None:
+        """Rewrite the table as one layer, which reads as fast as plain Parquet."""
+        self._compact(list(self._state["layers"]))
+
+    def unreferenced(self) -> list[str]:
+        """The folders that the table no longer needs, for a retention job to delete.
+
+        A writer removes only superseded layers of its own. Those of earlier runs are listed here,
+        as is the unfinished layer of a writer that is running now.
+        """
+        names = (name for name in self._folder.names() if name.startswith(_LAYER))
+        return [f"{self._folder.path}/{n}" for n in names if n not in self._state["layers"]]
+
+    def _compact(self, names: list[str]) -> None:
+        if len(names) > 1:
+            kept = {name: size for name, size in self._state["layers"].items() if name not in names}
+            self._commit(kept | self._write(self._scan(names)))
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """Store the combined rows as a new layer, and return its name with its size in bytes."""
+        name, combined = unique_name(_LAYER), self._rule.combine(rows)
+        laid_out = combined.orderBy(*self._sorted_by) if self._sorted_by else combined
+        laid_out.to(self._schema).write.parquet(f"{self._folder.path}/{name}")
+        self._written_here.add(name)
+        return {name: self._folder.size(name)}
+
+    def _commit(self, layers: dict[str, int], **progress) -> None:
+        """Switch to the layers. Own superseded ones go one commit late, for running readers."""
+        dropped = self._state["layers"].keys() - layers.keys()
+        self._journal.add({**self._state, "layers": layers, **progress})
+        for name in self._superseded:
+            self._folder.remove(name)
+        self._superseded = dropped & self._written_here
+        self._written_here -= dropped
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+            return self._spark.range(1).select(*nulls).limit(0)
+        paths = (f"{self._folder.path}/{name}" for name in names)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._state["schema"]).toNullable()
 
     @property
     def _state(self) -> dict:
@@ -142,6 +166,13 @@ class VersionedTable:
         return self._journal.latest
 
 
-def read_versioned(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a versioned table."""
-    return VersionedTable(spark, path).read()
+def _due_for_compaction(sizes: dict[str, int]) -> list[str]:
+    """The smallest layers, as many as have no member that outweighs the others together.
+
+    A row's layer so at least doubles whenever the row is copied. Both the copies of a row and the
+    number of layers therefore grow only with the logarithm of the table's size.
+    """
+    names = sorted(sizes, key=sizes.get)
+    while names and 2 * sizes[names[-1]] > sum(map(sizes.get, names)):
+        names.pop()
+    return names if len(names) >= _LAYERS_PER_COMPACTION else []

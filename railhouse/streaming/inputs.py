@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.functions.times import zoneless
-from railhouse.operators.rows import spread
 from railhouse.schema import RIDERSHIP, UPDATED_AT
 from railhouse.sources.filesystem import Folder
 
@@ -21,14 +20,12 @@ def stream_parquet(
 
     A long backlog is taken in several batches, so that a stop does not undo all of the catching up.
     """
-    backlog = spark.read.schema(schema).parquet(path)
     if Folder(spark, path).is_file():
         # The file source refuses a path that names a file, but accepts a pattern that matches it.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     limit = files_per_batch or _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(path)
-    return spread(stream, sized_like=backlog)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(path)
 
 
 def stream_responses(spark: SparkSession, path: str) -> DataFrame:

@@ -3,8 +3,9 @@
 A message is late if the topic received it more than ``MAX_LATENESS`` after it was made. That is a
 property of the message alone. A watermark would instead drop rows by the order in which they happen
 to be read, and one prediction with a wrong clock would make it drop all that follow. So state that
-grows with time is not held behind a watermark, but in stored tables divided by hour, of which a
-batch reads only the hours that it touches. Results are exact for any batches in any order.
+grows with time is not held behind a watermark, but in stored tables, to which a batch adds only its
+own summary. Each ``track_*`` function has a ``read_*`` function that gives the table's current
+rows. Results are exact for any batches in any order.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,16 +21,19 @@ from railhouse.functions.times import (
     seconds_of,
     timestamp_of,
 )
-from railhouse.operators.rows import newest_per_key, with_columns_once
+from railhouse.operators.joins import skew_join
+from railhouse.operators.rows import with_columns_once
 from railhouse.operators.sequences import with_session_start
 from railhouse.scratch import checkpointed
 from railhouse.sources.filesystem import Folder
 from railhouse.sources.tables import Star
-from railhouse.sources.versioned import BatchId, VersionedTable, hash_slot, hour_slot, slots_of
+from railhouse.sources.versioned import BatchId, MergeRule, VersionedTable
 from railhouse.streaming.consumers import decode_and_count
 from railhouse.streaming.runner import Run
 
 MAX_LATENESS = HOUR
+RUN_GAP = 10 * MINUTE
+BOARD_TRAINS = 2
 
 TRAIN = ["line_name", "vehicle_id"]
 STOP = ["station_name", "line_name"]
@@ -78,14 +82,21 @@ def track_feed_health(messages: DataFrame, path: str, run: Run) -> StreamingQuer
             "cast(delay AS double) AS max_delay_seconds",
         )
     )
+    return run.merge_into(deliveries, path, _FEED_HEALTH)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("line_name", "received_hour").agg(
-            *(F.sum(name).alias(name) for name in ("messages", "unreadable", "untimed", "late")),
-            F.max("max_delay_seconds").alias("max_delay_seconds"),
-        )
 
-    return run.merge_into(deliveries, path, hour_slot(seconds_of(F.col("received_hour"))), add_up)
+def read_feed_health(spark: SparkSession, path: str) -> DataFrame:
+    return VersionedTable(spark, path, _FEED_HEALTH).read()
+
+
+def _add_up_deliveries(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("line_name", "received_hour").agg(
+        *(F.sum(name).alias(name) for name in ("messages", "unreadable", "untimed", "late")),
+        F.max("max_delay_seconds").alias("max_delay_seconds"),
+    )
+
+
+_FEED_HEALTH = MergeRule(["line_name", "received_hour"], _add_up_deliveries)
 
 
 def track_line_activity(
@@ -93,24 +104,25 @@ def track_line_activity(
 ) -> StreamingQuery:
     """Keep the predictions, distinct trains and distinct stations of each line and time window.
 
-    Exact distinct counts cannot be added up, so a table of who was seen where is kept beside the
-    result. It has a row per sighting instead of a set per line, which spreads a hot line out.
+    Exact distinct counts cannot be added up, so the table records who was seen where. It has a row
+    per sighting instead of a set per line, which spreads a hot line out.
     """
-    slot = hour_slot(seconds_of(F.col("window_start")))
     seen = (
         _timely_arrivals(messages)
         .where("line_name IS NOT NULL")
         .withColumn("window_start", timestamp_of(period_number(F.col("made"), window) * window))
         .selectExpr("line_name", "window_start", "vehicle_id", "station_name", "1L AS predictions")
     )
-    sightings = VersionedTable(seen.sparkSession, f"{path}/_sightings").create(seen.schema)
-    activity = VersionedTable(seen.sparkSession, path).create(_line_activity(seen).schema)
+    return run.merge_into(seen, path, _SIGHTINGS)
 
-    def update(rows: DataFrame, batch: BatchId) -> None:
-        touched = sightings.merge(rows, slot, _add_up_predictions, batch)
-        activity.replace(touched, _line_activity(sightings.read(touched)), slot, batch)
 
-    return run.for_each_batch(seen, update)
+def read_line_activity(spark: SparkSession, path: str) -> DataFrame:
+    sightings = VersionedTable(spark, path, _SIGHTINGS).read_uncombined()
+    return sightings.groupBy("line_name", "window_start").agg(
+        F.sum("predictions").alias("predictions"),
+        F.count_distinct("vehicle_id").alias("trains"),
+        F.count_distinct("station_name").alias("stations"),
+    )
 
 
 def _add_up_predictions(rows: DataFrame) -> DataFrame:
@@ -118,23 +130,17 @@ def _add_up_predictions(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("predictions").alias("predictions"))
 
 
-def _line_activity(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("line_name", "window_start").agg(
-        F.sum("predictions").alias("predictions"),
-        F.count_distinct("vehicle_id").alias("trains"),
-        F.count_distinct("station_name").alias("stations"),
-    )
+_SIGHTINGS = MergeRule([*TRAIN, "window_start", "station_name"], _add_up_predictions)
 
 
 def track_train_runs(
-    messages: DataFrame, path: str, run: Run, max_gap: int = 10 * MINUTE
+    messages: DataFrame, path: str, run: Run, max_gap: int = RUN_GAP
 ) -> StreamingQuery:
     """Keep each train's runs: the spells in which it was reported at most ``max_gap`` apart.
 
-    A run is stored under the hour of its end. A message can extend or join only runs that ended
-    at most ``max_gap`` before it, so earlier hours are left alone.
+    A batch stores the runs that it has seen, with a row per station visited. Runs of different
+    batches that touch are joined like messages are, so a late message can bridge two of them.
     """
-    slot = period_number(seconds_of(F.col("run_end")), HOUR)
     # Each message starts as a run of its own, with one visit to one station.
     seen = (
         _timely_arrivals(messages)
@@ -142,22 +148,19 @@ def track_train_runs(
         .withColumns({"run_start": timestamp_of("made"), "run_end": timestamp_of("made")})
         .selectExpr(*TRAIN, "run_start", "run_end", "station_name", "1L AS predictions")
     )
-    visits = VersionedTable(seen.sparkSession, f"{path}/_visits").create(seen.schema)
-    runs = VersionedTable(seen.sparkSession, path).create(_train_runs(seen).schema)
+    return run.merge_into(seen, path, _visits(max_gap))
 
-    def update(rows: DataFrame, batch: BatchId) -> None:
-        earliest = rows.agg(seconds_of(F.min("run_start")).cast("bigint")).first()[0]
-        if earliest is None:
-            return
 
-        def open_hours(table: VersionedTable) -> list[int]:
-            return [hour for hour in table.slots if hour >= (earliest - max_gap) // HOUR]
+def read_train_runs(spark: SparkSession, path: str, max_gap: int = RUN_GAP) -> DataFrame:
+    """The runs so far. ``max_gap`` must be at least the one that they were tracked with."""
+    visits = _join_runs(VersionedTable(spark, path, _visits(max_gap)).read_uncombined(), max_gap)
+    return visits.groupBy(*TRAIN, "run_start", "run_end").agg(
+        F.sum("predictions").alias("predictions"), F.count("station_name").alias("stations")
+    )
 
-        joined = _join_runs(visits.read(open_hours(visits)).unionByName(rows), max_gap)
-        visits.replace(open_hours(visits), joined, slot, batch)
-        runs.replace(open_hours(runs), _train_runs(visits.read(open_hours(visits))), slot, batch)
 
-    return run.for_each_batch(seen, update)
+def _visits(max_gap: int) -> MergeRule:
+    return MergeRule(TRAIN, lambda visits: _join_runs(visits, max_gap))
 
 
 def _join_runs(visits: DataFrame, max_gap: int) -> DataFrame:
@@ -180,40 +183,44 @@ def _join_runs(visits: DataFrame, max_gap: int) -> DataFrame:
     return _add_up_predictions(moved.select(*visits.columns))
 
 
-def _train_runs(visits: DataFrame) -> DataFrame:
-    return visits.groupBy(*TRAIN, "run_start", "run_end").agg(
-        F.sum("predictions").alias("predictions"), F.count("station_name").alias("stations")
-    )
-
-
 def keep_unique_predictions(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Append each timely prediction to a Parquet table once, however often it is delivered.
 
-    A batch adds only what the hours that it touches do not hold yet, so a replay adds nothing.
+    The table has a folder per hour. A batch looks its predictions up there, skipping the files of
+    other minutes, and adds those that it does not find; so a replay adds nothing.
     """
-    spark = messages.sparkSession
-    folder = Folder(spark, path)
+    folder = Folder(messages.sparkSession, path)
     folder.create()
-    slot = hour_slot(F.col("made")).alias("slot")
+    # Inside a struct, a null is equal to itself.
+    prediction = F.struct(*PREDICTION).alias("prediction")
 
     def append_unseen(rows: DataFrame, _: BatchId) -> None:
-        touched = {f"slot={number}" for number in slots_of(rows, F.col("slot"))}
-        unseen = rows.distinct()
-        if stored := [f"{path}/{name}" for name in folder.names() if name in touched]:
-            reader = spark.read.schema(rows.schema).option("basePath", path)
-            unseen = unseen.subtract(reader.parquet(*stored))
-        unseen.hint("rebalance", "slot").write.parquet(path, mode="append", partitionBy="slot")
-
-    return run.for_each_batch(_timely_arrivals(messages).select(*PREDICTION, slot), append_unseen)
+        times = rows.select("hour", "minute").distinct().collect()
+        hours = [name for name in {f"hour={time.hour}" for time in times} if folder.exists(name)]
+        unseen = rows.select("*", prediction)
+        if hours:
+            reader = rows.sparkSession.read.schema(rows.drop("hour").schema)
+            stored = reader.parquet(*(f"{path}/{name}" for name in hours))
+            nearby = stored.where(F.col("minute").isin([time.minute for time in times]))
+            # Stored rows are only probed against the batch, so they need not be shuffled.
+            known = nearby.select(prediction).join(unseen, "prediction", "left_semi")
+            unseen = skew_join(unseen, known, "prediction", "left_anti")
+        new = unseen.drop("prediction").distinct().hint("rebalance", "hour")
+        new.sortWithinPartitions("hour", "minute").write.parquet(path, "append", partitionBy="hour")
+
+    made = F.col("made")
+    periods = period_number(made, MINUTE).alias("minute"), period_number(made, HOUR).alias("hour")
+    timely = _timely_arrivals(messages).select(*PREDICTION, *periods)
+    return run.for_each_batch(timely, append_unseen)
 
 
 def read_unique_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``keep_unique_predictions`` writes."""
-    return spark.read.schema(_PREDICTION_SCHEMA).parquet(path).drop("slot")
+    return spark.read.schema(_PREDICTION_SCHEMA).parquet(path).drop("hour")
 
 
 def track_departure_boards(
-    messages: DataFrame, path: str, run: Run, trains: int = 2
+    messages: DataFrame, path: str, run: Run, trains: int = BOARD_TRAINS
 ) -> StreamingQuery:
     """Keep the next trains of every station and line, by the latest predictions made for it.
 
@@ -231,7 +238,16 @@ def track_departure_boards(
         )
         .dropna()
     )
-    return run.merge_into(offers, path, hash_slot(*STOP), lambda rows: _boards(rows, trains))
+    return run.merge_into(offers, path, _board_rule(trains))
+
+
+def read_departure_boards(spark: SparkSession, path: str, trains: int = BOARD_TRAINS) -> DataFrame:
+    """The boards so far. ``trains`` must be the number that they were tracked with."""
+    return VersionedTable(spark, path, _board_rule(trains)).read()
+
+
+def _board_rule(trains: int) -> MergeRule:
+    return MergeRule(STOP, lambda offers: _boards(offers, trains))
 
 
 def _boards(offers: DataFrame, trains: int) -> DataFrame:
@@ -253,28 +269,44 @@ def _boards(offers: DataFrame, trains: int) -> DataFrame:
 def track_unlisted_stops(messages: DataFrame, star: Star, path: str, run: Run) -> StreamingQuery:
     """Keep the stops that trains announce but that the warehouse does not list as current.
 
-    The running counts have one row per line and station, which grows with the network and not with
-    time, so they stay in Spark's state store. The warehouse is read once, when the stream starts.
+    Each batch is counted per stop before it is looked up. The warehouse is read once, when the
+    stream starts.
     """
     listed = checkpointed(known_links(star).where(CURRENT).select(*STOP).distinct())
     names = checkpointed(star.stations.selectExpr("station_name", "true AS known").distinct())
     announced = (
         decode_and_count(messages)
         .dropna(subset=STOP)
-        .groupBy("line_name", "station_name")
-        .agg(
-            F.count("*").alias("predictions"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
+        .selectExpr(
+            "line_name",
+            "station_name",
+            "1L AS predictions",
+            "received_at AS first_received",
+            "received_at AS last_received",
+            "false AS station_known",
         )
     )
+    table = VersionedTable(messages.sparkSession, path, _UNLISTED_STOPS).create(announced.schema)
+
+    def add_unlisted(rows: DataFrame, batch: BatchId) -> None:
+        unlisted = _add_up_stops(rows).join(listed, STOP, "left_anti")
+        unlisted = unlisted.join(names, "station_name", "left")
+        table.merge(unlisted.withColumn("station_known", F.col("known").isNotNull()), batch)
+
+    return run.for_each_batch(announced, add_unlisted)
+
+
+def read_unlisted_stops(spark: SparkSession, path: str) -> DataFrame:
+    return VersionedTable(spark, path, _UNLISTED_STOPS).read()
+
+
+def _add_up_stops(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("line_name", "station_name").agg(
+        F.sum("predictions").alias("predictions"),
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
+        F.max("station_known").alias("station_known"),
+    )
 
-    def unlisted(rows: DataFrame) -> DataFrame:
-        return (
-            newest_per_key(rows.select(*announced.columns), STOP, ["predictions"])
-            .join(listed, STOP, "left_anti")
-            .join(names, "station_name", "left")
-            .selectExpr(*announced.columns, "known IS NOT NULL AS station_known")
-        )
 
-    return run.merge_into(announced, path, hash_slot(*STOP), unlisted, output_mode="update")
+_UNLISTED_STOPS = MergeRule(STOP, _add_up_stops)

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from railhouse.operators.rows import cached, report_frame
 from railhouse.scratch import scratch_folder
 from railhouse.sources.filesystem import Journal
-from railhouse.sources.versioned import BatchId, VersionedTable
+from railhouse.sources.versioned import BatchId, MergeRule, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +42,7 @@ class Run:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
-        self,
-        stream: DataFrame,
-        handle: Callable[[DataFrame, BatchId], None],
-        output_mode: str = "append",
+        self, stream: DataFrame, handle: Callable[[DataFrame, BatchId], None]
     ) -> StreamingQuery:
         """Hand each micro-batch, cached, to a function. After a stop, the last may come again.
 
@@ -56,23 +54,16 @@ class Run:
 
         def handle_cached(rows: DataFrame, number: int) -> None:
             with cached(rows):
+                # Read in full even if it is a replay, so that the batch reports its counts.
+                rows.count()
                 handle(rows, BatchId(identity.latest["stream"], number))
 
-        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_cached))
+        return self.start(stream.writeStream.foreachBatch(handle_cached))
 
-    def merge_into(
-        self,
-        stream: DataFrame,
-        path: str,
-        slot: Column,
-        combine: Callable[[DataFrame], DataFrame],
-        output_mode: str = "append",
-    ) -> StreamingQuery:
+    def merge_into(self, stream: DataFrame, path: str, rule: MergeRule) -> StreamingQuery:
         """Fold each micro-batch into a stored table exactly once; see ``VersionedTable.merge``."""
-        table = VersionedTable(stream.sparkSession, path).create(combine(stream).schema)
-        return self.for_each_batch(
-            stream, lambda rows, batch: table.merge(rows, slot, combine, batch), output_mode
-        )
+        table = VersionedTable(stream.sparkSession, path, rule).create(rule.combine(stream).schema)
+        return self.for_each_batch(stream, table.merge)
 
 
 def scratch_run(spark: SparkSession) -> Run:
@@ -94,12 +85,15 @@ def counted(stream: DataFrame, unreadable: Column | None = None) -> DataFrame:
     )
 
 
-def follow(*queries: StreamingQuery) -> list[BatchReport]:
+def follow(*queries: StreamingQuery, kept: int = 10_000) -> list[BatchReport]:
     """Wait for streams to end, logging what each micro-batch of a ``counted`` one processed.
 
-    If one fails or the wait is interrupted, all are stopped and the error is raised.
+    Every batch is logged. A stream may run for ever, so only the last ``kept`` reports are
+    returned. If one stream fails or the wait is interrupted, all are stopped and the error is
+    raised.
     """
-    reports: dict[tuple[str, int], BatchReport] = {}
+    reports: deque[BatchReport] = deque(maxlen=kept)
+    last_logged = {query.id: -1 for query in queries}
     running = list(queries)
     try:
         while running:
@@ -107,13 +101,15 @@ def follow(*queries: StreamingQuery) -> list[BatchReport]:
                 if query.awaitTermination(_POLL_SECONDS):
                     running.remove(query)
                 for report in _recent_reports(query):
-                    if reports.setdefault((query.id, report.batch_id), report) is report:
+                    if report.batch_id > last_logged[query.id]:
+                        last_logged[query.id] = report.batch_id
+                        reports.append(report)
                         level = logging.WARNING if report.unreadable else logging.INFO
                         log.log(level, "Batch %d: %d records, %d unreadable", *report)
     finally:
         for query in running:
             query.stop()
-    return list(reports.values())
+    return list(reports)
 
 
 def batch_report(spark: SparkSession, reports: Iterable[BatchReport]) -> DataFrame:

@@ -6,79 +6,103 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railhouse.analytics.facts import ANNUAL_PERIODS
 from railhouse.operators.joins import skew_join
-from railhouse.operators.rows import cached, newest_per_key
+from railhouse.operators.numbering import range_among, split_points
+from railhouse.operators.rows import cached
+from railhouse.scratch import unique_name
+from railhouse.sources.filesystem import Journal
 from railhouse.sources.tables import Star
-from railhouse.sources.versioned import BatchId, VersionedTable, hash_slot, read_versioned, slots_of
+from railhouse.sources.versioned import BatchId, MergeRule, VersionedTable
 from railhouse.streaming.runner import Run, counted
 
-_FACT = ["entry_exit_id", "date_id", "total_entry_exit"]
+_ID = "entry_exit_id"
+_FACT = [_ID, "date_id", "total_entry_exit"]
 _STARTING_FACTS = BatchId("starting facts", 0)
+_CURRENT = MergeRule.newest([_ID], ["updated_at"])
 
 
 def track_yearly_totals(changes: DataFrame, star: Star, path: str, run: Run) -> StreamingQuery:
     """Keep the count and sum of each year's annual facts, starting from the warehouse's.
 
     The change with the latest ``updated_at`` is the current version of a fact, whenever it arrives.
-    A batch withdraws the versions that its ids had and adds those that they have now, so the fact
-    table is aggregated only once; a batch just scans three of its columns for those ids. That table
-    must not change while this checkpoint is in use.
+    A batch withdraws the versions that its ids had and adds those that they have now. The
+    warehouse's facts are read only by the first run; after that a batch reads just the id ranges
+    that it names.
     """
-    spark = changes.sparkSession
-    versions = counted(changes).where("updated_at IS NOT NULL").select(*_FACT, "updated_at")
-    starting = star.ridership.selectExpr(*_FACT, "cast(NULL AS timestamp_ntz) AS updated_at")
     years = star.dates.where(ANNUAL_PERIODS).select("date_id", "year")
-    by_id, only_slot = hash_slot("entry_exit_id"), F.lit(0)
-
-    opening = _add_up(_contributions(starting.distinct(), years, sign=1))
-    totals = VersionedTable(spark, path).create(opening.schema)
-    totals.replace(totals.slots, opening, only_slot, _STARTING_FACTS)
-    corrected = VersionedTable(spark, f"{path}/_corrected").create(versions.schema)
+    facts = FactVersions(star.ridership, f"{path}/_facts")
+    opening = _contributions(facts.starting, years, sign=1)
+    totals = VersionedTable(changes.sparkSession, path, _SUMS).create(opening.schema)
+    totals.merge(opening, _STARTING_FACTS)
 
     def update(rows: DataFrame, batch: BatchId) -> None:
-        touched = slots_of(rows, by_id)
-        earlier = corrected.read(touched)
-        ids = rows.select("entry_exit_id").distinct()
-        # The bounds reach the scan, which skips the files and row groups outside them.
-        bounds = rows.agg(F.min("entry_exit_id"), F.max("entry_exit_id")).first()
-        nearby = starting.where(F.col("entry_exit_id").between(*bounds))
-        history = skew_join(nearby.unionByName(earlier), ids, "entry_exit_id", "left_semi")
-        with cached(_current(history)) as before:
-            after = _current(before.unionByName(rows))
+        with cached(facts.current(rows)) as before:
+            after = _CURRENT.combine(before.unionByName(rows))
             moves = _contributions(after, years, 1).unionByName(_contributions(before, years, -1))
-            updated = _add_up(totals.read().unionByName(moves))
             # The totals go first: a replay could not redo them once the versions had changed.
-            totals.replace(totals.slots, updated, only_slot, batch)
-        corrected.replace(touched, _current(earlier.unionByName(rows)), by_id, batch)
+            totals.merge(moves, batch)
+        facts.correct(rows, batch)
 
+    versions = counted(changes).where("updated_at IS NOT NULL").select(*_FACT, "updated_at")
     return run.for_each_batch(versions, update)
 
 
 def read_yearly_totals(spark: SparkSession, path: str) -> DataFrame:
     """The totals that ``track_yearly_totals`` keeps."""
-    return read_versioned(spark, path).select("year", "fact_count", "total_passengers")
+    sums = VersionedTable(spark, path, _SUMS).read().where("fact_count > 0")
+    total = "if(measured > 0, passengers, NULL) AS total_passengers"
+    return sums.selectExpr("year", "fact_count", total)
+
+
+class FactVersions:
+    """The facts' versions, laid out in ranges of their id so that a few can be looked up cheaply.
+
+    The starting facts are copied once, with a folder per range. Corrections are kept sorted by id.
+    """
 
+    def __init__(self, facts: DataFrame, path: str):
+        spark, journal = facts.sparkSession, Journal(facts.sparkSession, f"{path}/_journal")
+        layout = journal.latest or {"copy": unique_name("copy"), "points": split_points(facts, _ID)}
+        self._range = range_among(layout["points"], _ID).alias("id_range")
+
+        never = F.lit(None).cast("timestamp_ntz").alias("updated_at")
+        ranged = facts.select(*_FACT, never, self._range).distinct()
+        copy = f"{path}/{layout['copy']}"
+        if not journal.latest:
+            in_order = ranged.hint("rebalance", "id_range").sortWithinPartitions("id_range", _ID)
+            in_order.write.parquet(copy, partitionBy="id_range")
+            journal.add(layout)
+        self.starting = spark.read.schema(ranged.schema).parquet(copy)
+        self._corrected = VersionedTable(spark, f"{path}/corrected", _CURRENT, sorted_by=[_ID])
+        self._corrected.create(ranged.schema)
+
+    def current(self, changes: DataFrame) -> DataFrame:
+        """The versions that the changed facts have so far."""
+        ranges = [row.id_range for row in changes.select(self._range).distinct().collect()]
+        # New facts all fall in the last range, where the bounds of their ids skip the older files.
+        bounds = changes.agg(F.min(_ID), F.max(_ID)).first()
+        nearby = self.starting.unionByName(self._corrected.read_uncombined()).where(
+            F.col("id_range").isin(ranges) & F.col(_ID).between(*bounds)
+        )
+        history = skew_join(nearby, changes.select(_ID).distinct(), _ID, "left_semi")
+        return _CURRENT.combine(history.drop("id_range"))
 
-def _current(versions: DataFrame) -> DataFrame:
-    return newest_per_key(versions, ["entry_exit_id"], ["updated_at"])
+    def correct(self, changes: DataFrame, batch: BatchId) -> None:
+        self._corrected.merge(changes.select("*", self._range), batch)
 
 
 def _contributions(facts: DataFrame, years: DataFrame, sign: int) -> DataFrame:
+    """``measured`` counts the non-null totals, so that a sum whose last term left is null again."""
     return facts.join(years, "date_id").selectExpr(
         "year",
         f"{sign}L AS fact_count",
         f"if(total_entry_exit IS NULL, 0L, {sign}L) AS measured",
-        f"{sign} * total_entry_exit AS total_passengers",
+        f"{sign}L * total_entry_exit AS passengers",
     )
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
-    """``measured`` counts the non-null totals, so that a sum whose last term left is null again."""
-    return (
-        contributions.groupBy("year")
-        .agg(
-            F.expr("sum(fact_count) AS fact_count"),
-            F.expr("sum(measured) AS measured"),
-            F.expr("if(sum(measured) > 0, sum(total_passengers), NULL) AS total_passengers"),
-        )
-        .where("fact_count > 0")
-    )
+    sums = (F.sum(name).alias(name) for name in ("fact_count", "measured", "passengers"))
+    return contributions.groupBy("year").agg(*sums)
+
+
+_SUMS = MergeRule(["year"], _add_up)

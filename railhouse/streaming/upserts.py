@@ -2,18 +2,19 @@
 
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from railhouse.functions.times import parse_instant, seconds_of
-from railhouse.operators.rows import newest_per_key
-from railhouse.sources.versioned import hour_slot, read_versioned
+from railhouse.functions.times import seconds_of
+from railhouse.sources.versioned import MergeRule, VersionedTable
 from railhouse.streaming.consumers import decode_and_count
 from railhouse.streaming.producers import forward_raw_arrivals
 from railhouse.streaming.runner import Run, follow
 from railhouse.streaming.topics import MESSAGE_ORDER, Topic
 
+LATEST_MESSAGE = MergeRule.newest(["rowkey"], MESSAGE_ORDER)
+
 # The columns of the table keyed by vehicle, and the arrival columns that fill them.
 VEHICLE_CELLS = {
     "station": "station_name",
@@ -65,29 +66,17 @@ def key_by_direction(decoded: DataFrame) -> DataFrame:
 
 def upsert_by_vehicle(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Keep a table of the latest prediction per station, vehicle and time."""
-    slot = hour_slot(parse_instant(_last_key_part()))
-    return run.merge_into(key_by_vehicle(decode_and_count(messages)), path, slot, _latest)
+    return run.merge_into(key_by_vehicle(decode_and_count(messages)), path, LATEST_MESSAGE)
 
 
 def upsert_by_direction(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Keep a table of the latest prediction per station, line, direction and time."""
-    time = _last_key_part()
-    slot = hour_slot(F.coalesce(parse_instant(time), time.try_cast("bigint")))
-    return run.merge_into(key_by_direction(decode_and_count(messages)), path, slot, _latest)
-
-
-def _last_key_part() -> Column:
-    """The time is read from the key itself, since different fields can join to the same key."""
-    return F.substring_index("rowkey", "_", -1)
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    return newest_per_key(rows, ["rowkey"], MESSAGE_ORDER)
+    return run.merge_into(key_by_direction(decode_and_count(messages)), path, LATEST_MESSAGE)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows of either keyed table."""
-    return read_versioned(spark, path).drop(*MESSAGE_ORDER)
+    return VersionedTable(spark, path, LATEST_MESSAGE).read().drop(*MESSAGE_ORDER)
 
 
 def scan_keyed_table(spark: SparkSession, path: str, limit: int = 5) -> DataFrame:

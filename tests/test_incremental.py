@@ -5,10 +5,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from railhouse.jobs.incremental import append_new_rows, create_merge_target, merge_changed_rows
+from railhouse.jobs.incremental import (
+    append_new_rows,
+    create_merge_target,
+    merge_changed_rows,
+    read_merged,
+)
 from railhouse.operators.rows import report_frame
 from railhouse.sources.filesystem import Journal
-from railhouse.sources.versioned import BatchId, VersionedTable, read_versioned
+from railhouse.sources.versioned import BatchId, MergeRule, VersionedTable
 from tests.support import assert_same_rows
 
 FACTS = "entry_exit_id bigint, total bigint"
@@ -49,7 +54,7 @@ def test_merge_replaces_whole_rows_and_a_second_run_changes_nothing(spark, tmp_p
 
     for mark in (MARK, MARK, str(AFTER)):
         assert merge_changed_rows(changes, target, mark) == str(AFTER)
-        assert_same_rows(read_versioned(spark, target), [(1, 10, None), *taken])
+        assert_same_rows(read_merged(spark, target), [(1, 10, None), *taken])
 
 
 def test_a_merge_stopped_before_its_commit_leaves_the_old_table(spark, tmp_path, monkeypatch):
@@ -62,56 +67,87 @@ def test_a_merge_stopped_before_its_commit_leaves_the_old_table(spark, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Journal, "add", stop)
         merge_changed_rows(changes, target, MARK)
-    assert read_versioned(spark, target).collect() == [(1, 10, None)]
+    assert read_merged(spark, target).collect() == [(1, 10, None)]
 
     merge_changed_rows(changes, target, MARK)
-    assert read_versioned(spark, target).collect() == [(1, 11, AFTER)]
+    assert read_merged(spark, target).collect() == [(1, 11, AFTER)]
+
+
+def test_an_older_extract_never_replaces_a_newer_row_but_an_equally_old_one_does(spark, tmp_path):
+    for total, time, expected in [(5, AFTER, 5), (4, MARK, 5), (3, BEFORE, 5), (2, AFTER, 2)]:
+        merge_changed_rows(report_frame(spark, [(1, total, time)], CHANGES), str(tmp_path), BEFORE)
+        assert read_merged(spark, str(tmp_path)).collect() == [(1, expected, AFTER)]
+    with pytest.raises(ValueError, match="merged by"):
+        merge_changed_rows(report_frame(spark, [], CHANGES), str(tmp_path), MARK, merge_key="total")
+
+
+def test_a_change_writes_as_much_into_a_large_table_as_into_a_small_one(spark, tmp_path):
+    def stored_bytes(folder):
+        return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+    changes, growth = report_frame(spark, [(n * 30, 0, AFTER) for n in range(60)], CHANGES), []
+    for size in (2_000, 200_000):
+        target = tmp_path / str(size)
+        facts = spark.range(size).selectExpr("id AS entry_exit_id", "xxhash64(id) AS total")
+        create_merge_target(facts, str(target))
+        before = stored_bytes(target)
+        merge_changed_rows(changes, str(target), MARK)
+        growth.append(stored_bytes(target) - before)
+    assert growth[0] == growth[1]
+
+    for _ in range(9):
+        merge_changed_rows(changes, str(target), MARK)
+    assert stored_bytes(target) < 1.02 * before
+    merged = read_merged(spark, str(target)).selectExpr("count(*)", "count_if(total = 0)")
+    assert merged.first() == (200_000, 60)
 
 
 class Tally:
-    """A versioned table of sums, with one slot per key."""
+    """A versioned table of sums."""
+
+    RULE = MergeRule(["key"], lambda rows: rows.groupBy("key").agg(F.sum("amount").alias("amount")))
 
     def __init__(self, spark, folder):
         self.spark = spark
-        self.table = VersionedTable(spark, str(folder)).create(self.frame([]).schema)
+        self.table = VersionedTable(spark, str(folder), self.RULE).create(self.frame([]).schema)
 
     def frame(self, rows):
         return report_frame(self.spark, rows, "key int, amount bigint")
 
     def add(self, *rows, batch=None):
-        def summed(stacked):
-            return stacked.groupBy("key").agg(F.sum("amount").alias("amount"))
+        self.table.merge(self.frame(rows), batch)
 
-        return self.table.merge(self.frame(rows), F.col("key"), summed, batch)
 
-
-def test_a_merge_rewrites_only_the_slots_that_it_touches(spark, tmp_path):
+def test_a_merge_rewrites_no_stored_file_and_null_keys_combine(spark, tmp_path):
     tally = Tally(spark, tmp_path)
-    tally.add((1, 10), (2, 20))
-    untouched = tally.table.read([1]).inputFiles()
+    tally.add((1, 10), (2, 20), (None, 30))
+    untouched = set(tally.table.read().inputFiles())
 
-    assert tally.add((2, 1)) == [2]
-    assert tally.table.read([1]).inputFiles() == untouched
-    assert_same_rows(read_versioned(spark, str(tmp_path)), [(1, 10), (2, 21)])
+    tally.add((2, 1), (None, 1))
+    assert untouched < set(tally.table.read().inputFiles())
+    assert_same_rows(Tally(spark, tmp_path).table.read(), [(1, 10), (2, 21), (None, 31)])
 
 
 def test_a_replayed_batch_is_skipped_but_one_of_a_new_stream_is_not(spark, tmp_path):
     for batch in (BatchId("first", 0), BatchId("first", 0), BatchId("second", 0)):
         Tally(spark, tmp_path).add((1, 10), batch=batch)
-    assert read_versioned(spark, str(tmp_path)).collect() == [(1, 20)]
+    assert Tally(spark, tmp_path).table.read().collect() == [(1, 20)]
 
 
-def test_a_writer_clears_away_only_its_own_superseded_slots(spark, tmp_path):
+def test_a_writer_compacts_and_clears_away_only_its_own_superseded_layers(spark, tmp_path):
     Tally(spark, tmp_path).add((1, 1))
-    inherited = set(tmp_path.glob("*/slot=1"))
+    (inherited,) = tmp_path.glob("layer_*")
     tally = Tally(spark, tmp_path)
-    for _ in range(4):
-        reader = VersionedTable(spark, str(tmp_path))
+    for _ in range(7):
+        reader = Tally(spark, tmp_path).table
         tally.add((1, 1))
+    assert len(tally.table.read().inputFiles()) == 1
+    assert reader.read().collect() == [(1, 7)]
 
-    assert inherited < set(tmp_path.glob("*/slot=1"))
-    assert len(set(tmp_path.glob("version_*"))) == 3
-    assert reader.read().collect() == [(1, 4)]
+    tally.add((1, 1))
+    assert len(list(tmp_path.glob("layer_*"))) == 3
+    assert tally.table.unreferenced() == [str(inherited)]
+    assert tally.table.read().collect() == [(1, 9)]
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
@@ -133,10 +169,3 @@ def test_a_long_journal_stays_short_and_still_refuses_stale_writers(spark, tmp_p
     for stale in (opened_together, opened_later):
         with pytest.raises(FileExistsError):
             stale.add({})
-
-
-def test_rows_may_not_displace_a_slot_that_is_kept(spark, tmp_path):
-    tally = Tally(spark, tmp_path)
-    tally.add((1, 1))
-    with pytest.raises(ValueError, match="not being replaced"):
-        tally.table.replace([2], tally.frame([(1, 5)]), F.col("key"))

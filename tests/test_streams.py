@@ -16,7 +16,7 @@ from railhouse.plans import feed as feed_plans
 from railhouse.plans import monitors as monitor_plans
 from railhouse.sources.filesystem import Journal
 from railhouse.sources.tables import read_star
-from railhouse.sources.versioned import VersionedTable, read_versioned
+from railhouse.sources.versioned import VersionedTable
 from railhouse.streaming import consumers, monitors, totals, upserts
 from railhouse.streaming.inputs import (
     CHANGE_SCHEMA,
@@ -59,16 +59,24 @@ CONSUMERS = {
         feed_plans.UPSERT_ARRIVALS_BY_DIRECTION_SQL,
     ),
     "health": Consumer(
-        monitors.track_feed_health, read_versioned, monitor_plans.STREAM_FEED_HEALTH_SQL
+        monitors.track_feed_health,
+        monitors.read_feed_health,
+        monitor_plans.STREAM_FEED_HEALTH_SQL,
     ),
     "activity": Consumer(
-        monitors.track_line_activity, read_versioned, monitor_plans.STREAM_LINE_ACTIVITY_SQL
+        monitors.track_line_activity,
+        monitors.read_line_activity,
+        monitor_plans.STREAM_LINE_ACTIVITY_SQL,
     ),
     "runs": Consumer(
-        monitors.track_train_runs, read_versioned, monitor_plans.STREAM_TRAIN_RUNS_SQL
+        monitors.track_train_runs,
+        monitors.read_train_runs,
+        monitor_plans.STREAM_TRAIN_RUNS_SQL,
     ),
     "boards": Consumer(
-        monitors.track_departure_boards, read_versioned, monitor_plans.STREAM_DEPARTURE_BOARD_SQL
+        monitors.track_departure_boards,
+        monitors.read_departure_boards,
+        monitor_plans.STREAM_DEPARTURE_BOARD_SQL,
     ),
     "unique": Consumer(
         monitors.keep_unique_predictions,
@@ -77,7 +85,7 @@ CONSUMERS = {
     ),
     "unlisted": Consumer(
         monitors.track_unlisted_stops,
-        read_versioned,
+        monitors.read_unlisted_stops,
         monitor_plans.STREAM_UNLISTED_STOPS_SQL,
         needs_star=True,
     ),
@@ -146,24 +154,26 @@ def test_shuffled_batches_a_restart_and_a_replay_change_nothing(spark, awkward_d
     assert_matches_sql(job.result(), job.consumer.sql, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["activity", "runs", "totals"])
-def test_a_stop_between_two_tables_is_repaired(spark, awkward_dir, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize(("name", "commits"), [("activity", 1), ("runs", 1), ("totals", 2)])
+def test_a_stop_before_the_last_commit_of_a_batch_is_repaired(
+    spark, awkward_dir, tmp_path, monkeypatch, name, commits
+):
     job = Deployment(spark, tmp_path, name, read_star(spark, awkward_dir))
     for file in job.input_files(awkward_dir):
         shutil.copy(file, job.landing)
     add, commits_of_batch = Journal.add, []
 
-    def stop_at_second_commit(journal, entry):
+    def stop_at_last_commit(journal, entry):
         if 1 in entry.get("batches", {}).values():
             commits_of_batch.append(entry)
-            if len(commits_of_batch) == 2:
+            if len(commits_of_batch) == commits:
                 raise InterruptedError
         add(journal, entry)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Journal, "add", stop_at_second_commit)
+        patch.setattr(Journal, "add", stop_at_last_commit)
         job.run()
-    assert len(commits_of_batch) == 2
+    assert len(commits_of_batch) == commits
 
     job.run()
     assert_matches_sql(job.result(), job.consumer.sql, awkward_dir)
@@ -186,7 +196,7 @@ def test_a_later_message_joins_two_runs_across_hours(spark, tmp_path):
     job.land([message(1, 0), message(2, 6900), message(3, 8100, stationName="Elm")])
     job.run()
     assert job.result().count() == 3
-    first_run = VersionedTable(spark, job.output).read([0]).inputFiles()
+    first_files = set(job.result().inputFiles())
 
     job.land([message(4, 7500, received=11_100), message(5, 300, received=3901)])
     job.run()
@@ -194,7 +204,7 @@ def test_a_later_message_joins_two_runs_across_hours(spark, tmp_path):
         job.result().drop("line_name", "vehicle_id"),
         [(moment(0), moment(0), 1, 1), (moment(6900), moment(8100), 3, 2)],
     )
-    assert VersionedTable(spark, job.output).read([0]).inputFiles() == first_run
+    assert first_files < set(job.result().inputFiles())
 
 
 def test_a_prediction_from_the_far_future_drops_no_others(spark, tmp_path):
@@ -224,6 +234,88 @@ def test_a_correction_can_empty_a_year_or_its_sum(spark, tmp_path):
         assert_same_rows(job.result(), [(2019, 1, None), (2020, 1, 11)])
 
 
+def test_a_lookup_of_the_lowest_and_highest_fact_reads_only_their_ranges(spark, tmp_path):
+    columns = ("id AS entry_exit_id", "1L AS date_id", "id AS total_entry_exit")
+    facts = spark.range(5_000).selectExpr(*columns)
+    versions = totals.FactVersions(facts, str(tmp_path))
+    ranges = sorted(tmp_path.glob("*/id_range=*"), key=lambda path: int(path.name.split("=")[1]))
+    assert len(ranges) > 8
+    # Deliberately corrupted for the test, so that reading one of them would fail.
+    for file in (file for folder in ranges[1:-1] for file in folder.glob("*.parquet")):
+        file.write_bytes(b"damaged")
+
+    found = versions.current(facts.where("entry_exit_id IN (0, 4999)"))
+    assert_same_rows(found, [(0, 1, 0, None), (4999, 1, 4999, None)])
+
+
+def _worked_by_hand(spark, tmp_path, name, *batches, star=None):
+    job = Deployment(spark, tmp_path, name, star)
+    for batch in batches:
+        job.land(batch)
+    job.run()
+    return job.result()
+
+
+def test_keys_by_direction_take_defaults_and_the_later_message(spark, tmp_path):
+    first = [message(5, 0, direction="in", towards="North"), message(6, 0, 77, timestamp=None)]
+    second = [message(4, 0, direction="in", towards="older")]
+    table = _worked_by_hand(spark, tmp_path, "by direction", first, second)
+    assert_same_rows(
+        table.select("rowkey", "towards", "direction"),
+        [("Ash_Red_in_1970-01-01T00:00:00Z", "North", "in"), ("Ash_Red_unknown_77", "", "")],
+    )
+
+
+def test_a_board_shows_the_first_two_trains_of_the_latest_poll(spark, tmp_path):
+    def offer(made, vehicle, expected):
+        arrival = f"{moment(expected).isoformat()}Z"
+        return message(0, made, vehicleId=vehicle, expectedArrival=arrival)
+
+    first = [offer(60, "b", 300), offer(60, "c", 200), offer(60, "c", 500)]
+    second = [offer(60, "a", 300), offer(30, "stale", 40)]
+    boards = _worked_by_hand(spark, tmp_path, "boards", first, second)
+    assert_same_rows(
+        boards.drop("station_name", "line_name"),
+        [(1, "c", moment(200), moment(60)), (2, "a", moment(300), moment(60))],
+    )
+
+
+def test_closed_and_unknown_stops_are_unlisted(spark, tmp_path):
+    closed = moment(0).date()
+    star = make_star(
+        spark,
+        lines=[(1, "Red")],
+        stations=[(1, None, "Ash"), (2, None, "Elm")],
+        station_lines=[(1, 1, 1), (2, 2, 1, None, closed, closed)],
+    )
+    first = [message(1, 5), message(2, 9, stationName="Elm"), message(3, 7, stationName="ash")]
+    second = [message(4, 2, stationName="Elm")]
+    assert_same_rows(
+        _worked_by_hand(spark, tmp_path, "unlisted", first, second, star=star),
+        [
+            ("Red", "Elm", 2, moment(2), moment(9), True),
+            ("Red", "ash", 1, moment(7), moment(7), False),
+        ],
+    )
+
+
+def test_feed_health_counts_what_the_other_monitors_leave_out(spark, tmp_path):
+    # Made up for the test: the last message is cut off.
+    first = [message(1, 0, 3600), message(2, 0, 3601), (3, None, moment(3700), None, "{")]
+    second = [message(4, 0, 3650, timestamp="soon")]
+    assert_same_rows(
+        _worked_by_hand(spark, tmp_path, "health", first, second),
+        [("Red", moment(3600), 3, 0, 1, 1, 3601.0), (None, moment(3600), 1, 1, 0, 0, None)],
+    )
+
+
+def test_following_a_stream_keeps_only_its_last_reports(spark, tmp_path):
+    job = Deployment(spark, tmp_path, "archive")
+    for seq in range(3):
+        job.land([message(seq, 0)])
+    assert follow(job.start(), kept=2) == [(1, 1, 0), (2, 1, 0)]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     job = Deployment(spark, tmp_path, "by vehicle")
     query = job.start(interval="100 milliseconds")
@@ -274,8 +366,8 @@ def test_with_an_interval_both_ends_run_until_they_are_stopped(spark, awkward_di
     run = Run(str(tmp_path / "checkpoint"), interval="200 milliseconds")
 
     def is_filled():
-        stored = VersionedTable(spark, table)
-        return stored.exists and stored.slots
+        stored = VersionedTable(spark, table, upserts.LATEST_MESSAGE)
+        return stored.exists and stored.merges
 
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(upserts.run_live_arrivals, session, responses, topic, table, run)
