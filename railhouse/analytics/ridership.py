@@ -35,9 +35,15 @@ def top_stations_all_time(star: Star, n: int = 5) -> DataFrame:
 
 
 def _busiest_names(star: Star, facts: DataFrame, n: int) -> DataFrame:
+    stations = per_station(star, facts).withColumnRenamed("passengers", "total_entry_exit")
+    return top_station_names(stations, n)
+
+
+def top_station_names(named_facts: DataFrame, n: int = 10) -> DataFrame:
+    """The names with the most passengers in rows of ``station_name`` and ``total_entry_exit``."""
     return (
-        per_station_name(star, facts)
-        .selectExpr("station_name", "passengers AS total_passengers")
+        named_facts.groupBy("station_name")
+        .agg(F.sum("total_entry_exit").alias("total_passengers"))
         .orderBy(F.desc("total_passengers"), F.asc_nulls_last("station_name"))
         .limit(n)
     )

@@ -1,7 +1,8 @@
 """Exports of tables and results to files."""
 
+import csv
+import io
 import logging
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,14 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from railhouse.jobs.imports import ALL_TABLES
 from railhouse.operators.rows import report_frame
-from railhouse.sources.delimited import WITH_HEADER, write_delimited
-from railhouse.sources.filesystem import replacing
+from railhouse.sources.delimited import WITHOUT_HEADER, write_delimited
+from railhouse.sources.filesystem import Folder, replacing
 from railhouse.sources.tables import TableSource
 
 log = logging.getLogger(__name__)
 
-# One task sorts and writes each report file, so this bounds the work of a task.
-REPORT_FILE_ROWS = 50_000_000
+REPORT_FILE = "report.csv"
 
 
 class CountMismatch(RuntimeError):
@@ -34,10 +34,15 @@ class Reconciliation(NamedTuple):
 
 
 def reconcile(name: str, source: DataFrame, copy: DataFrame) -> Reconciliation:
-    """Count both sides separately, as records and not text lines, and fail unless they agree."""
+    """Count both sides separately, as records and not text lines, and fail unless they agree.
+
+    Every column of the copy is read, so a value that does not parse is an error too.
+    """
     lengths = [f"coalesce(sum(length(`{c}`)), 0)" for c, kind in copy.dtypes if kind == "string"]
+    every_column = (f"count(`{column}`)" for column in copy.columns)
     source_rows = source.count()
-    target_rows, text_chars = copy.selectExpr("count(*)", " + ".join(["0L", *lengths])).first()
+    figures = copy.selectExpr("count(*)", " + ".join(["0L", *lengths]), *every_column).first()
+    target_rows, text_chars = figures[:2]
     if source_rows != target_rows:
         raise CountMismatch(f"{name} has {source_rows} records, but its copy has {target_rows}")
     log.info("%s: all %d records arrived", name, source_rows)
@@ -72,15 +77,22 @@ def save_result(rows: DataFrame, path: str, file_format: str = "parquet") -> Dat
     return rows.sparkSession.read.load(path, file_format, rows.schema)
 
 
-def export_report_csv(
-    rows: DataFrame, order: Sequence[Column], path: str, file_rows: int = REPORT_FILE_ROWS
-) -> None:
+def export_report_csv(rows: DataFrame, order: Sequence[Column], path: str) -> None:
     """Write a sorted report as one CSV file with a header, replacing the folder's content.
 
-    A report of more than ``file_rows`` rows continues in further files, in the order of their
-    names. ``rows`` is read twice, so it should be stored already.
+    Tasks sort and write ranges of the order in parallel, and the bytes of their files are then
+    joined. ``rows`` is read twice, so it should be stored already.
     """
-    files = max(1, math.ceil(rows.count() / file_rows))
-    in_order = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
-    options = WITH_HEADER.write_options() | {"maxRecordsPerFile": "0"}
+    spark = rows.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    in_order = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    options = WITHOUT_HEADER.write_options() | {"maxRecordsPerFile": "0"}
     replacing(in_order, path).options(**options).csv(path)
+
+    folder, header = Folder(spark, path), io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    parts = [name for name in folder.names() if name.startswith("part-")]
+    parts.sort(key=lambda name: int(name.split("-")[1]))
+    folder.join_files(REPORT_FILE, header.getvalue().encode(), parts)
+    for part in parts:
+        folder.remove(part)

@@ -17,7 +17,7 @@ from railhouse.modelling.calendar import CALENDAR_YEARS, build_dates
 from railhouse.operators.numbering import RowOrder
 from railhouse.operators.rows import with_columns_once
 from railhouse.schema import DATES, LINES, NETWORKS, RIDERSHIP, STATION_LINES, STATIONS
-from railhouse.scratch import checkpointed, stored
+from railhouse.scratch import stored
 from railhouse.sources.delimited import read_inferred
 
 # Map colours. A line takes that of the first text that its name contains.
@@ -51,20 +51,22 @@ SERVICE_COLUMNS = {
 # The sheet has no history, so every line is taken to have served its stations since this day.
 SERVICE_START = "2017-01-01"
 
+_FILE_ROW = "_file_row"
+
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read the sheet from CSV, inferring types. A heading ``En/Ex 2019`` becomes ``en_ex_2019``.
 
     A sheet without a ``source_row`` column must be one file, and takes that file's order.
     """
-    raw = read_inferred(spark, path)
-    names = [re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_") for name in raw.columns]
-    sheet = raw.toDF(*names).withColumnRenamed("lines", "line_list")
+    raw = read_inferred(spark, path, _FILE_ROW)
+    names = [re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_") for name in raw.columns[:-1]]
+    sheet = raw.toDF(*names, _FILE_ROW).withColumnRenamed("lines", "line_list")
     if "source_row" in names:
-        return sheet
-    if len(sheet.inputFiles()) > 1:
+        return sheet.drop(_FILE_ROW)
+    if len(spark.read.text(path).inputFiles()) > 1:
         raise ValueError("A sheet in several files needs a source_row column to give its order")
-    return checkpointed(sheet.withColumn("source_row", F.monotonically_increasing_id()))
+    return sheet.withColumnRenamed(_FILE_ROW, "source_row")
 
 
 def year_columns(sheet: DataFrame, years: range = CALENDAR_YEARS) -> dict[str, int]:
@@ -173,9 +175,8 @@ class SheetModel:
     @cached_property
     def ridership(self) -> DataFrame:
         """One fact per finite cell above 0. Entries and exits are each half, rounded down."""
-        cells = [f"try_cast(`{name}` AS double)" for name in self._year_columns]
-        # NaN sorts above infinity, so this condition leaves it out too.
-        indexes = [f"if({c} > 0 AND {c} < double('inf'), {i}, -1)" for i, c in enumerate(cells)]
+        cells = list(map(_count, self._year_columns))
+        indexes = [f"if({_is_fact(cell)}, {index}, -1)" for index, cell in enumerate(cells)]
         usable = F.expr(f"array_remove(array({', '.join(indexes)}), -1)")
         facts = (
             self._order.with_ids("station_id", first_fact_id=F.size(usable))
@@ -193,6 +194,19 @@ class SheetModel:
             "'Annual' AS record_type",
         ).withColumn("data_source", F.lit(self._data_source))
 
+    def named_facts(self, year: int) -> DataFrame:
+        """A year's ``station_name`` and ``total_entry_exit``, for a report that needs no ids.
+
+        This is one scan of two columns, with no numbering and no join.
+        """
+        cells = [_count(name) for name, own_year in self._year_columns.items() if own_year == year]
+        counts = F.expr(f"explode(cast(array({', '.join(cells)}) AS array<double>)) AS cell")
+        return (
+            self._sheet.select(_text("station").alias("station_name"), counts)
+            .where(_is_fact("cell"))
+            .selectExpr("station_name", "floor(cell) AS total_entry_exit")
+        )
+
     @cached_property
     def _order(self) -> RowOrder:
         return RowOrder(self._sheet, "source_row")
@@ -203,6 +217,15 @@ def _text(cell: str) -> Column:
     return F.expr(f"nullif(cast({cell} AS string), '')")
 
 
+def _count(cell: str) -> str:
+    return f"try_cast(`{cell}` AS double)"
+
+
+def _is_fact(count: str) -> str:
+    """NaN sorts above infinity, so this condition leaves it out too."""
+    return f"{count} > 0 AND {count} < double('inf')"
+
+
 def _list_items() -> Column:
     """The items of a row's line list, still unstripped. Empty and repeated items stay."""
     return F.split(_text("line_list"), ",")

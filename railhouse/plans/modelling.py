@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railhouse.analytics.ridership import top_stations_in_year
+from railhouse.analytics.ridership import top_station_names
 from railhouse.jobs import star_build
 from railhouse.modelling import calendar
 from railhouse.modelling.sheet import LINE_COLORS, SERVICE_COLUMNS, SheetModel
 from railhouse.plans.defaults import FIRST_NEW_MONTH, LAST_NEW_MONTH, REPORT_YEAR
 from railhouse.scratch import scratch_folder
-from railhouse.sources.tables import Star, read_table
+from railhouse.sources.tables import read_table
 
 _SHEET = "(SELECT *, row_number() OVER (ORDER BY source_row) AS station_id FROM station_sheet)"
 _WHITE_SPACE = r"[\t-\r\x{85}\p{Z}]+"
@@ -108,9 +108,11 @@ BUILD_STAR_SCHEMA_SQL = " UNION ALL ".join(
 )
 
 
-def sheet_to_busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten busiest station names of the report year, straight from the raw sheet."""
-    return top_stations_in_year(Star(_model(spark, data_dir)), REPORT_YEAR)
+def sheet_to_busiest_stations(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
+    """The ten busiest station names of a year, straight from the raw sheet."""
+    return top_station_names(_model(spark, data_dir).named_facts(year))
 
 
 SHEET_TO_BUSIEST_STATIONS_SQL = f"""

@@ -6,16 +6,19 @@ value survive, as do microseconds. Null is an empty field, so empty text reads b
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from railhouse.functions.text import parse_as
+from railhouse.scratch import stored
 from railhouse.sources.filesystem import Folder, replacing
 
 # A file with quoted line breaks can only be read by one task, so files are kept short.
 ROWS_PER_FILE = 500_000
 
+_NUMERIC = ("bigint", "double")
+
 
 @dataclass(frozen=True)
 class TextFormat:
@@ -43,6 +46,10 @@ class TextFormat:
             **({"lineSep": self.line_end} if self.line_end else {}),
         }
 
+    def strict_options(self) -> dict[str, str]:
+        """Options under which a record that does not fit the schema is an error, not nulls."""
+        return {**self.options(), "mode": "FAILFAST"}
+
     def write_options(self) -> dict[str, str]:
         return {
             **self.options(),
@@ -68,22 +75,52 @@ def write_delimited(rows: DataFrame, path: str, layout: TextFormat = WITH_HEADER
 def read_delimited(
     spark: SparkSession, path: str, schema: StructType, layout: TextFormat = WITH_HEADER
 ) -> DataFrame:
-    """Read files against a declared schema; a header that names other columns is an error.
+    """Read files against a declared schema; a wrong header or a damaged record is an error.
 
     Flags may be written ``true``/``false`` or ``t``/``f``. Spark's reader would turn the short
     forms into nulls, so flags are read as text and converted afterwards.
     """
     flags = [field.name for field in schema if field.dataType == BooleanType()]
-    stored = StructType(
+    as_read = StructType(
         [StructField(f.name, StringType() if f.name in flags else f.dataType) for f in schema]
     )
-    rows = spark.read.schema(stored).options(**layout.options(), enforceSchema="false").csv(path)
-    return rows.withColumns({name: parse_as(F.col(name), "boolean") for name in flags})
 
+    def flag(name: str) -> Column:
+        problem = F.raise_error(F.concat(F.col(name), F.lit(f" in {name} is not a flag")))
+        parsed = parse_as(F.col(name), "boolean")
+        return F.when(F.col(name).isNotNull(), F.coalesce(parsed, problem))
+
+    reader = spark.read.schema(as_read).options(**layout.strict_options(), enforceSchema="false")
+    return reader.csv(path).withColumns({name: flag(name) for name in flags})
+
+
+def record_width(spark: SparkSession, path: str, layout: TextFormat) -> int:
+    """How many fields the first record in a folder has; 0 if there is none."""
+    has_files = any(not name.startswith(("_", ".")) for name in Folder(spark, path).names())
+    return len(spark.read.options(**layout.options()).csv(path).columns) if has_files else 0
+
+
+def read_inferred(spark: SparkSession, path: str, row_column: str = "file_row") -> DataFrame:
+    """Parse files with a header once, into a stored table, and infer its numeric columns there.
+
+    ``row_column`` is added; it ascends in the order of a file's records. A file is split among
+    tasks unless some line has an open quote, since a split could then begin inside a value.
+    """
+    open_quote = (F.length("value") - F.length(F.replace("value", F.lit('"')))) % 2 == 1
+    has_line_breaks = not spark.read.text(path).where(open_quote).isEmpty()
+    options = ANY_LINE_END.options() | {"multiLine": str(has_line_breaks).lower()}
+    parsed = spark.read.options(**options, enforceSchema="false").csv(path)
+
+    cells = [f"cell_{number}" for number in range(len(parsed.columns))]
+    texts = stored(parsed.toDF(*cells).withColumn(row_column, F.monotonically_increasing_id()))
+
+    def narrowest_type(cell: str) -> Column:
+        fits = {kind: F.count(F.col(cell).try_cast(kind)) == F.count(cell) for kind in _NUMERIC}
+        return F.coalesce(*(F.when(fits[kind], kind) for kind in _NUMERIC), F.lit("string"))
 
-def read_inferred(spark: SparkSession, path: str, layout: TextFormat = ANY_LINE_END) -> DataFrame:
-    """Read files with a header, inferring each column's type from all of its values."""
-    return spark.read.options(**layout.options(), inferSchema="true").csv(path)
+    kinds = texts.select(*map(narrowest_type, cells)).first()
+    typed = (F.col(cell).cast(kind) for cell, kind in zip(cells, kinds))
+    return texts.select(*typed, row_column).toDF(*parsed.columns, row_column)
 
 
 @dataclass(frozen=True)

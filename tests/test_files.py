@@ -13,6 +13,7 @@ from railhouse.jobs import exports, imports, reporting
 from railhouse.operators.rows import report_frame
 from railhouse.plans import coverage, growth, quality, ridership
 from railhouse.sources.delimited import TextFormat, read_delimited, write_delimited
+from railhouse.sources.filesystem import Folder
 from railhouse.sources.tables import ParquetFolder, read_star, write_parquet
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -65,6 +66,15 @@ def test_a_header_in_another_order_is_an_error(spark, tmp_path):
         rows.collect()
 
 
+@pytest.mark.parametrize("record", ["x7,t", "7,maybe", "7", "7,t,more"])
+def test_a_damaged_record_fails_the_reconciliation(spark, tmp_path, record):
+    # Deliberately corrupted for the test.
+    (tmp_path / "copy.csv").write_text(f"id,flag\n{record}\n")
+    copy = read_delimited(spark, str(tmp_path), StructType.fromDDL("id int, flag boolean"))
+    with pytest.raises(Exception, match="FAILED_READ_FILE|is not a flag"):
+        exports.reconcile("copy", spark.range(1), copy)
+
+
 def test_tables_are_chosen_by_name_and_pattern():
     assert imports.choose_tables(exclude=["dim_*", "*_exit"]) == ["fact_station_lines"]
     assert imports.choose_tables(["dim_date"]) == ["dim_date"]
@@ -116,13 +126,20 @@ def test_the_word_report_is_one_sorted_file(spark, tmp_path, caplog):
     assert "'total_words': 6" in caplog.text
 
 
-def test_an_oversized_report_continues_in_order_in_further_files(spark, tmp_path):
+def test_a_report_is_sorted_by_several_tasks_and_joined_into_one_file(spark, tmp_path, monkeypatch):
+    join_files, joined = Folder.join_files, []
+
+    def watched(folder, name, head, parts):
+        joined.extend(parts)
+        join_files(folder, name, head, parts)
+
+    monkeypatch.setattr(Folder, "join_files", watched)
     counts = spark.range(300).selectExpr("string(id) AS word", "id AS word_count")
-    exports.export_report_csv(counts, most_frequent_first(), str(tmp_path), file_rows=100)
+    exports.export_report_csv(counts, most_frequent_first(), str(tmp_path))
 
-    files = csv_records(tmp_path)
-    assert len(files) == 3
-    assert [int(count) for file in files for _, count in file[1:]] == list(reversed(range(300)))
+    ((header, *records),) = csv_records(tmp_path)
+    assert len(joined) == 8 and header == ["word", "word_count"]
+    assert [int(count) for _, count in records] == list(reversed(range(300)))
 
 
 def test_the_suite_saves_all_ten_reports(spark, awkward_dir, tmp_path):

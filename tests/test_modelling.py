@@ -16,7 +16,7 @@ from railhouse.plans.modelling import sheet_to_busiest_stations
 from railhouse.sources.catalog import scratch_database
 from railhouse.sources.delimited import read_inferred
 from railhouse.sources.tables import Star, read_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 SHEET_TYPES = {
     "source_row": "bigint",
@@ -99,6 +99,26 @@ def test_a_csv_sheet_is_read_by_its_headings_in_file_order(spark, tmp_path):
     assert_same_rows(facts, [(1, 1, 12, 10), (2, 1, 13, 21), (3, 2, 13, 4)])
 
 
+@pytest.mark.parametrize("separator", [" ", "\n"], ids=["split among tasks", "line breaks"])
+def test_a_long_sheet_is_parsed_once_and_keeps_its_order(spark, tmp_path, separator):
+    names = [f"Halt{separator}{number}" for number in range(500)]
+    records = "".join(f'"{name}",7\n' for name in names)
+    (tmp_path / "sheet.csv").write_text(f"Station,En/Ex 2019\n{records}")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    sheet = read_sheet(session, str(tmp_path / "sheet.csv"))
+
+    assert [row[:2] for row in sheet.orderBy("source_row").collect()] == [(n, 7) for n in names]
+    assert "csv" not in physical_plan(sheet)
+    assert (len(sheet.inputFiles()) > 1) == (separator == " ")
+
+
+def test_the_busiest_stations_take_one_scan_of_two_columns(spark, sample_dir):
+    plan = physical_plan(sheet_to_busiest_stations(spark, sample_dir))
+    assert plan.count("FileScan") == 1 and "struct<station:string,en_ex_2019:double>" in plan
+    assert "Window" not in plan and "Join" not in plan
+
+
 def test_a_sheet_in_several_files_must_state_its_order(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text(SHEET_CSV)
