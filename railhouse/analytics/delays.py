@@ -5,13 +5,15 @@ hour of the day and with the line, so the model is
 
     delay = offset + horizon * (rate + rate of the hour + rate of the line)
 
-Each term is fitted to what the earlier ones leave unexplained.
+Each term is fitted to what the earlier ones leave unexplained. A wrong clock in the feed gives
+absurd horizons and delays, so the line is drawn through medians, and an example far from it counts
+for little in the other terms.
 """
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railhouse.analytics.calls import TRAIN_AT_STATION, predictions_with_outcome
@@ -19,15 +21,15 @@ from railhouse.functions.times import DAY, HOUR, timestamp_of
 from railhouse.operators.joins import skew_join
 from railhouse.scratch import checkpointed, stored
 
-# A horizon outside this range is a fault of the feed, not a distance, and is clamped to it.
-_MAX_HORIZON = HOUR
+# An example weighs half when it lies this many median distances from the line (Cauchy weights).
+_HALF_WEIGHT_DISTANCE = 10
 
 # Shrinks the rate of a rarely seen hour or line towards 0, as if it had this many more seconds of
 # horizon without any delay of its own.
 _PRIOR_SECONDS = HOUR
 
 _FEATURES = (
-    f"least(greatest(expected - made, 0), {_MAX_HORIZON}) AS horizon",
+    "greatest(expected - made, 0) AS horizon",
     f"pmod(made, {DAY}) div {HOUR} AS hour",
 )
 
@@ -44,17 +46,16 @@ class DelayModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "DelayModel":
-        """Fit to rows with ``line_name``, ``made``, ``expected`` and ``delay``, in two scans."""
+        """Fit to rows with ``line_name``, ``made``, ``expected`` and ``delay``."""
         featured = examples.selectExpr("*", *_FEATURES)
-        offset, rate, median_delay = featured.selectExpr(
-            "coalesce(regr_intercept(delay, horizon), avg(delay), 0D)",
-            "coalesce(regr_slope(delay, horizon), 0D)",
-            "coalesce(percentile_approx(delay, 0.5), 0D)",
-        ).first()
+        offset, rate, median_delay = _resistant_line(featured)
+        distance = F.col("delay") - offset - F.col("horizon") * rate
+        typical = max(featured.select(_median(F.abs(distance))).first()[0], 1.0)
+        weight = 1 / (1 + F.pow(distance / (_HALF_WEIGHT_DISTANCE * typical), 2))
         cells = checkpointed(
             featured.groupBy("line_name", "hour").agg(
-                F.sum(F.col("delay") - offset - F.col("horizon") * rate).alias("unexplained"),
-                F.sum("horizon").alias("horizon"),
+                F.sum(weight * distance).alias("unexplained"),
+                F.sum(weight * F.col("horizon")).alias("horizon"),
             )
         )
         shrunk_rate = F.expr(f"sum(unexplained) / (sum(horizon) + {_PRIOR_SECONDS})")
@@ -79,6 +80,21 @@ class DelayModel:
         )
 
 
+def _resistant_line(featured: DataFrame) -> tuple[float, float, float]:
+    """Tukey's line through the medians of the nearest and farthest third, and the median delay."""
+    horizon, delay = F.col("horizon"), F.col("delay")
+    near, far = featured.select(F.percentile_approx(horizon, [1 / 3, 2 / 3])).first()[0] or (0, 0)
+    thirds = (horizon <= near, (horizon >= far) & (horizon > near))
+    medians = (_median(F.when(third, value)) for third in thirds for value in (horizon, delay))
+    left, low, right, high, median_delay = featured.select(*medians, _median(delay)).first()
+    rate = (high - low) / (right - left) if right > left else 0.0
+    return low - rate * left, rate, median_delay
+
+
+def _median(value: Column) -> Column:
+    return F.coalesce(F.percentile_approx(value, 0.5), F.lit(0.0))
+
+
 def corrected_predictions(archive: DataFrame, train_before: datetime) -> DataFrame:
     """Learn from the calls that ended before a UTC time and correct the predictions of the others.
 

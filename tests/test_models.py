@@ -177,3 +177,14 @@ def test_delay_model_handles_new_lines_and_an_empty_history(spark):
 
     assert_same_rows(predictions(history), [("New", 60.0), ("Known", 0.0)])
     assert_same_rows(predictions([]), [("New", 0.0), ("Known", 0.0)])
+
+
+def test_long_horizons_get_their_own_correction_and_wrong_clocks_do_not_spoil_it(spark):
+    schema = "line_name string, made bigint, expected bigint, delay bigint"
+    history = [("Red", 0, horizon, horizon // 10) for horizon in range(0, 7200, 60)]
+    wrong_clocks = [("Red", 0, 10**9, -(10**9))] * 3
+    model = DelayModel.fit(report_frame(spark, history + wrong_clocks, schema))
+
+    asked = report_frame(spark, [("Red", 0, 3600, None), ("Red", 0, 5400, None)], schema)
+    predicted = sorted(row.predicted_delay for row in model.predict(asked).collect())
+    assert predicted == pytest.approx([360, 540], abs=0.1)
