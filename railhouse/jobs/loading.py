@@ -1,16 +1,19 @@
 """Loads that check the schema's constraints first."""
 
 import logging
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from railhouse.jobs.concurrency import for_each_concurrently
+from railhouse.modelling.calendar import missing_month_periods
 from railhouse.modelling.conform import apply_defaults, apply_types, normalize_nulls, split_records
 from railhouse.modelling.constraints import count_bad_rows, ridership_statuses
 from railhouse.operators.rows import report_frame
-from railhouse.schema import STAR_TABLES, Table
+from railhouse.schema import DATES, STAR_TABLES, Table
 from railhouse.scratch import stored
 from railhouse.sources.database import RowsRefused
 from railhouse.sources.tables import Star, TableSource, write_parquet
@@ -18,21 +21,31 @@ from railhouse.sources.targets import LoadTarget
 
 log = logging.getLogger(__name__)
 
+_ABSENT = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+
 
 def load_star(
     spark: SparkSession, source: TableSource, target: LoadTarget, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Empty the target and load the six tables, parents first, each completely or not at all.
 
-    A table with any bad row is refused and the job goes on; its children then find no parents.
-    Returns each table's ``source_rows``, ``bad_rows`` and ``loaded_rows``, counted in the target.
+    Each source is read once, into a stored copy that is both checked and loaded. That happens
+    before the target is touched, so a source that cannot be read, or has none of the tables, leaves
+    it intact.
+
+    A table that is absent or has any bad row is reported and the job goes on; its children then
+    find no parents. Returns each table's ``source_rows`` and ``bad_rows``, which are null for an
+    absent one, and ``loaded_rows``, counted in the target.
     """
-    loaded_at = loaded_at or _now()
+    opened = _open_tables(source, loaded_at or _now())
+    staged = for_each_concurrently(opened, lambda _, rows: stored(rows))
     target.reset()
     parents = Star(target)
     outcomes = []
     for table in STAR_TABLES:
-        rows = apply_defaults(normalize_nulls(source.read(table.name)), table, loaded_at)
+        if (rows := staged.get(table.name)) is None:
+            outcomes.append((table.name, None, None, 0))
+            continue
         source_rows, bad_rows = count_bad_rows(rows, table, parents)
         if bad_rows:
             log.warning("Refused %s: %d of %d rows are bad", table.name, bad_rows, source_rows)
@@ -43,6 +56,24 @@ def load_star(
     return report_frame(spark, outcomes, schema)
 
 
+def _open_tables(source: TableSource, loaded_at: datetime) -> dict[str, DataFrame]:
+    """The tables that the source has, with uniform nulls and their omitted columns."""
+    opened = {}
+    for table in STAR_TABLES:
+        try:
+            rows = source.read(table.name)
+        except AnalysisException as error:
+            if error.getCondition() not in _ABSENT:
+                raise
+            log.warning("The source has no %s", table.name)
+        else:
+            complete = apply_defaults(normalize_nulls(rows), table, loaded_at)
+            opened[table.name] = complete.select(*table.columns)
+    if not opened:
+        raise FileNotFoundError("The source has none of the six tables")
+    return opened
+
+
 def _load_unless_refused(target: LoadTarget, table: Table, rows: DataFrame) -> None:
     """A database can be stricter than the checks, for instance by ignoring case in a key."""
     try:
@@ -51,6 +82,15 @@ def _load_unless_refused(target: LoadTarget, table: Table, rows: DataFrame) -> N
         log.warning("The database refused %s: %s", table.name, refusal)
 
 
+def store_month_periods(target: LoadTarget, first_month: date, last_month: date) -> DataFrame:
+    """Add the months of the range that the target's calendar lacks, and return those new rows."""
+    missing = missing_month_periods(target.read(DATES.name), first_month, last_month)
+    complete = apply_types(apply_defaults(missing, DATES, _now()), DATES)
+    added = stored(complete.select(*DATES.columns))
+    target.load(DATES, added)
+    return added
+
+
 class SplitLoad(NamedTuple):
     loaded: DataFrame
     rejected: DataFrame

@@ -30,7 +30,12 @@ def add_month_periods(dates: DataFrame, first_month: date, last_month: date) ->
     Applied to its own result, it adds nothing.
     """
     existing = dates.select(*(field.name for field in DATES.data_fields))
-    highest_id = existing.agg(F.coalesce(F.max("date_id"), F.lit(0))).scalar()
+    return existing.unionByName(missing_month_periods(existing, first_month, last_month))
+
+
+def missing_month_periods(dates: DataFrame, first_month: date, last_month: date) -> DataFrame:
+    """Only the rows that ``add_month_periods`` adds."""
+    highest_id = dates.agg(F.coalesce(F.max("date_id"), F.lit(0))).scalar()
     count = (last_month.year - first_month.year) * 12 + last_month.month - first_month.month + 1
     start = F.add_months(F.lit(first_month.replace(day=1)), F.col("id").cast("int"))
     months = (
@@ -48,5 +53,5 @@ def add_month_periods(dates: DataFrame, first_month: date, last_month: date) ->
     )
     # The window sees no more rows than the range has months.
     position = F.row_number().over(Window.orderBy("period_start"))
-    missing = months.join(existing, ["year", "month"], "left_anti")
-    return existing.unionByName(missing.withColumn("date_id", position + highest_id))
+    missing = months.join(dates, ["year", "month"], "left_anti")
+    return missing.withColumn("date_id", position + highest_id)

@@ -103,14 +103,32 @@ def view_queries(dialect: Dialect, schema: str = "") -> dict[str, str]:
             GROUP BY line_name, line_color""",
     }
     if dialect.has_rank:
+        # Equal totals are counted, ranked within narrow bands of their size, and shifted by the
+        # counts of the higher bands. No window sees all the stations of a year.
         queries["vw_busiest_stations"] = f"""
-            SELECT totals.*,
-                   RANK() OVER (PARTITION BY {year} ORDER BY total_passengers DESC) AS rank_by_year
-            FROM (
+            WITH totals AS (
                 SELECT {year}, station_name, SUM(total_entry_exit) AS total_passengers
                 FROM {annual_facts}
                 GROUP BY {year}, station_name
-            ) totals"""
+            ), levels AS (
+                SELECT {year}, total_passengers, COUNT(*) AS tied,
+                       SIGN(total_passengers) * FLOOR(1000 * LN(1E0 + ABS(total_passengers)))
+                           AS band
+                FROM totals
+                GROUP BY {year}, total_passengers
+            ), bands AS (
+                SELECT {year}, band,
+                       SUM(SUM(tied)) OVER (PARTITION BY {year} ORDER BY band DESC) - SUM(tied)
+                           AS above
+                FROM levels
+                GROUP BY {year}, band
+            ), ranks AS (
+                SELECT {year}, total_passengers, above + 1 - tied + SUM(tied) OVER (
+                           PARTITION BY {year}, band ORDER BY total_passengers DESC) AS place
+                FROM levels JOIN bands USING ({year}, band)
+            )
+            SELECT {year}, station_name, total_passengers, CAST(place AS INTEGER) AS rank_by_year
+            FROM totals JOIN ranks USING ({year}, total_passengers)"""
     if dialect.line_list:
         queries["vw_station_summary"] = f"""
             SELECT station_id, station_name, nlc_code, network_name, network_type,

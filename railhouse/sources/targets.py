@@ -1,5 +1,6 @@
 """Databases that the star schema can be loaded into."""
 
+import logging
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -12,6 +13,8 @@ from railhouse.sources.catalog import CatalogDatabase
 from railhouse.sources.database import JdbcDatabase
 from railhouse.sources.tables import TableSource
 
+log = logging.getLogger(__name__)
+
 
 class LoadTarget(TableSource, Protocol):
     def reset(self) -> None:
@@ -54,6 +57,8 @@ class JdbcTarget:
     def reset(self) -> None:
         self.database.create_if_missing()
         views = ddl.view_queries(ddl.dialect_of(self.database.url))
+        for name in sorted(ddl.view_queries(ddl.Dialect()).keys() - views.keys()):
+            log.warning("This database cannot express the view %s, so it is left out", name)
         existing = self.database.table_names()
         self.database.execute(
             [

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from railhouse.jobs import imports, loading
-from railhouse.jobs.incremental import append_new_rows, merge_changed_rows
+from railhouse.jobs.incremental import append_new_rows, merge_changed_rows, read_merged
 from railhouse.jobs.warehouse import REPORTING_VIEWS
 from railhouse.modelling.conform import apply_defaults, normalize_nulls
 from railhouse.modelling.constraints import column_violations
@@ -20,10 +20,9 @@ from railhouse.scratch import unique_name
 from railhouse.sources import ddl
 from railhouse.sources.catalog import scratch_database
 from railhouse.sources.database import JdbcDatabase, RowsRefused
-from railhouse.sources.delimited import CsvFolder
+from railhouse.sources.delimited import CsvFolder, write_delimited
 from railhouse.sources.tables import Star, read_star
 from railhouse.sources.targets import CatalogTarget, JdbcTarget
-from railhouse.sources.versioned import read_versioned
 from tests.support import assert_same_rows, make_source, physical_plan, table_frame
 
 LOADED_AT = datetime(2026, 6, 1, 12, 0, 0, 250)
@@ -94,6 +93,18 @@ def test_sound_tables_load_and_a_bad_one_takes_its_children_with_it(spark, sound
     ]
 
 
+def test_a_wrong_path_leaves_the_target_and_an_absent_file_is_reported(spark, sound, tmp_path):
+    target = CatalogTarget(scratch_database(spark))
+    for table in STAR_TABLES[:-1]:
+        write_delimited(sound[table.name], f"{tmp_path}/{table.name}")
+    report = loading.load_star(spark, CsvFolder(spark, str(tmp_path)), target).collect()
+    assert report[-2:] == [("fact_station_lines", 4, 0, 4), (RIDERSHIP.name, None, None, 0)]
+
+    with pytest.raises(FileNotFoundError):
+        loading.load_star(spark, CsvFolder(spark, str(tmp_path / "mistyped")), target)
+    assert target.read(STATIONS.name).count() == 3
+
+
 def test_csv_files_get_types_and_defaults_and_a_wrong_type_is_refused(spark, target, tmp_path):
     files = {
         "dim_networks": "network_name,network_id,network_type\r\nMetro,1,Rail\r\n",
@@ -183,7 +194,7 @@ def test_incremental_loads_read_from_a_database(spark, filled_database, tmp_path
     merged = str(tmp_path / "merged")
     mark = merge_changed_rows(facts, merged, LOADED_AT, check_column="created_at")
     assert datetime.fromisoformat(mark) == LOADED_AT
-    assert_same_rows(read_versioned(spark, merged), facts)
+    assert_same_rows(read_merged(spark, merged), facts)
 
 
 def test_only_the_spellings_of_missing_values_become_null(spark):
