@@ -1,22 +1,26 @@
 """Setting up and maintaining the warehouse in the Spark catalog."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.analytics import coverage, ridership
 from railhouse.analytics.facts import ALL_PERIODS, dated_facts
 from railhouse.analytics.quality import profile_tables
 from railhouse.jobs.concurrency import for_each_concurrently
-from railhouse.jobs.exports import export_tables, reconcile, reconciliation_report
-from railhouse.schema import RIDERSHIP, STAR_TABLES, STATION_GEOGRAPHY, STATIONS, ZONES
+from railhouse.jobs.exports import Reconciliation, export_tables, reconcile, reconciliation_report
+from railhouse.schema import RIDERSHIP, STAR_TABLES, STATION_GEOGRAPHY, STATIONS, ZONES, Field
 from railhouse.scratch import checkpointed
 from railhouse.sources.catalog import CatalogDatabase
 from railhouse.sources.delimited import WITH_HEADER, TextFormat
+from railhouse.sources.filesystem import Journal
 from railhouse.sources.tables import ParquetFolder, Star, TableSource
 
+_EXPORTS = "_exports"
+
 REPORTING_VIEWS = {
     "vw_station_summary": coverage.station_summary,
     "vw_annual_passenger_stats": ridership.annual_station_line_stats,
@@ -29,16 +33,25 @@ def register_text_tables(
     database: CatalogDatabase, root: str, layout: TextFormat = WITH_HEADER
 ) -> None:
     """Create the database if missing and declare the six tables over ``<root>/<table>``."""
+    _check_export_finished(database.spark, root)
     database.create()
     for table in STAR_TABLES:
         database.create_text_table(table, f"{root}/{table.name}", layout)
 
 
 def register_parquet_tables(database: CatalogDatabase, folder: ParquetFolder) -> None:
-    """Create the database if missing and declare the six tables over a folder of Parquet tables."""
+    """Create the database if missing and declare the six tables over a folder of Parquet tables.
+
+    Columns and types are those of the files. Only the comments come from the star schema.
+    """
     database.create()
     for table in STAR_TABLES:
-        database.create_table(table, folder.location(table.name))
+        comments = {field.name: field.comment for field in table.fields}
+        fields = tuple(
+            Field(name.lower(), kind, comments.get(name.lower(), "Not part of the star schema"))
+            for name, kind in folder.read(table.name).dtypes
+        )
+        database.create_table(replace(table, fields=fields), folder.location(table.name))
 
 
 def register_warehouse(
@@ -46,8 +59,8 @@ def register_warehouse(
 ) -> DataFrame:
     """Declare the six tables over delimited files and read each one through, to verify it.
 
-    Returns every table's ``record_count`` and ``null_values``. A value that does not parse reads as
-    null, so a jump in the nulls shows that the files and the declaration disagree.
+    Returns every table's ``record_count`` and ``null_values``. A value that does not parse is an
+    error.
     """
     register_text_tables(database, root, layout)
 
@@ -87,7 +100,7 @@ def partition_facts_by_year(
 
 
 def add_station_geography(database: CatalogDatabase, stations: str = STATIONS.name) -> None:
-    """Give a Parquet station table coordinates and a zone key, and create the zone dimension."""
+    """Give the station table coordinates and a zone key, and create the zone dimension."""
     database.add_columns(stations, STATION_GEOGRAPHY)
     if not database.has_table(ZONES.name):
         database.create_table(ZONES)
@@ -124,18 +137,22 @@ def refresh_warehouse(
     A mode other than ``FULL`` runs only its stage. Returns the report of the last stage: the
     reconciliation, the table counts or the closing reports. ``clean`` first drops the database with
     all that it manages, and the export then replaces the files; it needs a full run.
+
+    An export that stops midway leaves old tables beside new ones. Until another has finished, the
+    files under ``root`` can be neither registered nor verified.
     """
     if clean:
         if mode != RefreshMode.FULL:
             raise ValueError("A clean start drops the database, so it needs a full run")
         database.drop()
     if mode == RefreshMode.EXPORT:
-        return reconciliation_report(database.spark, export_tables(source, root))
+        return reconciliation_report(database.spark, _export_all(database.spark, source, root))
     if mode == RefreshMode.REGISTER:
         return register_warehouse(database, root)
     if mode == RefreshMode.FULL:
-        export_tables(source, root)
+        _export_all(database.spark, source, root)
         register_text_tables(database, root)
+    _check_export_finished(database.spark, root)
     for_each_concurrently(
         {table.name: database.read_afresh(table.name) for table in STAR_TABLES},
         lambda name, registered: reconcile(name, source.read(name), registered),
@@ -143,6 +160,20 @@ def refresh_warehouse(
     return closing_reports(Star(database))
 
 
+def _export_all(spark: SparkSession, source: TableSource, root: str) -> list[Reconciliation]:
+    journal = Journal(spark, f"{root}/{_EXPORTS}")
+    journal.add({"finished": False})
+    results = export_tables(source, root)
+    journal.add({"finished": True})
+    return results
+
+
+def _check_export_finished(spark: SparkSession, root: str) -> None:
+    last_export = Journal(spark, f"{root}/{_EXPORTS}").latest
+    if last_export and not last_export["finished"]:
+        raise RuntimeError(f"The last export to {root} did not finish, so its tables do not match")
+
+
 def closing_reports(star: Star, year: int = 2019) -> DataFrame:
     """A year's busiest stations and the stations per line, as ``report, subject, figure``."""
     busiest = ridership.top_stations_in_year(star, year).selectExpr(

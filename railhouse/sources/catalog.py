@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railhouse.operators.rows import report_frame
 from railhouse.schema import Field, Table
 from railhouse.scratch import scratch_folder, unique_name
-from railhouse.sources.delimited import TextFormat
+from railhouse.sources.delimited import TextFormat, record_width
 from railhouse.sources.filesystem import Folder
 
 DICTIONARY_SCHEMA = (
@@ -84,26 +84,25 @@ class CatalogDatabase:
     def create_text_table(self, table: Table, location: str, layout: TextFormat) -> None:
         """Declare a typed external table over delimited files.
 
-        Spark's CSV reader takes the flags ``t`` and ``f`` for nulls. So a table with flags is
-        declared as ``<name>_text``, with the flags as text, under a typed view ``<name>``.
+        Reading a damaged record is an error, unless the files omit the audit columns: Spark can
+        only accept short records by accepting all.
+
+        Spark's CSV reader knows only the flags ``true`` and ``false``. Files with others, such as
+        ``t`` and ``f``, are declared as ``<name>_text``, with flags as text, under a typed view.
         """
+        omits_audit = record_width(self.spark, location, layout) == len(table.data_fields)
+        options = layout.options() if omits_audit else layout.strict_options()
         flags = [field.name for field in table.fields if field.type == "boolean"]
-        if not flags:
-            self.create_table(table, location, "csv", layout.options())
-            return
         as_text = tuple(replace(f, type="string") if f.name in flags else f for f in table.fields)
-        stored = replace(table, name=table.name + _TEXT_SUFFIX, fields=as_text)
-        self.create_table(stored, location, "csv", layout.options())
-        self.drop_table(table.name)
-        names = ", ".join(f"{f.name} COMMENT {_literal(f.comment)}" for f in table.fields)
-        values = ", ".join(
-            f"try_cast({name} AS boolean) AS {name}" if name in flags else name
-            for name in table.columns
-        )
-        self.spark.sql(
-            f"CREATE VIEW {self.qualified(table.name)} ({names}) COMMENT {_literal(table.comment)} "
-            f"AS SELECT {values} FROM {self.qualified(stored.name)}"
-        )
+        backing = replace(table, name=table.name + _TEXT_SUFFIX, fields=as_text)
+        if self._has_other_flags(backing, flags, location, layout):
+            self.create_table(backing, location, "csv", options)
+            self._create_typed_view(table)
+            return
+        was_view = self._stored_name(table.name) == backing.name
+        self.create_table(table, location, "csv", options)
+        if was_view:
+            self.drop_table(backing.name)
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store rows as a managed Parquet table, in place of any table of that name."""
@@ -112,11 +111,21 @@ class CatalogDatabase:
 
     def add_columns(self, name: str, fields: Iterable[Field]) -> None:
         """Append the nullable columns that the table lacks. Stored rows are not rewritten."""
-        present = self.read(name).columns
-        missing = [field for field in fields if field.name not in present]
-        if missing:
-            table = self.qualified(name)
-            self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_definitions(missing)})")
+        present = self._fields(name)
+        missing = [field for field in fields if field.name not in {f.name for f in present}]
+        if not missing:
+            return
+        stored = self._stored(name)
+        self.spark.sql(f"ALTER TABLE {stored} ADD COLUMNS ({_definitions(missing)})")
+        provider = self.spark.sql(f"DESCRIBE EXTENDED {stored}").where("col_name = 'Provider'")
+        if provider.first().data_type == "csv":
+            # The records written so far are now shorter than the table, which strict reading
+            # forbids.
+            self.spark.sql(f"ALTER TABLE {stored} SET SERDEPROPERTIES ('mode' = 'PERMISSIVE')")
+            self.spark.catalog.refreshTable(stored)
+        if self._is_view(name):
+            comment = self.spark.catalog.getTable(stored).description
+            self._create_typed_view(Table(name, comment, (*present, *missing)))
 
     def refresh(self, name: str) -> None:
         """Pick up files and partitions that another process added, and gather statistics."""
@@ -133,18 +142,45 @@ class CatalogDatabase:
         return self.read(name)
 
     def data_dictionary(self) -> DataFrame:
-        """One row per column of every table and view, as the catalog describes it."""
+        """One row per column of every table and view. The text behind a typed view is left out."""
         listed = self.spark.sql(f"SHOW TABLES IN {_identifier(self.name)}").collect()
+        names = {row.tableName for row in listed if not row.isTemporary}
+        typed_views = [n for n in names if n + _TEXT_SUFFIX in names and self._is_view(n)]
         columns = [
-            (name, field.name, number, field.dataType.simpleString(), field.metadata.get("comment"))
-            for name in sorted(row.tableName for row in listed if not row.isTemporary)
-            for number, field in enumerate(self.read(name).schema, start=1)
+            (name, field.name, number, field.type, field.comment)
+            for name in sorted(names - {view + _TEXT_SUFFIX for view in typed_views})
+            for number, field in enumerate(self._fields(name), start=1)
         ]
         return report_frame(self.spark, columns, DICTIONARY_SCHEMA)
 
+    def _fields(self, name: str) -> list[Field]:
+        schema = self.read(name).schema
+        return [Field(f.name, f.dataType.simpleString(), f.metadata.get("comment")) for f in schema]
+
+    def _has_other_flags(
+        self, as_text: Table, flags: list[str], location: str, layout: TextFormat
+    ) -> bool:
+        if not flags or not Folder(self.spark, location).exists():
+            return False
+        reader = self.spark.read.schema(_definitions(as_text.fields)).options(**layout.options())
+        other = " OR ".join(f"lower({flag}) NOT IN ('true', 'false')" for flag in flags)
+        return not reader.csv(location).where(other).isEmpty()
+
+    def _create_typed_view(self, table: Table) -> None:
+        self.drop_table(table.name)
+        names = ", ".join(f"{f.name} COMMENT {_literal(f.comment)}" for f in table.fields)
+        values = ", ".join(f"cast({f.name} AS {f.type}) AS {f.name}" for f in table.fields)
+        self.spark.sql(
+            f"CREATE VIEW {self.qualified(table.name)} ({names}) COMMENT {_literal(table.comment)} "
+            f"AS SELECT {values} FROM {self.qualified(table.name + _TEXT_SUFFIX)}"
+        )
+
     def _stored(self, name: str) -> str:
-        """The qualified name of the table that holds the files, looking through a typed view."""
-        return self.qualified(name + _TEXT_SUFFIX if self._is_view(name) else name)
+        return self.qualified(self._stored_name(name))
+
+    def _stored_name(self, name: str) -> str:
+        """The table that holds the files, looking through a typed view."""
+        return name + _TEXT_SUFFIX if self.has_table(name) and self._is_view(name) else name
 
     def _is_view(self, name: str) -> bool:
         return self.spark.catalog.getTable(self.qualified(name)).tableType == "VIEW"

@@ -11,8 +11,15 @@ from railhouse.plans.warehouse import REFRESH_WAREHOUSE_END_TO_END_SQL, data_dic
 from railhouse.schema import LINES, STAR_TABLES, STATIONS
 from railhouse.sources.catalog import scratch_database
 from railhouse.sources.delimited import TextFormat
-from railhouse.sources.tables import ParquetFolder, read_star, read_table
-from tests.support import assert_matches_sql, assert_same_rows, make_star, moment, physical_plan
+from railhouse.sources.tables import ParquetFolder, read_star, read_table, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    make_source,
+    make_star,
+    moment,
+    physical_plan,
+)
 
 
 @pytest.fixture
@@ -132,3 +139,45 @@ def test_stages_run_alone_and_a_clean_start_repairs_damage(spark, database, samp
     reports = refresh(RefreshMode.FULL, clean=True)
     assert_matches_sql(reports, REFRESH_WAREHOUSE_END_TO_END_SQL, sample_dir)
     assert not database.has_table("leftover")
+
+
+def test_an_export_gives_six_external_tables_that_take_geography(spark, database, tmp_path):
+    source = make_source(spark, stations=[(1, None, "Ash", None, True)])
+    warehouse.refresh_warehouse(source, database, str(tmp_path))
+    kinds = [t.tableType for t in spark.catalog.listTables(database.name) if not t.isTemporary]
+    assert kinds == ["EXTERNAL"] * 6
+
+    warehouse.add_station_geography(database)
+    station = database.read(STATIONS.name).first()
+    assert (station.has_london_underground, station.latitude) == (True, None)
+
+
+def test_the_text_behind_short_flags_is_hidden_and_can_be_extended(database, tmp_path):
+    (tmp_path / "stations.csv").write_text("1,,Ash,,t,f,f,f,f,t,,\n")
+    database.create_text_table(STATIONS, str(tmp_path), TextFormat(header=False))
+    warehouse.add_station_geography(database)
+
+    station = database.read(STATIONS.name).first()
+    assert (station.has_london_underground, station.zone_id) == (True, None)
+    described = {row.table_name for row in database.data_dictionary().collect()}
+    assert described == {STATIONS.name, "dim_zones"}
+
+
+def test_the_files_of_an_export_that_stopped_midway_are_refused(spark, database, tmp_path):
+    source = make_source(spark)
+    warehouse.refresh_warehouse(source, database, str(tmp_path), RefreshMode.EXPORT)
+    del source[STATIONS.name]
+    with pytest.raises(KeyError):
+        warehouse.refresh_warehouse(source, database, str(tmp_path), clean=True)
+    with pytest.raises(RuntimeError, match="did not finish"):
+        warehouse.register_warehouse(database, str(tmp_path))
+
+
+def test_the_dictionary_follows_the_given_tables(spark, tmp_path):
+    tables = make_source(spark)
+    tables[LINES.name] = tables[LINES.name].selectExpr("int(line_id) AS line_id", "1.5D AS Km")
+    for name, rows in tables.items():
+        write_parquet(rows, f"{tmp_path}/{name}.parquet")
+
+    lines = data_dictionary(spark, str(tmp_path)).where(f"table_name = '{LINES.name}'")
+    assert [row[1:4] for row in lines.collect()] == [("line_id", 1, "int"), ("km", 2, "double")]
