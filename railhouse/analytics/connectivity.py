@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from railhouse.analytics.coverage import CURRENT, known_links
 from railhouse.analytics.service import running_times
-from railhouse.operators.graph import connected_components, membership_pagerank, shortest_distances
+from railhouse.operators.graph import connected_components, membership_pagerank
 from railhouse.operators.joins import skew_join
+from railhouse.operators.paths import shortest_distances
 from railhouse.operators.rows import report_frame
 from railhouse.scratch import stored
 from railhouse.sources.tables import Star

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from railhouse.operators.joins import skew_join
 from railhouse.scratch import checkpointed, stored
 
-_HOPS_PER_CHECKPOINT = 6
 _PAGERANK_ITERATIONS_PER_CHECKPOINT = 4
 
 
@@ -73,36 +72,6 @@ def _new_names(edges: DataFrame, seed: int) -> DataFrame:
     return two_steps.select("node", name.alias("name"))
 
 
-def shortest_distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """The least ``distance`` of every ``node`` that ``origins(node, distance)`` can reach.
-
-    ``edges(source, target, cost)`` are directed and no cost may be negative. Only nodes that have
-    just improved are expanded, and the search goes on until none does, so the number of stages
-    grows with the hops of the longest shortest path.
-    """
-    # A free loop at every node carries each hop's findings along with the next hop, so several hops
-    # make one straight plan whose last step holds them all.
-    steps = "stack(2, source, target, cost, target, target, cost * 0) AS (node, target, cost)"
-    edges = stored(edges.selectExpr(steps).distinct())
-    settled = checkpointed(origins.groupBy("node").agg(F.min("distance").alias("distance")))
-    frontier = settled
-    while not frontier.isEmpty():
-        for _ in range(_HOPS_PER_CHECKPOINT):
-            frontier = (
-                skew_join(frontier, edges, "node")
-                .groupBy(F.expr("target AS node"))
-                .agg(F.expr("min(distance + cost) AS distance"))
-            )
-        settled = checkpointed(
-            settled.withColumn("known", F.col("distance"))
-            .unionByName(frontier, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("distance").alias("distance"), F.min("known").alias("known"))
-        )
-        frontier = settled.where("known IS NULL OR distance < known").select("node", "distance")
-    return settled.select("node", "distance")
-
-
 def membership_pagerank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The PageRank ``score`` of each ``member`` of distinct ``memberships(member, club)``.
 

@@ -8,7 +8,9 @@ from datetime import date
 import pytest
 
 from railhouse.analytics import connectivity
-from railhouse.operators.graph import connected_components, shortest_distances
+from railhouse.operators import paths
+from railhouse.operators.graph import connected_components
+from railhouse.operators.paths import shortest_distances
 from railhouse.operators.rows import report_frame
 from railhouse.plans.connectivity import fastest_times_from_hub
 from railhouse.plans.defaults import MAIN_HUB
@@ -114,6 +116,35 @@ def test_many_cheap_hops_beat_one_dear_hop(spark):
     assert_same_rows(shortest_distances(origins, graph), dijkstra([0], edges).items())
 
 
+def test_runs_rings_dead_ends_and_a_sharded_hub_keep_their_distances(spark, monkeypatch):
+    monkeypatch.setattr(paths, "_EDGES_PER_SHARD", 2)
+    generator = random.Random(2)
+    routes = [[0, *range(10 * n, 10 * n + generator.randrange(6)), n % 7] for n in range(1, 12)]
+    routes += [[3, 200, 201, 202], [300, 301, 302, 300], [400, 401, 402, 403, 400], [500, 501]]
+    links = [pair for route in routes for way in (route, route[::-1]) for pair in zip(way, way[1:])]
+    links = [(a, b) for a, b in links if a >= 200 or generator.random() < 0.85]
+    edges = [(a, b, generator.randrange(9)) for a, b in links]
+    starts = [0, 201, 401, 999]
+    origins = report_frame(spark, [(node, 0) for node in starts], "node int, distance int")
+    graph = report_frame(spark, edges, "source int, target int, cost int")
+
+    assert_same_rows(shortest_distances(origins, graph), dijkstra(starts, edges).items())
+
+
+def test_a_chain_of_5000_stations_takes_far_fewer_jobs_than_hops(spark):
+    both_ways = "stack(2, id, id + 1, id + 1, id) AS (source, target)"
+    chain = spark.range(4999).selectExpr(both_ways, "3 AS cost")
+    origin = report_frame(spark, [(0, 0)], "node bigint, distance int")
+    spark.sparkContext.setJobGroup("long chain", "")
+    try:
+        distances = shortest_distances(origin, chain).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert_same_rows(distances, [(node, 3 * node) for node in range(5000)])
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("long chain")) < 150
+
+
 @pytest.mark.parametrize(("folder", "at_least"), [("sf0.001", 51), ("sf0.01", 51), ("awkward", 6)])
 def test_fastest_times_follow_the_observed_links(spark, awkward_dir, folder, at_least):
     data_dir = awkward_dir if folder == "awkward" else data_folder(folder)
