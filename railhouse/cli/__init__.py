@@ -1,39 +1,43 @@
 """The command line: one subcommand per job."""
 
-import argparse
 import logging
+from argparse import ArgumentParser
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railhouse.cli import batch, streams
-from railhouse.cli.arguments import setting
+from railhouse.cli.arguments import Command, setting
 from railhouse.session import create_session
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="railhouse", description="Ridership warehouse and arrival feed jobs on Apache Spark."
-    )
+def build_parser(
+    program: str = "railhouse",
+    description: str = "Ridership warehouse and arrival feed jobs on Apache Spark.",
+    commands: Sequence[Command] = (*batch.COMMANDS, *streams.COMMANDS),
+) -> ArgumentParser:
+    parser = ArgumentParser(prog=program, description=description)
     parser.add_argument(
         "--conf", type=setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
     )
     parser.add_argument("--show", type=int, default=20, help="result rows to print (default: 20)")
-    commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for command in (*batch.COMMANDS, *streams.COMMANDS):
-        command.add_to(commands)
+    choices = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
+    for command in commands:
+        command.add_to(choices)
     return parser
 
 
-def run(spark: SparkSession, argv: Sequence[str]) -> DataFrame | None:
+def run(
+    spark: SparkSession, argv: Sequence[str], parser: ArgumentParser | None = None
+) -> DataFrame | None:
     """Run a command in an existing session, and return its result instead of printing it."""
-    args = build_parser().parse_args(argv)
+    args = (parser or build_parser()).parse_args(argv)
     return args.handler(spark, args)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: ArgumentParser | None = None) -> int:
     """Run a command in a session of its own. A failure propagates, so the exit status is not 0."""
-    args = build_parser().parse_args(argv)
+    args = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("railhouse").setLevel(logging.INFO)
     with create_session(f"railhouse {args.handler.__name__}", dict(args.conf)) as spark:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railhouse.sources.catalog import CatalogDatabase
 from railhouse.sources.database import JdbcDatabase
-from railhouse.sources.tables import ParquetFolder, TableSource
+from railhouse.sources.tables import ParquetFolder, TableSource, WithTables
+from railhouse.streaming.consumers import read_archive
 from railhouse.streaming.topics import FolderTopic, KafkaTopic, Topic
 
 Handler = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -53,6 +54,7 @@ JDBC = (
 )
 SOURCE = (
     argument("source", help="a folder of <table>.parquet, catalog:DATABASE, or a jdbc: URL"),
+    argument("--archive", help="a folder written by the archive command, to be arrival_archive"),
     *JDBC,
 )
 TOPIC = (
@@ -82,6 +84,13 @@ def open_database(spark: SparkSession, url: str, args: argparse.Namespace) -> Jd
 
 
 def open_source(spark: SparkSession, args: argparse.Namespace) -> TableSource:
+    source = _open_tables(spark, args)
+    if args.archive:
+        return WithTables(source, {"arrival_archive": read_archive(spark, args.archive)})
+    return source
+
+
+def _open_tables(spark: SparkSession, args: argparse.Namespace) -> TableSource:
     if args.source.startswith("jdbc:"):
         return open_database(spark, args.source, args)
     if args.source.startswith("catalog:"):

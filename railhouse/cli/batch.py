@@ -1,6 +1,7 @@
 """Subcommands for the batch jobs."""
 
-from datetime import datetime
+import inspect
+from datetime import date, datetime
 
 from railhouse.analytics import quality
 from railhouse.cli.arguments import JDBC, SOURCE, Commands, argument, open_database, open_source
@@ -11,8 +12,8 @@ from railhouse.plans.index import PLANS
 from railhouse.schema import RIDERSHIP, STATIONS
 from railhouse.sources.catalog import CatalogDatabase
 from railhouse.sources.delimited import CsvFolder, TextFormat, write_delimited
-from railhouse.sources.tables import Star
-from railhouse.sources.targets import CatalogTarget, JdbcTarget
+from railhouse.sources.tables import ParquetFolder, Star
+from railhouse.sources.targets import CatalogTarget, JdbcTarget, LoadTarget
 
 COMMANDS = Commands()
 
@@ -47,11 +48,28 @@ def load_database(spark, args):
     source = CsvFolder(spark, args.source) if args.csv else open_source(spark, args)
     if args.target == args.source:
         raise ValueError("The target is emptied first, so it cannot also be the source")
+    return loading.load_star(spark, source, _open_target(spark, args))
+
+
+def _open_target(spark, args) -> LoadTarget:
     if args.target.startswith("jdbc:"):
-        target = JdbcTarget(open_database(spark, args.target, args))
-    else:
-        target = CatalogTarget(CatalogDatabase(spark, args.target.removeprefix("catalog:")))
-    return loading.load_star(spark, source, target)
+        return JdbcTarget(open_database(spark, args.target, args))
+    return CatalogTarget(CatalogDatabase(spark, args.target.removeprefix("catalog:")))
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
+@COMMANDS.add(
+    argument("target", help="catalog:DATABASE or a jdbc: URL"),
+    *JDBC,
+    argument("--first", type=_month, required=True, help="the first month, like 2023-01"),
+    argument("--last", type=_month, required=True, help="the last month"),
+)
+def add_months(spark, args):
+    """Store the months that the calendar lacks, so that monthly ridership can be loaded."""
+    return loading.store_month_periods(_open_target(spark, args), args.first, args.last)
 
 
 @COMMANDS.add(*SOURCE, OUTPUT)
@@ -144,7 +162,7 @@ def merge_changes(spark, args):
     """Merge the rows changed since a mark, so that each key keeps its newest version."""
     if args.start_from:
         first_rows = spark.read.parquet(args.start_from)
-        incremental.create_merge_target(first_rows, args.target, args.merge_key)
+        incremental.create_merge_target(first_rows, args.target, args.merge_key, args.check_column)
     rows = open_source(spark, args).read(args.table)
     mark = incremental.merge_changed_rows(
         rows, args.target, args.mark, args.check_column, args.merge_key
@@ -152,6 +170,14 @@ def merge_changes(spark, args):
     return report_frame(spark, [(mark,)], "next_mark string")
 
 
+@COMMANDS.add(argument("target", help="the folder of a table that changes are merged into"))
+def compact(spark, args):
+    """Rewrite a merged table as one layer, and list the folders that may then be deleted."""
+    table = incremental.open_merge_target(spark, args.target)
+    table.compact()
+    return report_frame(spark, zip(table.unreferenced()), "unreferenced_folder string")
+
+
 @COMMANDS.add(*SOURCE, OUTPUT, *TABLES)
 def export_tables(spark, args):
     """Export tables to CSV with headers, and fail if a record is lost or added."""
@@ -206,7 +232,7 @@ def refresh_table(spark, args):
     CatalogDatabase(spark, args.database).refresh(args.table)
 
 
-@COMMANDS.add(DATABASE, argument("--table", default=STATIONS.name, help="a Parquet station table"))
+@COMMANDS.add(DATABASE, argument("--table", default=STATIONS.name, help="the station table"))
 def add_geography(spark, args):
     """Add coordinates and a zone key to the station table, and create the zone dimension."""
     warehouse.add_station_geography(CatalogDatabase(spark, args.database), args.table)
@@ -282,14 +308,22 @@ def correct_arrivals(spark, args):
 
 @COMMANDS.add(
     argument("name", choices=PLANS, metavar="name", help=f"one of: {', '.join(PLANS)}"),
-    argument("data_dir", help="a folder of <table>.parquet"),
+    *SOURCE,
+    argument("--year", type=int, help="for a query about one year"),
+    argument("--station", help="the exact name, for a query about one station"),
+    argument("--line", help="the exact name, for a query about one line"),
     argument("--output", help="replace this folder's content with the result"),
     argument("--format", default="parquet", help="a Spark file format (default: parquet)"),
     argument("--order-by", help="an SQL sort order, like 'year, total_passengers DESC'"),
 )
 def query(spark, args):
-    """Run a ready-made query with its standard parameters, and print or save the result."""
-    result = PLANS[args.name].run(spark, args.data_dir)
+    """Run a ready-made query, and print or save the result."""
+    plan, source = PLANS[args.name].run, open_source(spark, args)
+    given = {name: vars(args)[name] for name in ("year", "station", "line")}
+    chosen = {name: value for name, value in given.items() if value is not None}
+    if unknown := sorted(chosen.keys() - inspect.signature(plan).parameters.keys()):
+        raise ValueError(f"{args.name} takes no --{unknown[0]}")
+    result = plan(spark, source.path if isinstance(source, ParquetFolder) else source, **chosen)
     if args.order_by:
         result = spark.sql(f"SELECT * FROM {{result}} ORDER BY {args.order_by}", result=result)
     return exports.save_result(result, args.output, args.format) if args.output else result

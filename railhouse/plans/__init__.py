@@ -1,7 +1,8 @@
 """Ready-made queries, each a function of a session and a folder of ``<table>.parquet`` inputs.
 
 A plan binds a report or a job to its input tables and its standard parameters. Plans of jobs write
-to a fresh folder under ``spark.checkpoint.dir`` and return what they read back from it.
+to a fresh folder under ``spark.checkpoint.dir`` and return what they read back from it. Unless a
+plan streams or registers the files themselves, any ``TableSource`` can stand in for the folder.
 
 The ``*_SQL`` constant beside a plan states the same result in DuckDB SQL, in the most direct way
 and with no thought for scale. The tests hold each plan to its statement.

@@ -12,14 +12,16 @@ def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return connectivity.network_components(read_star(spark, data_dir))
 
 
-def fewest_rides_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least number of rides from the main hub to every station."""
-    return connectivity.fewest_rides(read_star(spark, data_dir), MAIN_HUB)
+def fewest_rides_from_hub(spark: SparkSession, data_dir: str, station: str = MAIN_HUB) -> DataFrame:
+    """The least number of rides from a station to every station."""
+    return connectivity.fewest_rides(read_star(spark, data_dir), station)
 
 
-def fastest_times_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least running time from the main hub to every station, by the archive's train moves."""
-    return connectivity.fastest_times(read_table(spark, data_dir, "arrival_archive"), MAIN_HUB)
+def fastest_times_from_hub(
+    spark: SparkSession, data_dir: str, station: str = MAIN_HUB
+) -> DataFrame:
+    """The least running time from a station to every station, by the archive's train moves."""
+    return connectivity.fastest_times(read_table(spark, data_dir, "arrival_archive"), station)
 
 
 def station_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,9 +152,9 @@ SERVICE_DISTRIBUTION_SQL = " UNION ALL ".join(
 )
 
 
-def stations_on_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station name of every link of the main line."""
-    return coverage.stations_on_line(read_star(spark, data_dir), MAIN_LINE)
+def stations_on_line(spark: SparkSession, data_dir: str, line: str = MAIN_LINE) -> DataFrame:
+    """The station name of every link of a line."""
+    return coverage.stations_on_line(read_star(spark, data_dir), line)
 
 
 STATIONS_ON_LINE_SQL = f"SELECT station_name FROM {LINKS} WHERE line_name = '{MAIN_LINE}'"

@@ -47,7 +47,9 @@ RIDERSHIP_TREND_FORECAST_SQL = f"""
     GROUP BY station_id HAVING count(*) >= 5"""
 
 
-def monthly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station's twelve months of the forecast year, beside what happened where known."""
+def monthly_demand_forecast(
+    spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR
+) -> DataFrame:
+    """Every station's twelve months of a year, beside what happened where known."""
     output = scratch_folder(spark, "forecast")
-    return forecast_monthly_demand(read_star(spark, data_dir), FORECAST_YEAR, output).rows
+    return forecast_monthly_demand(read_star(spark, data_dir), year, output).rows

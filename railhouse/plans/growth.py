@@ -52,9 +52,9 @@ STATION_YOY_GROWTH_SQL = f"""
     )"""
 
 
-def station_growth_since(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station's absolute and relative yearly growth from 2017 on."""
-    return growth.station_growth_since(read_star(spark, data_dir))
+def station_growth_since(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
+    """Every station's absolute and relative yearly growth from a year on."""
+    return growth.station_growth_since(read_star(spark, data_dir), year)
 
 
 STATION_GROWTH_SINCE_SQL = f"""
@@ -68,9 +68,9 @@ STATION_GROWTH_SINCE_SQL = f"""
     )"""
 
 
-def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main hub's ridership records, each against the one before."""
-    return growth.station_history(read_star(spark, data_dir), MAIN_HUB)
+def station_history(spark: SparkSession, data_dir: str, station: str = MAIN_HUB) -> DataFrame:
+    """A station's ridership records, each against the one before."""
+    return growth.station_history(read_star(spark, data_dir), station)
 
 
 STATION_HISTORY_SQL = f"""

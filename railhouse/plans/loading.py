@@ -8,7 +8,7 @@ from railhouse.plans.defaults import LOAD_TIME
 from railhouse.schema import STAR_TABLES, STATIONS, Table
 from railhouse.scratch import scratch_folder
 from railhouse.sources.catalog import scratch_database
-from railhouse.sources.tables import ParquetFolder, read_star, read_table
+from railhouse.sources.tables import as_source, read_star, read_table
 from railhouse.sources.targets import CatalogTarget
 
 _FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
@@ -73,7 +73,7 @@ COLUMN_VIOLATIONS_SQL = f"""
 def load_star_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the six tables into a new catalog database, and report which of them were refused."""
     target = CatalogTarget(scratch_database(spark))
-    return loading.load_star(spark, ParquetFolder(spark, data_dir), target)
+    return loading.load_star(spark, as_source(spark, data_dir), target)
 
 
 def _cleaned(name: str) -> str:

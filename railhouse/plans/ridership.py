@@ -8,9 +8,9 @@ from railhouse.plans.shared_sql import DATED_FACTS, FACTS, PASSENGERS, rounded
 from railhouse.sources.tables import read_star
 
 
-def top_stations_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten busiest station names of the report year."""
-    return ridership.top_stations_in_year(read_star(spark, data_dir), REPORT_YEAR)
+def top_stations_in_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The ten busiest station names of a year."""
+    return ridership.top_stations_in_year(read_star(spark, data_dir), year)
 
 
 TOP_STATIONS_IN_YEAR_SQL = f"""
@@ -18,9 +18,9 @@ TOP_STATIONS_IN_YEAR_SQL = f"""
     GROUP BY ALL ORDER BY 2 DESC NULLS LAST, 1 LIMIT 10"""
 
 
-def top_fact_rows_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest single ridership records of the report year."""
-    return ridership.top_fact_rows_in_year(read_star(spark, data_dir), REPORT_YEAR)
+def top_fact_rows_in_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The ten largest single ridership records of a year."""
+    return ridership.top_fact_rows_in_year(read_star(spark, data_dir), year)
 
 
 TOP_FACT_ROWS_IN_YEAR_SQL = f"""

@@ -12,13 +12,13 @@ from railhouse.schema import RIDERSHIP, STATIONS
 from railhouse.scratch import scratch_folder
 from railhouse.sources.catalog import scratch_database
 from railhouse.sources.delimited import WITHOUT_HEADER
-from railhouse.sources.tables import ParquetFolder, read_star, read_table
+from railhouse.sources.tables import ParquetFolder, as_source, read_star, read_table
 
 
 def register_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the six tables as text and declare tables over it; return their rows and nulls."""
     root = scratch_folder(spark, "text")
-    import_as_text(ParquetFolder(spark, data_dir), root)
+    import_as_text(as_source(spark, data_dir), root)
     return warehouse.register_warehouse(scratch_database(spark), root, WITHOUT_HEADER)
 
 
@@ -31,7 +31,7 @@ REGISTER_WAREHOUSE_SQL = for_each_table(
 
 def refresh_warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export, register and verify the six tables, and return the two closing reports."""
-    source, root = ParquetFolder(spark, data_dir), scratch_folder(spark, "export")
+    source, root = as_source(spark, data_dir), scratch_folder(spark, "export")
     return warehouse.refresh_warehouse(source, scratch_database(spark), root)
 
 
@@ -46,7 +46,7 @@ def convert_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     root, database = scratch_folder(spark, "text"), scratch_database(spark)
     database.create()
     for table in (STATIONS, RIDERSHIP):
-        import_as_text(ParquetFolder(spark, data_dir), root, [table.name])
+        import_as_text(as_source(spark, data_dir), root, [table.name])
         database.create_text_table(table, f"{root}/{table.name}", WITHOUT_HEADER)
     warehouse.convert_to_parquet(database)
     return database.read(f"{STATIONS.name}_parquet")
@@ -85,12 +85,14 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.data_dictionary()
 
 
-def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the four reporting views, and ask one for the main line in the report year."""
+def register_views(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, line: str = MAIN_LINE
+) -> DataFrame:
+    """Publish the four reporting views, and ask one for a line in a year."""
     warehouse.publish_views(read_star(spark, data_dir))
     return spark.sql(
         "SELECT * FROM vw_annual_passenger_stats WHERE year = :year AND line_name = :line",
-        args={"year": REPORT_YEAR, "line": MAIN_LINE},
+        args={"year": year, "line": line},
     )
 
 

@@ -9,6 +9,7 @@ from railhouse.cli.arguments import open_source, open_topic
 from railhouse.scratch import unique_name
 from railhouse.sources.database import JdbcDatabase
 from railhouse.streaming.topics import KafkaTopic
+from tests.support import make_source
 
 
 @pytest.fixture
@@ -28,6 +29,9 @@ def test_from_the_sheet_through_a_database_and_back_to_files(run):
     assert copies.collect() == [("dim_date", 15, 15, 1, 15)]
     query = "--sql 'SELECT date_id FROM dim_date WHERE date_id > 5' --split-by date_id"
     assert run(f"import-query {derby} {{out}}/late {query}").count() == 10
+    added = run(f"add-months {derby} --first 2022-01 --last 2022-01").first()
+    assert (added.date_id, added.period_label) == (16, "2022-01 January")
+    assert run(f"query add_month_periods {derby}").where("date_id = 16").first().month == 1
 
 
 def test_building_and_maintaining_a_warehouse(run):
@@ -37,8 +41,12 @@ def test_building_and_maintaining_a_warehouse(run):
     run("partition-by-year catalog:{db} {db}")
     run("refresh-table {db} fact_passenger_by_year")
     run("add-geography {db} --table dim_stations_parquet")
+    run("add-geography {db}")
+    for added in (2, 0):
+        assert run("add-months catalog:{db} --first 2022-11 --last 2023-02").count() == added
 
-    assert run("describe {db}").where("column_name = 'latitude'").count() == 1
+    assert run("describe {db}").where("column_name = 'latitude'").count() == 2
+    assert dict(run("query table_row_counts catalog:{db}").collect())["dim_date"] == 65
     assert run("analyse catalog:{db} {out}/analysis").count() == 10
 
 
@@ -73,6 +81,25 @@ def test_a_query_can_be_sorted(run):
     assert years == list(range(2021, 2006, -1))
 
 
+def test_a_query_takes_a_year_a_station_or_a_line(run, spark, tmp_path):
+    tables = make_source(
+        spark,
+        stations=[(1, None, "Ash")],
+        lines=[(1, "Red")],
+        station_lines=[(1, 1, 1)],
+        dates=[(1, 2011)],
+        ridership=[(1, 1, 1, 70)],
+    )
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    assert run("query top_stations_in_year {out} --year 2011").collect() == [("Ash", 70)]
+    assert run("query station_history {out} --station Ash").count() == 1
+    assert run("query stations_on_line {out} --line Red").collect() == [("Ash",)]
+    with pytest.raises(ValueError, match="takes no --line"):
+        run("query yearly_totals {out} --line Red")
+
+
 def test_words_are_counted_in_plain_text_files(run, spark, tmp_path):
     (tmp_path / "notice.txt").write_text("mind the gap\nmind the doors\n")
     run("word-count {out}/notice.txt {out}/words")
@@ -91,6 +118,7 @@ def test_every_consumer_reads_what_the_producer_published(run):
     for number, command in enumerate(commands):
         assert run(f"{command} --checkpoint {{out}}/{number}").collect() == sent.collect()
     assert run("scan {out}/keyed --limit 2").count() == 2
+    assert not run("query line_headways {out} --archive {out}/archive").isEmpty()
 
 
 @pytest.mark.parametrize(
