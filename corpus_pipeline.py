@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``, so any of
-them can be run, inspected or left out on its own.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``, so any
+of them can be run, inspected or left out on its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
