@@ -23,6 +23,7 @@ from railhouse.scratch import checkpointed, stored
 
 # An example weighs half when it lies this many median distances from the line (Cauchy weights).
 _HALF_WEIGHT_DISTANCE = 10
+_LINE_PASSES = 3
 
 # Shrinks the rate of a rarely seen hour or line towards 0, as if it had this many more seconds of
 # horizon without any delay of its own.
@@ -81,14 +82,24 @@ class DelayModel:
 
 
 def _resistant_line(featured: DataFrame) -> tuple[float, float, float]:
-    """Tukey's line through the medians of the nearest and farthest third, and the median delay."""
+    """Tukey's line through the medians of the nearest and farthest third, and the median delay.
+
+    The line is redrawn through the medians of what it leaves, since outliers shift those a little.
+    """
     horizon, delay = F.col("horizon"), F.col("delay")
     near, far = featured.select(F.percentile_approx(horizon, [1 / 3, 2 / 3])).first()[0] or (0, 0)
     thirds = (horizon <= near, (horizon >= far) & (horizon > near))
-    medians = (_median(F.when(third, value)) for third in thirds for value in (horizon, delay))
-    left, low, right, high, median_delay = featured.select(*medians, _median(delay)).first()
-    rate = (high - low) / (right - left) if right > left else 0.0
-    return low - rate * left, rate, median_delay
+
+    def medians(value: Column) -> list[Column]:
+        return [_median(F.when(third, value)) for third in thirds]
+
+    left, right, median_delay = featured.select(*medians(horizon), _median(delay)).first()
+    offset = rate = 0.0
+    for _ in range(_LINE_PASSES):
+        low, high = featured.select(*medians(delay - horizon * rate)).first()
+        tilt = (high - low) / (right - left) if right > left else 0.0
+        offset, rate = low - tilt * left, rate + tilt
+    return offset, rate, median_delay
 
 
 def _median(value: Column) -> Column:
