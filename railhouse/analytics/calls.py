@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railhouse.functions.times import MINUTE, parse_instant, period_number
+from railhouse.functions.times import MINUTE, parse_instant, period_number, timestamp_of
 from railhouse.operators.rows import with_columns_once, with_leading_hash
 from railhouse.operators.sequences import with_session_start
 
@@ -31,6 +31,23 @@ def calls(archive: DataFrame, keys: Sequence[str] = TRAIN_AT_STATION) -> DataFra
     )
 
 
+def call_details(archive: DataFrame) -> DataFrame:
+    """One row per call, with when it was first and last predicted, and how often."""
+    predictions = _predictions(archive, TRAIN_AT_STATION)
+    periods, keys = with_leading_hash(_periods(predictions, TRAIN_AT_STATION), TRAIN_AT_STATION)
+    return (
+        with_session_start(periods, keys, "first_made", "last_made", CALL_GAP)
+        .groupBy(*keys, "session_start")
+        .agg(
+            timestamp_of(F.min("first_made")).alias("first_predicted"),
+            timestamp_of(F.max("last_made")).alias("last_predicted"),
+            timestamp_of(F.max_by("last_expected", "last_made")).alias("arrival"),
+            F.sum("predictions").alias("predictions"),
+        )
+        .select(*TRAIN_AT_STATION, "first_predicted", "last_predicted", "arrival", "predictions")
+    )
+
+
 def predictions_with_outcome(archive: DataFrame) -> DataFrame:
     """Every prediction made before the last of its call, repeats included.
 
@@ -82,4 +99,5 @@ def _periods(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min("made").alias("first_made"),
         F.max("made").alias("last_made"),
         F.max_by("expected", recency).alias("last_expected"),
+        F.count("*").alias("predictions"),
     )

@@ -5,19 +5,30 @@ from datetime import date, datetime
 
 from railhouse.analytics import quality
 from railhouse.cli.arguments import JDBC, SOURCE, Commands, argument, open_database, open_source
-from railhouse.jobs import exports, imports, incremental, loading, reporting, star_build, warehouse
+from railhouse.jobs import (
+    exports,
+    imports,
+    incremental,
+    loading,
+    reporting,
+    star_build,
+    upkeep,
+    warehouse,
+)
+from railhouse.modelling.calendar import month_range
 from railhouse.modelling.sheet import read_sheet
 from railhouse.operators.rows import report_frame
 from railhouse.plans.index import PLANS
 from railhouse.schema import RIDERSHIP, STATIONS
 from railhouse.sources.catalog import CatalogDatabase
-from railhouse.sources.delimited import CsvFolder, TextFormat, write_delimited
+from railhouse.sources.delimited import ANY_LINE_END, CsvFolder, TextFormat, write_delimited
 from railhouse.sources.tables import ParquetFolder, Star
 from railhouse.sources.targets import CatalogTarget, JdbcTarget, LoadTarget
 
 COMMANDS = Commands()
 
 OUTPUT = argument("output", help="the folder to write to; earlier output is replaced")
+REJECTS = argument("rejects", help="the folder for the rows that are set aside; it is replaced")
 DATABASE = argument("database", help="the name of a database in the Spark catalog")
 YEAR = argument("--year", type=int, required=True)
 TABLES = (
@@ -48,7 +59,7 @@ def load_database(spark, args):
     source = CsvFolder(spark, args.source) if args.csv else open_source(spark, args)
     if args.target == args.source:
         raise ValueError("The target is emptied first, so it cannot also be the source")
-    return loading.load_star(spark, source, _open_target(spark, args))
+    return loading.load_delivery(spark, source, _open_target(spark, args))
 
 
 def _open_target(spark, args) -> LoadTarget:
@@ -69,7 +80,36 @@ def _month(text: str) -> date:
 )
 def add_months(spark, args):
     """Store the months that the calendar lacks, so that monthly ridership can be loaded."""
-    return loading.store_month_periods(_open_target(spark, args), args.first, args.last)
+    months = month_range(spark, args.first, args.last)
+    return loading.store_month_periods(_open_target(spark, args), months)
+
+
+@COMMANDS.add(
+    argument("delivery", help="facts with year and month: CSV, or a path ending in .parquet"),
+    argument("target", help="catalog:DATABASE or a jdbc: URL"),
+    *JDBC,
+)
+def load_monthly(spark, args):
+    """Store the months that the calendar lacks, then append a delivery of monthly ridership."""
+    if args.delivery.endswith(".parquet"):
+        delivery = spark.read.parquet(args.delivery)
+    else:
+        delivery = spark.read.options(**ANY_LINE_END.strict_options()).csv(args.delivery)
+    return loading.load_monthly_ridership(_open_target(spark, args), delivery)
+
+
+@COMMANDS.add(*SOURCE, OUTPUT, REJECTS)
+def compact_archive(spark, args):
+    """Rewrite the arrival archive as a typed table partitioned by day, merging repeats."""
+    archive = open_source(spark, args).read("arrival_archive")
+    return upkeep.compact_archive(archive, args.output, args.rejects).clean
+
+
+@COMMANDS.add(*SOURCE, OUTPUT, REJECTS)
+def consolidate_history(spark, args):
+    """Merge the overlapping and touching spells in which a line served a station."""
+    star = Star(open_source(spark, args))
+    return upkeep.consolidate_service_history(star, args.output, args.rejects).clean
 
 
 @COMMANDS.add(*SOURCE, OUTPUT)

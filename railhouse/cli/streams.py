@@ -31,6 +31,15 @@ _MONITORS = {
     "departure-boards": monitors.track_departure_boards,
     "unique-predictions": monitors.keep_unique_predictions,
 }
+_READERS = {
+    "feed-health": monitors.read_feed_health,
+    "line-activity": monitors.read_line_activity,
+    "train-runs": monitors.read_train_runs,
+    "departure-boards": monitors.read_departure_boards,
+    "unique-predictions": monitors.read_unique_predictions,
+    "unlisted-stops": monitors.read_unlisted_stops,
+    "yearly-totals": totals.read_yearly_totals,
+}
 
 
 def _run(args) -> Run:
@@ -61,6 +70,12 @@ def archive(spark, args):
     return batch_report(spark, follow(stream))
 
 
+@COMMANDS.add(*TOPIC, argument("archive", help="the folder of the CSV archive"), *RUN)
+def archive_calls(spark, args):
+    """Append the topic to a CSV archive, and list the train calls in all of that archive."""
+    return consumers.archive_and_find_calls(_messages(spark, args), args.archive, _run(args))
+
+
 @COMMANDS.add(*TOPIC, TABLE, *RUN, argument("--by", choices=_UPSERTS, default="vehicle"))
 def upsert(spark, args):
     """Keep a keyed table of predictions, in which later messages win."""
@@ -123,3 +138,9 @@ def yearly_totals(spark, args):
     star = Star(open_source(spark, args))
     follow(totals.track_yearly_totals(changes, star, args.table, _run(args)))
     return totals.read_yearly_totals(spark, args.table)
+
+
+@COMMANDS.add(argument("subject", choices=_READERS), TABLE)
+def show_monitor(spark, args):
+    """Print the current rows of a table that a monitor keeps."""
+    return _READERS[args.subject](spark, args.table)

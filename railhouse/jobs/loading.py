@@ -1,7 +1,7 @@
 """Loads that check the schema's constraints first."""
 
 import logging
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -12,8 +12,9 @@ from railhouse.jobs.concurrency import for_each_concurrently
 from railhouse.modelling.calendar import missing_month_periods
 from railhouse.modelling.conform import apply_defaults, apply_types, normalize_nulls, split_records
 from railhouse.modelling.constraints import count_bad_rows, ridership_statuses
+from railhouse.operators.joins import skew_join
 from railhouse.operators.rows import report_frame
-from railhouse.schema import DATES, STAR_TABLES, Table
+from railhouse.schema import DATES, RIDERSHIP, STAR_TABLES, Table
 from railhouse.scratch import stored
 from railhouse.sources.database import RowsRefused
 from railhouse.sources.tables import Star, TableSource, write_parquet
@@ -22,10 +23,20 @@ from railhouse.sources.targets import LoadTarget
 log = logging.getLogger(__name__)
 
 _ABSENT = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+_OUTCOME_SCHEMA = (
+    "table_name string, status string, source_rows bigint, bad_rows bigint, loaded_rows bigint"
+)
 
 
 def load_star(
     spark: SparkSession, source: TableSource, target: LoadTarget, loaded_at: datetime | None = None
+) -> DataFrame:
+    """``load_delivery``, reporting only each table's counts."""
+    return load_delivery(spark, source, target, loaded_at).drop("status")
+
+
+def load_delivery(
+    spark: SparkSession, source: TableSource, target: LoadTarget, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Empty the target and load the six tables, parents first, each completely or not at all.
 
@@ -34,26 +45,16 @@ def load_star(
     it intact.
 
     A table that is absent or has any bad row is reported and the job goes on; its children then
-    find no parents. Returns each table's ``source_rows`` and ``bad_rows``, which are null for an
-    absent one, and ``loaded_rows``, counted in the target.
+    find no parents. Returns each table's ``status`` (absent, refused or loaded), its
+    ``source_rows`` and ``bad_rows``, null if absent, and ``loaded_rows``, counted in the target.
     """
     opened = _open_tables(source, loaded_at or _now())
     staged = for_each_concurrently(opened, lambda _, rows: stored(rows))
     target.reset()
-    parents = Star(target)
-    outcomes = []
-    for table in STAR_TABLES:
-        if (rows := staged.get(table.name)) is None:
-            outcomes.append((table.name, None, None, 0))
-            continue
-        source_rows, bad_rows = count_bad_rows(rows, table, parents)
-        if bad_rows:
-            log.warning("Refused %s: %d of %d rows are bad", table.name, bad_rows, source_rows)
-        else:
-            _load_unless_refused(target, table, apply_types(rows, table))
-        outcomes.append((table.name, source_rows, bad_rows, target.read(table.name).count()))
-    schema = "table_name string, source_rows bigint, bad_rows bigint, loaded_rows bigint"
-    return report_frame(spark, outcomes, schema)
+    outcomes = [_load_table(target, table, staged.get(table.name)) for table in STAR_TABLES]
+    loaded = sum(status == "loaded" for _, status, *_ in outcomes)
+    log.info("Loaded %d of %d tables", loaded, len(outcomes))
+    return report_frame(spark, outcomes, _OUTCOME_SCHEMA)
 
 
 def _open_tables(source: TableSource, loaded_at: datetime) -> dict[str, DataFrame]:
@@ -74,20 +75,56 @@ def _open_tables(source: TableSource, loaded_at: datetime) -> dict[str, DataFram
     return opened
 
 
-def _load_unless_refused(target: LoadTarget, table: Table, rows: DataFrame) -> None:
+def _load_table(target: LoadTarget, table: Table, rows: DataFrame | None) -> tuple:
+    if rows is None:
+        return table.name, "absent", None, None, target.read(table.name).count()
+    source_rows, bad_rows = count_bad_rows(rows, table, Star(target))
+    if bad_rows:
+        log.warning("Refused %s: %d of %d rows are bad", table.name, bad_rows, source_rows)
+    accepted = not bad_rows and _load_unless_refused(target, table, apply_types(rows, table))
+    status = "loaded" if accepted else "refused"
+    return table.name, status, source_rows, bad_rows, target.read(table.name).count()
+
+
+def _load_unless_refused(target: LoadTarget, table: Table, rows: DataFrame) -> bool:
     """A database can be stricter than the checks, for instance by ignoring case in a key."""
     try:
         target.load(table, rows)
     except RowsRefused as refusal:
         log.warning("The database refused %s: %s", table.name, refusal)
+        return False
+    return True
+
 
+def store_month_periods(target: LoadTarget, months: DataFrame) -> DataFrame:
+    """Add each ``year`` and ``month`` that the target's calendar lacks, and return the new rows."""
+    return _append(target, DATES, missing_month_periods(target.read(DATES.name), months))
 
-def store_month_periods(target: LoadTarget, first_month: date, last_month: date) -> DataFrame:
-    """Add the months of the range that the target's calendar lacks, and return those new rows."""
-    missing = missing_month_periods(target.read(DATES.name), first_month, last_month)
-    complete = apply_types(apply_defaults(missing, DATES, _now()), DATES)
-    added = stored(complete.select(*DATES.columns))
-    target.load(DATES, added)
+
+def load_monthly_ridership(target: LoadTarget, delivery: DataFrame) -> DataFrame:
+    """Append facts that name their period by ``year`` and ``month``, and return those appended.
+
+    Missing months are stored in the calendar first. Identical repeats collapse, and a fact whose id
+    is stored for a delivered month is skipped, so a repeated or resumed run adds nothing twice.
+    Nothing else is checked; a fact without a year or month gets a null ``date_id``.
+    """
+    period = {name: F.col(name).cast("int") for name in ("year", "month")}
+    delivery = stored(delivery.withColumns(period).distinct())
+    store_month_periods(target, delivery)
+    calendar = target.read(DATES.name).groupBy(*period).agg(F.min("date_id").alias("date_id"))
+    dated = skew_join(delivery, calendar, list(period), "left")
+
+    # As constants, the few periods reach the scan of the stored facts.
+    date_ids = [row.date_id for row in dated.select("date_id").distinct().collect()]
+    same_periods = F.col("date_id").isin([key for key in date_ids if key is not None])
+    earlier = target.read(RIDERSHIP.name).where(same_periods | F.col("date_id").isNull())
+    return _append(target, RIDERSHIP, dated.join(earlier, RIDERSHIP.id, "left_anti"))
+
+
+def _append(target: LoadTarget, table: Table, rows: DataFrame) -> DataFrame:
+    """The rows are fixed before they are added, since they were worked out from the table."""
+    added = stored(apply_types(apply_defaults(rows, table, _now()), table).select(*table.columns))
+    target.load(table, added)
     return added
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from railhouse.analytics import coverage, delays, forecasting, growth, quality, ridership, words
 from railhouse.jobs.concurrency import for_each_concurrently
 from railhouse.jobs.exports import export_report_csv
-from railhouse.operators.rows import union_all
+from railhouse.operators.rows import report_frame, union_all
 from railhouse.schema import DATES, LINES, RIDERSHIP, STATION_LINES, STATIONS
 from railhouse.sources.tables import Star, write_parquet
 
@@ -19,6 +19,11 @@ log = logging.getLogger(__name__)
 
 Report = Callable[[Star], DataFrame]
 
+_DRILL_DOWN_SCHEMA = (
+    "report string, chosen string, station_name string, station_id bigint, entry_exit_id bigint,"
+    " year int, passengers bigint, prev_year bigint, growth_pct double"
+)
+
 
 def _sorted(report: Report, highest_first: str | None = None) -> Report:
     """The report in reading order: by a figure, descending, and then by its first column."""
@@ -71,6 +76,32 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def drill_down(star: Star, year: int) -> DataFrame:
+    """A year's busiest stations, the history of the last of them, and the stations of its line.
+
+    That line is the one with the highest id that has served a station of the name. The three
+    reports are stacked, each row with its ``report`` and the ``chosen`` value that it was run for.
+    """
+    spark = star.dates.sparkSession
+    leaders = ridership.top_stations_in_year(star, year).collect()
+    top = report_frame(spark, leaders, "station_name string, passengers bigint")
+    reports = {("top_stations_in_year", str(year)): top}
+    if leaders:
+        station = leaders[-1].station_name
+        records = growth.station_history(star, station)
+        history = records.withColumnRenamed("total_entry_exit", "passengers")
+        reports["station_history", station] = history
+        links = coverage.known_links(star).where(F.col("station_name") == station)
+        if (line := links.select(F.max_by("line_name", "line_id")).first()[0]) is not None:
+            reports["stations_on_line", line] = coverage.stations_on_line(star, line)
+
+    stacked = report_frame(spark, [], _DRILL_DOWN_SCHEMA)
+    for (report, chosen), rows in reports.items():
+        labelled = rows.withColumns({"report": F.lit(report), "chosen": F.lit(chosen)})
+        stacked = stacked.unionByName(labelled, allowMissingColumns=True)
+    return stacked
+
+
 def analyse_ridership(star: Star, output: str) -> dict[str, DataFrame]:
     """Log the table sizes and the yearly growth, and save the other three analyses."""
     inputs = (STATIONS, LINES, DATES, RIDERSHIP, STATION_LINES)

@@ -30,28 +30,35 @@ def add_month_periods(dates: DataFrame, first_month: date, last_month: date) ->
     Applied to its own result, it adds nothing.
     """
     existing = dates.select(*(field.name for field in DATES.data_fields))
-    return existing.unionByName(missing_month_periods(existing, first_month, last_month))
+    months = month_range(dates.sparkSession, first_month, last_month)
+    return existing.unionByName(missing_month_periods(existing, months))
 
 
-def missing_month_periods(dates: DataFrame, first_month: date, last_month: date) -> DataFrame:
-    """Only the rows that ``add_month_periods`` adds."""
+def month_range(spark: SparkSession, first_month: date, last_month: date) -> DataFrame:
+    """The ``year`` and ``month`` of every month from the first to the last."""
+    first, last = (day.year * 12 + day.month - 1 for day in (first_month, last_month))
+    numbers = spark.range(first, last + 1, numPartitions=1)
+    return numbers.selectExpr("int(id div 12) AS year", "int(id % 12 + 1) AS month")
+
+
+def missing_month_periods(dates: DataFrame, months: DataFrame) -> DataFrame:
+    """A calendar row for each ``year`` and ``month`` in ``months`` that the calendar lacks."""
     highest_id = dates.agg(F.coalesce(F.max("date_id"), F.lit(0))).scalar()
-    count = (last_month.year - first_month.year) * 12 + last_month.month - first_month.month + 1
-    start = F.add_months(F.lit(first_month.replace(day=1)), F.col("id").cast("int"))
-    months = (
-        dates.sparkSession.range(count, numPartitions=1)
-        .select(start.alias("period_start"))
+    wanted = months.select("year", "month").dropna().distinct()
+    # The window sees one row for each new month.
+    position = F.row_number().over(Window.orderBy("year", "month"))
+    return (
+        wanted.join(dates, ["year", "month"], "left_anti")
+        .withColumn("date_id", position + highest_id)
+        .withColumn("start", F.make_date("year", "month", F.lit(1)))
         .selectExpr(
-            "year(period_start) AS year",
-            "quarter(period_start) AS quarter",
-            "month(period_start) AS month",
+            "date_id",
+            "year",
+            "quarter(start) AS quarter",
+            "month",
             "false AS is_annual",
-            "date_format(period_start, 'yyyy-MM MMMM') AS period_label",
-            "period_start",
-            "last_day(period_start) AS period_end",
+            "date_format(start, 'yyyy-MM MMMM') AS period_label",
+            "start AS period_start",
+            "last_day(start) AS period_end",
         )
     )
-    # The window sees no more rows than the range has months.
-    position = F.row_number().over(Window.orderBy("period_start"))
-    missing = months.join(dates, ["year", "month"], "left_anti")
-    return missing.withColumn("date_id", position + highest_id)

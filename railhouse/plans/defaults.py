@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 REPORT_YEAR = 2019
+LATEST_YEAR = 2021
 MAIN_HUB = "Orrenvale Exchange"
 MAIN_LINE = "Orrenvale Trunk"
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railhouse.plans.shared_sql import calls
 from railhouse.scratch import scratch_folder
 from railhouse.sources.tables import ParquetFolder
 from railhouse.streaming import consumers, producers, upserts
@@ -45,9 +46,10 @@ def publish_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, topic)
 
 
-_WHOLE_SECONDS = (
-    "if(json_type(item, '$.timeToStation') LIKE '%BIGINT', item -> '$.timeToStation', NULL)"
-)
+_WHOLE_SECONDS = """if(
+    json_type(item, '$.timeToStation') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        AND try_cast(item ->> '$.timeToStation' AS DOUBLE) % 1 = 0,
+    item -> '$.timeToStation', NULL)"""
 _MEMBER_VALUES = {member: f"to_json(item ->> '$.{member}')" for member in ARRIVAL_FIELDS}
 _MEMBERS = ", ".join(
     f"""'"{member}":' || {value}"""
@@ -79,6 +81,19 @@ ARCHIVE_ARRIVALS_SQL = f"""
     FROM (SELECT {", ".join(ARRIVAL_COLUMNS)} FROM {DECODED})"""
 
 
+def archive_to_train_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the messages into a CSV archive, and return the train calls found in its files."""
+    messages, path = message_stream(spark, data_dir), scratch_folder(spark, "archive")
+    return consumers.archive_and_find_calls(messages, path, scratch_run(spark))
+
+
+ARCHIVE_TO_TRAIN_CALLS_SQL = f"""
+    WITH arrival_archive AS ({ARCHIVE_ARRIVALS_SQL}), {calls()}
+    SELECT line_name, vehicle_id, station_name, min(made) AS first_predicted,
+           max(made) AS last_predicted, arrival, count(*) AS predictions
+    FROM outcomes GROUP BY line_name, vehicle_id, station_name, call_no, arrival"""
+
+
 def split_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate the readable messages from the others, and return the reject table."""
     good, rejects = scratch_folder(spark, "arrivals"), scratch_folder(spark, "rejects")

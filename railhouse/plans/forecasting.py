@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railhouse.analytics import forecasting, seasonality
 from railhouse.jobs.reporting import forecast_monthly_demand
-from railhouse.plans.defaults import FORECAST_YEAR
+from railhouse.plans.defaults import FORECAST_YEAR, LATEST_YEAR
 from railhouse.plans.shared_sql import FACTS, PASSENGERS
 from railhouse.scratch import scratch_folder
 from railhouse.sources.tables import read_star
@@ -26,9 +26,11 @@ SEASONAL_INDEX_SQL = f"""
     FROM figures GROUP BY station_id, month"""
 
 
-def station_season_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations in four groups by the shape of their ridership over 2021."""
-    return seasonality.season_clusters(read_star(spark, data_dir))
+def station_season_clusters(
+    spark: SparkSession, data_dir: str, year: int = LATEST_YEAR
+) -> DataFrame:
+    """Stations in four groups by the shape of their ridership over a year."""
+    return seasonality.season_clusters(read_star(spark, data_dir), year)
 
 
 def ridership_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from railhouse.plans import (
     ridership,
     service,
     transfers,
+    upkeep,
     warehouse,
 )
 
@@ -28,6 +29,7 @@ _MODULES = (
     loading,
     transfers,
     warehouse,
+    upkeep,
     ridership,
     growth,
     coverage,

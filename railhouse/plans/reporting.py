@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from railhouse.analytics import words
 from railhouse.jobs import reporting
 from railhouse.jobs.warehouse import register_parquet_tables
-from railhouse.plans.defaults import SEARCH_TEXTS
+from railhouse.plans.defaults import LATEST_YEAR, SEARCH_TEXTS
 from railhouse.plans.ridership import STATION_PERFORMANCE_SQL
+from railhouse.plans.shared_sql import FACTS, LINKS, PASSENGERS, percent
 from railhouse.scratch import scratch_folder
 from railhouse.sources.catalog import scratch_database
 from railhouse.sources.tables import ParquetFolder, Star, read_star, read_table
@@ -29,6 +30,33 @@ def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.stack_reports(saved)
 
 
+def run_chosen_reports(spark: SparkSession, data_dir: str, year: int = LATEST_YEAR) -> DataFrame:
+    """Drill down from a year's busiest stations to the last of them, and on to its line."""
+    return reporting.drill_down(read_star(spark, data_dir), year)
+
+
+RUN_CHOSEN_REPORTS_SQL = f"""
+    WITH top AS (
+        SELECT station_name, {PASSENGERS} AS passengers FROM {FACTS} WHERE year = {LATEST_YEAR}
+        GROUP BY ALL ORDER BY 2 DESC NULLS LAST, 1 LIMIT 10
+    ), station AS (
+        SELECT station_name FROM top ORDER BY passengers NULLS FIRST, station_name DESC LIMIT 1
+    ), line AS (
+        SELECT arg_max(line_name, line_id) FROM {LINKS} WHERE station_name IN (FROM station)
+    ), history AS (
+        SELECT station_name, station_id, entry_exit_id, year, total_entry_exit AS passengers,
+               lag(total_entry_exit) OVER (PARTITION BY station_id ORDER BY year, entry_exit_id)
+                   AS prev_year
+        FROM {FACTS} WHERE station_name IN (FROM station)
+    )
+    SELECT 'station_history' AS report, station_name AS chosen, *,
+           {percent("passengers - prev_year", "prev_year")} AS growth_pct
+    FROM history
+    UNION ALL BY NAME SELECT 'top_stations_in_year' AS report, '{LATEST_YEAR}' AS chosen, * FROM top
+    UNION ALL BY NAME SELECT 'stations_on_line' AS report, line_name AS chosen, station_name
+    FROM {LINKS} WHERE line_name IN (FROM line)"""
+
+
 def word_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every word of the documents and save the counts as a sorted report."""
     documents = read_table(spark, data_dir, "documents")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railhouse.analytics import service
 from railhouse.jobs.reporting import correct_arrival_times
-from railhouse.plans.defaults import TRAINING_END
+from railhouse.plans.defaults import LATEST_YEAR, TRAINING_END
 from railhouse.plans.shared_sql import FACTS, PASSENGERS, calls
 from railhouse.scratch import scratch_folder
 from railhouse.sources.tables import read_star, read_table
@@ -67,9 +67,9 @@ PREDICTION_ERROR_BY_HORIZON_SQL = f"""
     FROM scored GROUP BY ALL"""
 
 
-def passengers_per_call(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's 2021 ridership against the trains seen calling there."""
-    return service.passengers_per_call(_archive(spark, data_dir), read_star(spark, data_dir))
+def passengers_per_call(spark: SparkSession, data_dir: str, year: int = LATEST_YEAR) -> DataFrame:
+    """Each station's ridership in a year against the trains seen calling there."""
+    return service.passengers_per_call(_archive(spark, data_dir), read_star(spark, data_dir), year)
 
 
 PASSENGERS_PER_CALL_SQL = f"""

@@ -85,14 +85,19 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
 
     Spark empties the folder before it runs the query, so it would destroy the input and then fail.
     """
-    folder = Folder(rows.sparkSession, path)
-    if folder.exists():
-        inside = _normalized(folder.absolute_path).rstrip("/") + "/"
-        if any(f"{_normalized(unquote(file))}/".startswith(inside) for file in rows.inputFiles()):
-            raise ValueError(f"Writing to {path} would make a job replace its own input")
+    ensure_not_input(rows, path)
     return rows.write.mode("overwrite")
 
 
+def ensure_not_input(rows: DataFrame, *paths: str) -> None:
+    """Fail if one of the folders holds files that ``rows`` are read from."""
+    for folder in (Folder(rows.sparkSession, path) for path in paths):
+        if folder.exists():
+            inside = _normalized(folder.absolute_path).rstrip("/") + "/"
+            if any(f"{_normalized(unquote(f))}/".startswith(inside) for f in rows.inputFiles()):
+                raise ValueError(f"Writing to {folder.path} would make a job replace its own input")
+
+
 def _normalized(uri: str) -> str:
     """Hadoop writes a location without a host both as ``file:///a`` and as ``file:/a``."""
     return uri.replace(":///", ":/", 1)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
+from railhouse.analytics.calls import call_details
 from railhouse.sources.delimited import WITH_HEADER, read_delimited
 from railhouse.sources.filesystem import Folder
 from railhouse.sources.versioned import BatchId
 from railhouse.streaming.messages import ARRIVAL_COLUMNS, decode_arrivals, rejected_messages
-from railhouse.streaming.runner import Run, counted
+from railhouse.streaming.runner import Run, counted, follow
 from railhouse.streaming.topics import MESSAGE_ORDER
 
 _REJECT_SCHEMA = "message_seq bigint, message_key string, message_value string, reason string"
@@ -33,6 +34,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, schema)
 
 
+def archive_and_find_calls(messages: DataFrame, path: str, run: Run) -> DataFrame:
+    """Archive the messages, and then give the train calls in all that the archive holds."""
+    follow(archive_arrivals(messages, path, run))
+    return call_details(read_archive(messages.sparkSession, path))
+
+
 def split_bad_messages(
     messages: DataFrame, good_path: str, reject_path: str, run: Run
 ) -> StreamingQuery:

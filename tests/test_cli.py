@@ -34,7 +34,7 @@ def test_from_the_sheet_through_a_database_and_back_to_files(run):
     assert run(f"query add_month_periods {derby}").where("date_id = 16").first().month == 1
 
 
-def test_building_and_maintaining_a_warehouse(run):
+def test_building_and_maintaining_a_warehouse(run, tmp_path):
     assert not run("refresh-warehouse {data} {db} {out}/csv --clean").isEmpty()
     assert run("register-warehouse {db} {out}/csv").count() == 6
     run("convert-to-parquet {db}")
@@ -44,6 +44,8 @@ def test_building_and_maintaining_a_warehouse(run):
     run("add-geography {db}")
     for added in (2, 0):
         assert run("add-months catalog:{db} --first 2022-11 --last 2023-02").count() == added
+    (tmp_path / "may.csv").write_text("entry_exit_id,station_id,year,month\n-1,7,2022,5\n")
+    assert run("load-monthly {out}/may.csv catalog:{db}").first().entry_exit_id == -1
 
     assert run("describe {db}").where("column_name = 'latitude'").count() == 2
     assert dict(run("query table_row_counts catalog:{db}").collect())["dim_date"] == 65
@@ -65,6 +67,8 @@ def test_building_and_maintaining_a_warehouse(run):
         "sql {data} 'FROM vw_line_stats JOIN dim_lines USING (line_name) SELECT line_id, line_name'"
         " --output {out} --separator | --header",
         "reports {data} {out}",
+        "compact-archive {data} {out}/table {out}/rejects",
+        "consolidate-history {data} {out}/table {out}/rejects",
         "forecast {data} {out} --year 2022",
         "correct-arrivals {data} {out} --train-before 2026-06-11",
         "query yearly_totals {data} --output {out} --format json",
@@ -118,12 +122,14 @@ def test_every_consumer_reads_what_the_producer_published(run):
     for number, command in enumerate(commands):
         assert run(f"{command} --checkpoint {{out}}/{number}").collect() == sent.collect()
     assert run("scan {out}/keyed --limit 2").count() == 2
+    assert not run("show-monitor departure-boards {out}/boards").isEmpty()
     assert not run("query line_headways {out} --archive {out}/archive").isEmpty()
 
 
 @pytest.mark.parametrize(
     "line",
     [
+        "archive-calls {data}/arrival_messages.parquet {out}/archive",
         "live {data}/arrival_snapshots.parquet {out}/topic {out}/table",
         "yearly-totals {data}/ridership_changes.parquet {data} {out}/table",
     ],

@@ -95,16 +95,40 @@ def test_sound_tables_load_and_a_bad_one_takes_its_children_with_it(spark, sound
 
 def test_a_wrong_path_leaves_the_target_and_an_absent_file_is_reported(spark, sound, tmp_path):
     target = CatalogTarget(scratch_database(spark))
-    for table in STAR_TABLES[:-1]:
+    for table in set(STAR_TABLES) - {LINES}:
         write_delimited(sound[table.name], f"{tmp_path}/{table.name}")
-    report = loading.load_star(spark, CsvFolder(spark, str(tmp_path)), target).collect()
-    assert report[-2:] == [("fact_station_lines", 4, 0, 4), (RIDERSHIP.name, None, None, 0)]
+    report = loading.load_delivery(spark, CsvFolder(spark, str(tmp_path)), target).collect()
+    assert [row[1:] for row in report] == [
+        ("loaded", 1, 0, 1),
+        ("absent", None, None, 0),
+        ("loaded", 3, 0, 3),
+        ("loaded", 2, 0, 2),
+        ("refused", 4, 4, 0),
+        ("loaded", 12, 0, 12),
+    ]
 
     with pytest.raises(FileNotFoundError):
         loading.load_star(spark, CsvFolder(spark, str(tmp_path / "mistyped")), target)
     assert target.read(STATIONS.name).count() == 3
 
 
+def test_monthly_facts_get_new_periods_and_are_loaded_once(spark, sound, target):
+    target.reset()
+    for table in STAR_TABLES[:4]:
+        target.load(table, sound[table.name])
+    schema = "entry_exit_id long, station_id long, year int, month int, total_entry_exit long"
+    rows = [(51, 1, 2023, 2, 7), (51, 1, 2023, 2, 7), (52, 2, 2022, 12, 8)]
+    delivery = report_frame(spark, rows, schema).selectExpr("*", "'Monthly' AS record_type")
+
+    assert [loading.load_monthly_ridership(target, delivery).count() for _ in range(2)] == [2, 0]
+    facts = Star(target).ridership.join(Star(target).dates, "date_id")
+    assert_same_rows(
+        facts.select("entry_exit_id", "date_id", "period_label"),
+        [(51, 2021, "2023-02 February"), (52, 2020, "2022-12 December")],
+    )
+    assert Star(target).dates.count() == 4
+
+
 def test_csv_files_get_types_and_defaults_and_a_wrong_type_is_refused(spark, target, tmp_path):
     files = {
         "dim_networks": "network_name,network_id,network_type\r\nMetro,1,Rail\r\n",

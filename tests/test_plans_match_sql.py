@@ -1,11 +1,24 @@
 """Every plan that has an SQL statement returns what DuckDB computes from it."""
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from railhouse.plans.index import PLANS
 from tests.support import assert_matches_sql, cases_in_background, physical_plan
 
 
+def _assert_scalable(rows: DataFrame) -> None:
+    executed = physical_plan(rows)
+    for slow_operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+        assert slow_operator not in executed
+
+
+def _checked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A job returns only what it reads back, so the plan of everything it writes is checked too."""
+    _assert_scalable(rows)
+    return DataFrameWriter(rows)
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, awkward_dir):
     folders = {"sample": sample_dir, "awkward": awkward_dir}
@@ -13,12 +26,12 @@ def comparisons(request, spark, sample_dir, awkward_dir):
     def compare(name, tables):
         result = PLANS[name].run(spark.newSession(), folders[tables])
         assert_matches_sql(result, PLANS[name].sql, folders[tables])
-        executed = physical_plan(result)
-        for slow_operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-            assert slow_operator not in executed
+        _assert_scalable(result)
 
-    with cases_in_background(request, test_plan_matches_its_statement, compare) as running:
-        yield running
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "write", property(_checked_writer))
+        with cases_in_background(request, test_plan_matches_its_statement, compare) as running:
+            yield running
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
