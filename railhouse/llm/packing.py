@@ -1,15 +1,19 @@
 """Packing tokenised documents into training sequences: concatenate them all, then cut."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railhouse.llm import ragged
-from railhouse.llm.bpe import ID_BYTES, id_count, pack_ids
+from railhouse.llm.bpe import ID_BYTES, TEXT_SLICE_BYTES, Codec, id_count, pack_ids
+from railhouse.llm.columns import text_of
 from railhouse.llm.execution import map_slices
 from railhouse.operators.rows import report_frame
 from railhouse.scratch import stored
@@ -21,8 +25,8 @@ def pack(
     documents: DataFrame,
     end_id: int,
     sequence_length: int = SEQUENCE_LENGTH,
+    codec: Codec | None = None,
     id_column: str = "doc_id",
-    ids_column: str = "token_ids",
 ) -> DataFrame:
     """Lay all documents end to end, each followed by ``end_id``, and cut at fixed windows.
 
@@ -31,20 +35,24 @@ def pack(
     the last sequence can be short. Both sums come from the stored table, so a retried task cannot
     shift them.
 
+    Documents bring their ``token_ids``. With a ``codec`` they bring their ``text`` instead, which
+    the first pass encodes on the way.
+
     Returns a boundary record for each piece of a document in a sequence: ``doc_id``, ``start`` (the
     document's ids before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (in the
-    sequence) and ``token_ids``. Every row is a document, also with a null or repeated id. Null or
-    empty ids give one piece with just the end id, and an empty table gives none.
+    sequence) and ``token_ids``. Every row is a document, also with a null or repeated id. A null or
+    empty one gives a piece with just the end id, an empty table gives no pieces, and other columns
+    are ignored.
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token")
-    ids = F.coalesce(ids_column, F.lit(b""))
-    closed = F.concat(ids, F.lit(pack_ids(end_id))).alias("token_ids")
+    content = text_of("text") if codec else F.coalesce("token_ids", F.lit(b""))
     placed = stored(
         map_slices(
-            documents.select(F.col(id_column).cast("long").alias("doc_id"), closed),
-            _with_partition_offsets,
+            documents.select(F.col(id_column).cast("long"), content),
+            partial(_with_partition_offsets, codec, end_id),
             "doc_id long, token_ids binary, doc_tokens long, part long, part_offset long",
+            TEXT_SLICE_BYTES,
         )
     )
     # One row per partition, which is less than Spark itself keeps for each.
@@ -96,15 +104,23 @@ def assemble(pieces: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LEN
     )
 
 
-def _with_partition_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_partition_offsets(
+    codec: Codec | None, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     part, total = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        offsets = ragged.bytes_of(batch["token_ids"])[0] // ID_BYTES + total
+    for doc_ids, contents in (batch.columns for batch in batches):
+        ids = codec.encode(contents) if codec else contents
+        closed = pc.binary_join_element_wise(ids, pack_ids(end_id), b"")
+        offsets = ragged.bytes_of(closed)[0] // ID_BYTES + total
         total = offsets[-1]
-        yield (
-            batch.append_column("doc_tokens", pa.array(offsets[1:] - offsets[:-1]))
-            .append_column("part", pa.repeat(part, len(batch)))
-            .append_column("part_offset", pa.array(offsets[:-1]))
+        yield pa.record_batch(
+            {
+                "doc_id": doc_ids,
+                "token_ids": closed,
+                "doc_tokens": np.diff(offsets),
+                "part": pa.repeat(part, len(closed)),
+                "part_offset": offsets[:-1],
+            }
         )
 
 

@@ -37,8 +37,8 @@ def severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """The documents as pieces of sequences of 2048 word-level tokens, each with a checksum."""
     codec = bpe.Codec.load(documents.sparkSession, tokenizer_file(WORD_TOKENIZER))
-    encoded = bpe.encode(documents.select("doc_id", "text"), codec)
-    return packing.pack(encoded, END_OF_DOCUMENT_ID).withColumn("ids_crc32", F.crc32("token_ids"))
+    pieces = packing.pack(documents, END_OF_DOCUMENT_ID, codec=codec)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
