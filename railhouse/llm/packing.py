@@ -20,6 +20,9 @@ from railhouse.scratch import stored
 
 SEQUENCE_LENGTH = 2048
 
+# At 16 bytes each, this is 64 MB.
+_MAX_BROADCAST_PARTITIONS = 4_000_000
+
 
 def pack(
     documents: DataFrame,
@@ -55,8 +58,6 @@ def pack(
             TEXT_SLICE_BYTES,
         )
     )
-    # One row per partition, which is less than Spark itself keeps for each.
-    part_starts = F.broadcast(_partition_starts(placed))
 
     first, tokens = F.col("first"), F.col("doc_tokens")
     last = "(first + doc_tokens - 1)"
@@ -68,7 +69,7 @@ def pack(
     skipped, taken = ((count * ID_BYTES).cast("int") for count in (start, length))
     piece = F.substring("token_ids", skipped + 1, taken)
     return (
-        placed.join(part_starts, "part")
+        placed.join(_partition_starts(placed), "part")
         .withColumn("first", F.col("part_start") + F.col("part_offset"))
         .withColumn("sequence_id", F.explode(F.expr(windows)))
         .select(
@@ -125,7 +126,9 @@ def _with_partition_offsets(
 
 
 def _partition_starts(placed: DataFrame) -> DataFrame:
+    """The prefix sums of the totals. There is one per partition, which Spark tracks anyway."""
     totals = sorted(placed.groupBy("part").agg(F.sum("doc_tokens")).collect())
     starts = accumulate((total for _, total in totals), initial=0)
     parts = (part for part, _ in totals)
-    return report_frame(placed.sparkSession, zip(parts, starts), "part long, part_start long")
+    table = report_frame(placed.sparkSession, zip(parts, starts), "part long, part_start long")
+    return F.broadcast(table) if len(totals) <= _MAX_BROADCAST_PARTITIONS else table

@@ -34,6 +34,14 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
+# The preparation of lossless vocabularies, in which a word begins with the space before it.
+_SPACE_LED = {
+    "type": "ByteLevel",
+    "add_prefix_space": False,
+    "trim_offsets": True,
+    "use_regex": True,
+}
+
 # Characters on whose class, case and composition all Unicode versions and regex engines agree:
 # Latin, Cyrillic, dashes and quotes, and the common Han ideographs. The apostrophe, which starts
 # contractions, and the dotted capital I, which lowers to two characters, are left out.
@@ -73,10 +81,14 @@ class Vocabulary:
         spellings = [spell(tokens[n]) if n in tokens else None for n in range(max(tokens) + 1)]
         self._spellings = pa.array(spellings, pa.binary())
 
+        spaceless_tokens = not re.search(r"\s", "".join(added))
         self._word_level = (
-            (spec["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+            spaceless_tokens
+            and (spec["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and spec["pre_tokenizer"].get("pretokenizers") == _WORD_SPLITTERS
-            and not re.search(r"\s", "".join(added))
+        )
+        self._space_led = (
+            spaceless_tokens and not spec["normalizer"] and spec["pre_tokenizer"] == _SPACE_LED
         )
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         preparation = Tokenizer.from_str(json.dumps(spec | no_model))
@@ -84,7 +96,9 @@ class Vocabulary:
 
     def chunks(self, texts: pa.Array) -> pa.ListArray:
         """Cut texts where no word can continue, so that repeated chunks are prepared only once."""
-        return pc.ascii_split_whitespace(texts) if self._word_level else ragged.singletons(texts)
+        if self._word_level:
+            return pc.ascii_split_whitespace(texts)
+        return _cut_before_spaces(texts) if self._space_led else ragged.singletons(texts)
 
     def words(self, chunks: pa.Array) -> pa.ListArray:
         """The normalised words of each chunk."""
@@ -186,6 +200,17 @@ def distributed_vocabulary(name: str) -> Vocabulary:
     return Vocabulary(Path(SparkFiles.get(name)).read_bytes())
 
 
+def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:
+    """Cut before each space that leads a character whose first byte rules out white space."""
+    offsets, data = ragged.bytes_of(texts)
+    visible = ((data > 0x20) & (data < 0x7F)) | ((data > 0xC2) & (data < 0xE0))
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[np.flatnonzero((data[:-1] == 0x20) & visible[1:])] = True
+    cuts[offsets] = True
+    chunks = ragged.binary_from(np.flatnonzero(cuts), data).view(pa.string())
+    return ragged.lists_from(ragged.offsets_from(cuts)[offsets], chunks)
+
+
 def _settled_words(chunks: pa.Array) -> pa.ListArray:
     """Split chunks of settled characters into runs of letters, digits, and runs of the rest."""
     offsets, data = ragged.bytes_of(pc.utf8_lower(chunks))

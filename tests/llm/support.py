@@ -3,11 +3,17 @@
 from collections.abc import Callable, Iterable, Sequence
 from random import Random
 
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.operators.rows import report_frame
 
+# Generated examples are the same in every run, however busy the machine is.
+repeatable = settings(
+    max_examples=200, derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+
 # Names that the operators use for results or while they work.
 CLASHING_NAMES = (
     "key_id",

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -52,8 +52,8 @@ def _assert_same_ids(both, texts):
     assert ragged.expand(words, vocabulary.merge).to_pylist() == expected
 
 
-@settings(max_examples=60, deadline=None, database=None)
-@given(st.lists(st.text() | st.text("aeht'sl 1!.É\n"), min_size=1, max_size=5))
+@support.repeatable
+@given(st.lists(st.text() | st.text("aeht'sl 1!.É\n\xa0\u2003"), min_size=1, max_size=5))
 def test_any_text_gets_the_ids_of_the_library(both, texts):
     _assert_same_ids(both, texts)
 
@@ -87,7 +87,7 @@ def test_unknown_ids_half_characters_and_null_decode_like_the_library(spark, pat
     assert support.by_id(decoded, "text") == [expected, ""]
 
 
-@settings(max_examples=60, deadline=None, database=None)
+@support.repeatable
 @given(
     st.dictionaries(st.text("abé", min_size=1, max_size=5), st.lists(st.integers(0, 2))),
     st.lists(st.text("abé", max_size=6), max_size=20),

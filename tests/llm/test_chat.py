@@ -5,7 +5,7 @@ All turns here are made up for the tests.
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -31,7 +31,7 @@ def _loss(row) -> str:
     return masked_text(row.text, *map(np.array, (row.token_starts, row.token_ends, row.loss_mask)))
 
 
-@settings(deadline=None, database=None)
+@support.repeatable
 @given(st.lists(st.tuples(st.sampled_from(list(TEMPLATE.markers)) | _TRICKY, _TRICKY), max_size=5))
 def test_any_turns_survive_rendering_and_parsing(turns):
     text, spans = TEMPLATE.render(turns)
@@ -40,7 +40,7 @@ def test_any_turns_survive_rendering_and_parsing(turns):
     assert answers == [said for role, said in turns if role == "assistant"]
 
 
-@settings(deadline=None, database=None)
+@support.repeatable
 @given(st.sets(st.integers(1, 29)), st.lists(st.integers(0, 30), max_size=8))
 def test_binary_search_finds_the_tokens_that_trying_each_finds(cuts, borders):
     cuts, borders = [0, *sorted(cuts), 30], sorted(borders)

@@ -5,7 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ def _likeness(one: str, other: str) -> float:
     return np.mean(PRECISE.signature(one) == PRECISE.signature(other))
 
 
-@settings(deadline=None, database=None)
+@support.repeatable
 @given(st.lists(st.sampled_from([0, 1, 2, 2**40, 2**64 - 1]), min_size=1, max_size=40))
 def test_kmers_are_numbered_by_their_earlier_occurrences(kmers):
     expected = [Counter(kmers[:place])[kmer] for place, kmer in enumerate(kmers)]

@@ -55,7 +55,7 @@ def unseen_texts(spark, sample_dir):
     return [row.text for row in unseen.orderBy("doc_id").collect()]
 
 
-@settings(max_examples=400, deadline=None, database=None)
+@settings(support.repeatable, max_examples=400)
 @given(st.lists(st.sampled_from(_FRAGMENTS), max_size=14).map("".join))
 def test_the_rules_find_what_their_plain_patterns_find(text):
     assert rule_spans(text) == _plain_spans(text)
