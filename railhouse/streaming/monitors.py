@@ -104,21 +104,38 @@ def track_line_activity(
 ) -> StreamingQuery:
     """Keep the predictions, distinct trains and distinct stations of each line and time window.
 
-    Exact distinct counts cannot be added up, so the table records who was seen where. It has a row
-    per sighting instead of a set per line, which spreads a hot line out.
+    Exact distinct counts cannot be added up, so a table of who was seen where is kept beside the
+    result. It has a row per sighting instead of a set per line, which spreads a hot line out. A
+    batch recounts only its own lines and windows, and skips the files of other windows.
     """
     seen = (
         _timely_arrivals(messages)
         .where("line_name IS NOT NULL")
-        .withColumn("window_start", timestamp_of(period_number(F.col("made"), window) * window))
-        .selectExpr("line_name", "window_start", "vehicle_id", "station_name", "1L AS predictions")
+        .withColumn("start", period_number(F.col("made"), window) * window)
+        .selectExpr(*_SIGHTINGS.keys, "1L AS predictions")
     )
-    return run.merge_into(seen, path, _SIGHTINGS)
+    sightings = VersionedTable(seen.sparkSession, f"{path}/_sightings", _SIGHTINGS, ["start"])
+    activity = VersionedTable(seen.sparkSession, path, _LINE_ACTIVITY)
+    sightings.create(seen.schema)
+    activity.create(_line_activity(seen).schema)
+
+    def update(rows: DataFrame, batch: BatchId) -> None:
+        sightings.merge(rows, batch)
+        starts = [row.start for row in rows.select("start").distinct().collect()]
+        nearby = sightings.read_uncombined().where(F.col("start").isin(starts))
+        touched = rows.select("line_name", "start").distinct()
+        recounted = _line_activity(skew_join(nearby, touched, touched.columns, "left_semi"))
+        activity.merge(recounted, batch)
+
+    return run.for_each_batch(seen, update)
 
 
 def read_line_activity(spark: SparkSession, path: str) -> DataFrame:
-    sightings = VersionedTable(spark, path, _SIGHTINGS).read_uncombined()
-    return sightings.groupBy("line_name", "window_start").agg(
+    return VersionedTable(spark, path, _LINE_ACTIVITY).read()
+
+
+def _line_activity(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("line_name", timestamp_of("start").alias("window_start")).agg(
         F.sum("predictions").alias("predictions"),
         F.count_distinct("vehicle_id").alias("trains"),
         F.count_distinct("station_name").alias("stations"),
@@ -130,7 +147,9 @@ def _add_up_predictions(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("predictions").alias("predictions"))
 
 
-_SIGHTINGS = MergeRule([*TRAIN, "window_start", "station_name"], _add_up_predictions)
+_SIGHTINGS = MergeRule([*TRAIN, "start", "station_name"], _add_up_predictions)
+# A window's count only ever grows, so the highest is the newest.
+_LINE_ACTIVITY = MergeRule.newest(["line_name", "window_start"], ["predictions"])
 
 
 def track_train_runs(

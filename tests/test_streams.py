@@ -154,7 +154,7 @@ def test_shuffled_batches_a_restart_and_a_replay_change_nothing(spark, awkward_d
     assert_matches_sql(job.result(), job.consumer.sql, awkward_dir)
 
 
-@pytest.mark.parametrize(("name", "commits"), [("activity", 1), ("runs", 1), ("totals", 2)])
+@pytest.mark.parametrize(("name", "commits"), [("activity", 2), ("runs", 1), ("totals", 2)])
 def test_a_stop_before_the_last_commit_of_a_batch_is_repaired(
     spark, awkward_dir, tmp_path, monkeypatch, name, commits
 ):
