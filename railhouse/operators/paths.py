@@ -1,13 +1,14 @@
 """Shortest paths in networks that, like railways, are mostly long runs between junctions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from railhouse.operators.joins import skew_join
 from railhouse.operators.rows import cached
 from railhouse.scratch import scratch_folder, stored
+from railhouse.sources.tables import write_parquet
 
-_HOPS_PER_STEP = 4
+_HOPS_PER_STEP = 6
 _EDGES_PER_SHARD = 1_000_000
 
 
@@ -57,8 +58,8 @@ def _runs(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     is_open, open_before = F.col("before").isNotNull(), None
     while True:
-        paths = stored(paths)
-        still_open = paths.where(is_open).count()
+        folder = scratch_folder(edges.sparkSession, "runs")
+        paths, still_open = _written_and_counted(paths, folder, is_open)
         # Paths that never close go round a ring without a junction, which no origin can reach.
         if still_open in (0, open_before):
             return paths.where(~is_open).select("source", "target", "cost", "to_junction")
@@ -81,37 +82,41 @@ def _search(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
     The edges are partitioned once, so only the frontier moves. Only improvements are written.
     """
-    spark, folder = origins.sparkSession, scratch_folder(origins.sparkSession, "distances")
+    spark = origins.sparkSession
     # A free loop at every node carries each hop's findings along with the next hop, so several hops
     # make one straight plan whose last step holds them all.
     with_loops = "stack(2, source, target, cost, target, target, cost * 0) AS (node, target, cost)"
-    steps = edges.selectExpr(with_loops).distinct()
+    steps = stored(edges.selectExpr(with_loops).distinct())
     shard_count = F.ceil(F.count("*") / _EDGES_PER_SHARD).alias("shards")
-    shards = stored(steps.groupBy("node").agg(shard_count))
-    every_shard = F.expr("explode(sequence(0L, shards - 1)) AS shard")
+    shards = steps.groupBy("node").agg(shard_count)
 
     with cached(_sharded(steps, shards)) as sharded:
-        found, frontier, improvements = origins, origins, []
-        while not frontier.isEmpty():
-            reached = frontier.join(shards, "node")
+        # Spark knows how a cache is partitioned only once it has been filled.
+        improved = sharded.count()
+        found, frontier, folders = origins, origins.join(shards, "node"), []
+        while improved:
             for _ in range(_HOPS_PER_STEP):
-                reached = (
-                    reached.select("node", "distance", every_shard)
-                    .join(sharded, ["node", "shard"])
-                    .groupBy(F.expr("target AS node"), F.expr("target_shards AS shards"))
-                    .agg(F.expr("min(distance + cost) AS distance"))
-                )
-            reached = stored(reached.drop("shards"))
-            known = _least(found.join(reached, "node", "left_semi")).toDF("node", "known")
-            compared = reached.join(known, "node", "left")
-            improved = compared.where("known IS NULL OR distance < known")
-            improvements.append(f"{folder}/{len(improvements)}")
-            improved.drop("known").write.parquet(improvements[-1])
-            frontier = spark.read.schema(reached.schema).parquet(improvements[-1])
-            found = origins.unionByName(spark.read.schema(reached.schema).parquet(*improvements))
+                frontier = _hop(frontier, sharded)
+            reached = stored(frontier)
+            no_better = found.toDF("node", "known").join(reached, "node").where("known <= distance")
+            better = reached.join(no_better, "node", "left_anti")
+            folders.append(scratch_folder(spark, "distances"))
+            frontier, improved = _written_and_counted(better, folders[-1], F.lit(True))
+            # One scan of all improvements keeps the plan short, however many steps there have been.
+            improvements = spark.read.schema(frontier.schema).parquet(*folders)
+            found = origins.unionByName(improvements.drop("shards"))
     return _least(found)
 
 
+def _hop(frontier: DataFrame, sharded: DataFrame) -> DataFrame:
+    return (
+        frontier.selectExpr("node", "distance", "explode(sequence(0L, shards - 1)) AS shard")
+        .join(sharded, ["node", "shard"])
+        .groupBy(F.expr("target AS node"), F.expr("target_shards AS shards"))
+        .agg(F.expr("min(distance + cost) AS distance"))
+    )
+
+
 def _sharded(steps: DataFrame, shards: DataFrame) -> DataFrame:
     """The steps partitioned by their node, those of a hub in several shards."""
     shard = F.expr("pmod(xxhash64(target), shards)")
@@ -120,5 +125,12 @@ def _sharded(steps: DataFrame, shards: DataFrame) -> DataFrame:
     return both.repartition("node", "shard").sortWithinPartitions("node", "shard")
 
 
+def _written_and_counted(rows: DataFrame, folder: str, condition: Column) -> tuple[DataFrame, int]:
+    """The rows as read back from a new folder, and how many met the condition on the way there."""
+    tally = Observation()
+    written = write_parquet(rows.observe(tally, F.count_if(condition).alias("rows")), folder)
+    return written, tally.get["rows"]
+
+
 def _least(distances: DataFrame) -> DataFrame:
     return distances.groupBy("node").agg(F.min("distance").alias("distance"))

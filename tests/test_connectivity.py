@@ -16,7 +16,7 @@ from railhouse.plans.connectivity import fastest_times_from_hub
 from railhouse.plans.defaults import MAIN_HUB
 from railhouse.plans.service import LINK_RUNNING_TIMES_SQL
 from railhouse.sources.tables import read_star
-from tests.support import assert_same_rows, data_folder, duckdb_over, make_star
+from tests.support import assert_same_rows, data_folder, duckdb_over, make_star, physical_plan
 
 
 def dijkstra(origins, edges):
@@ -131,6 +131,22 @@ def test_runs_rings_dead_ends_and_a_sharded_hub_keep_their_distances(spark, monk
     assert_same_rows(shortest_distances(origins, graph), dijkstra(starts, edges).items())
 
 
+def test_a_hop_does_not_shuffle_the_edges(spark, monkeypatch):
+    session, hop, plans = spark.newSession(), paths._hop, []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def watched(frontier, edges):
+        plans.append(physical_plan(hop(frontier, edges)))
+        return hop(frontier, edges)
+
+    monkeypatch.setattr(paths, "_hop", watched)
+    complete = session.range(16).selectExpr("id div 4 AS source", "id % 4 AS target", "1 AS cost")
+    shortest_distances(session.range(1).selectExpr("id AS node", "0 AS distance"), complete)
+
+    *_, sort, condition, _ = plans[0].partition("InMemoryTableScan")[0].splitlines()
+    assert "SortMergeJoin" in plans[0] and "Exchange" not in sort + condition
+
+
 def test_a_chain_of_5000_stations_takes_far_fewer_jobs_than_hops(spark):
     both_ways = "stack(2, id, id + 1, id + 1, id) AS (source, target)"
     chain = spark.range(4999).selectExpr(both_ways, "3 AS cost")
