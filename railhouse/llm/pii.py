@@ -58,14 +58,15 @@ def train_tagger(
     """
     labelled = examples.select(text_of("text").alias("text"), "spans")
     sample = bounded_sample(labelled, max_examples, "text").collect()
-    text = "".join(f"{row.text} " for row in sample).ljust(_TRAINING_WINDOW)
+    # Examples are set apart by the same blanks as the texts that the tagger will read.
+    text = "".join(row.text + " " * MARGIN for row in sample).ljust(_TRAINING_WINDOW)
     tags, offset = np.full(len(text), OUTSIDE, np.uint8), 0
     for row in sample:
         for span in row.spans or ():
             beginning = 1 + 2 * KINDS.index(span.kind)
             tags[offset + span.start : offset + span.end] = beginning + 1
             tags[offset + span.start] = beginning
-        offset += len(row.text) + 1
+        offset += len(row.text) + MARGIN
 
     def every_window(values: np.ndarray) -> np.ndarray:
         return np.lib.stride_tricks.sliding_window_view(values, _TRAINING_WINDOW).T
