@@ -70,17 +70,9 @@ def fit_severity_model(
     candidates = _candidate_terms(examples, max_terms)
     penalties = {term: penalty * (_LEAST_SIGNIFICANCE / z) ** 2 for term, z in candidates.items()}
     model = _fitted(examples, penalties)
-    if not escalate_at:
-        return model
-    abusive = pa.array(list(model.weights), pa.string())
-
-    def steps_up(texts: pa.Array) -> pa.Array:
-        hits = np.diff(ragged.offsets_of(_known_terms(texts, abusive, per_word=1)))
-        return pa.array(np.searchsorted(sorted(escalate_at), hits, side="right"), pa.int32())
-
-    rise = vectorised(examples, steps_up, "int", F.col("text")) * F.least("grade", F.lit(1))
-    graded = examples.withColumn("grade", F.col("grade") + rise)
-    return _fitted(graded, {term: penalties[term] for term in model.weights})
+    if escalate_at:
+        model = _fitted(examples, {term: penalties[term] for term in model.weights}, escalate_at)
+    return model
 
 
 def with_severity(
@@ -180,14 +172,16 @@ def _candidate_terms(examples: DataFrame, limit: int) -> dict[str, float]:
     return {term: z for term, texts, z in best if (term, texts) not in implied}
 
 
-def _fitted(examples: DataFrame, penalties: dict[str, float]) -> SeverityModel:
+def _fitted(
+    examples: DataFrame, penalties: dict[str, float], escalate_at: Sequence[int] = ()
+) -> SeverityModel:
     terms = pa.array(list(penalties), pa.string())
 
     def sparse_rows(texts: pa.Array, grades: pa.Array) -> dict:
         counts = _term_counts(texts, terms)
         offsets = np.searchsorted(counts.rows, np.arange(len(texts) + 1))
         return {
-            "grade": grades,
+            "grade": _escalated(grades, texts, terms, escalate_at) if escalate_at else grades,
             "terms": ragged.lists_from(offsets, counts.columns.astype(np.int32)),
             "counts": ragged.lists_from(offsets, counts.values.astype(np.int32)),
         }
@@ -206,6 +200,15 @@ def _fitted(examples: DataFrame, penalties: dict[str, float]) -> SeverityModel:
     return SeverityModel(kept, tuple(thresholds.tolist()))
 
 
+def _escalated(
+    grades: pa.Array, texts: pa.Array, terms: pa.Array, levels: Sequence[int]
+) -> pa.Array:
+    """Raise each toxic text by a grade for every level that its number of abusive words reaches."""
+    abusive_words = np.diff(ragged.offsets_of(_known_terms(texts, terms, per_word=1)))
+    given, rise = grades.to_numpy(), np.searchsorted(sorted(levels), abusive_words, side="right")
+    return pa.array(given + rise * (given > 0), pa.int32())
+
+
 def _term_counts(texts: pa.Array, terms: pa.Array) -> SparseRows:
     """How often each text has each of the terms."""
     found, width = _known_terms(texts, terms), max(len(terms), 1)
