@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from railhouse.llm.columns import bounded_sample, text_of
 from railhouse.llm.execution import map_columns
 from railhouse.llm.pii_rules import KINDS, Span, rule_spans
+from railhouse.scratch import stored
 
 SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
@@ -90,7 +91,7 @@ def planted_examples(
         return {"text": pa.array(texts), "spans": pa.array(spans, pa.list_(SPAN_TYPE))}
 
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    return map_columns(bounded_sample(snippets, max_snippets, "seed"), plant_all, schema)
+    return stored(map_columns(bounded_sample(snippets, max_snippets, "seed"), plant_all, schema))
 
 
 def plant(snippet: str, random: Random) -> tuple[str, list[Span]]:
