@@ -5,11 +5,12 @@ when it is served. The mask comes from the offsets: each assistant text is a spa
 and a binary search finds the tokens that it covers.
 """
 
+import json
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
-from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from railhouse.llm import ragged
+from railhouse.llm.bpe import ID_BYTES, TEXT_SLICE_BYTES, Codec
 from railhouse.llm.columns import text_of
 from railhouse.llm.execution import distribute, map_columns
+from railhouse.llm.vocabulary import is_lossless
 from railhouse.operators.joins import skew_join
 from railhouse.operators.numbering import RowOrder
 from railhouse.scratch import stored
@@ -28,7 +31,6 @@ from railhouse.scratch import stored
 TRAINED_ROLE = "assistant"
 
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-_SLICE_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -123,29 +125,27 @@ def format_conversations(
     role or text is empty. Rows without a ``conv_id`` form one conversation. Other columns are
     ignored.
     """
-    name = distribute(turns.sparkSession, Path(tokenizer_path).read_bytes(), ".json")
+    definition = _with_controls(tokenizer_path, template)
+    name = distribute(turns.sparkSession, definition.encode(), ".json")
+    tokenize = _spelled_tokens if is_lossless(json.loads(definition)) else _aligned_tokens
 
     def encode(conv_ids: pa.Array, part: pa.Array, parts: pa.Array, dialogues: pa.Array) -> dict:
-        tokenizer = _tokenizer(name, template.controls, template.reserved)
-        texts, ids, offsets, masks = [], [], [], []
-        for number, dialogue in zip(part.to_pylist(), dialogues.to_pylist()):
-            spoken = ((turn["role"], turn["text"]) for turn in dialogue)
-            text, spans = template.render(spoken, number == 0, train_on_end)
-            encoding = tokenizer.encode(text, add_special_tokens=False)
-            texts.append(text)
-            ids.append(np.array(encoding.ids, "<u4").tobytes())
-            offsets.append(np.array(encoding.offsets, np.int32))
-            masks.append(tokens_in_spans(offsets[-1], spans))
-        borders = ragged.offsets_from([len(mask) for mask in masks])
-        starts, ends = np.concatenate(offsets).T
+        rendered = [
+            template.render(((t["role"], t["text"]) for t in dialogue), number == 0, train_on_end)
+            for number, dialogue in zip(part.to_pylist(), dialogues.to_pylist())
+        ]
+        texts = pa.array([text for text, _ in rendered])
+        borders, ids, offsets = tokenize(name, texts)
+        own_offsets = np.split(offsets, borders[1:-1])
+        masks = [tokens_in_spans(own, spans) for own, (_, spans) in zip(own_offsets, rendered)]
         return {
             "conv_id": conv_ids,
             "part": part,
             "parts": parts,
-            "text": pa.array(texts),
-            "token_ids": pa.array(ids),
-            "token_starts": ragged.lists_from(borders, starts),
-            "token_ends": ragged.lists_from(borders, ends),
+            "text": texts,
+            "token_ids": ragged.binary_from(borders, ids),
+            "token_starts": ragged.lists_from(borders, offsets[:, 0]),
+            "token_ends": ragged.lists_from(borders, offsets[:, 1]),
             "loss_mask": ragged.lists_from(borders, np.concatenate(masks)),
         }
 
@@ -153,7 +153,7 @@ def format_conversations(
         "conv_id long, part long, parts long, text string, token_ids binary, "
         "token_starts array<int>, token_ends array<int>, loss_mask array<boolean>"
     )
-    return map_columns(_dialogues(turns, max_turns), encode, schema, _SLICE_BYTES)
+    return map_columns(_dialogues(turns, max_turns), encode, schema, TEXT_SLICE_BYTES)
 
 
 def tokens_in_spans(offsets: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
@@ -212,14 +212,48 @@ def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     )
 
 
+class _Tokens(NamedTuple):
+    """The tokens of several texts, end to end."""
+
+    borders: np.ndarray
+    """Where each text's tokens start, followed by the end of the last."""
+    ids: np.ndarray
+    offsets: np.ndarray
+    """Each token's ``(start, end)`` in its text."""
+
+
+def _spelled_tokens(name: str, texts: pa.Array) -> _Tokens:
+    """Where tokens spell their text, their lengths give the offsets, which is the cheaper way."""
+    codec = Codec(name)
+    byte_borders, data = ragged.bytes_of(codec.encode(texts))
+    borders, ids = byte_borders // ID_BYTES, data.view("<u4")
+    return _Tokens(borders, ids, codec.vocabulary.token_spans(texts, borders, ids))
+
+
+def _aligned_tokens(name: str, texts: pa.Array) -> _Tokens:
+    """Any other tokenizer has to track each character through its normalisation."""
+    ids, offsets = [], []
+    for text in texts.to_pylist():
+        encoding = _distributed_tokenizer(name).encode(text, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, "<u4"))
+        offsets.append(np.array(encoding.offsets, np.int32).reshape(-1, 2))
+    borders = ragged.offsets_from(list(map(len, ids)))
+    return _Tokens(borders, np.concatenate(ids), np.concatenate(offsets))
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(name: str, controls: tuple[str, ...], reserved: tuple[str, ...]) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(SparkFiles.get(name))
+def _distributed_tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(SparkFiles.get(name))
+
+
+def _with_controls(tokenizer_path: str, template: ChatTemplate) -> str:
+    """The tokenizer's definition, with the template's control strings as special tokens."""
+    tokenizer = Tokenizer.from_file(str(tokenizer_path))
     added = tokenizer.get_added_tokens_decoder().values()
     own = {token.content for token in added if token.special}
-    if unescaped := own - {*controls, *reserved}:
+    if unescaped := own - {*template.controls, *template.reserved}:
         raise ValueError(f"The template must reserve the special tokens {sorted(unescaped)}")
-    tokenizer.add_special_tokens(list(controls))
+    tokenizer.add_special_tokens(list(template.controls))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
+    return tokenizer.to_str()

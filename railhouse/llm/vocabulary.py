@@ -57,7 +57,8 @@ class Vocabulary:
 
     def __init__(self, definition: bytes):
         spec = json.loads(definition)
-        _check_supported(spec)
+        if not _is_supported(spec):
+            raise ValueError("Only plain byte-level BPE tokenizers are supported")
         ids, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
         letters = [chr(letter) for letter in sorted(_BYTE_OF_LETTER, key=_BYTE_OF_LETTER.get)]
         self._inner_ids = np.array([ids[letter] for letter in letters])
@@ -72,6 +73,7 @@ class Vocabulary:
 
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._added_ids = {_ADDED_MARK + text.encode(): number for text, number in added.items()}
+        self._added_initials = [text.encode()[0] for text in added]
         longest_first = map(re.escape, sorted(added, key=len, reverse=True))
         self._added_pattern = re.compile("(" + ("|".join(longest_first) or r"[^\s\S]") + ")")
 
@@ -80,16 +82,15 @@ class Vocabulary:
         spell = str.encode if self._spaced else _bytes_of_token
         spellings = [spell(tokens[n]) if n in tokens else None for n in range(max(tokens) + 1)]
         self._spellings = pa.array(spellings, pa.binary())
+        self._token_bytes = np.array([len(tokens.get(n, "")) for n in range(len(spellings))])
+        self._token_bytes[list(added.values())] = [len(text.encode()) for text in added]
 
-        spaceless_tokens = not re.search(r"\s", "".join(added))
         self._word_level = (
-            spaceless_tokens
+            _has_spaceless_tokens(spec)
             and (spec["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and spec["pre_tokenizer"].get("pretokenizers") == _WORD_SPLITTERS
         )
-        self._space_led = (
-            spaceless_tokens and not spec["normalizer"] and spec["pre_tokenizer"] == _SPACE_LED
-        )
+        self._lossless = is_lossless(spec)
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         preparation = Tokenizer.from_str(json.dumps(spec | no_model))
         self._normalizer, self._splitter = preparation.normalizer, preparation.pre_tokenizer
@@ -98,7 +99,9 @@ class Vocabulary:
         """Cut texts where no word can continue, so that repeated chunks are prepared only once."""
         if self._word_level:
             return pc.ascii_split_whitespace(texts)
-        return _cut_before_spaces(texts) if self._space_led else ragged.singletons(texts)
+        if self._lossless:
+            return _cut_before_spaces(texts, self._added_initials)
+        return ragged.singletons(texts)
 
     def words(self, chunks: pa.Array) -> pa.ListArray:
         """The normalised words of each chunk."""
@@ -126,6 +129,19 @@ class Vocabulary:
         texts = [text.decode(errors="replace") for text in spelled.to_pylist()]
         return pa.array(texts, pa.string())
 
+    def token_spans(self, texts: pa.Array, offsets: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Each token's ``(start, end)`` in its own text, in code points, given the texts' ids.
+
+        The tokens must spell the texts byte for byte. Those that share a character all cover it.
+        """
+        if not self._lossless:
+            raise ValueError("Only the tokens of a lossless tokenizer spell their text")
+        text_starts, data = ragged.bytes_of(texts)
+        characters_begun = ragged.offsets_from(data & 0xC0 != 0x80).astype(np.int32)
+        borders = ragged.offsets_from(self._token_bytes[ids])
+        spans = np.stack([characters_begun[borders[:-1] + 1] - 1, characters_begun[borders[1:]]])
+        return (spans - np.repeat(characters_begun[text_starts[:-1]], np.diff(offsets))).T
+
     def _any_words(self, chunks: pa.Array) -> pa.ListArray:
         return pa.array(map(self._words_of, chunks.to_pylist()), pa.list_(pa.binary()))
 
@@ -200,12 +216,27 @@ def distributed_vocabulary(name: str) -> Vocabulary:
     return Vocabulary(Path(SparkFiles.get(name)).read_bytes())
 
 
-def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:
-    """Cut before each space that leads a character whose first byte rules out white space."""
+def is_lossless(spec: dict) -> bool:
+    """Whether a parsed ``tokenizer.json`` is a ``Vocabulary`` whose tokens spell texts exactly."""
+    return (
+        _is_supported(spec)
+        and _has_spaceless_tokens(spec)
+        and spec["pre_tokenizer"] == _SPACE_LED
+        and not (spec["normalizer"] or spec["model"].get("end_of_word_suffix"))
+    )
+
+
+def _cut_before_spaces(texts: pa.Array, added_initials: list[int]) -> pa.ListArray:
+    """Cut before each space that leads a character whose first byte rules out white space.
+
+    A space before an added token leads no word, and stays with any white space before it.
+    """
     offsets, data = ragged.bytes_of(texts)
-    visible = ((data > 0x20) & (data < 0x7F)) | ((data > 0xC2) & (data < 0xE0))
+    begins_word = np.zeros(0x100, bool)
+    begins_word[0x21:0x7F] = begins_word[0xC3:0xE0] = True
+    begins_word[added_initials] = False
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[np.flatnonzero((data[:-1] == 0x20) & visible[1:])] = True
+    cuts[np.flatnonzero((data[:-1] == 0x20) & begins_word[data[1:]])] = True
     cuts[offsets] = True
     chunks = ragged.binary_from(np.flatnonzero(cuts), data).view(pa.string())
     return ragged.lists_from(ragged.offsets_from(cuts)[offsets], chunks)
@@ -237,16 +268,19 @@ def _bytes_of_token(token: str) -> bytes:
     return token.encode()
 
 
-def _check_supported(spec: dict) -> None:
+def _has_spaceless_tokens(spec: dict) -> bool:
+    return not any(re.search(r"\s", token["content"]) for token in spec["added_tokens"])
+
+
+def _is_supported(spec: dict) -> bool:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     variants = ("dropout", "continuing_subword_prefix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip")
-    if (
+    return not (
         model.get("type") != "BPE"
         or splitter.get("pretokenizers", [splitter])[-1].get("type") != "ByteLevel"
         or (spec["decoder"] and spec["decoder"]["type"] != "ByteLevel")
         or any(map(model.get, variants))
         or any(token[option] for token in spec["added_tokens"] for option in token_options)
         or (spec["normalizer"] and any(token["normalized"] for token in spec["added_tokens"]))
-    ):
-        raise ValueError("Only plain byte-level BPE tokenizers are supported")
+    )

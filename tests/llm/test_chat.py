@@ -3,6 +3,10 @@
 All turns here are made up for the tests.
 """
 
+import json
+from pathlib import Path
+from random import Random
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -83,6 +87,36 @@ def test_control_strings_in_a_text_never_become_control_tokens(spark):
     assert _loss(row) == TEMPLATE.escape(said) + "</s>"
 
 
+@pytest.mark.parametrize("file", [plans.BYTE_TOKENIZER, plans.WORD_TOKENIZER])
+def test_ids_and_offsets_are_those_of_encoding_the_whole_rendering(spark, file):
+    random, fragments = Random(0), [*_FRAGMENTS, "  ", "\xa0", "it's", " Word", "👩‍👩‍👧", "漢字", "42"]
+    said = ("".join(random.choices(fragments, k=random.randrange(30))) for _ in range(600))
+    rows = [(n // 4, n, random.choice(["user", BOT, "tool"]), text) for n, text in enumerate(said)]
+    tokenizer = Tokenizer.from_file(plans.tokenizer_file(file))
+    tokenizer.add_special_tokens(list(TEMPLATE.controls))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    formatted = format_conversations(_turns(spark, rows), plans.tokenizer_file(file)).collect()
+    assert len(formatted) == 150
+    for row in formatted:
+        expected = tokenizer.encode(row.text, add_special_tokens=False)
+        assert np.frombuffer(row.token_ids, "<u4").tolist() == expected.ids
+        assert list(zip(row.token_starts, row.token_ends)) == expected.offsets
+
+
+def test_white_space_before_a_control_string_stays_one_word(spark, tmp_path):
+    spec = json.loads(Path(TOKENIZER).read_text())
+    two_spaces = spec["model"]["vocab"]["ĠĠ"] = len(spec["model"]["vocab"])
+    merges = spec["model"]["merges"]
+    merges.append("Ġ Ġ" if isinstance(merges[0], str) else ["Ġ", "Ġ"])
+    (tmp_path / "tokenizer.json").write_text(json.dumps(spec))
+
+    turns = _turns(spark, [(1, 0, "user", "hi  ")])
+    row = format_conversations(turns, f"{tmp_path}/tokenizer.json").first()
+    assert np.frombuffer(row.token_ids, "<u4")[-2] == two_spaces
+
+
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     roles = ("user", BOT)
     rows = [(key, n // 9, roles[n % 2], f"t{n % 4}") for key in (None, 1) for n in range(47)]
