@@ -18,14 +18,17 @@ def stream_parquet(
 ) -> DataFrame:
     """A Parquet folder that files keep landing in, or a single Parquet file.
 
-    A long backlog is taken in several batches, so that a stop does not undo all of the catching up.
+    A folder's backlog is taken in several batches, so that a stop does not undo all of the catching
+    up, and its files are parsed where they are read. A single file is one batch and often cannot be
+    split, so its rows are dealt to all cores: parsing them costs far more than moving them.
     """
+    cores, reader = spark.sparkContext.defaultParallelism, spark.readStream.schema(schema)
     if Folder(spark, path).is_file():
         # The file source refuses a path that names a file, but accepts a pattern that matches it.
         parent, slash, name = path.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}"
-    limit = files_per_batch or _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(path)
+        return reader.parquet(f"{parent}{slash}{{{name}}}").repartition(cores)
+    limit = files_per_batch or _FILES_PER_CORE * cores
+    return reader.option("maxFilesPerTrigger", limit).parquet(path)
 
 
 def stream_responses(spark: SparkSession, path: str) -> DataFrame:

@@ -380,3 +380,23 @@ def test_with_an_interval_both_ends_run_until_they_are_stopped(spark, awkward_di
             for query in session.streams.active:
                 query.stop()
     assert_matches_sql(job.result(), feed_plans.LIVE_ARRIVALS_END_TO_END_SQL, awkward_dir)
+
+
+def test_a_lone_file_is_dealt_out_but_a_folder_is_parsed_in_place(spark, tmp_path):
+    folder = tmp_path / "landing"
+    spark.range(1_000, numPartitions=1).write.parquet(str(folder))
+
+    def rows_per_task(path: Path) -> list[int]:
+        counts = []
+
+        def count(rows, _):
+            counts.extend(row["count"] for row in rows.groupBy("task").count().collect())
+
+        stream = stream_parquet(spark, str(path), "id long")
+        tasks = stream.selectExpr("spark_partition_id() AS task")
+        follow(Run(f"{tmp_path}/progress-{path.stem}").for_each_batch(tasks, count))
+        return counts
+
+    dealt = rows_per_task(next(folder.glob("*.parquet")))
+    assert sum(dealt) == 1_000 and len(dealt) == spark.sparkContext.defaultParallelism
+    assert rows_per_task(folder) == [1_000]
