@@ -1,6 +1,7 @@
 """Near-duplicate embeddings: a product quantiser finds candidates, and the exact cosine decides."""
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,6 +15,7 @@ from railhouse.llm.components import spanning_links, with_component_ids
 from railhouse.llm.execution import map_columns, staged
 from railhouse.llm.quantiser import Quantiser
 from railhouse.operators.joins import skew_join
+from railhouse.operators.rows import union_all
 
 MIN_COSINE = 0.98
 
@@ -21,8 +23,10 @@ _VECTORS_PER_LIST = 512
 _SAMPLES_PER_LIST = 8
 _MAX_SAMPLED_NUMBERS = 8_000_000
 _SUBSPACE_DIMENSIONS = 8
+_PROBES_PER_PASS = 2
 _SLICE_BYTES = 256 << 10
 _LIST = ["label", "dimension", "list"]
+_FOUND_SCHEMA = "source long, target long, links long"
 
 
 def near_duplicate_vectors(
@@ -43,7 +47,8 @@ def near_duplicate_vectors(
     The quantiser is fitted on at most ``max_sample`` vectors, and then indexes all. Its probes and
     distances are bounds, so no link is missed. Equal vectors are searched once. A crowded list is
     cut into tiles of about ``tile_size`` members and as many queries, and a tile reports link
-    counts and a spanning forest, never its pairs.
+    counts and a spanning forest, never its pairs. The lists are searched in passes that each
+    shuffle a vector about twice, so the local disk needed does not grow with the number of probes.
 
     A null, empty or zero vector, one with a null or non-finite component, and a row without a label
     link with nothing, nor do vectors of different lengths with each other. Repeated rows link with
@@ -59,13 +64,9 @@ def near_duplicate_vectors(
     distinct = staged(copies.withColumn("node", F.monotonically_increasing_id()))
 
     quantiser, radius = _fitted_quantiser(distinct, max_sample), math.sqrt(2 - 2 * min_cosine)
-    found = staged(
-        map_columns(
-            _tiles(staged(_indexed(distinct, quantiser, radius)), tile_size),
-            partial(_search_tiles, quantiser, radius, min_cosine),
-            "source long, target long, links long",
-        )
-    )
+    passes = _passes(staged(_indexed(distinct, quantiser, radius)), tile_size)
+    search = partial(_search_tiles, quantiser, radius, min_cosine)
+    found = union_all(staged(map_columns(tiles, search, _FOUND_SCHEMA)) for tiles in passes)
 
     counts = found.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
     n_links = F.expr("coalesce(links, 0) + copies - 1 AS n_links")
@@ -121,42 +122,52 @@ def _indexed(distinct: DataFrame, quantiser: Quantiser, radius: float) -> DataFr
     return map_columns(distinct, index, schema, _SLICE_BYTES)
 
 
-def _tiles(indexed: DataFrame, tile_size: int) -> DataFrame:
-    """One row per tile of an inverted list: a shard of its members and a block of its queries."""
-    entries = indexed.select(
-        "label",
-        F.size("vector").alias("dimension"),
-        F.explode("probes").alias("list"),
-        F.struct("node", "copies", "vector", "home", "code", "error", "probes").alias("entry"),
-    )
-    at_home = F.col("list") == F.col("entry.home")
-    shapes = entries.groupBy(*_LIST).agg(
-        F.ceil(F.count_if(at_home) / tile_size).alias("shards"),
-        F.ceil(F.count("*") / tile_size).alias("blocks"),
-    )
-    placed = skew_join(entries, shapes.where("shards > 0"), _LIST)
-
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("entry.node"), count)
+def _passes(indexed: DataFrame, tile_size: int) -> Iterator[DataFrame]:
+    """The tiles of all inverted lists, a share of the lists at a time."""
+    entries = indexed.withColumns({"dimension": F.size("vector"), "list": F.explode("probes")})
+    counts = F.expr("count_if(list = home) AS members"), F.count("*").alias("queries")
+    sizes = staged(entries.groupBy(*_LIST).agg(*counts).where("members > 0"))
+    probes_per_vector = sizes.selectExpr("sum(queries) / sum(members)").first()[0] or 1
+    passes = math.ceil(probes_per_vector / _PROBES_PER_PASS)
+    own_pass = F.pmod(F.hash("label").cast("long") + F.col("list"), passes)
+    for number in range(passes):
+        yield _tiles(skew_join(entries.where(own_pass == number), sizes, _LIST), tile_size)
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    def gathered(rows: DataFrame, shard: Column, block: Column, name: str) -> DataFrame:
-        dealt = rows.select(*_LIST, shard.alias("shard"), block.alias("block"), "entry")
-        return dealt.repartition(*tile).groupBy(*tile).agg(F.collect_list("entry").alias(name))
+def _tiles(entries: DataFrame, tile_size: int) -> DataFrame:
+    """One row per tile of an inverted list: a shard of its members and a block of its queries.
 
-    tile = [*_LIST, "shard", "block"]
-    members = gathered(placed.where(at_home), own("shards"), every("blocks"), "members")
-    queries = gathered(placed, every("shards"), own("blocks"), "queries")
-    return members.join(queries, tile).select("members", "queries")
+    The tiles are numbered along a grid of shards by blocks. A query goes to its block's column and
+    a member also to its shard's row, and where the two cross it is sent only once.
+    """
+    at_home, tile = F.col("list") == F.col("home"), F.col("tile")
+    shards, blocks = (F.ceil(F.col(count) / tile_size) for count in ("members", "queries"))
+    shard, block = (F.pmod(F.xxhash64("node"), count) for count in (shards, blocks))
+    row = (shard * blocks, shard * blocks + blocks - 1)
+    column = F.sequence(block, shards * blocks - 1, blocks)
+    visited = F.when(at_home, F.array_union(column, F.sequence(*row))).otherwise(column)
+
+    is_member, is_query = at_home & tile.between(*row), tile % blocks == block
+    roles = is_member.alias("is_member"), is_query.alias("is_query")
+    index_entry = (F.when(is_member, F.col(name)).alias(name) for name in ("code", "probes"))
+    entry = F.struct("node", "copies", "vector", "home", "error", *index_entry, *roles)
+    return (
+        entries.withColumn("tile", F.explode(visited))
+        .select(*_LIST, "tile", entry.alias("entry"))
+        .repartition(*_LIST, "tile")
+        .groupBy(*_LIST, "tile")
+        .agg(F.collect_list("entry").alias("entries"))
+        .select("entries")
+    )
 
 
-def _search_tiles(
-    quantiser: Quantiser, radius: float, min_cosine: float, members: pa.Array, queries: pa.Array
-) -> dict:
-    tiles = zip(members, queries)
-    found = [_search(quantiser, radius, min_cosine, m.values, q.values) for m, q in tiles]
+def _search_tiles(quantiser: Quantiser, radius: float, min_cosine: float, tiles: pa.Array) -> dict:
+    found = [np.empty((3, 0), np.int64)]
+    for entries in (tile.values for tile in tiles):
+        members = entries.filter(entries.field("is_member"))
+        queries = entries.filter(entries.field("is_query"))
+        if len(members) and len(queries):
+            found.append(_search(quantiser, radius, min_cosine, members, queries))
     return dict(zip(("source", "target", "links"), np.concatenate(found, axis=1)))
 
 
