@@ -1,27 +1,36 @@
 """Running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _ACTIONS_AT_ONCE = 4
 
 
-def for_each_concurrently(
-    frames: Mapping[str, DataFrame], action: Callable[[str, DataFrame], Result]
-) -> dict[str, Result]:
-    """Apply an action to named frames, a few at a time, so that small stages share the cluster.
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Apply an action to the items, a few at a time, so that small stages share the cluster.
 
-    All the actions are waited for; the first failure, in the order of the frames, is then raised.
+    All the actions are waited for; the first failure, in the order of the items, is then raised.
     """
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(action), name, rows)
-            for name, rows in frames.items()
-        }
-    return {name: outcome.result() for name, outcome in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [outcome.result() for outcome in running]
+
+
+def for_each_concurrently(
+    frames: Mapping[str, DataFrame], action: Callable[[str, DataFrame], Result]
+) -> dict[str, Result]:
+    """``map_concurrently`` over named frames of one session, with the results by name."""
+    if not frames:
+        return {}
+    spark = next(iter(frames.values())).sparkSession
+    results = map_concurrently(spark, lambda name: action(name, frames[name]), frames)
+    return dict(zip(frames, results))

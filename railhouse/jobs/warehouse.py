@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from railhouse.analytics import coverage, ridership
 from railhouse.analytics.facts import ALL_PERIODS, dated_facts
 from railhouse.analytics.quality import profile_tables
-from railhouse.jobs.concurrency import for_each_concurrently
+from railhouse.jobs.concurrency import for_each_concurrently, map_concurrently
 from railhouse.jobs.exports import Reconciliation, export_tables, reconcile, reconciliation_report
 from railhouse.schema import RIDERSHIP, STAR_TABLES, STATION_GEOGRAPHY, STATIONS, ZONES, Field
 from railhouse.scratch import checkpointed
@@ -35,8 +35,11 @@ def register_text_tables(
     """Create the database if missing and declare the six tables over ``<root>/<table>``."""
     _check_export_finished(database.spark, root)
     database.create()
-    for table in STAR_TABLES:
-        database.create_text_table(table, f"{root}/{table.name}", layout)
+    map_concurrently(
+        database.spark,
+        lambda table: database.create_text_table(table, f"{root}/{table.name}", layout),
+        STAR_TABLES,
+    )
 
 
 def register_parquet_tables(database: CatalogDatabase, folder: ParquetFolder) -> None:
