@@ -1,5 +1,6 @@
 """Jobs that rewrite an untidy table as a clean one, and set aside the rows that they cannot use."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 from railhouse.functions.text import parse_as
 from railhouse.functions.times import parse_instant, timestamp_of
 from railhouse.modelling.history import merged_spells, screened_spells
+from railhouse.operators.rows import with_columns_once
 from railhouse.scratch import stored
 from railhouse.sources.filesystem import ensure_not_input, replacing
 from railhouse.sources.tables import Star, write_parquet
 from railhouse.streaming.messages import ARRIVAL_COLUMNS
 
 _TIMES = ("predicted_at", "expected_arrival", "time_to_live")
+_HASH_BUCKETS = 1024
 
 
 class Tidied(NamedTuple):
@@ -23,30 +26,68 @@ class Tidied(NamedTuple):
     rejected: DataFrame
 
 
-def compact_archive(archive: DataFrame, table_path: str, reject_path: str) -> Tidied:
+def compact_archive(
+    archive: DataFrame, table_path: str, reject_path: str, rows_per_task: int = 250_000
+) -> Tidied:
     """Replace a typed Parquet table, partitioned by ``feed_date``, with the text archive's rows.
 
     Rows that are equal as text become one, with their number in ``deliveries``. Times and seconds
     that are not valid become null. Rows without a valid ``predicted_at`` have no day, and go
     unchanged to the reject table.
+
+    Each task merges, sorts and writes about ``rows_per_task`` rows, which should fit its memory.
+    The archive is read several times instead of being copied, so it should not change meanwhile.
     """
     ensure_not_input(archive, table_path, reject_path)
-    collapsed = archive.groupBy(*ARRIVAL_COLUMNS).agg(F.count("*").alias("deliveries"))
+    deliveries = archive.select(*ARRIVAL_COLUMNS, F.lit(1).alias("deliveries"))
     times = {name: timestamp_of(parse_instant(F.col(name))) for name in _TIMES}
-    dated = stored(collapsed.withColumn("feed_date", F.to_date(times["predicted_at"])))
+    collapsed = _collapsed_by_day_and_line(deliveries, rows_per_task)
+    dated = with_columns_once(collapsed, {"feed_date": F.to_date(times["predicted_at"])})
 
     seconds = {"time_to_station": parse_as(F.col("time_to_station"), "bigint")}
     typed = dated.where("feed_date IS NOT NULL").withColumns(times | seconds)
-    # Rebalancing gives a busy day many writers. The order lets a query for a line skip row groups.
-    laid_out = typed.hint("rebalance", "feed_date").sortWithinPartitions("feed_date", "line_name")
+    # The order lets a query for a line skip row groups.
+    laid_out = typed.sortWithinPartitions("feed_date", "line_name")
     writer = replacing(laid_out, table_path).option("partitionOverwriteMode", "static")
     writer.parquet(table_path, partitionBy="feed_date")
     return Tidied(
         archive.sparkSession.read.schema(typed.schema).parquet(table_path),
-        write_parquet(dated.where("feed_date IS NULL").drop("feed_date"), reject_path),
+        write_parquet(_collapsed(deliveries.where(times["predicted_at"].isNull())), reject_path),
     )
 
 
+def _collapsed(rows: DataFrame) -> DataFrame:
+    """One row for those that differ only in ``deliveries``, which are added up."""
+    keys = [name for name in rows.columns if name != "deliveries"]
+    return rows.groupBy(*keys).agg(F.sum("deliveries").alias("deliveries"))
+
+
+def _collapsed_by_day_and_line(deliveries: DataFrame, rows_per_task: int) -> DataFrame:
+    """The collapsed rows, in partitions of even size that each hold a range of days and lines.
+
+    Shuffled rows take many times the room that they do in Parquet, so one shuffle serves both the
+    grouping and the table's layout. It also compresses well, as the rows of a line share most of
+    their texts. Behind day and line comes the row's hash, which gives a busy line many writers.
+    """
+    day = F.substring("predicted_at", 1, len("YYYY-MM-DD"))
+    rows = deliveries.withColumns({"_day": day, "_hash": F.hash(*ARRIVAL_COLUMNS)})
+    bucket = F.pmod("_hash", F.lit(_HASH_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+
+    # No range can split the copies of one row. Where there are too many for a task, their bucket
+    # stands out, and the tasks that read them collapse them first.
+    most = total / _HASH_BUCKETS + rows_per_task
+    if crowded := [number for number, size in sizes.items() if size > most]:
+        early = bucket.isin(crowded)
+        rows = rows.where(~early).unionByName(_collapsed(rows.where(early)))
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total / rows_per_task))
+    in_ranges = rows.repartitionByRange(tasks, "_day", "line_name", "_hash")
+    return _collapsed(in_ranges).drop("_day", "_hash")
+
+
 def consolidate_service_history(star: Star, history_path: str, reject_path: str) -> Tidied:
     """Replace one table with the merged spells of service and another with the unusable rows."""
     screened = screened_spells(star)

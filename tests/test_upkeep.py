@@ -7,9 +7,10 @@ import pytest
 from railhouse.analytics.calls import call_details
 from railhouse.jobs import upkeep
 from railhouse.operators.rows import report_frame
+from railhouse.sources.filesystem import replacing
 from railhouse.sources.tables import write_parquet
 from railhouse.streaming.messages import ARRIVAL_COLUMNS
-from tests.support import assert_same_rows, make_star
+from tests.support import assert_same_rows, make_star, physical_plan
 
 
 def _archive(spark, *rows: dict):
@@ -17,6 +18,19 @@ def _archive(spark, *rows: dict):
     return report_frame(spark, [list(map(row.get, ARRIVAL_COLUMNS)) for row in rows], schema)
 
 
+@pytest.fixture
+def table_writes(monkeypatch):
+    """The frames that are written as the compacted table."""
+    frames = []
+
+    def recording(rows, path):
+        frames.append(rows)
+        return replacing(rows, path)
+
+    monkeypatch.setattr(upkeep, "replacing", recording)
+    return frames
+
+
 def test_compaction_counts_deliveries_sets_undated_rows_aside_and_replaces(spark, tmp_path):
     paths = str(tmp_path / "table"), str(tmp_path / "rejects")
     upkeep.compact_archive(_archive(spark, {"predicted_at": "2026-05-01T00:00:00Z"}, {}), *paths)
@@ -40,6 +54,40 @@ def test_compaction_never_replaces_the_archive(spark, tmp_path):
         upkeep.compact_archive(archive, str(tmp_path / "table"), str(tmp_path / "archive"))
 
 
+def test_compaction_shuffles_the_archive_once_and_stores_no_copy(spark, tmp_path, table_writes):
+    row = {"predicted_at": "2026-06-01T08:00:00Z"}
+    archive = write_parquet(_archive(spark, row, row, {}), str(tmp_path / "archive"))
+    upkeep.compact_archive(archive, str(tmp_path / "table"), str(tmp_path / "rejects"))
+
+    (written,) = table_writes
+    assert sorted(written.inputFiles()) == sorted(archive.inputFiles())
+    assert physical_plan(written).count("Exchange") == 1
+
+
+def test_compaction_shares_a_busy_line_among_tasks_and_still_finds_its_repeats(spark, tmp_path):
+    busy = {"predicted_at": "2026-06-01T08:00:00Z", "line_name": "Red"}
+    rows = [busy | {"arrival_id": str(number)} for number in range(1000)]
+    paths = str(tmp_path / "table"), str(tmp_path / "rejects")
+    clean, _ = upkeep.compact_archive(_archive(spark, *rows, *rows), *paths, rows_per_task=100)
+
+    assert_same_rows(clean.select("arrival_id", "deliveries"), [(r["arrival_id"], 2) for r in rows])
+    assert max(size for _, size in clean.groupBy("_metadata.file_name").count().collect()) <= 100
+
+
+def test_compaction_merges_a_flood_of_copies_before_it_reaches_one_task(
+    spark, tmp_path, table_writes
+):
+    stuck = {"predicted_at": "2026-06-01T08:00:00Z"}
+    rows = [stuck, {}] * 300 + [stuck | {"towards": ""}] * 2 + [{"towards": ""}]
+    paths = str(tmp_path / "table"), str(tmp_path / "rejects")
+    clean, rejected = upkeep.compact_archive(_archive(spark, *rows), *paths, rows_per_task=100)
+
+    assert_same_rows(clean.select("towards", "deliveries"), [(None, 300), ("", 2)])
+    assert_same_rows(rejected.select("towards", "deliveries"), [(None, 300), ("", 1)])
+    _, before_the_ranges = physical_plan(table_writes[0]).split("Exchange rangepartitioning")
+    assert "partial_sum" in before_the_ranges
+
+
 def test_spells_that_touch_are_merged_and_merging_again_changes_nothing(spark, tmp_path):
     def day(number):
         return number and date(2020, 1, number)
