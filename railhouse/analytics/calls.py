Shuffle predictions once in prediction_error_by_horizon

Symptom: prediction_error_by_horizon shuffled eight times as many bytes as it read.
Evidence: On 2.5 million rows (33 MB) it wrote and read 268 MB: 100 MB of predictions, and 165 MB to gather their ten-minute periods, chain them into calls and join them back.
Fix: Find each call's arrival by sorting a train's predictions for a station after one shuffle. A narrow count sets hot keys apart first, and only they still go through the periods, so no task has to sort one.
Effect: at 1 GB of input CPU 723 -> 437 s, shuffle 2.86 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.20 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 336 -> 370 MB; at 6 GB of input CPU 2480 -> 1452 s, shuffle 18.33 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.17 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 369 -> 411 MB; with hot keys, at 1 GB of input CPU 632 -> 550 s, shuffle 3.30 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.47 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 370 MB.

@@ -7,11 +7,11 @@ last of them is the best evidence there is, so it is taken as the arrival. Times
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railhouse.functions.times import MINUTE, parse_instant, period_number, timestamp_of
-from railhouse.operators.rows import with_columns_once, with_leading_hash
+from railhouse.operators.rows import split_hot_keys, with_columns_once, with_leading_hash
 from railhouse.operators.sequences import with_session_start
 
 CALL_GAP = 10 * MINUTE
@@ -53,23 +53,56 @@ def predictions_with_outcome(archive: DataFrame) -> DataFrame:
 
     Beside the train and station it has ``made``, ``expected``, ``call_ended`` (when that last
     prediction was made) and ``delay``, by which the call's arrival came after ``expected``.
+
+    Sorting the predictions of a train and station takes one shuffle, but puts them all in one task.
+    Hot keys are therefore set apart and handled by period, which takes more shuffles.
     """
-    predictions, keys = with_leading_hash(_predictions(archive, TRAIN_AT_STATION), TRAIN_AT_STATION)
+    ordinary, hot = split_hot_keys(_keyed(archive, TRAIN_AT_STATION), TRAIN_AT_STATION)
+    return (
+        _outcomes_by_sorting(_predictions(ordinary, TRAIN_AT_STATION))
+        .unionByName(_outcomes_by_period(_predictions(hot, TRAIN_AT_STATION)))
+        .where("made < call_ended")
+        .withColumn("delay", F.expr("arrival - expected"))
+        .select(*TRAIN_AT_STATION, "made", "expected", "call_ended", "delay")
+    )
+
+
+def _outcomes_by_sorting(predictions: DataFrame) -> DataFrame:
+    """Add ``call_ended`` and ``arrival`` by handing a call's last prediction to those before it."""
+    # Hashes do not compress, so the column is added only after the shuffle.
+    gathered = predictions.repartition(F.hash(*TRAIN_AT_STATION))
+    hashed, keys = with_leading_hash(gathered, TRAIN_AT_STATION)
+    latest_first = Window.partitionBy(*keys).orderBy(F.desc("made"), F.desc("expected"))
+    silence = F.lag("made").over(latest_first) - F.col("made")
+
+    def of_last(name: str) -> Column:
+        return F.last(F.when(F.col("is_last"), F.col(name)), ignorenulls=True).over(latest_first)
+
+    return (
+        hashed.withColumn("is_last", F.coalesce(silence > CALL_GAP, F.lit(True)))
+        .withColumns({"call_ended": of_last("made"), "arrival": of_last("expected")})
+        .drop("is_last")
+    )
+
+
+def _outcomes_by_period(predictions: DataFrame) -> DataFrame:
+    """Add ``call_ended`` and ``arrival`` without gathering the predictions of a key in one task."""
+    hashed, keys = with_leading_hash(predictions, TRAIN_AT_STATION)
     call = Window.partitionBy(*keys, "session_start")
-    periods = _periods(predictions, keys)
+    periods = _periods(hashed, keys)
     outcomes = with_session_start(periods, keys, "first_made", "last_made", CALL_GAP).select(
         *keys,
         "period",
         F.max("last_made").over(call).alias("call_ended"),
         F.max_by("last_expected", "last_made").over(call).alias("arrival"),
     )
-    # Archives compress so well that their file size can tempt Spark to broadcast millions of rows.
-    return (
-        predictions.join(outcomes.hint("merge"), [*keys, "period"])
-        .where("made < call_ended")
-        .withColumn("delay", F.expr("arrival - expected"))
-        .select(*TRAIN_AT_STATION, "made", "expected", "call_ended", "delay")
-    )
+    # The rows of a hot key compress so well that Spark gives a task very many of them. A merge join
+    # would sort them all; a hash join holds only the task's share of the periods.
+    return hashed.join(outcomes.hint("shuffle_hash"), [*keys, "period"])
+
+
+def _keyed(archive: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return archive.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
 
 
 def _predictions(archive: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,9 +111,8 @@ def _predictions(archive: DataFrame, keys: Sequence[str]) -> DataFrame:
         "made": parse_instant(F.col("predicted_at")),
         "expected": parse_instant(F.col("expected_arrival")),
     }
-    keyed = archive.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     return (
-        with_columns_once(keyed, times)
+        with_columns_once(_keyed(archive, keys), times)
         .where("made IS NOT NULL AND expected IS NOT NULL")
         .select(*keys, *times, period_number(F.col("made"), CALL_GAP).alias("period"))
     )

@@ -53,6 +53,25 @@ def with_leading_hash(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return rows.withColumn("_hash", F.hash(*keys)), ["_hash", *keys]
 
 
+def split_hot_keys(
+    rows: DataFrame, keys: Sequence[str], min_rows: int = 10_000, max_keys: int = 1_000
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys and those of hot keys. All rows of a key are in one of the two.
+
+    The hot keys are the ``max_keys`` commonest of those with at least ``min_rows`` rows, so their
+    list can be broadcast at any size. Keys are counted by hash, which keeps that shuffle narrow; a
+    collision can only make an ordinary key count as hot. Where no key is hot, adaptive execution
+    skips all that is planned for the hot rows, their scans included.
+    """
+    hashed, _ = with_leading_hash(rows, keys)
+    common = hashed.groupBy("_hash").count().where(F.col("count") >= min_rows)
+    hot = F.broadcast(common.orderBy(F.desc("count"), "_hash").limit(max_keys))
+    return (
+        hashed.join(hot, "_hash", "left_anti").drop("_hash"),
+        hashed.join(hot, "_hash", "left_semi").drop("_hash"),
+    )
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small scan out by size, ahead of parsing that costs far more than a shuffle.
 

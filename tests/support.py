@@ -111,3 +111,9 @@ def make_star(spark: SparkSession, **rows: Iterable[Sequence | dict]) -> Star:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the query, and give the plan that adaptive execution settled on."""
+    rows.collect()
+    return physical_plan(rows).partition("== Initial Plan ==")[0]

@@ -11,7 +11,7 @@ from railhouse.functions.times import DAY
 from railhouse.operators.joins import skew_join
 from railhouse.operators.json_rows import explode_json_objects, with_json_object
 from railhouse.operators.numbering import RowOrder, rank_descending
-from railhouse.operators.rows import newest_per_key, report_frame
+from railhouse.operators.rows import newest_per_key, report_frame, split_hot_keys
 from railhouse.operators.sequences import (
     with_previous_value,
     with_recent_predecessor,
@@ -184,3 +184,18 @@ def test_only_object_elements_of_a_well_formed_array_become_rows(spark):
     assert [(poll, position, json.loads(text)) for poll, position, text in sorted(found)] == [
         (poll, position, elements[position - 1]) for poll in (0, 1) for position in (1, 6, 7)
     ]
+
+
+def test_the_commonest_keys_are_set_apart_whole_and_no_row_is_lost(spark):
+    keys = [None] * 5 + ["a"] * 4 + ["b"] * 3 + ["c"] * 3 + ["d"]
+    rows = report_frame(spark, zip(keys), "key string").repartition(3)
+
+    def hot_keys(**limits) -> set:
+        ordinary, hot = (part.collect() for part in split_hot_keys(rows, ["key"], **limits))
+        assert_same_rows(ordinary + hot, zip(keys))
+        assert not set(ordinary) & set(hot)
+        return {row.key for row in hot}
+
+    assert hot_keys() == set()
+    assert hot_keys(min_rows=4) == {None, "a"}
+    assert hot_keys(min_rows=1, max_keys=3) in ({None, "a", "b"}, {None, "a", "c"})

@@ -1,9 +1,11 @@
 """Calls, headways and running times on hand-worked timelines."""
 
+import pytest
+
 from railhouse.analytics import service
 from railhouse.analytics.calls import calls
 from railhouse.operators.rows import report_frame
-from tests.support import assert_same_rows, moment, physical_plan
+from tests.support import assert_same_rows, final_plan, moment, physical_plan
 
 ARCHIVE_SCHEMA = (
     "line_name string, direction string, vehicle_id string, station_name string,"
@@ -47,3 +49,40 @@ def test_errors_leave_out_the_last_prediction_and_those_about_the_past(spark):
     times = [(0, 119), (0, 119), (30, 140), (50, 49), (100, 130)]
     archive = archive_of(spark, *(("1", "Ash", *pair) for pair in times))
     assert_same_rows(service.prediction_error_by_horizon(archive), [("Red", 1, 3, 4.0, 32 / 3, 11)])
+
+
+@pytest.mark.parametrize("copies", [1, 2_000], ids=["ordinary key", "hot key"])
+def test_errors_count_repeats_break_ties_and_skip_odd_rows(spark, copies):
+    two_calls = [(599, 1290), (1199, 1250), (1199, 1300), (1199, 1300), (1800, 1930), (1801, 1900)]
+    # Made up for the test: rows that lack a key or a real time.
+    soon, later = "1970-01-01T00:25:00Z", "1970-01-01T00:26:00Z"
+    odd = [("Red", None, "1", "Ash", soon, due) for due in (None, "", "1970-02-30T00:00:00Z")]
+    odd += [("Red", None, "1", "Ash", None, soon)]
+    for line, vehicle, station in [(None, "1", "Ash"), ("Red", None, "Ash"), ("Red", "1", None)]:
+        odd += [(line, None, vehicle, station, made, later) for made in (soon, later)]
+    repeated = (
+        archive_of(spark, *(("1", "Ash", *pair) for pair in two_calls))
+        .union(report_frame(spark, odd, ARCHIVE_SCHEMA))
+        .crossJoin(spark.range(copies).select())
+    )
+    archive = repeated.union(archive_of(spark, ("", "", 0, 10), ("", "", 5, 17)))
+
+    errors = service.prediction_error_by_horizon(archive)
+    assert_same_rows(
+        errors.drop("line_name"),
+        [(0, 1, 7.0, 7.0, 7), (2, copies, -30.0, 30.0, 30), (11, copies, 10.0, 10.0, 10)],
+    )
+    assert ("session_start" in final_plan(errors)) == (copies > 1)
+
+
+def test_an_empty_archive_has_no_errors(spark):
+    assert service.prediction_error_by_horizon(archive_of(spark)).collect() == []
+
+
+def test_without_hot_keys_predictions_are_parsed_and_shuffled_once(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    archive_of(spark, ("1", "Ash", 0, 119), ("1", "Ash", 100, 130)).write.parquet(path)
+
+    steps = final_plan(service.prediction_error_by_horizon(spark.read.parquet(path))).splitlines()
+    assert sum("Exchange" in step and "station_name" in step for step in steps) == 1
+    assert sum("Generate" in step for step in steps) == 1
