Shuffle the warehouse once per run in stream_unlisted_stops

Symptom: The shuffle of stream_unlisted_stops grew with the number of batches times the size of the warehouse.
Evidence: A checkpoint loses its partitioning, so every batch shuffled and sorted all listed stops and station names again: 5.5 MB for a warehouse of 104,149 links, beside 1.5 MB for a batch of 507,500 messages.
Fix: Deduplicate and sort both tables once, partitioned like the batch, and cache them on disk until the stream ends. A batch now shuffles only its own stops.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 589 -> 435 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 272 -> 236 MB; at 6 GB of input CPU 1761 -> 1153 s, shuffle 0.93 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.23 GB, longest task 59 -> 34 s, peak JVM execution memory of a task 232 -> 148 MB; with hot keys, at 1 GB of input CPU 444 -> 389 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 305 -> 236 MB.

@@ -8,6 +8,7 @@ own summary. Each ``track_*`` function has a ``read_*`` function that gives the
 rows. Results are exact for any batches in any order.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +30,7 @@ from railhouse.sources.filesystem import Folder
 from railhouse.sources.tables import Star
 from railhouse.sources.versioned import BatchId, MergeRule, VersionedTable
 from railhouse.streaming.consumers import decode_and_count
-from railhouse.streaming.runner import Run
+from railhouse.streaming.runner import Run, uncache_at_end
 
 MAX_LATENESS = HOUR
 RUN_GAP = 10 * MINUTE
@@ -289,10 +290,11 @@ def track_unlisted_stops(messages: DataFrame, star: Star, path: str, run: Run) -
     """Keep the stops that trains announce but that the warehouse does not list as current.
 
     Each batch is counted per stop before it is looked up. The warehouse is read once, when the
-    stream starts.
+    stream starts, and is shuffled and sorted once for all batches.
     """
-    listed = checkpointed(known_links(star).where(CURRENT).select(*STOP).distinct())
-    names = checkpointed(star.stations.selectExpr("station_name", "true AS known").distinct())
+    # The columns are in the order that a batch is grouped by, so that both are partitioned alike.
+    listed = _lookup_table(known_links(star).where(CURRENT).select("line_name", "station_name"))
+    names = _lookup_table(star.stations.select("station_name"))
     announced = (
         decode_and_count(messages)
         .dropna(subset=STOP)
@@ -308,17 +310,26 @@ def track_unlisted_stops(messages: DataFrame, star: Star, path: str, run: Run) -
     table = VersionedTable(messages.sparkSession, path, _UNLISTED_STOPS).create(announced.schema)
 
     def add_unlisted(rows: DataFrame, batch: BatchId) -> None:
-        unlisted = _add_up_stops(rows).join(listed, STOP, "left_anti")
-        unlisted = unlisted.join(names, "station_name", "left")
+        unlisted = _add_up_stops(rows).join(listed, listed.columns, "left_anti")
+        unlisted = unlisted.join(names.withColumn("known", F.lit(True)), "station_name", "left")
         table.merge(unlisted.withColumn("station_known", F.col("known").isNotNull()), batch)
 
-    return run.for_each_batch(announced, add_unlisted)
+    return uncache_at_end(run.for_each_batch(announced, add_unlisted), listed, names)
 
 
 def read_unlisted_stops(spark: SparkSession, path: str) -> DataFrame:
     return VersionedTable(spark, path, _UNLISTED_STOPS).read()
 
 
+def _lookup_table(rows: DataFrame) -> DataFrame:
+    """The distinct rows as of now, cached on disk so that joins need not shuffle or sort them.
+
+    The checkpoint fixes the rows, but only of a cache does Spark know the partitioning and size.
+    """
+    laid_out = checkpointed(rows).distinct().sortWithinPartitions(*rows.columns)
+    return laid_out.persist(StorageLevel.DISK_ONLY)
+
+
 def _add_up_stops(rows: DataFrame) -> DataFrame:
     return rows.groupBy("line_name", "station_name").agg(
         F.sum("predictions").alias("predictions"),

@@ -4,9 +4,13 @@ import logging
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from dataclasses import dataclass, replace
+from threading import Thread
 from typing import NamedTuple
 
+from py4j.protocol import Py4JError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -71,6 +75,22 @@ def scratch_run(spark: SparkSession) -> Run:
     return Run(scratch_folder(spark, "checkpoint"))
 
 
+def uncache_at_end(query: StreamingQuery, *frames: DataFrame) -> StreamingQuery:
+    """Have cached frames released when the stream that uses them ends, fails or is stopped."""
+
+    def release() -> None:
+        # A failure is reported to whoever follows the stream.
+        with suppress(StreamingQueryException):
+            query.awaitTermination()
+        # The session may be closing by now, which releases them too.
+        with suppress(Py4JError):
+            for rows in frames:
+                rows.unpersist()
+
+    Thread(target=release, name=f"uncache-{query.runId}", daemon=True).start()
+    return query
+
+
 class BatchReport(NamedTuple):
     batch_id: int
     records: int

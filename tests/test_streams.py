@@ -2,9 +2,11 @@
 
 import json
 import shutil
+import threading
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 from typing import NamedTuple
 
@@ -27,7 +29,7 @@ from railhouse.streaming.inputs import (
 from railhouse.streaming.runner import Run, follow
 from railhouse.streaming.topics import MESSAGE_SCHEMA, FolderTopic
 from railhouse.streaming.upserts import LiveMode
-from tests.support import assert_matches_sql, assert_same_rows, make_star, moment
+from tests.support import assert_matches_sql, assert_same_rows, make_star, moment, shuffled_rows
 
 
 class Consumer(NamedTuple):
@@ -299,6 +301,72 @@ def test_closed_and_unknown_stops_are_unlisted(spark, tmp_path):
     )
 
 
+def test_repeated_and_incomplete_warehouse_rows_count_no_message_twice(spark, tmp_path):
+    star = make_star(
+        spark,
+        lines=[(1, "Red"), (1, "Red"), (2, None)],
+        stations=[(1, None, "Ash"), (1, None, "Ash"), (2, None, "Ash"), (3, None, None)],
+        station_lines=[(1, 2, 1), (1, 2, 1), (2, 1, 2), (3, 3, 1), (4, None, 1), (5, 1, None)],
+    )
+    blue = message(1, 5, lineName="Blue")
+    first = [blue, blue, message(2, 6), message(3, 7, lineName=None)]
+    second = [message(4, 8, stationName=None), message(5, 9, stationName="")]
+    assert_same_rows(
+        _worked_by_hand(spark, tmp_path, "unlisted", first, [], second, star=star),
+        [
+            ("Blue", "Ash", 2, moment(5), moment(5), True),
+            ("Red", "", 1, moment(9), moment(9), False),
+        ],
+    )
+
+
+def test_an_empty_warehouse_lists_no_stop(spark, tmp_path):
+    found = _worked_by_hand(spark, tmp_path, "unlisted", [message(1, 5)], star=make_star(spark))
+    assert found.collect() == [("Red", "Ash", 1, moment(5), moment(5), False)]
+
+
+def test_batches_do_not_shuffle_a_warehouse_too_large_to_broadcast(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    star = make_star(
+        session,
+        lines=[(1, "Red")],
+        stations=[(n, None, f"Halt {n}") for n in range(500)],
+        station_lines=[(n, n, 1) for n in range(500)],
+    )
+    merge, shuffled = VersionedTable.merge, []
+
+    def measured_merge(table, changes, batch):
+        shuffled.append(shuffled_rows(changes))
+        merge(table, changes, batch)
+
+    monkeypatch.setattr(VersionedTable, "merge", measured_merge)
+    batch = [message(1, 5), message(2, 5, stationName="Halt 7")]
+    found = _worked_by_hand(session, tmp_path, "unlisted", batch, batch, star=star)
+
+    assert found.collect() == [("Red", "Ash", 2, moment(5), moment(5), False)]
+    # Each batch moves its two stops, and then the unlisted one.
+    assert shuffled == [3, 3]
+
+
+@pytest.mark.parametrize("fails", [False, True])
+def test_the_cached_warehouse_is_released_when_its_stream_ends(spark, tmp_path, fails):
+    spark.catalog.clearCache()
+    job = Deployment(spark, tmp_path, "unlisted", make_star(spark, stations=[(1, None, "Ash")]))
+    job.land([message(1, 5)])
+    if fails:
+        # Deliberately corrupted for the test, so that the stream fails.
+        (job.landing / "late.parquet").write_bytes(b"damaged")
+
+    query = job.start()
+    with pytest.raises(StreamingQueryException) if fails else nullcontext():
+        follow(query)
+    for thread in threading.enumerate():
+        if thread.name.endswith(query.runId):
+            thread.join()
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_feed_health_counts_what_the_other_monitors_leave_out(spark, tmp_path):
     # Made up for the test: the last message is cut off.
     first = [message(1, 0, 3600), message(2, 0, 3601), (3, None, moment(3700), None, "{")]
