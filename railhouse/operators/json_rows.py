Keep JSON decoding short enough for the JVM to compile

Symptom: stream_unlisted_stops spent most of its CPU decoding messages, and that share rose with the input.
Evidence: On 507,500 messages the decoding stage took 13 of 16.8 CPU seconds. Restoring the spelling of numbers in thirteen members made Spark generate one method above the JVM's limit of 8,000 bytes, so it was only ever interpreted.
Fix: Restore the numbers in the step that parses the JSON, which keeps the generated method short. All thirteen members are decoded as before, for every job that reads the feed.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 589 -> 435 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 272 -> 236 MB; at 6 GB of input CPU 1761 -> 1153 s, shuffle 0.93 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.23 GB, longest task 59 -> 34 s, peak JVM execution memory of a task 232 -> 148 MB; with hot keys, at 1 GB of input CPU 444 -> 389 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 305 -> 236 MB.

@@ -38,14 +38,21 @@ def with_json_object(rows: DataFrame, text: str, members: Sequence[str], result:
     The struct is null unless the text is exactly one well-formed object. Names are case-sensitive,
     absent and null members are null, and other values that are not strings become their JSON text.
     """
-    fields = ", ".join(f"`{name}`: string" for name in (*members, _END))
+    names = (*members, _END)
+    fields = ", ".join(f"`{name}`: string" for name in names)
     marked = F.concat(F.lit("["), _wrapped(F.col(text)), F.lit(f',{{"{_END}":""}}]'))
-    parsed = rows.withColumn(
-        "_items", F.from_json(marked, f"array<struct<{fields}>>", _STANDARD_JSON)
-    )
+    items = F.from_json(marked, f"array<struct<{fields}>>", _STANDARD_JSON)
+
+    def unwrapped(item: Column) -> Column:
+        values = (_unwrapped(item[name]).alias(name) for name in names)
+        return F.when(item.isNotNull(), F.struct(*values))
+
+    # Done in the step that parses. Any later, Spark would generate one method for all the members,
+    # and a dozen make it too long for the JVM to compile.
+    parsed = rows.withColumn("_items", F.transform(items, unwrapped))
     first, last = F.get("_items", 0), F.get("_items", 1)
     complete = (F.size("_items") == 2) & first.isNotNull() & last[_END].isNotNull()
-    found = F.when(complete, F.struct(*(_unwrapped(first[name]).alias(name) for name in members)))
+    found = F.when(complete, F.struct(*(first[name].alias(name) for name in members)))
     return with_columns_once(parsed, {result: found}).drop("_items")
 
 

@@ -1,6 +1,7 @@
 """The message format, and its mapping to Kafka records."""
 
 import json
+import re
 
 from railhouse.operators.rows import report_frame
 from railhouse.plans.feed import forward_raw_arrivals
@@ -57,6 +58,22 @@ def test_nothing_may_follow_a_value_and_no_bad_number_passes(spark):
     assert envelope_raw_arrivals(forged).isEmpty() and encode_arrivals(forged).isEmpty()
 
 
+def test_missing_empty_and_repeated_values_are_each_decoded(spark):
+    # Made up for the test: values that hold no object.
+    odd = [None, "", " ", "null", "[]", '[{"id":1.0}]']
+    rows = decoded(spark, *odd, "{}", '{"id":null}', '{"id":""}', '{"id":1.0}', '{"id":1.0}')
+    assert [row.readable for row in rows] == [False] * 6 + [True] * 5
+    assert [row.arrival_id for row in rows] == [None] * 8 + ["", "1.0", "1.0"]
+
+
+def test_decoding_generates_no_method_too_long_for_the_jvm_to_compile(spark, capsys):
+    messages = spark.range(3).selectExpr("to_json(struct(id)) AS message_value")
+    decode_arrivals(messages).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # HotSpot only interprets methods of over 8,000 bytes.
+    assert max(map(int, sizes)) <= 8_000
+
+
 def test_seconds_are_published_if_their_value_is_whole(spark):
     whole = ["30", "30.0", "1e2", "1.5E1", "100e-2", "0.0e-9", "12345678901234567890"]
     others = ["1.5", "15e-1", "1.00000000000000000001", '"30"', '"NaN"', "true", "[30]"]
