@@ -56,7 +56,7 @@ def split_bad_messages(
         good.write.parquet(f"{good_path}/{partition}", mode="overwrite")
         rejected_messages(decoded).write.parquet(f"{reject_path}/{partition}", mode="overwrite")
 
-    return run.for_each_batch(decode_and_count(messages), split)
+    return run.for_each_batch(decode_and_count(messages), split, reads_all=True)
 
 
 def read_rejects(spark: SparkSession, reject_path: str) -> DataFrame:

@@ -46,11 +46,17 @@ class Run:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, BatchId], None]
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, BatchId], None],
+        reads_all: bool = False,
     ) -> StreamingQuery:
         """Hand each micro-batch, cached, to a function. After a stop, the last may come again.
 
         Batch numbers start over with a new checkpoint, so an id also names the checkpoint.
+
+        A batch reports its counts only if it is read in full, so it is read ahead of the function.
+        ``reads_all`` saves that pass for a function that starts with a full scan, on a replay too.
         """
         identity = Journal(stream.sparkSession, f"{self.checkpoint}/identity")
         if identity.latest is None:
@@ -58,8 +64,8 @@ class Run:
 
         def handle_cached(rows: DataFrame, number: int) -> None:
             with cached(rows):
-                # Read in full even if it is a replay, so that the batch reports its counts.
-                rows.count()
+                if not reads_all:
+                    rows.count()
                 handle(rows, BatchId(identity.latest["stream"], number))
 
         return self.start(stream.writeStream.foreachBatch(handle_cached))

@@ -193,6 +193,25 @@ def test_batches_report_their_records_and_each_lands_in_one_output(spark, tmp_pa
     assert_same_rows(good, [(1, "Ash"), (3, "Ash")])
 
 
+def test_a_split_takes_one_pass_per_output_and_reports_a_replay_in_full(spark, tmp_path):
+    job, context = Deployment(spark, tmp_path, "rejects"), spark.sparkContext
+    job.land([message(1, 0), message(1, 0), (2, None, moment(0), None, None)])
+
+    query = job.start()
+    assert follow(query) == [(0, 3, 1)]
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup(query.runId)) == 2
+
+    job.forget_commit(0)
+    assert job.run() == [(0, 3, 1)]
+    job.land([])
+    assert job.run() == [(1, 0, 0)]
+    job.land([(3, None, moment(0), None, "")] * 2)
+    assert job.run() == [(2, 2, 2)]
+    assert_same_rows(job.result(), [(2, None, None, "empty"), *[(3, None, "", "empty")] * 2])
+    assert_same_rows(spark.read.parquet(f"{job.output}-good").select("message_seq"), [(1,), (1,)])
+
+
 def test_a_later_message_joins_two_runs_across_hours(spark, tmp_path):
     job = Deployment(spark, tmp_path, "runs")
     job.land([message(1, 0), message(2, 6900), message(3, 8100, stationName="Elm")])
