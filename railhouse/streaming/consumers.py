@@ -56,7 +56,9 @@ def split_bad_messages(
         good.write.parquet(f"{good_path}/{partition}", mode="overwrite")
         rejected_messages(decoded).write.parquet(f"{reject_path}/{partition}", mode="overwrite")
 
-    return run.for_each_batch(decode_and_count(messages), split, reads_all=True)
+    # Only rejects are written raw, so a batch need not cache the raw text of the other messages.
+    raw = {key: F.when(~F.col("readable"), F.col(key)) for key in ("message_key", "message_value")}
+    return run.for_each_batch(decode_and_count(messages).withColumns(raw), split, reads_all=True)
 
 
 def read_rejects(spark: SparkSession, reject_path: str) -> DataFrame:

@@ -212,6 +212,22 @@ def test_a_split_takes_one_pass_per_output_and_reports_a_replay_in_full(spark, t
     assert_same_rows(spark.read.parquet(f"{job.output}-good").select("message_seq"), [(1,), (1,)])
 
 
+def test_a_split_caches_the_raw_text_of_rejects_only(spark, tmp_path, monkeypatch):
+    rejected_messages, batch = consumers.rejected_messages, []
+
+    def recording(decoded):
+        batch.extend(decoded.select("station_name", "message_key", "message_value").collect())
+        return rejected_messages(decoded)
+
+    monkeypatch.setattr(consumers, "rejected_messages", recording)
+    # Made up for the test: a good message and a cut-off one.
+    rows = [(1, None, moment(0), "a", '{"stationName": "Ash"}'), (2, None, moment(0), "b", "{")]
+    rejects = _worked_by_hand(spark, tmp_path, "rejects", rows)
+
+    assert rejects.collect() == [(2, "b", "{", "malformed")]
+    assert_same_rows(batch, [("Ash", None, None), (None, "b", "{")])
+
+
 def test_a_later_message_joins_two_runs_across_hours(spark, tmp_path):
     job = Deployment(spark, tmp_path, "runs")
     job.land([message(1, 0), message(2, 6900), message(3, 8100, stationName="Elm")])
